@@ -7,8 +7,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.feeds.base import FIELDS, Feed, with_parsed
+from deskmart.feeds.base import FIELDS, Feed
 from deskmart.functions import text
+from deskmart.operators.projection import with_costly_columns
 from deskmart.schemas import TICKET_LINES
 
 # The file format: the header's names, the date pattern and the rating labels from 1 to 5.
@@ -30,8 +31,11 @@ HEADER = (
 DATE_PATTERN = "MMddyyyyHHmmss"
 RATINGS = {"WORST": 1, "BAD": 2, "NEUTRAL": 3, "GOOD": 4, "BEST": 5}
 
-# One cell and the separator after it: quoted with inner quotes doubled, or free of quotes.
-_CELL = r'\G((?:"[^"]*")++|[^"|]*)\|'
+# One cell and the separator after it. The group is the text between a pair of quotes, or text
+# without any, or else all that is left of a line that is badly quoted from here on.
+_QUOTED = r'(?<=")[^"]*(?:""[^"]*)*+(?="\|)'
+_BARE = r'(?<!")[^"|]*(?=\|)'
+_CELL = rf'(?s)\G"?({_QUOTED}|{_BARE}|.+)"?\|?'
 
 
 class CsvFeed(Feed):
@@ -54,19 +58,23 @@ class CsvFeed(Feed):
         """Every line of every ticket file with its fields, and a `fault` unless it is a record.
 
         Spark's CSV reader silently mends broken quotes, and such lines must be rejected. So cells
-        are matched one after the other; a line is well quoted if they make up all of it.
+        are matched one after the other, up to an empty one that only a well-quoted line reaches.
         """
-        cells = F.regexp_extract_all(F.expr("line || '|'"), F.lit(_CELL))
+        cells = F.regexp_extract_all(F.expr("line || '||'"), F.lit(_CELL))
+        fields = [
+            f"""replace(nullif(get(_cells, {position}), ''), '""', '"') AS {field}"""
+            for position, field in enumerate(FIELDS)
+        ]
         return (
-            with_parsed(self.in_ticket_files(raw), "_cells", cells)
-            .selectExpr("*", *[f"{_unquoted(at)} AS {field}" for at, field in enumerate(FIELDS)])
+            with_costly_columns(self.in_ticket_files(self._spread(raw)), _cells=cells)
+            .selectExpr("*", *fields)
             .withColumn("ticket_number", text.integer("ticket", "bigint"))
             .selectExpr(
                 "* EXCEPT (_cells)",
                 f"""CASE WHEN line_no = 1 THEN 'header'
                     WHEN line = '' THEN 'blank'
-                    WHEN concat_ws('|', _cells) != line THEN 'bad_quoting'
-                    WHEN size(_cells) > {len(FIELDS)} THEN 'too_many_fields'
+                    WHEN element_at(_cells, -1) != '' THEN 'bad_quoting'
+                    WHEN size(_cells) - 1 > {len(FIELDS)} THEN 'too_many_fields'
                     WHEN ticket_number IS NULL THEN 'bad_ticket_number' END AS fault""",
             )
         )
@@ -99,11 +107,3 @@ class CsvFeed(Feed):
             "first_contact": text.whole_part("first_contact"),
             "rating": F.expr(f"CASE WHEN rating IN {tuple(RATINGS)} THEN rating END"),
         }
-
-
-def _unquoted(index: int) -> str:
-    """SQL for the text of one of `_cells`; null if it is empty or absent."""
-    cell = f"get(_cells, {index})"
-    return f"""CASE WHEN {cell} IN ('', '""') THEN NULL
-        WHEN startswith({cell}, '"') THEN replace(substr({cell}, 2, length({cell}) - 2), '""', '"')
-        ELSE {cell} END"""

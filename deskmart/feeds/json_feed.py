@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.feeds.base import FIELDS, Feed, with_parsed
+from deskmart.feeds.base import FIELDS, Feed
 from deskmart.functions import text
+from deskmart.operators.projection import with_costly_columns
 from deskmart.schemas import INTERACTION_DOCS
 
 # The document format: its keys, the date pattern and the labels for first-contact resolution.
@@ -49,7 +50,7 @@ class JsonFeed(Feed):
         pair = F.from_json(F.expr("'[' || doc || ',null]'"), f"array<{_SCHEMA}>", _STRICT)
         fields = [f"nullif(_doc.{key}, '') AS {field}" for key, field in zip(KEYS, FIELDS)]
         return (
-            with_parsed(raw, "_pair", pair)
+            with_costly_columns(self._spread(raw), _pair=pair)
             .selectExpr("*", "if(size(_pair) = 2 AND get(_pair, 1) IS NULL, _pair[0], NULL) AS _doc")
             .selectExpr("*", *fields)
             .withColumns(

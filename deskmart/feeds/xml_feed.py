@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.feeds.base import FIELDS, Feed, with_parsed
+from deskmart.feeds.base import FIELDS, Feed
 from deskmart.functions import text
+from deskmart.operators.projection import with_costly_columns
 from deskmart.schemas import STREAM_MESSAGES
 
 # The message format: its tags in the sender's order, its date patterns and its labels.
@@ -51,21 +52,18 @@ class XmlFeed(Feed):
 
     def messages(self, raw: DataFrame) -> DataFrame:
         """Every `payload` with its fields and `time_stamp`, and a `fault` unless it is a record."""
-        names = (*FIELDS, "time_stamp")
-        fields = [f"nullif(_texts[{at}], '') AS {name}" for at, name in enumerate(names, start=1)]
-        ids = {
-            name: text.integer(f"if(_texts[{at}] = '', '0', _texts[{at}])", "bigint")
-            for at, name in enumerate(["serial", "ticket_number"])
-        }
+        serial, *texts = (f"get(_texts, {position})" for position in range(len(TAGS)))
+        ids = {"serial": serial, "ticket_number": texts[0]}
+        fields = zip(texts, (*FIELDS, "time_stamp"))
         return (
-            _with_tag_texts(raw)
-            .withColumns(ids)
+            _with_tag_texts(self._spread(raw))
+            .withColumns({name: _identifier(sent) for name, sent in ids.items()})
             .selectExpr(
                 "* EXCEPT (_texts)",
-                *fields,
-                """CASE WHEN payload IS NULL THEN 'null_payload'
+                *[f"nullif({sent}, '') AS {name}" for sent, name in fields],
+                f"""CASE WHEN payload IS NULL THEN 'null_payload'
                     WHEN _texts IS NULL THEN 'malformed_xml'
-                    WHEN _texts[0] IS NULL OR _texts[1] IS NULL THEN 'missing_id'
+                    WHEN {serial} IS NULL OR {texts[0]} IS NULL THEN 'missing_id'
                     WHEN serial IS NULL OR ticket_number IS NULL THEN 'bad_id' END AS fault""",
             )
         )
@@ -93,6 +91,10 @@ class XmlFeed(Feed):
         }
 
 
+def _identifier(sent: str) -> Column:
+    return text.integer(f"if({sent} = '', '0', {sent})", "bigint")
+
+
 def _with_tag_texts(raw: DataFrame) -> DataFrame:
     """Add `_texts`: the text of each of TAGS, null where one is absent; null for malformed XML.
 
@@ -106,7 +108,7 @@ def _with_tag_texts(raw: DataFrame) -> DataFrame:
         F.expr(rf"CASE WHEN _lines != payload THEN split({unescaped}, '\n') END"),
         _fully_parsed(F.expr("CASE WHEN _lines = payload THEN payload END")),
     )
-    return with_parsed(rows, "_texts", texts).drop("_lines")
+    return with_costly_columns(rows, _texts=texts).drop("_lines")
 
 
 def _fully_parsed(payload: Column) -> Column:

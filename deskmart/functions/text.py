@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO = "yyyy-MM-dd HH:mm:ss"
-_DATE_PART = re.compile("(yyyy|MM|dd|HH|mm|ss)")
+_DATE_PART = re.compile("yyyy|MM|dd|HH|mm|ss")
+_YEAR = r"((?!0000)\d{4})"
 
 
 def integer(text: str, kind: str = "int") -> Column:
@@ -50,16 +51,12 @@ def clock_text(seconds: str) -> Column:
 
 def timestamp(text: str, pattern: str) -> Column:
     """A real date and time written exactly as `pattern`; parts that it lacks are zero."""
-    shape = _DATE_PART.sub(lambda part: r"(?!0000)\d{4}" if part[0] == "yyyy" else r"\d\d", pattern)
-    return F.expr(
-        rf"""CASE WHEN {text} RLIKE r'\A{shape}\z'
-        THEN try_cast({_rearranged(text, pattern, _ISO)} AS timestamp_ntz) END"""
-    )
+    return F.expr(f"try_cast({_rearranged(text, pattern, _ISO)} AS timestamp_ntz)")
 
 
 def timestamp_text(moment: str, pattern: str = _ISO) -> Column:
     """A timestamp_ntz written as `pattern`."""
-    return F.expr(_rearranged(f"string({moment})", _ISO, pattern))
+    return F.expr(_rearranged(f"substring_index(string({moment}), '.', 1)", _ISO, pattern))
 
 
 def translated(value: str, meanings: Mapping, otherwise: str = "NULL") -> Column:
@@ -69,13 +66,11 @@ def translated(value: str, meanings: Mapping, otherwise: str = "NULL") -> Column
 
 
 def _rearranged(text: str, pattern: str, target: str) -> str:
-    """SQL that moves the digits of `text` from their places in `pattern` to those in `target`."""
-    pieces = []
-    for piece in filter(None, _DATE_PART.split(target)):
-        if not _DATE_PART.fullmatch(piece):
-            pieces.append(f"'{piece}'")
-        elif piece in pattern:
-            pieces.append(f"substr({text}, {pattern.index(piece) + 1}, {len(piece)})")
-        else:
-            pieces.append("'00'")
-    return f"concat({', '.join(pieces)})"
+    """SQL that moves the digits of `text` from their places in `pattern` to those in `target`.
+
+    Text of any other shape has no digits to move, which leaves something that is no date.
+    """
+    groups = {part: f"${number}" for number, part in enumerate(_DATE_PART.findall(pattern), 1)}
+    shape = _DATE_PART.sub(lambda part: _YEAR if part[0] == "yyyy" else r"(\d\d)", pattern)
+    moved = _DATE_PART.sub(lambda part: groups.get(part[0], "00"), target)
+    return rf"regexp_replace({text}, r'(?s)\A(?:{shape}\z|.*)', '{moved}')"

@@ -9,6 +9,7 @@ from deskmart.feeds import FIELDS, csv_feed, xml_feed
 from deskmart.functions import text, times
 from deskmart.operators.conform import with_names
 from deskmart.operators.joins import lookup
+from deskmart.operators.projection import with_costly_columns
 from deskmart.operators.ranking import highest
 from deskmart.schemas import (
     AGENTS,
@@ -114,7 +115,7 @@ def _as_messages(interactions: DataFrame) -> DataFrame:
     sent_at = text.timestamp_text("start_date", xml_feed.STAMP_PATTERN)
     values = dict(zip(xml_feed.TAGS, [F.expr("mart_id"), *fields.values(), sent_at]))
     elements = ", ".join(map(_element, xml_feed.TAGS))
-    return interactions.withColumns(values).selectExpr(
+    return with_costly_columns(interactions, **values).selectExpr(
         "mart_id AS msg_offset",
         "start_date AS received_at",
         f"concat('<RECORD>', {elements}, '</RECORD>') AS payload",

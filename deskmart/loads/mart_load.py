@@ -15,7 +15,7 @@ from deskmart.loads.audit import AuditEntry, LoadCounts
 from deskmart.loads.batches import Batch, next_batch
 from deskmart.operators import history
 from deskmart.operators.conform import conform
-from deskmart.operators.ids import with_ids
+from deskmart.operators.ids import with_slots
 from deskmart.operators.ranking import highest
 from deskmart.schemas import CONFORMED_COLUMNS, MART, OPEN_END, TICKET
 from deskmart.sources import registry, scratch
@@ -84,20 +84,22 @@ class MartLoad:
 
     def _merge(self, mart: StoredTable, batch: Batch, entry: AuditEntry) -> LoadCounts:
         conformed = conform(batch.records, self.feed, self.source, self.warehouse)
-        incoming = scratch.written(conformed.select(*CONFORMED_COLUMNS))
+        incoming, slots = with_slots(conformed.select(*CONFORMED_COLUMNS))
         with (
             scratch.cached(active_versions(mart, self.source, incoming)) as active,
             scratch.cached(history.route(incoming, active)) as routed,
         ):
             counts = LoadCounts.of(routed)
             if counts.upserts:
-                versions = (
-                    routed.where("router_group != 'DUPLICATE'")
-                    .withColumn("start_date", times.literal(self.load_time))
-                    .selectExpr("*", f"{OPEN_END} AS end_date", "1 AS active_flag", "0 AS step")
+                dated = routed.withColumn("start_date", times.literal(self.load_time)).selectExpr(
+                    "*",
+                    f"{OPEN_END} AS end_date",
+                    "1 AS active_flag",
+                    f"{entry.load_id}L AS data_load_id",
+                    "true AS is_first",
                 )
                 note = {"run_id": self.run_id, "cursor": batch.cursor, "counts": asdict(counts)}
-                commit_versions(mart, versions, active, entry, counts, {self._note: note})
+                commit_versions(mart, dated, slots, active, {self._note: note})
         return counts
 
 
@@ -108,22 +110,18 @@ def active_versions(mart: StoredTable, source: Source, tickets: DataFrame) -> Da
 
 
 def commit_versions(
-    mart: StoredTable,
-    versions: DataFrame,
-    active: DataFrame,
-    entry: AuditEntry,
-    counts: LoadCounts,
-    notes: dict[str, Any],
+    mart: StoredTable, routed: DataFrame, slots: int, active: DataFrame, notes: dict[str, Any]
 ) -> None:
-    """Insert `versions` and close the `active` ones that they replace, in one commit.
+    """Insert the `routed` rows that are changes, and close the `active` ones they replace, at once.
 
-    `step` numbers each ticket's new versions from 0; the old ones end where step 0 starts.
+    Every row has a `slot` of its own below `slots`, which gives it its mart_id. A ticket's old
+    versions end where the change that `is_first` starts.
     """
     last_id = mart.notes.get(_LAST_ID_NOTE) or highest(mart.read(), "mart_id")
-    stamped = versions.selectExpr("*", f"{entry.load_id}L AS data_load_id")
-    endings = versions.where("step = 0").selectExpr(*TICKET, "start_date AS ends_at")
+    changes = routed.where("router_group != 'DUPLICATE'")
+    endings = routed.where("router_group = 'UPDATE' AND is_first")
     mart.commit(
-        inserted=with_ids(stamped, "mart_id", after=last_id, unique=[*TICKET, "step"]),
-        upserted=history.expire(active, endings) if counts.updates else None,
-        notes={**notes, _LAST_ID_NOTE: last_id + counts.upserts},
+        inserted=changes.selectExpr("*", f"{last_id}L + 1 + slot AS mart_id"),
+        upserted=history.expire(active, endings.selectExpr(*TICKET, "start_date AS ends_at")),
+        notes={**notes, _LAST_ID_NOTE: last_id + slots},
     )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.operators.joins import lookup, union_all
 from deskmart.schemas import FEED_SOURCES, STORED_TABLES, TableSpec
+from deskmart.session import side_by_side
 from deskmart.sources import scratch
 from deskmart.sources.warehouse import Warehouse
 
@@ -47,14 +47,10 @@ def create_tables(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> No
     if faults:
         raise SchemaError("; ".join(faults))
 
-    in_session = inheritable_thread_target(warehouse.spark)
-    with ThreadPoolExecutor(len(STORED_TABLES)) as pool:
-        writes = [
-            pool.submit(in_session(table.replace), contents.get(table.spec.name, table.read()))
-            for table in missing
-        ]
-        for write in writes:
-            write.result()
+    side_by_side(
+        warehouse.spark,
+        [partial(table.replace, contents.get(table.spec.name, table.read())) for table in missing],
+    )
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskmart.feeds import Feed
 from deskmart.operators.joins import lookup
+from deskmart.operators.projection import with_costly_columns
 from deskmart.schemas import BUSINESS_COLUMNS, DIMENSIONS, Dimension
 from deskmart.sources.registry import Source
 from deskmart.sources.warehouse import Warehouse
@@ -19,37 +20,33 @@ IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in BUSINESS_COLUMN
 def conform(records: DataFrame, feed: Feed, source: Source, warehouse: Warehouse) -> DataFrame:
     """Add all conformed columns. Invalid records are flagged and kept."""
     rows = with_lookup_ids(source.admitted(records), feed, source, warehouse)
-    return with_values(with_identity(rows, feed, source), feed).selectExpr(
-        "*", f"int({IS_COMPLETE}) AS is_valid_data"
-    )
+    rows = with_costly_columns(rows, **business_values(feed))
+    return with_identity(rows, feed, source).selectExpr("*", f"int({IS_COMPLETE}) AS is_valid_data")
 
 
 def with_identity(records: DataFrame, feed: Feed, source: Source) -> DataFrame:
     """Add the columns that name the ticket, and the hash of the record's content."""
-    absent = F.lit("NULL")
-    texts = [F.coalesce(value.cast("string"), absent) for value in feed.cleaned_fields().values()]
+    texts = F.array(*[value.cast("string") for value in feed.cleaned_fields().values()])
     identifier = F.concat_ws(" - ", F.lit(feed.source_name), "ticket_number")
     return records.withColumns(
         {
             "source_id": source.id_column,
             "source_system_identifier": identifier,
-            "source_hash_key": F.md5(F.concat_ws("||", *texts)),
+            "source_hash_key": F.md5(F.array_join(texts, "||", null_replacement="NULL")),
         }
     )
 
 
-def with_values(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add the business columns that need no lookup."""
-    return records.withColumns(
-        {
-            "interaction_date": feed.read_date("contact_date"),
-            "interaction_status": feed.interaction_status(),
-            "interaction_type": F.expr("channel"),
-            "query_status": F.expr("ticket_status"),
-            "solution_type": F.expr("solution"),
-            **feed.measures(),
-        }
-    )
+def business_values(feed: Feed) -> dict[str, Column]:
+    """A record's business columns, as far as they need no lookup."""
+    return {
+        "interaction_date": feed.read_date("contact_date"),
+        "interaction_status": feed.interaction_status(),
+        "interaction_type": F.expr("channel"),
+        "query_status": F.expr("ticket_status"),
+        "solution_type": F.expr("solution"),
+        **feed.measures(),
+    }
 
 
 def with_lookup_ids(

@@ -7,21 +7,27 @@ Schultz, 1986). Vectors stay distributed; only their dot products are collected.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.operators import sizing
 from deskmart.operators.joins import salted_join
-from deskmart.operators.ranking import highest
+from deskmart.session import session_with
 from deskmart.sources import scratch
 
-_STEPS = 8
+_STEPS = 14
 _MAX_PASSES = 500
 _TERMS = [f"r{step}" for step in range(_STEPS + 1)]
 
+# The steps of a pass run as one job that shuffles the links once and compiles one step's code.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` with the `value` that is its `constant` plus what its links bring in.
@@ -33,44 +39,57 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-
     # A link from every node to itself carries the node's own columns through each step's shuffle.
     own = nodes.selectExpr("node", "node AS target", "0D AS weight", "true AS own", "constant")
     others = links.selectExpr("source AS node", "target", "weight", "false AS own")
-    links = scratch.written(own.unionByName(others, allowMissingColumns=True))
-    has_hub = not sizing.is_small(links) and (
-        highest(links.groupBy("node").count(), "count") > sizing.slice_rows(links.sparkSession)
-    )
+    steps = session_with(nodes.sparkSession, _STEP_SETTINGS)
+    links = scratch.written(own.unionByName(others, allowMissingColumns=True), read_by=steps)
+
+    degrees = links.groupBy("node").count()
+    ((total, busiest),) = degrees.selectExpr("sum(count)", "max(count)").collect()
+    steps.conf.set("spark.sql.shuffle.partitions", sizing.tasks_for(steps, total or 0))
+    has_hub = (busiest or 0) > sizing.slice_rows(steps)
 
-    state = links.where("own").selectExpr("node", "0D AS value", "double(constant) AS r0")
+    state = links.where("own").selectExpr("node", "0D AS value", "double(constant) AS residual")
     links, goal = links.drop("constant"), None
     for _ in range(_MAX_PASSES):
-        for step in range(_STEPS):
-            state = _multiplied(state, links, step, has_hub)
-        state = scratch.written(state)
-        products = _dot_products(state)
+        terms = scratch.checkpointed(_with_terms(state, links, has_hub))
+        products = _dot_products(terms)
         goal = tolerance**2 * products[0, 0] if goal is None else goal
         gained, left, error = _best_mix(products)
-        state = state.selectExpr("node", f"value + {_mix(gained)} AS value", f"{_mix(left)} AS r0")
+        state = terms.selectExpr(
+            "node", f"value + {_mix(gained)} AS value", f"{_mix(left)} AS residual"
+        )
         if error <= goal:
-            return state.drop("r0")
+            return scratch.written(state.drop("residual"), read_by=nodes.sparkSession)
     raise ArithmeticError(f"no fixed point after {_MAX_PASSES * _STEPS} steps")
 
 
-def _multiplied(state: DataFrame, links: DataFrame, step: int, has_hub: bool) -> DataFrame:
-    """Add the next term: W times the last one."""
-    if has_hub:
-        sent = salted_join(links, state, ["node"], spread_by=["target"], how="inner")
-    else:
-        sent = links.join(state, "node")
-    kept = [F.expr(f"sum(if(own, {name}, 0)) AS {name}") for name in ["value", *_TERMS[: step + 1]]]
-    return sent.groupBy(F.expr("target AS node")).agg(
-        *kept, F.expr(f"sum(weight * {_TERMS[step]}) AS {_TERMS[step + 1]}")
-    )
-
+def _with_terms(state: DataFrame, links: DataFrame, has_hub: bool) -> DataFrame:
+    """Add the _TERMS: the residual, W times the residual, W times that, and so on.
 
-def _dot_products(state: DataFrame) -> np.ndarray:
-    pairs = list(combinations_with_replacement(range(len(_TERMS)), 2))
-    (sums,) = state.selectExpr(*[f"sum({_TERMS[i]} * {_TERMS[j]})" for i, j in pairs]).collect()
+    Every step moves the terms one column down and computes the last, so all share one plan.
+    """
+    moved = [("value", "value"), *zip(_TERMS[1:], _TERMS)]
+    step = [F.expr(f"sum(if(own, {old}, 0)) AS {new}") for old, new in moved]
+    step.append(F.expr(f"sum(weight * {_TERMS[-1]}) AS {_TERMS[-1]}"))
+    target = F.expr("target AS node")
+    state = state.selectExpr("node", "value", *[f"residual AS {term}" for term in _TERMS])
+    for _ in range(_STEPS):
+        if has_hub:
+            sent = salted_join(links, state, ["node"], spread_by=["target"], how="inner")
+        else:
+            sent = links.join(state, "node")
+        state = sent.groupBy(target).agg(*step)
+    return state
+
+
+def _dot_products(terms: DataFrame) -> np.ndarray:
+    sums = (
+        terms.select("*", F.posexplode(F.array(*_TERMS)))
+        .groupBy("pos")
+        .agg(F.expr(f"array({', '.join(f'sum(col * {term})' for term in _TERMS)})"))
+    )
     products = np.zeros((len(_TERMS), len(_TERMS)))
-    for (i, j), total in zip(pairs, sums):
-        products[i, j] = products[j, i] = total or 0.0
+    for position, row in sums.collect():
+        products[position] = row
     return products
 
 

@@ -1,22 +1,25 @@
-"""Surrogate keys."""
+"""Surrogate keys without a shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from deskmart.operators.ordered import Ordered, rows_before
+from deskmart.sources import scratch
 
-_BUCKETS = 4096
+# monotonically_increasing_id puts the task's number above this many bits for its rows.
+_ROW_BITS = 33
 
 
-def with_ids(rows: DataFrame, name: str, *, after: int, unique: Sequence[str]) -> DataFrame:
-    """Number `rows` without gaps from `after` + 1. The columns `unique` must tell them apart.
+def with_slots(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write `rows` down, each with a `slot` of its own from 0, and tell how many slots there are.
 
-    A row's id depends only on the content of `rows`, not on their partitions, so a retried task
-    hands out the same ids as the lost one.
+    The tasks' rows take slots in turn, so few stay empty and ids do not run out after many loads.
+    Being read from storage, a row's slot stays the same when a lost task is run again.
     """
-    bucket = f"pmod(xxhash64({', '.join(unique)}), {_BUCKETS})"
-    numbered = Ordered.in_blocks(rows, bucket, unique).add(_before=rows_before())
-    return numbered.rows.selectExpr(f"{after:d}L + _before + 1 AS {name}", *rows.columns)
+    staged = scratch.written(rows.withColumn("_id", F.monotonically_increasing_id()))
+    task, row = f"(_id >> {_ROW_BITS})", f"(_id % {2**_ROW_BITS})"
+    ((tasks, turns),) = staged.selectExpr(
+        f"coalesce(max({task}) + 1, 0)", f"coalesce(max({row}) + 1, 0)"
+    ).collect()
+    return staged.selectExpr("* EXCEPT (_id)", f"{row} * {tasks} + {task} AS slot"), tasks * turns

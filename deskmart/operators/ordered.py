@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.operators import sizing
+from deskmart.operators.projection import with_costly_columns
+from deskmart.operators.ranking import highest
+from deskmart.sources import scratch
 
 SLICE = "_slice"
 
 # Slices grow so that no table has many more than this, which bounds the sample and the broadcasts.
 MAX_SLICES = 2**15
 _SAMPLES_PER_SLICE = 16
+_FEWEST_PARTITIONS = 8
 _BLOCK_WIDTH = 4096
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _EVERYWHERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -82,6 +86,16 @@ def max_before(value: str) -> Scan:
     )
 
 
+def min_before(value: str) -> Scan:
+    """The least `value` in earlier rows; null if there is none."""
+    return Scan(
+        value,
+        f"min({{value}}) OVER ({{window}} {_BEFORE})",
+        "min({value})",
+        "least({own}, {carried})",
+    )
+
+
 def sum_before(value: str) -> Scan:
     """The sum of `value` over earlier rows; 0 if there are none."""
     return Scan(
@@ -128,21 +142,17 @@ class Ordered:
 
         A large input is sampled to find its hot groups, so it should be cheap to read again.
         """
-        cuts = _find_cuts(rows, keys, order)
-        if cuts is None:
+        sliced = _cut(rows, keys, order)
+        if sliced is None:
             uncut = rows.selectExpr("*", f"int(NULL) AS {SLICE}")
             return cls(uncut, tuple(keys), tuple(order), Slicing.NONE)
-        return cls(_cut(rows, keys, order, cuts), tuple(keys), tuple(order), Slicing.HOT_GROUPS)
+        return cls(sliced, tuple(keys), tuple(order), Slicing.HOT_GROUPS)
 
     @classmethod
     def by_counter(cls, rows: DataFrame, counter: str, *ties: str) -> Ordered:
         """One sequence of all rows, by a whole number that hardly repeats. It needs no sample."""
-        return cls.in_blocks(rows, f"{counter} div {_BLOCK_WIDTH}", [counter, *ties])
-
-    @classmethod
-    def in_blocks(cls, rows: DataFrame, block: str, order: Sequence[str]) -> Ordered:
-        """One sequence of all rows: by the number `block`, and within a block by `order`."""
-        return cls(rows.selectExpr("*", f"{block} AS {SLICE}"), (), tuple(order), Slicing.BLOCKS)
+        blocks = rows.selectExpr("*", f"{counter} div {_BLOCK_WIDTH} AS {SLICE}")
+        return cls(blocks, (), (counter, *ties), Slicing.BLOCKS)
 
     @property
     def rows(self) -> DataFrame:
@@ -170,9 +180,8 @@ class Ordered:
             f"{scan.merge.format(own=name, carried=f'_carried_{name}')} AS {name}"
             for name, scan in scans.items()
         ]
-        joined = scanned.selectExpr("*", _group(self.keys)).join(
-            self._carried(scans), ["_group", SLICE], "left"
-        )
+        same_slice = [f"{SLICE} = _number", *[f"{key} <=> _of_{key}" for key in self.keys]]
+        joined = scanned.join(self._carried(scans), F.expr(" AND ".join(same_slice)), "left")
         return self.with_rows(joined.selectExpr(*self.sliced.columns, *merged))
 
     def _window(self) -> str:
@@ -183,69 +192,69 @@ class Ordered:
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice, with each scan's result over the summaries of its group's slices."""
         position = f"struct({', '.join(self.order)})"
+        aggregates = [
+            F.expr(f"{scan.summary.format(value=scan.value, position=position)} AS {name}")
+            for name, scan in scans.items()
+        ]
         summaries = (
             self.sliced.where(f"{SLICE} IS NOT NULL")
-            .groupBy(*self.keys, F.expr(f"{SLICE} AS _number"))
-            .agg(
-                *[
-                    F.expr(f"{scan.summary.format(value=scan.value, position=position)} AS {name}")
-                    for name, scan in scans.items()
-                ]
-            )
-        )
-        bounded = self.slicing is Slicing.HOT_GROUPS
-        slices = (
-            Ordered(summaries, self.keys, ("_number",), Slicing.NONE)
-            if bounded
-            else Ordered.by(sizing.settled(summaries), self.keys, ["_number"])
+            .groupBy(F.expr(f"{SLICE} AS _number"), *self.keys)
+            .agg(*aggregates)
         )
         across = {f"_carried_{name}": replace(scan, value=name) for name, scan in scans.items()}
-        carried = slices.add(**across).rows.selectExpr(
-            _group(self.keys), f"_number AS {SLICE}", *across
-        )
-        return F.broadcast(_frozen(carried)) if bounded else carried
-
-
-def _group(keys: Sequence[str]) -> str:
-    """SQL for the keys as one value, which equals itself in a join even if a key is null."""
-    return f"struct({', '.join(keys) or '0'}) AS _group"
-
-
-def _frozen(few_rows: DataFrame) -> DataFrame:
-    """Compute at most one row per slice now, so that plans that use them do not repeat the work."""
-    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
+        columns = ["_number", *[f"{key} AS _of_{key}" for key in self.keys], *across]
+        if self.slicing is Slicing.BLOCKS:
+            blocks = Ordered.by(sizing.settled(summaries), self.keys, ["_number"])
+            return blocks.add(**across).rows.selectExpr(*columns)
+        slices = Ordered(summaries, self.keys, ("_number",), Slicing.NONE)
+        return F.broadcast(scratch.checkpointed(slices.add(**across).rows.selectExpr(*columns)))
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """For every hot group, the sorted positions at which a new slice begins; None if none is hot."""
+    """For every hot group, the sorted positions at which a new slice begins.
+
+    A group is hot if it has more rows than both a slice and an average shuffle partition. The cuts
+    are checkpointed, so that every reading of the rows and every retried task sees the same ones.
+    """
     if sizing.is_small(rows):
         return None
-    total = rows.count()
-    slice_rows = max(sizing.slice_rows(rows.sparkSession), total // MAX_SLICES)
+    spark, total = rows.sparkSession, rows.count()
+    slice_rows = max(sizing.slice_rows(spark), total // MAX_SLICES)
     if total <= slice_rows:
         return None
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    cuts = _frozen(
-        rows.selectExpr(_group(keys), f"struct({', '.join(order)}) AS _position")
+    average_partition = total // max(sizing.shuffle_partitions(spark), _FEWEST_PARTITIONS)
+    return scratch.checkpointed(
+        rows.select(*keys, *order)
         .sample(fraction=step / slice_rows, seed=0)
+        .selectExpr(_group(keys), f"struct({', '.join(order)}) AS _position")
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_position")))
         .where(f"_rank % {step} = 0")
         .groupBy("_group")
         .agg(F.expr("sort_array(collect_list(_position)) AS _cuts"))
+        .where(f"size(_cuts) * {slice_rows}L >= {average_partition}")
     )
-    return None if cuts.isEmpty() else cuts
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame) -> DataFrame:
-    """Number each row of a hot group by how many cuts lie at or before it, by binary search."""
-    most = max(size for (size,) in cuts.selectExpr("size(_cuts)").collect())
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Number each row of a hot group by the cuts at or before it; None if no group is hot."""
+    cuts = _find_cuts(rows, keys, order)
+    most = 0 if cuts is None else highest(cuts.selectExpr("size(_cuts) AS size"), "size")
+    if not most:
+        return None
+
     searched = (
         rows.selectExpr("*", _group(keys))
         .join(F.broadcast(cuts), "_group", "left")
-        .selectExpr("*", f"CASE WHEN _cuts IS NOT NULL THEN 0 END AS {SLICE}")
+        .selectExpr("*", "CASE WHEN _cuts IS NOT NULL THEN 0 END AS _passed")
     )
     for bit in reversed(range(most.bit_length())):
-        passed = f"get(_cuts, {SLICE} + {2**bit - 1}) <= struct({', '.join(order)})"
-        searched = searched.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {2**bit}, 0)"))
-    return searched.select(*rows.columns, SLICE)
+        beyond = f"get(_cuts, _passed + {2**bit - 1}) <= struct({', '.join(order)})"
+        searched = searched.withColumn("_passed", F.expr(f"_passed + if({beyond}, {2**bit}, 0)"))
+    return with_costly_columns(searched, **{SLICE: F.expr("_passed")}).select(*rows.columns, SLICE)
+
+
+def _group(keys: Sequence[str]) -> str:
+    """SQL for a group's hash. Groups that share one are merely cut at the same positions."""
+    return f"xxhash64({', '.join(keys) or '0'}) AS _group"

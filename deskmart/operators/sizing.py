@@ -10,12 +10,26 @@ SLICE_ROWS_SETTING = "spark.deskmart.sliceRows"
 _DEFAULT_SLICE_ROWS = 100_000
 _BYTES_PER_ROW = 80
 
+# Spark gives a task at least the first so many bytes of files; parsing pays from the second on.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_A_PARSER = 128 << 10
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one group a task takes before the group is worth splitting."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """About one task per slice of rows, but no more than the session's shuffles have."""
+    return min(rows // slice_rows(spark) + 2, shuffle_partitions(spark))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, from file and cache sizes. It runs no job and ignores filters."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -31,6 +45,14 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= slice_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def parser_tasks(raw: DataFrame) -> int | None:
+    """Over how many tasks to spread text whose scan would leave cores idle; None if it would not."""
+    size, cores = estimated_bytes(raw), raw.sparkSession.sparkContext.defaultParallelism
+    if 2 * _WORTH_A_PARSER <= size < cores * _SMALLEST_SPLIT:
+        return min(cores, size // _WORTH_A_PARSER)
+    return None
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Write costly `rows` down if they are large enough to be sampled before they are used."""
     return rows if is_small(rows) else scratch.written(rows)

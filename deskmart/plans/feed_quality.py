@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.defaults import CSV_FEED, XML_FEED
+from deskmart.defaults import CSV_FEED, JSON_FEED, XML_FEED
 from deskmart.feeds import CsvFeed
 from deskmart.loads.batches import new_tickets
-from deskmart.operators.conform import conform, with_values
-from deskmart.operators.ordered import Ordered, max_before
+from deskmart.operators.conform import business_values, conform
+from deskmart.operators.ordered import Ordered, max_before, min_before
 from deskmart.operators.ranking import latest
-from deskmart.schemas import STREAM_ARCHIVE, STREAM_MESSAGES, TICKET_LINES, TableSpec
+from deskmart.schemas import (
+    INTERACTION_DOCS,
+    STREAM_ARCHIVE,
+    STREAM_MESSAGES,
+    TICKET_LINES,
+    TableSpec,
+)
 from deskmart.sources.registry import active_source
 from deskmart.sources.warehouse import Warehouse
 
@@ -20,6 +26,11 @@ REJECTED_LINES = TableSpec(
     "file_name string, line_no bigint, reason string, line string",
     key=("file_name", "line_no"),
 )
+REJECTED_DOCUMENTS = TableSpec(
+    "rejected_documents",
+    "write_seq bigint, written_at timestamp_ntz, reason string, doc string",
+    key=("write_seq",),
+)
 
 _DRIFTING_COLUMNS = (
     "interaction_status",
@@ -44,6 +55,17 @@ def csv_rejected_lines(
     return warehouse.publish(REJECTED_LINES, rejected)
 
 
+def json_rejected_documents(
+    spark: SparkSession, location: str, *, output: str | None = None
+) -> DataFrame:
+    """Put the JSON documents that cannot be loaded in quarantine, each once and with its reason."""
+    warehouse = Warehouse(spark, location).writing_to(output)
+    documents = JSON_FEED.documents(warehouse.read(INTERACTION_DOCS))
+    rejected = documents.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+    once = rejected.select(*REJECTED_DOCUMENTS.columns).distinct()
+    return warehouse.publish(REJECTED_DOCUMENTS, once)
+
+
 def csv_file_quality(
     spark: SparkSession, location: str, *, source_name: str = CSV_FEED.source_name
 ) -> DataFrame:
@@ -66,13 +88,38 @@ def csv_file_quality(
     )
 
 
+def csv_late_files(
+    spark: SparkSession, location: str, *, source_name: str = CSV_FEED.source_name
+) -> DataFrame:
+    """The ticket files that a cursor can miss: those that came after one numbered as high.
+
+    A load between `overtaken_at` and `complete_at` moves the cursor to or past the late file's
+    number, after which only a rebuild takes its lines.
+    """
+    lines = CsvFeed(source_name).in_ticket_files(Warehouse(spark, location).read(TICKET_LINES))
+    files = (
+        lines.groupBy("serial", "file_name")
+        .agg(
+            F.expr("max(uploaded_at) AS complete_at"),
+            F.expr("count_if(line_no != 1) AS data_lines"),
+        )
+        .selectExpr("*", "-serial AS countdown")
+    )
+    from_the_top = Ordered.by_counter(files, "countdown", "complete_at", "file_name")
+    late = from_the_top.add(overtaken_at=min_before("complete_at")).where("overtaken_at < complete_at")
+    return late.rows.selectExpr(
+        "file_name", "serial AS file_number", "data_lines", "complete_at", "overtaken_at"
+    )
+
+
 def csv_feed_drift(
     spark: SparkSession, location: str, *, source_name: str = CSV_FEED.source_name
 ) -> DataFrame:
     """Compare the labels and ratings of the next CSV batch with those already in the mart."""
     warehouse, feed = Warehouse(spark, location), CsvFeed(source_name)
     source = active_source(warehouse, source_name)
-    batch = with_values(new_tickets(warehouse.read(TICKET_LINES), feed, source), feed)
+    tickets = new_tickets(warehouse.read(TICKET_LINES), feed, source)
+    batch = tickets.withColumns(business_values(feed))
     base = source.own(warehouse.interactions())
 
     as_text = [f"string({name}) AS {name}" for name in _DRIFTING_COLUMNS]

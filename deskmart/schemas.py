@@ -28,6 +28,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that selects the columns in order, each with its declared type."""
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()]
+
     @property
     def required(self) -> list[str]:
         return [entry.split()[0] for entry in self.ddl.split(",") if "NOT NULL" in entry]

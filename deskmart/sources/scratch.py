@@ -28,11 +28,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/deskmart-{uuid.uuid4().hex}"
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """Compute `rows` into a scratch table, which also tells Spark their real size."""
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (read_by or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

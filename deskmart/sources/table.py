@@ -12,6 +12,7 @@ import bisect
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from deskmart.operators.joins import lookup
 from deskmart.operators.ranking import latest
 from deskmart.schemas import TableSpec
+from deskmart.session import side_by_side
 from deskmart.sources.files import Folder
 
 # So many folders of one generation are merged into one of the next. That keeps the number of
@@ -98,17 +100,22 @@ class StoredTable:
         `inserted` is the cheapest to read later, but only for keys that the table has never held.
         """
         rows, changes = dict(self.manifest.rows), dict(self.manifest.changes)
+        pending = []
         if inserted is not None:
-            self._add_folder(rows, self._typed(inserted), self._scan)
+            pending.append((inserted.selectExpr(*self.spec.casts), rows, self._scan))
         if upserted is not None:
-            self._add_folder(changes, self._as_change(upserted, False), self._net_changes)
+            pending.append((self._as_change(upserted, False), changes, self._net_changes))
         if deleted is not None:
-            self._add_folder(changes, self._as_change(deleted, True), self._net_changes)
+            pending.append((self._as_change(deleted, True), changes, self._net_changes))
+        paths = side_by_side(self.spark, [partial(self._write, new) for new, _, _ in pending])
+        for path, (_, folders, read) in zip(paths, pending):
+            self._add_folder(folders, path, read)
         self._publish(Manifest(rows, changes, {**self.notes, **(notes or {})}))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Readers of older versions are not disturbed."""
-        self._publish(Manifest.of_whole_table(self._write(self._typed(rows)), self.notes))
+        path = self._write(rows.selectExpr(*self.spec.casts))
+        self._publish(Manifest.of_whole_table(path, self.notes))
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it is a plain scan again."""
@@ -151,20 +158,18 @@ class StoredTable:
             return self.spark.range(1).where("false").selectExpr(*nulls)
         return self.spark.read.schema(", ".join([self.spec.ddl, *extra_columns])).parquet(*paths)
 
-    def _typed(self, rows: DataFrame, *extra_columns: str) -> DataFrame:
-        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()]
-        return rows.selectExpr(*declared, *extra_columns)
-
     def _as_change(self, rows: DataFrame, deleted: bool) -> DataFrame:
         if deleted and self.spec.merge:
             raise ValueError(f"{self.spec.name} holds running figures, which cannot be deleted")
-        return self._typed(rows, f"{self.version + 1}L AS _version", f"{deleted} AS _deleted")
+        return rows.selectExpr(
+            *self.spec.casts, f"{self.version + 1}L AS _version", f"{deleted} AS _deleted"
+        )
 
     def _add_folder(
-        self, folders: dict[str, int], rows: DataFrame, read: Callable[[list[str]], DataFrame]
+        self, folders: dict[str, int], path: str, read: Callable[[list[str]], DataFrame]
     ) -> None:
         generation = 0
-        folders[self._write(rows)] = generation
+        folders[path] = generation
         while list(folders.values()).count(generation) == FOLDERS_PER_MERGE:
             newest = [folders.popitem()[0] for _ in range(FOLDERS_PER_MERGE)]
             generation += 1

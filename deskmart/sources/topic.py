@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions import times
+from deskmart.operators.sizing import parser_tasks
 from deskmart.schemas import TableSpec
 from deskmart.sources.warehouse import Warehouse
 
@@ -24,11 +25,12 @@ def stream_files(
 
 def stream_table(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """One of the warehouse's raw feed tables as a stream."""
-    manifest = warehouse.table(spec).manifest
-    if len(manifest.rows) != 1 or manifest.changes:
+    table = warehouse.table(spec)
+    if len(table.manifest.rows) != 1 or table.manifest.changes:
         raise FileNotFoundError(f"there is no plain table {spec.name} in {warehouse.location}")
-    (path,) = manifest.rows
-    return stream_files(warehouse.spark, path, spec)
+    (path,) = table.manifest.rows
+    stream, tasks = stream_files(warehouse.spark, path, spec), parser_tasks(table.read())
+    return stream.repartition(tasks, *spec.key) if tasks else stream
 
 
 def stream_kafka(
@@ -42,6 +44,7 @@ def stream_kafka(
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .options(subscribe=topic, startingOffsets="earliest")
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
     )
     if messages_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", messages_per_batch)

@@ -21,8 +21,7 @@ from deskmart.streaming.jobs import AggregateJob, MessageBatch, TopicJob
 _HOURLY_SUMS = ("interactions", *kpis.part_names(*kpis.CORE))
 HOURLY_KPIS = TableSpec(
     "hourly_kpis",
-    f"""hour_start timestamp_ntz, support_area_id bigint,
-    {" bigint, ".join(_HOURLY_SUMS)} bigint""",
+    f"hour_start timestamp_ntz, support_area_id bigint, {' bigint, '.join(_HOURLY_SUMS)} bigint",
     key=("hour_start", "support_area_id"),
     merge={name: f"sum({name})" for name in _HOURLY_SUMS},
 )

@@ -88,13 +88,18 @@ class MartStream(TopicJob):
             scratch.cached(active_versions(mart, source, records)) as active,
             scratch.cached(route_in_order(records, active, stored_serials)) as routed,
         ):
-            counts = LoadCounts.of(routed)
-            notes = {**self.receipt(batch), _COUNTS_NOTE: asdict(counts)}
-            commit_versions(mart, routed.where(_CHANGES), active, entry, counts, notes)
+            notes = {**self.receipt(batch), _COUNTS_NOTE: asdict(LoadCounts.of(routed))}
+            stamped = routed.selectExpr(
+                "*",
+                f"{entry.load_id}L AS data_load_id",
+                f"msg_offset - {batch.first_offset}L AS slot",
+            )
+            slots = batch.last_offset - batch.first_offset + 1
+            commit_versions(mart, stamped, slots, active, notes)
 
 
 def route_in_order(records: DataFrame, active: DataFrame, stored_serials: DataFrame) -> DataFrame:
-    """Route several records per ticket, and give each change its `step` and its time in force.
+    """Route several records per ticket, and give each change its time in force.
 
     A duplicate leaves the active hash as it was. So whatever became of the record before, its
     hash is the one to compare with, and no record has to wait for another's result.
@@ -109,12 +114,13 @@ def route_in_order(records: DataFrame, active: DataFrame, stored_serials: DataFr
     )
     group = router_group("coalesce(before.source_hash_key, historic_hash_key)")
     routed = kept.with_rows(kept.sliced.selectExpr("*", group)).add(
-        step=sum_before(f"int({_CHANGES})"), after=following("received_at", where=_CHANGES)
+        changes=sum_before(f"int({_CHANGES})"), after=following("received_at", where=_CHANGES)
     )
     return routed.rows.selectExpr(
         *CONFORMED_COLUMNS,
         "router_group",
-        "step",
+        "msg_offset",
+        "changes = 0 AS is_first",
         "int(after IS NULL) AS active_flag",
         "received_at AS start_date",
         f"coalesce(after.received_at, {OPEN_END}) AS end_date",

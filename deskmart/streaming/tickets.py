@@ -9,7 +9,7 @@ from deskmart.defaults import CSV_FEED, XML_FEED
 from deskmart.feeds import CsvFeed
 from deskmart.functions import times
 from deskmart.loads.batches import LINE_ORDER
-from deskmart.operators.conform import with_values
+from deskmart.operators.conform import business_values
 from deskmart.operators.next_greater import next_greater
 from deskmart.operators.ranking import latest
 from deskmart.schemas import TICKET_LINES, TableSpec
@@ -70,7 +70,8 @@ class CurrentTicketStream(AggregateJob):
         self.feed = CsvFeed(source_name)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        values = with_values(self.feed.records(stream), self.feed).selectExpr(
+        records = self.feed.records(stream).withColumns(business_values(self.feed))
+        values = records.selectExpr(
             "ticket_number AS ticket_identifier",
             *LINE_ORDER,
             "agent AS agent_name",
