@@ -1,4 +1,4 @@
-"""The command line: run a load or report, follow a stream, or compact tables."""
+"""The command line: run a load or report, follow a stream, land files or compact tables."""
 
 from __future__ import annotations
 
@@ -15,10 +15,17 @@ from deskmart.feeds import CsvFeed, Feed, JsonFeed, XmlFeed
 from deskmart.loads.audit import utc_now
 from deskmart.session import build_session
 from deskmart.sources import topic
+from deskmart.sources.drop_folder import land_files
 from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.jobs import DEFAULT_INTERVAL, StreamJob
 
 _FORMATS = {"csv": CsvFeed, "json": JsonFeed, "xml": XmlFeed}
+_HELP = {
+    "output": "a branch that takes the changes; default: the warehouse itself",
+    "load_time": "when the new versions start; default: now, in UTC",
+    "run_id": "give that of a failed run to finish it",
+    "feeds": "each written csv:NAME, json:NAME or xml:NAME",
+}
 _POSITIONAL = ("spark", "location", "warehouse")
 
 
@@ -44,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in _add_jobs(queries, catalog.queries(), _run):
         job.add_argument("--save", metavar="FOLDER", help="write the result there, as Parquet")
         job.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print so many")
+        job.add_argument("--trial", action="store_true", help="write to scratch, not the warehouse")
 
     streams = commands.add_parser("stream", help="follow a stream until it is stopped")
     for job in _add_jobs(streams, catalog.stream_jobs(), _stream):
@@ -54,6 +62,11 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--every", default=DEFAULT_INTERVAL, help="default: %(default)s")
         job.add_argument("--once", action="store_true", help="take what is there, then stop")
 
+    land = commands.add_parser("land", help="copy new ticket files into the table ticket_lines")
+    land.add_argument("location", help="the warehouse")
+    land.add_argument("drop_folder")
+    land.set_defaults(action=_land)
+
     compact = commands.add_parser("compact", help="rewrite tables so that they read fastest")
     compact.add_argument("location", help="the warehouse")
     compact.add_argument("tables", nargs="+", choices=catalog.tables(), metavar="table")
@@ -98,7 +111,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
         "type": readers[element],
         "nargs": None if element == kind else "+",
         "default": default,
-        "help": "default: %(default)s",
+        "help": _HELP.get(parameter.name, "default: %(default)s"),
     }
 
 
@@ -121,6 +134,8 @@ def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    if "output" in options:
+        options.output = None if options.trial else options.output or options.location
     result: DataFrame = options.job(spark, options.location, **_job_arguments(options))
     if options.save:
         result.write.parquet(options.save)
@@ -138,6 +153,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(stream, None if options.once else options.every).awaitTermination()
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(land_files(Warehouse(spark, options.location), options.drop_folder), "files landed")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.location)
     for name in options.tables:

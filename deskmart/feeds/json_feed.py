@@ -33,6 +33,10 @@ FIRST_CONTACT = {"YES": 1, "NO": 0}
 _SCHEMA = f"struct<serial_number: string, {', '.join(f'{key}: string' for key in KEYS)}>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Numbers that from_json respells, such as 2.50, 1e2 and -0, and the text up to the next such value.
+_RESPELT = r"(?:-?(?:0|[1-9]\d*)(?:(?:\.\d+)?[eE][+-]?\d+|\.\d+)|-0)"
+_NEXT_RESPELT = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*{_RESPELT}))*+:\s*)({_RESPELT})'
+
 
 class JsonFeed(Feed):
     """A doc is a record if it is one JSON object whose serial and interaction id are numbers."""
@@ -42,16 +46,10 @@ class JsonFeed(Feed):
     repeats_rows = True
 
     def documents(self, raw: DataFrame) -> DataFrame:
-        """Every doc with its fields, and a `fault` unless it is a record.
-
-        from_json stops after the first value and accepts whatever follows it. Read as the first
-        of exactly two elements of an array, a doc has to end where its object does.
-        """
-        pair = F.from_json(F.expr("'[' || doc || ',null]'"), f"array<{_SCHEMA}>", _STRICT)
+        """Every doc with its fields, and a `fault` unless it is a record."""
         fields = [f"nullif(_doc.{key}, '') AS {field}" for key, field in zip(KEYS, FIELDS)]
         return (
-            with_costly_columns(self._spread(raw), _pair=pair)
-            .selectExpr("*", "if(size(_pair) = 2 AND get(_pair, 1) IS NULL, _pair[0], NULL) AS _doc")
+            _with_object(self._spread(raw))
             .selectExpr("*", *fields)
             .withColumns(
                 {
@@ -60,7 +58,7 @@ class JsonFeed(Feed):
                 }
             )
             .selectExpr(
-                "* EXCEPT (_pair, _doc)",
+                "* EXCEPT (_doc)",
                 """CASE WHEN _doc IS NULL THEN 'not_an_object'
                     WHEN serial IS NULL THEN 'bad_serial'
                     WHEN ticket_number IS NULL THEN 'bad_ticket_number' END AS fault""",
@@ -83,3 +81,23 @@ class JsonFeed(Feed):
             "first_contact_resolution": text.translated("first_contact", FIRST_CONTACT),
             "customer_rating": F.when(rating.between(1, 10), halved),
         }
+
+
+def _with_object(raw: DataFrame) -> DataFrame:
+    """Add `_doc`: the values of a doc exactly as they are written; null unless it is one object.
+
+    from_json accepts whatever follows the first value. Read as the first of two elements of an
+    array, a doc has to end where its object does. The few docs in which it may have respelt a
+    number are read again, with such numbers in quotes.
+    """
+
+    def pair(doc: str) -> Column:
+        return F.from_json(F.expr(f"'[' || {doc} || ',null]'"), f"array<{_SCHEMA}>", _STRICT)
+
+    doubtful = F.expr("contains(string(_first), '.') OR contains(doc, '-0')")
+    again = pair(f"""regexp_replace(doc, r'{_NEXT_RESPELT}', '$1"$2"')""")
+    rows = with_costly_columns(raw, _first=pair("doc"))
+    rows = with_costly_columns(rows, _pair=F.when(doubtful, again).otherwise(F.col("_first")))
+    return rows.selectExpr(
+        *raw.columns, "if(size(_pair) = 2 AND _pair[1] IS NULL, _pair[0], NULL) AS _doc"
+    )

@@ -38,7 +38,8 @@ FIRST_CONTACT = {"TRUE": 1, "FALSE": 0}
 
 # A message exactly as the sender writes it: all tags in order, and in them printable text whose
 # only markup is &amp;, &lt; and &gt;. Java matches listed ranges far faster than negated ones.
-_PLAIN_TEXT = r"(?:[?-\x{D7FF}'-; -%=]++|&(?:amp|lt|gt);)*+"
+_PRINTABLE = r"[?-\x{D7FF}'-; -%=]*"
+_PLAIN_TEXT = f"{_PRINTABLE}(?:&(?:amp|lt|gt);{_PRINTABLE})*+"
 _PLAIN_MESSAGE = r"\A<RECORD>{}</RECORD>\z".format(
     "".join(f"<{tag}(?:>({_PLAIN_TEXT})</{tag}>| ?/>)" for tag in TAGS)
 )
@@ -103,7 +104,8 @@ def _with_tag_texts(raw: DataFrame) -> DataFrame:
     """
     one_per_line = "\n".join(f"${group}" for group in range(1, len(TAGS) + 1))
     rows = raw.withColumn("_lines", F.regexp_replace("payload", _PLAIN_MESSAGE, one_per_line))
-    unescaped = "replace(replace(replace(_lines, '&lt;', '<'), '&gt;', '>'), '&amp;', '&')"
+    unescaped = """if(contains(_lines, '&'),
+        replace(replace(replace(_lines, '&lt;', '<'), '&gt;', '>'), '&amp;', '&'), _lines)"""
     texts = F.coalesce(
         F.expr(rf"CASE WHEN _lines != payload THEN split({unescaped}, '\n') END"),
         _fully_parsed(F.expr("CASE WHEN _lines = payload THEN payload END")),

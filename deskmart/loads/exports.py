@@ -113,19 +113,19 @@ def _as_messages(interactions: DataFrame) -> DataFrame:
         first_contact=text.translated("first_contact_resolution", answers),
     )
     sent_at = text.timestamp_text("start_date", xml_feed.STAMP_PATTERN)
-    values = dict(zip(xml_feed.TAGS, [F.expr("mart_id"), *fields.values(), sent_at]))
-    elements = ", ".join(map(_element, xml_feed.TAGS))
-    return with_costly_columns(interactions, **values).selectExpr(
-        "mart_id AS msg_offset",
-        "start_date AS received_at",
-        f"concat('<RECORD>', {elements}, '</RECORD>') AS payload",
-    )
+    texts = {
+        tag: value.cast("string")
+        for tag, value in zip(xml_feed.TAGS, [F.expr("mart_id"), *fields.values(), sent_at])
+    }
+    payload = F.expr(f"concat('<RECORD>', {', '.join(map(_element, texts))}, '</RECORD>')")
+    messages = with_costly_columns(with_costly_columns(interactions, **texts), payload=payload)
+    return messages.selectExpr("mart_id AS msg_offset", "start_date AS received_at", "payload")
 
 
 def _element(tag: str) -> str:
     """SQL for the XML element that holds the column of the same name."""
-    escaped = f"replace(replace(replace(string({tag}), '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-    return f"if(string({tag}) != '', '<{tag}>' || {escaped} || '</{tag}>', '<{tag} />')"
+    escaped = f"replace(replace(replace({tag}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+    return f"if({tag} != '', '<{tag}>' || {escaped} || '</{tag}>', '<{tag} />')"
 
 
 def _sent_fields(**in_own_format: Column) -> dict[str, Column]:

@@ -127,8 +127,8 @@ def csv_load_retry(
     after = load.source.own(restarted.versions())
     was_active = load.source.own(before.read()).where("active_flag = 1")
     inserted = after.where(f"mart_id > {highest(before.read(), 'mart_id')}")
-    closed = after.where(F.expr("active_flag = 0") & (F.col("end_date") == times.literal(load_time)))
-    closed = closed.join(was_active, "mart_id", "left_semi")
+    ended = after.where("active_flag = 0").where(F.col("end_date") == times.literal(load_time))
+    closed = ended.join(was_active, "mart_id", "left_semi")
     return (
         inserted.selectExpr("*", "'INSERTED' AS change", "bigint(NULL) AS old_mart_id")
         .unionByName(closed.selectExpr("*", "'CLOSED' AS change", "mart_id AS old_mart_id"))

@@ -66,9 +66,10 @@ class AdditiveModel:
         """Add `deviation`: the sum of a row's effects. A level that was never seen has none."""
         rows = rows.selectExpr("*", "0D AS deviation")
         for factor, effects in self.effects.items():
-            joined = lookup(rows.select("*", _level(factor)), effects, ["level"], spread_by=spread_by)
-            rows = joined.selectExpr(
-                "* EXCEPT (level, effect, deviation)", "deviation + coalesce(effect, 0) AS deviation"
+            rows = (
+                lookup(rows.select("*", _level(factor)), effects, ["level"], spread_by=spread_by)
+                .withColumn("deviation", F.expr("deviation + coalesce(effect, 0)"))
+                .drop("level", "effect")
             )
         return rows
 

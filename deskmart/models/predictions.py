@@ -80,7 +80,7 @@ def predict_handle_time(
 def impute_missing_ratings(
     spark: SparkSession, location: str, *, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Estimate the rating of unrated contacts, and of recent rated ones to show how good that is."""
+    """Estimate the rating of unrated contacts, and of recent rated ones as a check."""
     contacts = (
         Warehouse(spark, location)
         .interactions()

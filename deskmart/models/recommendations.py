@@ -73,7 +73,9 @@ def _knacks(worked: DataFrame, model: AdditiveModel, areas: list[Row]) -> DataFr
         .agg(F.expr("map_from_entries(collect_list((support_area_id, deviation))) AS by_area"))
         .withColumn("ids", F.lit(ids).cast("array<bigint>"))
         .selectExpr(
-            "agent_id", "map_keys(by_area) AS handled", "transform(ids, id -> by_area[id]) AS knacks"
+            "agent_id",
+            "map_keys(by_area) AS handled",
+            "transform(ids, id -> by_area[id]) AS knacks",
         )
     )
 

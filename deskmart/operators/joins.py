@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.operators.sizing import fits_broadcast
 
 SALTS = 8
 
+# Values that differ only in so many last characters share a range; a filter has at most so many.
+_RANGE_DIGITS = 5
+_MAX_RANGES = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -41,11 +45,28 @@ def salted_join(
     task sends every row to the same place. Both sides get a shuffle of their own, which is what
     adaptive execution needs to split a partition that is still too large.
     """
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*on).distinct()
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {SALTS})"))
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def within_ranges_of(keys: DataFrame, column: str) -> Column:
+    """A filter that all `keys` pass in `column`, and that Parquet can apply to whole row groups.
+
+    Serials and ticket numbers of a batch lie close together, but for a few such as 0 or a probe's.
+    So one range from the least to the greatest is used only if they are scattered all over.
+    """
+    stem = F.expr(f"left(string({column}), length({column}) - {_RANGE_DIGITS}) AS stem")
+    ends = [F.min(column).alias("low"), F.max(column).alias("high")]
+    ranges = keys.groupBy(stem).agg(*ends).limit(_MAX_RANGES + 1).collect()
+    if len(ranges) > _MAX_RANGES:
+        ranges = keys.agg(*ends).collect()
+    tests = [F.col(column).between(each.low, each.high) for each in ranges]
+    return reduce(lambda left, right: left | right, tests, F.lit(False))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, which have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -150,7 +150,10 @@ class Ordered:
 
     @classmethod
     def by_counter(cls, rows: DataFrame, counter: str, *ties: str) -> Ordered:
-        """One sequence of all rows, by a whole number that hardly repeats. It needs no sample."""
+        """One sequence of all rows, by a whole number that hardly repeats.
+
+        Blocks of its values are the slices, so nothing is sampled; but the input is read twice.
+        """
         blocks = rows.selectExpr("*", f"{counter} div {_BLOCK_WIDTH} AS {SLICE}")
         return cls(blocks, (), (counter, *ties), Slicing.BLOCKS)
 
@@ -180,7 +183,7 @@ class Ordered:
             f"{scan.merge.format(own=name, carried=f'_carried_{name}')} AS {name}"
             for name, scan in scans.items()
         ]
-        same_slice = [f"{SLICE} = _number", *[f"{key} <=> _of_{key}" for key in self.keys]]
+        same_slice = [f"{SLICE} = _of_slice", *[f"{key} <=> _of_{key}" for key in self.keys]]
         joined = scanned.join(self._carried(scans), F.expr(" AND ".join(same_slice)), "left")
         return self.with_rows(joined.selectExpr(*self.sliced.columns, *merged))
 
@@ -202,7 +205,7 @@ class Ordered:
             .agg(*aggregates)
         )
         across = {f"_carried_{name}": replace(scan, value=name) for name, scan in scans.items()}
-        columns = ["_number", *[f"{key} AS _of_{key}" for key in self.keys], *across]
+        columns = ["_number AS _of_slice", *[f"{key} AS _of_{key}" for key in self.keys], *across]
         if self.slicing is Slicing.BLOCKS:
             blocks = Ordered.by(sizing.settled(summaries), self.keys, ["_number"])
             return blocks.add(**across).rows.selectExpr(*columns)

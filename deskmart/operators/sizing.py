@@ -46,7 +46,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def parser_tasks(raw: DataFrame) -> int | None:
-    """Over how many tasks to spread text whose scan would leave cores idle; None if it would not."""
+    """Over how many tasks to spread text; None unless its scan would leave cores idle."""
     size, cores = estimated_bytes(raw), raw.sparkSession.sparkContext.defaultParallelism
     if 2 * _WORTH_A_PARSER <= size < cores * _SMALLEST_SPLIT:
         return min(cores, size // _WORTH_A_PARSER)
@@ -54,5 +54,5 @@ def parser_tasks(raw: DataFrame) -> int | None:
 
 
 def settled(rows: DataFrame) -> DataFrame:
-    """Write costly `rows` down if they are large enough to be sampled before they are used."""
+    """Write costly `rows` down before they are read several times, unless they are small."""
     return rows if is_small(rows) else scratch.written(rows)

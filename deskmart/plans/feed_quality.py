@@ -11,6 +11,7 @@ from deskmart.loads.batches import new_tickets
 from deskmart.operators.conform import business_values, conform
 from deskmart.operators.ordered import Ordered, max_before, min_before
 from deskmart.operators.ranking import latest
+from deskmart.operators.sizing import settled
 from deskmart.schemas import (
     INTERACTION_DOCS,
     STREAM_ARCHIVE,
@@ -105,9 +106,9 @@ def csv_late_files(
         )
         .selectExpr("*", "-serial AS countdown")
     )
-    from_the_top = Ordered.by_counter(files, "countdown", "complete_at", "file_name")
-    late = from_the_top.add(overtaken_at=min_before("complete_at")).where("overtaken_at < complete_at")
-    return late.rows.selectExpr(
+    from_the_top = Ordered.by_counter(settled(files), "countdown", "complete_at", "file_name")
+    compared = from_the_top.add(overtaken_at=min_before("complete_at"))
+    return compared.rows.where("overtaken_at < complete_at").selectExpr(
         "file_name", "serial AS file_number", "data_lines", "complete_at", "overtaken_at"
     )
 
@@ -144,7 +145,7 @@ def archive_serial_gaps(spark: SparkSession, location: str) -> DataFrame:
     archived = warehouse.read(STREAM_ARCHIVE).selectExpr("archive_id AS serial")
     delivered = XML_FEED.records(warehouse.read(STREAM_MESSAGES)).select("serial")
     known = archived.unionByName(delivered).where("serial > 0").distinct()
-    neighbours = Ordered.by_counter(known, "serial").add(before=max_before("serial"))
+    neighbours = Ordered.by_counter(settled(known), "serial").add(before=max_before("serial"))
     return neighbours.rows.where("serial - before > 1").selectExpr(
         "before + 1 AS gap_start", "serial - 1 AS gap_end", "serial - before - 1 AS missing"
     )

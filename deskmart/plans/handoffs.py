@@ -26,7 +26,7 @@ def handoffs(versions: DataFrame, *columns: str) -> DataFrame:
         ticket_histories(versions, "agent_id", *columns)
         .add(before=previous("agent_id"))
         .rows.where("before.agent_id != agent_id")
-        .selectExpr("before.agent_id AS from_agent_id", "agent_id AS to_agent_id", *TICKET, *columns)
+        .selectExpr("*", "before.agent_id AS from_agent_id", "agent_id AS to_agent_id")
     )
 
 

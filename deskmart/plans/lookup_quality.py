@@ -110,5 +110,5 @@ def _unmatched_mentions(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFram
         ["source_id", "place", "ticket_number"], names, "dimension", "sent_value"
     ).where("sent_value IS NOT NULL")
     active = _dimension_entries(warehouse).where("active_flag = 1")
-    accepted = active.selectExpr(*_SCOPE, "name AS sent_value").distinct()
+    accepted = active.selectExpr(*_SCOPE, "name AS sent_value")
     return lookup(mentions, accepted, _SENT_NAME, spread_by=["place"], how="left_anti")

@@ -1,6 +1,7 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(start_date)::DATE, max(start_date)::DATE, INTERVAL 1 DAY))::DATE
-               AS report_day
+    SELECT unnest(
+               generate_series(min(start_date)::DATE, max(start_date)::DATE, INTERVAL 1 DAY)
+           )::DATE AS report_day
     FROM interaction_mart
 ), calendar AS (
     SELECT * FROM days, (SELECT DISTINCT source_id FROM interaction_mart)

@@ -16,6 +16,7 @@ from deskmart.operators.conform import active_names, conform, with_identity
 from deskmart.operators.history import route
 from deskmart.operators.joins import lookup, union_all
 from deskmart.operators.ordered import Ordered, rows_before, sum_before
+from deskmart.operators.sizing import settled
 from deskmart.schemas import (
     CONFORMED_COLUMNS,
     DIMENSIONS,
@@ -42,7 +43,7 @@ def csv_new_files(
         .groupBy(*FILE_ORDER)
         .agg(F.expr("count_if(line_no != 1) AS data_lines"))
     )
-    ordered = Ordered.by_counter(files, *FILE_ORDER).add(
+    ordered = Ordered.by_counter(settled(files), *FILE_ORDER).add(
         files_before=rows_before(), lines_before=sum_before("data_lines")
     )
     return ordered.rows.selectExpr(

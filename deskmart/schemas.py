@@ -12,13 +12,14 @@ class TableSpec:
 
     `ddl` lists `name type [NOT NULL]`. An update normally replaces the row with the same `key`.
     A table of running figures has `merge` instead: for every other column, the SQL aggregate that
-    combines the stored value with the update's.
+    combines the stored value with the update's. Compaction sorts by `sorted_by`, or by the key.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     merge: Mapping[str, str] = field(default_factory=dict)
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -114,6 +115,7 @@ MART = TableSpec(
     source_hash_key string NOT NULL, data_load_id bigint NOT NULL, is_valid_data int NOT NULL,
     {_LIFE}""",
     key=("mart_id",),
+    sorted_by=("source_id", "active_flag", "source_system_identifier", "mart_id"),
 )
 STREAM_ARCHIVE = TableSpec(
     "stream_archive",

@@ -1,9 +1,10 @@
-"""Starting a Spark session, and running jobs side by side. Library functions take any session."""
+"""Spark sessions and their settings. Library functions work with any session they are given."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,14 +36,25 @@ def build_session(
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for some SQL settings, so that the caller's stay as they are."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            sibling.conf.set(key, value)
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return sibling
 
 
+@contextmanager
+def lent_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give the session the settings that it lacks, for a call that copies them when it starts."""
+    lent = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     if len(actions) < 2:

@@ -63,5 +63,5 @@ def active_source(warehouse: Warehouse, name: str) -> Source:
 def store_cursor(warehouse: Warehouse, source: Source, cursor: int) -> None:
     """Record that everything up to `cursor` is in the mart."""
     registry = warehouse.table(FEED_SOURCES)
-    moved = source.own(registry.read()).withColumn("last_loaded_record_id", F.lit(cursor))
-    registry.commit(upserted=moved)
+    moved = f"if(source_id = {source.id}, {cursor}L, last_loaded_record_id)"
+    registry.replace(registry.read().withColumn("last_loaded_record_id", F.expr(moved)))

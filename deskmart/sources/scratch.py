@@ -9,13 +9,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskmart.session import lent_settings
+
+# A batch is cached only briefly. Its small partitions are merged, so that it makes few files.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="deskmart-")
     if context.getCheckpointDir() is None:
@@ -44,9 +52,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for a block that reads them several times, and free them after it."""
-    rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        with lent_settings(rows.sparkSession, _CACHE_SETTINGS):
+            rows.persist().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -18,8 +18,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.operators.joins import lookup
+from deskmart.operators.joins import lookup, within_ranges_of
 from deskmart.operators.ranking import latest
+from deskmart.operators.sizing import is_small
 from deskmart.schemas import TableSpec
 from deskmart.session import side_by_side
 from deskmart.sources.files import Folder
@@ -81,10 +82,16 @@ class StoredTable:
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys` in all its columns, which updates must not change.
 
-        The match happens right at the scan, so a small batch never makes a large table shuffle.
+        The match happens right at the scan, so a small batch never makes a large table shuffle,
+        and row groups that lie outside the batch's ranges of the first column are not read.
         """
+        if not self.exists:
+            return self.read()
+        nearby = F.lit(True) if self._is_small() else within_ranges_of(keys, keys.columns[0])
         return self._read(
-            lambda rows: lookup(rows, keys, keys.columns, spread_by=self.spec.key, how="left_semi")
+            lambda rows: lookup(
+                rows.where(nearby), keys, keys.columns, spread_by=self.spec.key, how="left_semi"
+            )
         )
 
     def commit(
@@ -118,9 +125,10 @@ class StoredTable:
         self._publish(Manifest.of_whole_table(path, self.notes))
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it is a plain scan again."""
-        if self.manifest.changes or len(self.manifest.rows) > 1:
-            self.replace(self.read())
+        """Rewrite the table as one sorted folder: a plain scan, of which filters skip most."""
+        order = self.spec.sorted_by or self.spec.key
+        if self.exists:
+            self.replace(self.read().repartitionByRange(*order).sortWithinPartitions(*order))
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce running figures to one row per key, as the table's declaration says."""
@@ -128,6 +136,9 @@ class StoredTable:
             *[F.expr(f"{aggregate} AS {name}") for name, aggregate in self.spec.merge.items()]
         )
 
+    def _is_small(self) -> bool:
+        return is_small(self._scan([*self.manifest.rows, *self.manifest.changes]))
+
     def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = narrow(self._scan(list(self.manifest.rows)))
         if self.manifest.changes:

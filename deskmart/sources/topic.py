@@ -15,7 +15,8 @@ def stream_files(
     spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a Parquet file or of a folder that keeps receiving files, from the earliest."""
-    reader = spark.readStream.schema(spec.ddl)
+    # By default, Spark passes over a late file that is dated a week before the newest one.
+    reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only through a pattern, so the last letter becomes one.

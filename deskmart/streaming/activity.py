@@ -25,7 +25,9 @@ HOURLY_KPIS = TableSpec(
     key=("hour_start", "support_area_id"),
     merge={name: f"sum({name})" for name in _HOURLY_SUMS},
 )
-COUNTED_PAYLOADS = TableSpec("hourly_kpi_payloads", "serial bigint, digest binary", key=("digest",))
+COUNTED_PAYLOADS = TableSpec(
+    "hourly_kpi_payloads", "serial bigint, digest binary", key=("serial", "digest")
+)
 DROP_WINDOWS = TableSpec(
     "drop_windows",
     "window_start timestamp_ntz, support_area string, messages bigint, dropped bigint",
@@ -145,7 +147,7 @@ class AgentSessionStream(TopicJob):
 
 
 def _stretches(contacts: DataFrame) -> DataFrame:
-    """An agent's contacts within one slot as long as the gap share a session, so one row will do."""
+    """One row per agent and slot as long as the gap; such contacts always share a session."""
     slot = F.floor(times.micros("begun") / (SESSION_GAP_SECONDS * times.SECOND))
     return (
         contacts.groupBy("agent_code", slot)

@@ -27,7 +27,11 @@ RISING_OFFSETS = TableSpec(
     "archive_rising_offsets", "archive_id bigint, msg_offset bigint", key=("archive_id",)
 )
 
-_ARCHIVED = ("serial AS archive_id", "ticket_number AS stream_record_id", "payload AS streaming_data")
+_ARCHIVED = (
+    "serial AS archive_id",
+    "ticket_number AS stream_record_id",
+    "payload AS streaming_data",
+)
 _MARK_NOTE = "highest archive_id"
 _OFFSET_NOTE = "highest msg_offset"
 _RUN_NOTE = "last run"

@@ -23,7 +23,7 @@ FIRST_DELIVERIES = TableSpec(
     "first_deliveries",
     """msg_offset bigint, received_at timestamp_ntz, serial bigint, ticket_number bigint,
     digest binary, payload string""",
-    key=("msg_offset",),
+    key=("serial", "digest"),
 )
 TOPIC_HEALTH = TableSpec(
     "topic_health",

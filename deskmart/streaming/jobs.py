@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmart.defaults import XML_FEED
 from deskmart.schemas import STREAM_MESSAGES, TableSpec
+from deskmart.session import lent_settings
 from deskmart.sources.table import StoredTable
 from deskmart.sources.topic import stream_table
 from deskmart.sources.warehouse import Warehouse
@@ -98,7 +97,7 @@ class AggregateJob(StreamJob):
             f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
-        with _unless_set(spark, defaults):
+        with lent_settings(spark, defaults):
             return super().start(stream, every)
 
     def process(self, rows: DataFrame, number: int) -> None:
@@ -150,9 +149,7 @@ class TopicJob(StreamJob):
                 "count(fault)",
             ).collect()
             if unreadable:
-                logger.warning(
-                    "%s: %d unreadable messages at offsets %d-%d", self.name, unreadable, first, last
-                )
+                logger.warning("%s: %d unreadable up to offset %d", self.name, unreadable, last)
             if self.needs_order:
                 self._check_order(number, first, last)
             if first is not None:
@@ -184,16 +181,3 @@ class TopicJob(StreamJob):
             raise StreamStateError(f"{self.name} got offset {first} after offset {reached}")
         if not folder.exists(name.format(number)):
             folder.create_json(name.format(number), reached if last is None else last)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session settings that it lacks. A query copies them when it starts."""
-    lent = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)

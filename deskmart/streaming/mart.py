@@ -83,7 +83,7 @@ class MartStream(TopicJob):
         entry: AuditEntry,
         batch: MessageBatch,
     ) -> None:
-        stored_serials = serials.matching(records.select(*TICKET))
+        stored_serials = serials.matching(records.select(*reversed(TICKET)))
         with (
             scratch.cached(active_versions(mart, source, records)) as active,
             scratch.cached(route_in_order(records, active, stored_serials)) as routed,
@@ -106,7 +106,8 @@ def route_in_order(records: DataFrame, active: DataFrame, stored_serials: DataFr
     """
     tickets = Ordered.by(records, TICKET, ["msg_offset"])
     for stored in (stored_serials, newest_hashes(active)):
-        tickets = tickets.with_rows(lookup(tickets.sliced, stored, TICKET, spread_by=["msg_offset"]))
+        informed = lookup(tickets.sliced, stored, TICKET, spread_by=["msg_offset"])
+        tickets = tickets.with_rows(informed)
     kept = (
         tickets.add(earlier_serial=max_before("serial"))
         .where("serial = greatest(serial, earlier_serial, highest_serial)")

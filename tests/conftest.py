@@ -54,3 +54,12 @@ def unruly_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A warehouse on its first day: sources and dimensions, but no contact yet."""
     return made_up.warehouse(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(
+    params=[("spark", "sample_tables"), ("large_scale_spark", "unruly_tables")],
+    ids=["sample", "unruly"],
+)
+def setting(request: pytest.FixtureRequest) -> tuple[SparkSession, str]:
+    """A session and tables: once the usual plans, once those for huge and skewed tables."""
+    return tuple(map(request.getfixturevalue, request.param))

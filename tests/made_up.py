@@ -47,11 +47,12 @@ def write_rows(path: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
 
 
 def deliver(folder: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
-    """Add a file to a stream's folder, dated after those already there."""
+    """Add a file to a stream's folder in one step, dated after those already there."""
     number = len(list(folder.glob("*.parquet")))
-    path = folder / f"{number}.parquet"
-    write_rows(path, spec, rows)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    upload = folder / "_upload"
+    write_rows(upload, spec, rows)
+    os.utime(upload, (1_700_000_000 + number,) * 2)
+    upload.rename(folder / f"{number}.parquet")
 
 
 def warehouse(folder: Path, **tables: Sequence[dict]) -> str:
@@ -314,7 +315,8 @@ def _unruly_docs(chance: random.Random) -> list[dict]:
 def _unruly_messages(chance: random.Random) -> list[dict]:
     rows, offset = [], 0
     for at in range(400):
-        received_at = datetime(2024, 3, 9) + timedelta(hours=at // 4 + chance.choice([0, 0, -3, 24]))
+        hours = at // 4 + chance.choice([0, 0, -3, 24])
+        received_at = datetime(2024, 3, 9) + timedelta(hours=hours)
         sent_at = received_at - timedelta(seconds=chance.choice([-5, 0, 600, 601]))
         fields = _unruly_fields(
             chance,

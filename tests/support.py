@@ -1,19 +1,22 @@
-"""Comparing results, and reading the same tables with DuckDB."""
+"""Comparing results, reading the same tables with DuckDB, and making jobs fail."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from deskmart import statements
 from deskmart.schemas import RAW_TABLES, STORED_TABLES
+from deskmart.sources.table import Manifest, StoredTable
 
 Result = DataFrame | pa.Table | list[dict]
 
@@ -55,20 +58,26 @@ def assert_same_rows(actual: Result, expected: Result, tolerance: float = 1e-9)
     assert len(got) == len(wanted)
 
 
+class Crash(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Run a block with other session settings."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
+def crash_before_commit(number: int) -> Iterator[None]:
+    """Make the block's commit with this number (from 1) fail after its files are written."""
+    publish, commits = StoredTable._publish, count(1)
+
+    def fragile(table: StoredTable, manifest: Manifest) -> None:
+        if next(commits) == number:
+            raise Crash(table.spec.name)
+        publish(table, manifest)
+
+    with patch.object(StoredTable, "_publish", fragile):
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+
+
+def files_in(folder: str | Path) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def _sort_key(row: dict) -> tuple[str, list[float]]:
