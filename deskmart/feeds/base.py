@@ -9,7 +9,6 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.sizing import parser_tasks
 from deskmart.schemas import TableSpec
 
 # The columns that hold a record's fields as sent, whatever the sender calls them. Empty is null.
@@ -63,8 +62,3 @@ class Feed(ABC):
     def place(self) -> Column:
         """Where a record stands in the feed, as text. Only exact repeats share a place."""
         return F.concat_ws(":", *self.table.key)
-
-    def _spread(self, raw: DataFrame) -> DataFrame:
-        """Parsing costs more than a shuffle, so a small delivery is shared out among the cores."""
-        tasks = None if raw.isStreaming else parser_tasks(raw)
-        return raw.repartition(tasks, *self.table.key) if tasks else raw

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskmart.feeds.base import FIELDS, Feed
 from deskmart.functions import text
 from deskmart.operators.projection import with_costly_columns
+from deskmart.operators.sizing import spread
 from deskmart.schemas import TICKET_LINES
 
 # The file format: the header's names, the date pattern and the rating labels from 1 to 5.
@@ -66,7 +67,7 @@ class CsvFeed(Feed):
             for position, field in enumerate(FIELDS)
         ]
         return (
-            with_costly_columns(self.in_ticket_files(self._spread(raw)), _cells=cells)
+            with_costly_columns(self.in_ticket_files(spread(raw, self.table.key)), _cells=cells)
             .selectExpr("*", *fields)
             .withColumn("ticket_number", text.integer("ticket", "bigint"))
             .selectExpr(

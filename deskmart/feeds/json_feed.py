@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmart.feeds.base import FIELDS, Feed
 from deskmart.functions import text
 from deskmart.operators.projection import with_costly_columns
+from deskmart.operators.sizing import spread
 from deskmart.schemas import INTERACTION_DOCS
 
 # The document format: its keys, the date pattern and the labels for first-contact resolution.
@@ -49,7 +50,7 @@ class JsonFeed(Feed):
         """Every doc with its fields, and a `fault` unless it is a record."""
         fields = [f"nullif(_doc.{key}, '') AS {field}" for key, field in zip(KEYS, FIELDS)]
         return (
-            _with_object(self._spread(raw))
+            _with_object(spread(raw, self.table.key))
             .selectExpr("*", *fields)
             .withColumns(
                 {

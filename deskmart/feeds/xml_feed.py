@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deskmart.feeds.base import FIELDS, Feed
 from deskmart.functions import text
 from deskmart.operators.projection import with_costly_columns
+from deskmart.operators.sizing import spread
 from deskmart.schemas import STREAM_MESSAGES
 
 # The message format: its tags in the sender's order, its date patterns and its labels.
@@ -57,7 +58,7 @@ class XmlFeed(Feed):
         ids = {"serial": serial, "ticket_number": texts[0]}
         fields = zip(texts, (*FIELDS, "time_stamp"))
         return (
-            _with_tag_texts(self._spread(raw))
+            _with_tag_texts(spread(raw, self.table.key))
             .withColumns({name: _identifier(sent) for name, sent in ids.items()})
             .selectExpr(
                 "* EXCEPT (_texts)",

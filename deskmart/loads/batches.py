@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskmart.feeds import CsvFeed, Feed, JsonFeed, XmlFeed
 from deskmart.operators.ranking import highest, latest
@@ -17,13 +18,16 @@ from deskmart.sources.warehouse import Warehouse
 FILE_ORDER = ("serial", "file_name")
 LINE_ORDER = (*FILE_ORDER, "line_no")
 
+_MAX_NAMED_FILES = 1000
+
 
 @dataclass(frozen=True)
 class Batch:
-    """One record per ticket, and where the cursor stands once they are loaded."""
+    """One record per ticket, and where the source stands once they are loaded."""
 
     records: DataFrame
     cursor: int
+    read_up_to: int | None = None
 
 
 def next_batch(
@@ -48,18 +52,28 @@ def new_tickets(lines: DataFrame, feed: CsvFeed, source: Source) -> DataFrame:
 
 
 def _file_batch(lines: DataFrame, feed: CsvFeed, source: Source) -> Batch | None:
-    """Files without records also move the cursor, so that they are not taken again."""
-    cursor = highest(source.unloaded(feed.in_ticket_files(lines)), "serial", default=None)
-    return None if cursor is None else Batch(new_tickets(lines, feed, source), cursor)
+    """Files without records also move the cursor, so that they are not taken again.
+
+    Parquet can skip old files by their names but not by their numbers, so a few new ones are named.
+    """
+    files = source.unloaded(feed.in_ticket_files(lines)).select(*FILE_ORDER).distinct()
+    newest = files.orderBy(F.desc("serial")).take(_MAX_NAMED_FILES)
+    if not newest:
+        return None
+    if len(newest) < _MAX_NAMED_FILES:
+        lines = lines.where(F.col("file_name").isin([file.file_name for file in newest]))
+    return Batch(new_tickets(lines, feed, source), newest[0].serial)
 
 
 def _document_batch(docs: DataFrame, feed: JsonFeed, source: Source) -> Batch | None:
-    """Serials lie inside the documents, so the batch is written down to parse them only once."""
+    """Serials lie inside the documents, so each is parsed by one load only, and there only once."""
+    if source.read_up_to is not None:
+        docs = docs.where(f"write_seq > {source.read_up_to}")
     records = scratch.written(
         latest(source.unloaded(feed.records(docs)), ["ticket_number"], ["serial", "write_seq"])
     )
-    cursor = highest(records, "serial", default=None)
-    return None if cursor is None else Batch(records, cursor)
+    ((cursor, position),) = records.selectExpr("max(serial)", "max(write_seq)").collect()
+    return None if cursor is None else Batch(records, cursor, position)
 
 
 def _archive_batch(archive: DataFrame, feed: XmlFeed, source: Source) -> Batch | None:

@@ -11,6 +11,7 @@ from deskmart.operators.conform import with_names
 from deskmart.operators.joins import lookup
 from deskmart.operators.projection import with_costly_columns
 from deskmart.operators.ranking import highest
+from deskmart.operators.sizing import spread
 from deskmart.schemas import (
     AGENTS,
     CUSTOMER_TYPE,
@@ -96,7 +97,8 @@ def export_xml_feed(spark: SparkSession, location: str, *, folder: str | None =
     """
     warehouse = Warehouse(spark, location)
     export = Warehouse(spark, folder or scratch.new_folder(spark))
-    messages = _as_messages(with_names(warehouse.interactions(), warehouse, *DIMENSIONS))
+    interactions = spread(warehouse.interactions(), ["mart_id"])
+    messages = _as_messages(with_names(interactions, warehouse, *DIMENSIONS))
     messages.write.parquet(export.folder.path(f"{STREAM_MESSAGES.name}.parquet"))
     written = export.read(STREAM_MESSAGES)
     export.folder.create_json(MARK_FILE, {"max_serial_number": highest(written, "msg_offset")})

@@ -35,6 +35,7 @@ class Receipt:
     entry: AuditEntry
     counts: LoadCounts
     cursor: int
+    read_up_to: int | None = None
 
 
 class MartLoad:
@@ -74,12 +75,12 @@ class MartLoad:
         if earlier and earlier["run_id"] == self.run_id and earlier["cursor"] > self.source.cursor:
             logger.info("%s: an earlier attempt has already written the mart", self.run_id)
             return Receipt(entry, LoadCounts(**earlier["counts"]), earlier["cursor"])
-        return Receipt(entry, self._merge(mart, batch, entry), batch.cursor)
+        return Receipt(entry, self._merge(mart, batch, entry), batch.cursor, batch.read_up_to)
 
     def finish(self, receipt: Receipt) -> None:
         """The last two steps."""
         receipt.entry.finish(self.warehouse, receipt.counts)
-        registry.store_cursor(self.warehouse, self.source, receipt.cursor)
+        registry.store_cursor(self.warehouse, self.source, receipt.cursor, receipt.read_up_to)
         logger.info("%s: %s, cursor at %d", self.run_id, receipt.counts, receipt.cursor)
 
     def _merge(self, mart: StoredTable, batch: Batch, entry: AuditEntry) -> LoadCounts:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.sources import scratch
@@ -10,9 +12,9 @@ SLICE_ROWS_SETTING = "spark.deskmart.sliceRows"
 _DEFAULT_SLICE_ROWS = 100_000
 _BYTES_PER_ROW = 80
 
-# Spark gives a task at least the first so many bytes of files; parsing pays from the second on.
+# The fewest bytes of a file that Spark gives a task, and the fewest that are worth one in `spread`.
 _SMALLEST_SPLIT = 4 << 20
-_WORTH_A_PARSER = 128 << 10
+_WORTH_A_TASK = 128 << 10
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -45,12 +47,17 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= slice_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
-def parser_tasks(raw: DataFrame) -> int | None:
-    """Over how many tasks to spread text; None unless its scan would leave cores idle."""
-    size, cores = estimated_bytes(raw), raw.sparkSession.sparkContext.defaultParallelism
-    if 2 * _WORTH_A_PARSER <= size < cores * _SMALLEST_SPLIT:
-        return min(cores, size // _WORTH_A_PARSER)
-    return None
+def spread(rows: DataFrame, by: Sequence[str], as_large_as: DataFrame | None = None) -> DataFrame:
+    """Share rows out before costly work on each, if they are so few that a scan leaves cores idle.
+
+    A stream has no size of its own, and is spread only by that of `as_large_as`.
+    """
+    measured = rows if as_large_as is None else as_large_as
+    size = 0 if measured.isStreaming else estimated_bytes(measured)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * _WORTH_A_TASK <= size < cores * _SMALLEST_SPLIT:
+        return rows.repartition(min(cores, size // _WORTH_A_TASK), *by)
+    return rows
 
 
 def settled(rows: DataFrame) -> DataFrame:

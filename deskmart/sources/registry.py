@@ -13,10 +13,14 @@ from deskmart.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Source:
-    """A source as the registry knows it. An inactive or unregistered one has no id."""
+    """A source as the registry knows it. An inactive or unregistered one has no id.
+
+    `read_up_to` is the position in the source's raw table before which nothing is left to load.
+    """
 
     id: int | None = None
     cursor: int = 0
+    read_up_to: int | None = None
 
     @property
     def active(self) -> bool:
@@ -41,17 +45,18 @@ class Source:
 
 def active_sources(warehouse: Warehouse, *names: str) -> list[Source]:
     """The active source with exactly each name; the oldest if a name was registered twice."""
+    registry = warehouse.existing_table(FEED_SOURCES)
     entries = (
-        warehouse.read(FEED_SOURCES)
+        registry.read()
         .where("active_flag = 1")
         .where(F.col("source_name").isin(*names))
         .select("source_id", "source_name", "last_loaded_record_id")
-        .collect()
     )
-    known = {
-        name: Source(source_id, cursor or 0)
-        for source_id, name, cursor in sorted(entries, reverse=True)
-    }
+    known = {}
+    for source_id, name, cursor in sorted(entries.collect(), reverse=True):
+        # A position counts only for the cursor it was noted with, not for one set back by hand.
+        noted_cursor, position = registry.notes.get(str(source_id), (None, None))
+        known[name] = Source(source_id, cursor or 0, position if noted_cursor == cursor else None)
     return [known.get(name, Source()) for name in names]
 
 
@@ -60,8 +65,13 @@ def active_source(warehouse: Warehouse, name: str) -> Source:
     return active_sources(warehouse, name)[0]
 
 
-def store_cursor(warehouse: Warehouse, source: Source, cursor: int) -> None:
+def store_cursor(
+    warehouse: Warehouse, source: Source, cursor: int, read_up_to: int | None = None
+) -> None:
     """Record that everything up to `cursor` is in the mart."""
     registry = warehouse.table(FEED_SOURCES)
-    moved = f"if(source_id = {source.id}, {cursor}L, last_loaded_record_id)"
-    registry.replace(registry.read().withColumn("last_loaded_record_id", F.expr(moved)))
+    moved = F.expr(f"if(source_id = {source.id}, {cursor}L, last_loaded_record_id)")
+    registry.replace(
+        registry.read().withColumn("last_loaded_record_id", moved),
+        notes={str(source.id): (cursor, read_up_to)},
+    )

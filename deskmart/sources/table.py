@@ -119,10 +119,10 @@ class StoredTable:
             self._add_folder(folders, path, read)
         self._publish(Manifest(rows, changes, {**self.notes, **(notes or {})}))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Make `rows` the whole table. Readers of older versions are not disturbed."""
         path = self._write(rows.selectExpr(*self.spec.casts))
-        self._publish(Manifest.of_whole_table(path, self.notes))
+        self._publish(Manifest.of_whole_table(path, {**self.notes, **(notes or {})}))
 
     def compact(self) -> None:
         """Rewrite the table as one sorted folder: a plain scan, of which filters skip most."""

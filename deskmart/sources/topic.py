@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions import times
-from deskmart.operators.sizing import parser_tasks
+from deskmart.operators.sizing import spread
 from deskmart.schemas import TableSpec
 from deskmart.sources.warehouse import Warehouse
 
@@ -26,12 +26,11 @@ def stream_files(
 
 def stream_table(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """One of the warehouse's raw feed tables as a stream."""
-    table = warehouse.table(spec)
+    table = warehouse.existing_table(spec)
     if len(table.manifest.rows) != 1 or table.manifest.changes:
-        raise FileNotFoundError(f"there is no plain table {spec.name} in {warehouse.location}")
+        raise ValueError(f"{spec.name} is not one folder; give the job a stream of its own")
     (path,) = table.manifest.rows
-    stream, tasks = stream_files(warehouse.spark, path, spec), parser_tasks(table.read())
-    return stream.repartition(tasks, *spec.key) if tasks else stream
+    return spread(stream_files(warehouse.spark, path, spec), spec.key, as_large_as=table.read())
 
 
 def stream_kafka(

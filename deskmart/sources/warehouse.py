@@ -36,12 +36,16 @@ class Warehouse:
         """Open the newest version of a table, to read or change it. It need not exist yet."""
         return StoredTable(self.spark, self.folder, spec, lambda: self._initial_manifest(spec))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a table that must exist."""
+    def existing_table(self, spec: TableSpec) -> StoredTable:
+        """Open a table that must exist."""
         table = self.table(spec)
         if not table.exists:
             raise FileNotFoundError(f"there is no table {spec.name} in {self.location}")
-        return table.read()
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table that must exist."""
+        return self.existing_table(spec).read()
 
     def versions(self) -> DataFrame:
         """Every version of every ticket."""

@@ -12,7 +12,7 @@ from deskmart.loads.mart_load import MartLoad
 from deskmart.plans.load_health import load_audit_reconcile
 from deskmart.plans.mart_quality import mart_history_check
 from deskmart.schemas import AGENTS, DATA_LOADS, INTERACTION_DOCS, STORED_TABLES
-from deskmart.sources.registry import active_source
+from deskmart.sources.registry import Source, active_source, store_cursor
 from deskmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import csv_line, ticket_file, version
@@ -118,6 +118,23 @@ def test_files_in_a_drop_folder_are_loaded_as_they_come(spark, tmp_path):
     assert load_audit_reconcile(spark, desk).isEmpty()
 
 
+def test_the_log_is_read_on_from_the_last_load_unless_the_cursor_is_set_back(spark, tmp_path):
+    def load(*serials):
+        log = [
+            {"write_seq": at, "written_at": LOAD_TIME, "doc": made_up.json_doc(serial, serial)}
+            for at, serial in enumerate(serials)
+        ]
+        warehouse = Warehouse(spark, made_up.warehouse(tmp_path, interaction_docs=log))
+        counts = MartLoad(warehouse, JSON_FEED, LOAD_TIME, f"run {len(log)}").run().counts
+        return counts, active_source(warehouse, JSON_FEED.source_name)
+
+    assert load(10, 20) == (LoadCounts(inserts=2, valid=2), Source(1, cursor=20, read_up_to=1))
+    counts, source = load(10, 20, 30, 15)
+    assert (counts, source) == (LoadCounts(inserts=1, valid=1), Source(1, cursor=30, read_up_to=2))
+    store_cursor(Warehouse(spark, tmp_path), source, 0)
+    assert load(10, 20, 30, 15, 30)[0] == LoadCounts(inserts=1, duplicates=3, valid=1)
+
+
 def test_the_write_log_may_be_applied_in_any_order_and_twice(spark, unruly_tables, tmp_path):
     log = Warehouse(spark, unruly_tables).read(INTERACTION_DOCS)
     warehouse = Warehouse(spark, tmp_path)
