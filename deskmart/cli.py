@@ -51,7 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job in _add_jobs(queries, catalog.queries(), _run):
         job.add_argument("--save", metavar="FOLDER", help="write the result there, as Parquet")
         job.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print so many")
-        job.add_argument("--trial", action="store_true", help="write to scratch, not the warehouse")
+        if "output" in inspect.signature(job.get_default("job")).parameters:
+            job.add_argument("--trial", action="store_true", help="write to a scratch branch")
 
     streams = commands.add_parser("stream", help="follow a stream until it is stopped")
     for job in _add_jobs(streams, catalog.stream_jobs(), _stream):
@@ -59,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--files", metavar="FOLDER", help="read Parquet files as they appear")
         source.add_argument("--kafka-servers", metavar="HOST:PORT")
         job.add_argument("--kafka-topic")
+        job.add_argument("--batch-size", type=int, help="bytes of files, or Kafka messages")
         job.add_argument("--every", default=DEFAULT_INTERVAL, help="default: %(default)s")
         job.add_argument("--once", action="store_true", help="take what is there, then stop")
 
@@ -145,11 +147,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job: StreamJob = options.job(Warehouse(spark, options.location), **_job_arguments(options))
-    stream = None
+    stream, size = None, options.batch_size
     if options.kafka_topic:
-        stream = topic.stream_kafka(spark, options.kafka_servers, options.kafka_topic)
+        stream = topic.stream_kafka(spark, options.kafka_servers, options.kafka_topic, size)
     elif options.files:
-        stream = topic.stream_files(spark, options.files, job.source_table)
+        stream = topic.stream_files(spark, options.files, job.source_table, size)
     job.start(stream, None if options.once else options.every).awaitTermination()
 
 

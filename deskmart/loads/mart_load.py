@@ -43,6 +43,8 @@ class MartLoad:
 
     It may stop anywhere and be run again under the same run id. The mart's commit carries the
     load's counts and cursor, so a second attempt that finds them there only does the last steps.
+    The mart is opened before the cursor is read, so a load that another has overtaken fails
+    instead of putting older versions over newer ones.
     """
 
     def __init__(
@@ -52,6 +54,7 @@ class MartLoad:
         self.feed = feed
         self.load_time = load_time
         self.run_id = run_id or f"load__{feed.source_name}__{load_time.isoformat()}"
+        self.mart = warehouse.table(MART)
         self.source = registry.active_source(warehouse, feed.source_name)
         self._note = f"last load of source {self.source.id}"
 
@@ -70,12 +73,11 @@ class MartLoad:
             return None
 
         entry = AuditEntry.start(self.warehouse, self.run_id)
-        mart = self.warehouse.table(MART)
-        earlier = mart.notes.get(self._note)
+        earlier = self.mart.notes.get(self._note)
         if earlier and earlier["run_id"] == self.run_id and earlier["cursor"] > self.source.cursor:
             logger.info("%s: an earlier attempt has already written the mart", self.run_id)
             return Receipt(entry, LoadCounts(**earlier["counts"]), earlier["cursor"])
-        return Receipt(entry, self._merge(mart, batch, entry), batch.cursor, batch.read_up_to)
+        return Receipt(entry, self._merge(batch, entry), batch.cursor, batch.read_up_to)
 
     def finish(self, receipt: Receipt) -> None:
         """The last two steps."""
@@ -83,11 +85,11 @@ class MartLoad:
         registry.store_cursor(self.warehouse, self.source, receipt.cursor, receipt.read_up_to)
         logger.info("%s: %s, cursor at %d", self.run_id, receipt.counts, receipt.cursor)
 
-    def _merge(self, mart: StoredTable, batch: Batch, entry: AuditEntry) -> LoadCounts:
+    def _merge(self, batch: Batch, entry: AuditEntry) -> LoadCounts:
         conformed = conform(batch.records, self.feed, self.source, self.warehouse)
         incoming, slots = with_slots(conformed.select(*CONFORMED_COLUMNS))
         with (
-            scratch.cached(active_versions(mart, self.source, incoming)) as active,
+            scratch.cached(active_versions(self.mart, self.source, incoming)) as active,
             scratch.cached(history.route(incoming, active)) as routed,
         ):
             counts = LoadCounts.of(routed)
@@ -100,7 +102,7 @@ class MartLoad:
                     "true AS is_first",
                 )
                 note = {"run_id": self.run_id, "cursor": batch.cursor, "counts": asdict(counts)}
-                commit_versions(mart, dated, slots, active, {self._note: note})
+                commit_versions(self.mart, dated, slots, active, {self._note: note})
         return counts
 
 

@@ -40,17 +40,11 @@ def agent_area_recommendations(spark: SparkSession, location: str, *, places: in
     agents = warehouse.read(AGENTS).where("active_flag = 1").join(knacks, "agent_id", "left")
     agents = model.only(_AGENT).with_deviation(agents, _AGENT)
 
-    total = "aggregate(zip_with(area.likeness, knacks, (alike, knack) -> {}), 0D, (a, b) -> a + b)"
-    inferred = total.format("alike * coalesce(knack, 0)")
-    evidence = total.format("if(knack IS NULL, 0, abs(alike))")
-    ranked = f"""array_sort(transform(
-        filter(offers, area -> array_contains(handled, area.support_area_id) IS NOT TRUE),
-        area -> (-area.deviation - coalesce({inferred} / (1 + {evidence}), 0) AS shortfall,
-            area.support_area_id AS support_area_id, area.support_area AS support_area_name)))"""
+    best = f"slice({_ranked_offers()}, 1, {places:d})"
     mean = 3.0 if model.mean is None else model.mean
     return (
         lookup(agents, _offers(knacks, areas), ["source_id"], spread_by=_AGENT, how="inner")
-        .selectExpr("*", f"posexplode(slice({ranked}, 1, {places:d})) AS (better, choice)")
+        .selectExpr("*", f"posexplode({best}) AS (better, choice)")
         .selectExpr(
             "agent_id",
             "pseudo_code",
@@ -63,6 +57,21 @@ def agent_area_recommendations(spark: SparkSession, location: str, *, places: in
     )
 
 
+def _ranked_offers() -> str:
+    """SQL for an agent's untried `offers`, the one with the least `shortfall` in rating first.
+
+    The inferred knack is a mean of the known ones, weighted by likeness, with one more of zero.
+    """
+    total = "aggregate(zip_with(area.likeness, knacks, (alike, knack) -> {}), 0D, (a, b) -> a + b)"
+    weighted = total.format("alike * coalesce(knack, 0)")
+    weights = total.format("if(knack IS NULL, 0, abs(alike))")
+    untried = "filter(offers, area -> array_contains(handled, area.support_area_id) IS NOT TRUE)"
+    return f"""array_sort(transform({untried}, area -> (
+        -area.deviation - coalesce({weighted} / (1 + {weights}), 0) AS shortfall,
+        area.support_area_id AS support_area_id,
+        area.support_area AS support_area_name)))"""
+
+
 def _knacks(worked: DataFrame, model: AdditiveModel, areas: list[Row]) -> DataFrame:
     """Per agent, the areas ever `handled`, and their `knacks` for `areas`; null where untried."""
     pairings = model.only(_PAIRING).with_deviation(worked.select(*_PAIRING).distinct(), _AGENT)

@@ -34,6 +34,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for some SQL settings, so that the caller's stay as they are."""
     sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

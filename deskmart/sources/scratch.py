@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.session import lent_settings
+from deskmart.session import is_local, lent_settings
 
 # A batch is cached only briefly. Its small partitions are merged, so that it makes few files.
 _CACHE_SETTINGS = {
@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="deskmart-")
     if context.getCheckpointDir() is None:

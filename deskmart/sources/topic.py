@@ -12,25 +12,28 @@ from deskmart.sources.warehouse import Warehouse
 
 
 def stream_files(
-    spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None
+    spark: SparkSession, path: str, spec: TableSpec, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a Parquet file or of a folder that keeps receiving files, from the earliest."""
     # By default, Spark passes over a late file that is dated a week before the newest one.
     reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a single file only through a pattern, so the last letter becomes one.
     path = path.rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def stream_table(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+def stream_table(
+    warehouse: Warehouse, spec: TableSpec, bytes_per_batch: int | None = None
+) -> DataFrame:
     """One of the warehouse's raw feed tables as a stream."""
     table = warehouse.existing_table(spec)
     if len(table.manifest.rows) != 1 or table.manifest.changes:
         raise ValueError(f"{spec.name} is not one folder; give the job a stream of its own")
     (path,) = table.manifest.rows
-    return spread(stream_files(warehouse.spark, path, spec), spec.key, as_large_as=table.read())
+    stream = stream_files(warehouse.spark, path, spec, bytes_per_batch)
+    return spread(stream, spec.key, as_large_as=table.read())
 
 
 def stream_kafka(

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskmart.defaults import XML_FEED
 from deskmart.schemas import STREAM_MESSAGES, TableSpec
-from deskmart.session import lent_settings
+from deskmart.session import is_local, lent_settings
+from deskmart.sources import scratch
 from deskmart.sources.table import StoredTable
 from deskmart.sources.topic import stream_table
 from deskmart.sources.warehouse import Warehouse
@@ -20,6 +21,7 @@ from deskmart.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "10 seconds"
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 class StreamStateError(RuntimeError):
@@ -33,6 +35,7 @@ class StreamJob(ABC):
     source_table: ClassVar[TableSpec] = STREAM_MESSAGES
     result_table: ClassVar[TableSpec]
     output_mode: ClassVar[str] = "append"
+    needs_order: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -45,7 +48,7 @@ class StreamJob(ABC):
         With `every` None, the query takes what is there and ends. A failed write also ends it.
         """
         if stream is None:
-            stream = stream_table(self.warehouse, self.source_table)
+            stream = self._table_stream()
         if not stream.isStreaming or self.source_table.types.items() - set(stream.dtypes):
             raise ValueError(f"{self.name} needs a stream with {self.source_table.types}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -75,6 +78,11 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, number: int) -> None:
         """Store one micro-batch. After a failure, Spark hands over the same batch again."""
 
+    def _table_stream(self) -> DataFrame:
+        """A table's files come in any order, so a job that needs order takes all in one batch."""
+        limit = _BATCH_BYTES_PER_CORE * self.warehouse.spark.sparkContext.defaultParallelism
+        return stream_table(self.warehouse, self.source_table, None if self.needs_order else limit)
+
     @property
     def _checkpoint(self) -> str:
         return f"checkpoints/{self.name}"
@@ -95,8 +103,9 @@ class AggregateJob(StreamJob):
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
             ),
             f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
+        if is_local(spark):
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with lent_settings(spark, defaults):
             return super().start(stream, every)
 
@@ -106,14 +115,25 @@ class AggregateJob(StreamJob):
 
 @dataclass(frozen=True)
 class MessageBatch:
-    """One micro-batch of parsed messages. `highest_serial` is None if none of them is a record."""
+    """One micro-batch of parsed messages, with its figures; None where it has no such value."""
 
     messages: DataFrame
     stream_id: str
     number: int
-    first_offset: int
-    last_offset: int
+    first_offset: int | None
+    last_offset: int | None
     highest_serial: int | None
+    unreadable: int
+
+    @classmethod
+    def of(cls, messages: DataFrame, stream_id: str, number: int) -> MessageBatch:
+        (figures,) = messages.selectExpr(
+            "min(msg_offset)",
+            "max(msg_offset)",
+            "max(serial) FILTER (WHERE fault IS NULL)",
+            "count(fault)",
+        ).collect()
+        return cls(messages, stream_id, number, *figures)
 
     @property
     def records(self) -> DataFrame:
@@ -125,10 +145,12 @@ class TopicJob(StreamJob):
 
     Spark's per-key state operators send all of a key's rows to one task. These jobs keep their
     state in tables instead, so that a hot key is pre-aggregated or split as in any batch job.
+
+    `columns` is SQL for what the job needs of a parsed message. A job that `survives_rereading`
+    may read the topic again from a new checkpoint; the others refuse to.
     """
 
     columns: ClassVar[tuple[str, ...]]
-    needs_order: ClassVar[bool] = False
     survives_rereading: ClassVar[bool] = False
 
     @abstractmethod
@@ -140,22 +162,14 @@ class TopicJob(StreamJob):
 
     def process(self, rows: DataFrame, number: int) -> None:
         stream_id = self.warehouse.folder.read_json(f"{self._checkpoint}/metadata")["id"]
-        rows.persist()
-        try:
-            ((first, last, serial, unreadable),) = rows.selectExpr(
-                "min(msg_offset)",
-                "max(msg_offset)",
-                "max(serial) FILTER (WHERE fault IS NULL)",
-                "count(fault)",
-            ).collect()
-            if unreadable:
-                logger.warning("%s: %d unreadable up to offset %d", self.name, unreadable, last)
+        with scratch.cached(rows):
+            batch = MessageBatch.of(rows, stream_id, number)
+            if batch.unreadable:
+                logger.warning("%s: %d unreadable in batch %d", self.name, batch.unreadable, number)
             if self.needs_order:
-                self._check_order(number, first, last)
-            if first is not None:
-                self.apply(MessageBatch(rows, stream_id, number, first, last, serial))
-        finally:
-            rows.unpersist()
+                self._check_order(batch)
+            if batch.first_offset is not None:
+                self.apply(batch)
 
     def holds(self, table: StoredTable, batch: MessageBatch) -> bool:
         """Whether the batch has already been committed to `table` with its `receipt`."""
@@ -173,11 +187,13 @@ class TopicJob(StreamJob):
         if not self.holds(table, batch):
             table.commit(**changes, notes=self.receipt(batch))
 
-    def _check_order(self, number: int, first: int | None, last: int | None) -> None:
+    def _check_order(self, batch: MessageBatch) -> None:
         """Rows may come in any order within a batch, but none below an earlier batch's offsets."""
-        folder, name = self.warehouse.folder, f"{self._checkpoint}/reached/{{}}.json"
-        reached = folder.read_json(name.format(number - 1)) if number else None
-        if None not in (first, reached) and first <= reached:
-            raise StreamStateError(f"{self.name} got offset {first} after offset {reached}")
-        if not folder.exists(name.format(number)):
-            folder.create_json(name.format(number), reached if last is None else last)
+        folder, file = self.warehouse.folder, f"{self._checkpoint}/reached/{{}}.json".format
+        reached = folder.read_json(file(batch.number - 1)) if batch.number else None
+        if (first := batch.first_offset) is not None:
+            if reached is not None and first <= reached:
+                raise StreamStateError(f"{self.name} got offset {first} after offset {reached}")
+            reached = batch.last_offset
+        if not folder.exists(file(batch.number)):
+            folder.create_json(file(batch.number), reached)

@@ -53,6 +53,13 @@ def unruly_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.warehouse(tmp_path_factory.mktemp("unruly"), **made_up.unruly_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def retired_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Full feeds, but one source is unregistered and the others are inactive."""
+    tables = made_up.unruly_tables(seed=2) | {"feed_sources": made_up.sources(active_flag=0)[1:]}
+    return made_up.warehouse(tmp_path_factory.mktemp("retired"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A warehouse on its first day: sources and dimensions, but no contact yet."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,7 +16,13 @@ SETUPS = {
     "sample": ("spark", "sample_tables"),
     "unruly": ("large_scale_spark", "unruly_tables"),
     "empty": ("spark", "empty_tables"),
+    "retired": ("spark", "retired_tables"),
 }
+CASES = [(name, setup) for name in STATED for setup in ("sample", "unruly", "empty")] + [
+    (name, "retired")
+    for name in STATED
+    if {"source_name", "feeds"} & inspect.signature(QUERIES[name]).parameters.keys()
+]
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +47,8 @@ def outcomes(request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("setup", SETUPS)
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(("name", "setup"), CASES)
 def test_query_matches_its_statement(outcomes, name, setup):
     actual, expected = outcomes[name, setup].result()
     assert_same_rows(actual, expected)
-    assert actual or setup == "empty"
+    assert actual or setup in ("empty", "retired")

@@ -11,8 +11,9 @@ from deskmart.loads.audit import LoadCounts
 from deskmart.loads.mart_load import MartLoad
 from deskmart.plans.load_health import load_audit_reconcile
 from deskmart.plans.mart_quality import mart_history_check
-from deskmart.schemas import AGENTS, DATA_LOADS, INTERACTION_DOCS, STORED_TABLES
+from deskmart.schemas import AGENTS, DATA_LOADS, INTERACTION_DOCS, STORED_TABLES, TICKET_LINES
 from deskmart.sources.registry import Source, active_source, store_cursor
+from deskmart.sources.table import ConcurrentWriteError
 from deskmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import csv_line, ticket_file, version
@@ -89,6 +90,14 @@ def test_a_load_that_stops_anywhere_is_finished_by_a_retry(desk, commit, statuse
     ]
 
 
+def test_a_load_that_was_overtaken_changes_neither_mart_nor_cursor(desk):
+    slow = MartLoad(desk, CSV_FEED, LOAD_TIME, "slow")
+    MartLoad(desk, CSV_FEED, LOAD_TIME, "fast").run()
+    with pytest.raises(ConcurrentWriteError):
+        slow.run(desk.read(TICKET_LINES).where("startswith(file_name, '1_')"))
+    assert (desk.versions().count(), active_source(desk, "ORV&TEL").cursor) == (5, 4)
+
+
 def test_an_inactive_source_loads_nothing(spark, tmp_path):
     location = made_up.warehouse(
         tmp_path,

@@ -36,7 +36,7 @@ def through_bumpy_stream(session, location, job_class, commits, folder):
     """Three batches, each by a new job. The second fails before its last commit, then after it."""
     spec = job_class.source_table
     rows = sql_rows(location, f"FROM {spec.name} ORDER BY ALL")
-    if not getattr(job_class, "needs_order", False):
+    if not job_class.needs_order:
         random.Random(0).shuffle(rows)
     output = Warehouse(session, location).writing_to(str(folder / "out")).location
 
@@ -121,7 +121,7 @@ def test_a_running_archive_takes_messages_as_they_come_and_counts_its_runs(spark
     topic, warehouse = tmp_path / "topic", Warehouse(spark, tmp_path / "out")
     first, corrected = xml_payload(5, 1, solution="it's"), xml_payload(5, 2)
     deliver(topic, STREAM_MESSAGES, [message(1, first), message(2, "ping")])
-    stream = stream_files(spark, str(topic), STREAM_MESSAGES, files_per_batch=1)
+    stream = stream_files(spark, str(topic), STREAM_MESSAGES, bytes_per_batch=1)
 
     query = archive.ArchiveStream(warehouse).start(stream, every="100 milliseconds")
     try:
@@ -144,7 +144,7 @@ def test_a_running_archive_takes_messages_as_they_come_and_counts_its_runs(spark
 def test_a_job_that_needs_order_refuses_a_batch_from_the_past(spark, tmp_path):
     for offset in (7, 3):
         deliver(tmp_path / "topic", STREAM_MESSAGES, [message(offset, xml_payload(offset, 1))])
-    stream = stream_files(spark, str(tmp_path / "topic"), STREAM_MESSAGES, files_per_batch=1)
+    stream = stream_files(spark, str(tmp_path / "topic"), STREAM_MESSAGES, bytes_per_batch=1)
     with pytest.raises(StreamingQueryException, match="offset 3 after offset 7"):
         deliveries.TopicHealthStream(Warehouse(spark, tmp_path / "out")).catch_up(stream)
 
