@@ -1,3 +1,10 @@
 """A customer-support warehouse on Spark: three feeds in, one versioned mart, reports out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few functions that they run, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

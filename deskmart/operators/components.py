@@ -30,19 +30,23 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
         links = _small_star(_large_star(links))
 
 
+def stars(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+    """For edges that fit in memory: each `node` with the `lower` node that is lowest in reach."""
+    nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    linked = root != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[linked], "lower": nodes[root[linked]]})
+
+
 def _collapse_batches(links: DataFrame) -> DataFrame:
     """Within each Arrow batch, link every node straight to the lowest node that it reaches."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            linked = root != np.arange(len(nodes))
-            yield pa.record_batch({"node": nodes[linked], "lower": nodes[root[linked]]})
+        return (stars(*batch.columns) for batch in batches)
 
     return links.mapInArrow(collapse, "node bigint, lower bigint")
 

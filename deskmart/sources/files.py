@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -27,6 +29,16 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self.path(name)))
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a folder of a new name in this one, and remove it when the block ends."""
+        child = self._hadoop_path(self.path(f"deskmart-{uuid.uuid4().hex}"))
+        self._file_system.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._file_system.delete(child, True)
+
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open(self._hadoop_path(self.path(name)))
         try:

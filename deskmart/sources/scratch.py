@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.session import is_local, lent_settings
+from deskmart.sources.files import Folder
 
 # A batch is cached only briefly. Its small partitions are merged, so that it makes few files.
 _CACHE_SETTINGS = {
@@ -17,6 +19,11 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Nothing reads the shuffles behind a table once it is written, so their files can go at once.
+_WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without one."""
@@ -38,9 +45,22 @@ def new_folder(spark: SparkSession) -> str:
 
 def written(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """Compute `rows` into a scratch table, which also tells Spark their real size."""
-    path = new_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return (read_by or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return _written_in(_current_folder(rows.sparkSession), rows, read_by)
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that are written within a block when it ends.
+
+    The block is given a function like `written` for the results that must outlast it.
+    """
+    outer = _current_folder(spark)
+    with Folder(spark, outer).temporary_child() as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield lambda rows: _written_in(outer, rows, spark)
+        finally:
+            _temporary_folder.reset(token)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -58,3 +78,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _temporary_folder.get() or shared_folder(spark).rstrip("/")
+
+
+def _written_in(folder: str, rows: DataFrame, read_by: SparkSession | None) -> DataFrame:
+    path = f"{folder}/deskmart-{uuid.uuid4().hex}"
+    with lent_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.parquet(path)
+    return (read_by or rows.sparkSession).read.schema(rows.schema).parquet(path)
