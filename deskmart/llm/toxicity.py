@@ -27,10 +27,10 @@ _STEM_BYTES = (4, 5, 6)
 # A text counts as so many words longer, so that one word cannot decide about a very short one.
 _PADDING_WORDS = 100
 
-# A term is looked at only if its counts are about 150 times (e to this power) likelier than chance.
-_LEAST_EVIDENCE = 5.0
+# A term is looked at only if its counts are about 50 times (e to this power) likelier than chance.
+_LEAST_EVIDENCE = 4.0
 
-# Training starts from "one such term in a hundred words is toxic", and clears the innocent ones.
+# Training starts from "any such term makes a text toxic", and clears the innocent ones.
 _START_WEIGHT, _START_BIAS = 8.0, -3.0
 
 
@@ -50,11 +50,11 @@ class Vocabulary:
         self._known[terms] = True
 
     def densities(self, texts: Sequence[bytes]) -> SparseRows:
-        """How often each term occurs in each text, per hundred words."""
+        """The square root of how often each term occurs in each text, per hundred words."""
         rows, hashes, words = _terms(texts)
         known = np.flatnonzero(self._known[(hashes >> 64 - _BITS).view(np.int64)])
         counts = SparseRows.counting(len(texts), rows[known], hashes[known], _BITS)
-        density = 100 * counts.value / (words[counts.row] + _PADDING_WORDS)
+        density = np.sqrt(100 * counts.value / (words[counts.row] + _PADDING_WORDS))
         return SparseRows(counts.size, counts.row, self.terms.searchsorted(counts.index), density)
 
 
@@ -64,7 +64,7 @@ class NonNegativeRisk:
 
     steps: int = 200
     rate: float = 0.05
-    l1: float = 1e-5
+    l1: float = 2e-6
 
     def fit(
         self, toxic: SparseRows, unlabelled: SparseRows, prior: float, start: np.ndarray
