@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ FIRST_CONTACT = {"YES": 1, "NO": 0}
 _SCHEMA = f"struct<serial_number: string, {', '.join(f'{key}: string' for key in KEYS)}>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No sender can know this text, so no doc can pass off its own content as the end of the input.
+_END_MARK = uuid.uuid4().hex
+
 # Numbers that from_json respells, such as 2.50, 1e2 and -0, and the text up to the next such value.
 _RESPELT = r"(?:-?(?:0|[1-9]\d*)(?:(?:\.\d+)?[eE][+-]?\d+|\.\d+)|-0)"
 _NEXT_RESPELT = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*{_RESPELT}))*+:\s*)({_RESPELT})'
@@ -87,18 +92,19 @@ class JsonFeed(Feed):
 def _with_object(raw: DataFrame) -> DataFrame:
     """Add `_doc`: the values of a doc exactly as they are written; null unless it is one object.
 
-    from_json accepts whatever follows the first value. Read as the first of two elements of an
-    array, a doc has to end where its object does. The few docs in which it may have respelt a
+    from_json accepts whatever follows the first value. Read as the first element of an array whose
+    second is the end mark, a doc has to end with its object. The few in which it may have respelt a
     number are read again, with such numbers in quotes.
     """
 
     def pair(doc: str) -> Column:
-        return F.from_json(F.expr(f"'[' || {doc} || ',null]'"), f"array<{_SCHEMA}>", _STRICT)
+        closed = f"""'[' || {doc} || ',{{"serial_number": "{_END_MARK}"}}]'"""
+        return F.from_json(F.expr(closed), f"array<{_SCHEMA}>", _STRICT)
 
     doubtful = F.expr("contains(string(_first), '.') OR contains(doc, '-0')")
     again = pair(f"""regexp_replace(doc, r'{_NEXT_RESPELT}', '$1"$2"')""")
     rows = with_costly_columns(raw, _first=pair("doc"))
     rows = with_costly_columns(rows, _pair=F.when(doubtful, again).otherwise(F.col("_first")))
     return rows.selectExpr(
-        *raw.columns, "if(size(_pair) = 2 AND _pair[1] IS NULL, _pair[0], NULL) AS _doc"
+        *raw.columns, f"if(get(_pair, 1).serial_number = '{_END_MARK}', _pair[0], NULL) AS _doc"
     )

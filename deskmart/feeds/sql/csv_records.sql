@@ -1,6 +1,6 @@
 -- The records of ticket files, with their numbers read and their hash.
 SELECT * EXCLUDE (line, fault),
-       [try_cast(regexp_extract(field, '^ *([+-]?[0-9]+)(\.[0-9]+)? *$', 1) AS INTEGER)
+       [try_cast(regexp_extract(field, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS INTEGER)
         FOR field IN fields] AS numbers,
        CASE WHEN regexp_full_match(fields[4], '[0-9]{14}') AND fields[4][5:8] != '0000'
             THEN try_strptime(fields[4], '%m%d%Y%H%M%S') END AS interaction_date,

@@ -37,13 +37,25 @@ STAMP_PATTERN = "yyyy/MM/dd HH:mm:ss"
 STATUSES = {"INTERACTION COMPLETED": "COMPLETED", "CUSTOMER DROPPED": "DROPPED"}
 FIRST_CONTACT = {"TRUE": 1, "FALSE": 0}
 
-# A message exactly as the sender writes it: all tags in order, and in them printable text whose
-# only markup is &amp;, &lt; and &gt;. Java matches listed ranges far faster than negated ones.
-_PRINTABLE = r"[?-\x{D7FF}'-; -%=]*"
-_PLAIN_TEXT = f"{_PRINTABLE}(?:&(?:amp|lt|gt);{_PRINTABLE})*+"
-_PLAIN_MESSAGE = r"\A<RECORD>{}</RECORD>\z".format(
-    "".join(f"<{tag}(?:>({_PLAIN_TEXT})</{tag}>| ?/>)" for tag in TAGS)
+# Printable text whose only markup is &amp;, &lt; and &gt;. Java matches listed ranges far faster
+# than negated ones.
+_PRINTABLE = r"?-\x{D7FF}'-; -%="
+_PLAIN_TEXT = "[{0}]*(?:&(?:amp|lt|gt);[{0}]*)*+".format
+_BLANKS = r"[ \t\r\n]*+"
+_OPENING = (
+    r"""\A(?:<\?xml version=(?:"1\.0"|'1\.0')(?: encoding=(?i:"utf-8"|'utf-8'))?"""
+    rf"""(?: standalone=(?:"yes"|"no"|'yes'|'no'))? ?\?>)?{_BLANKS}<RECORD>"""
 )
+_CLOSING = rf"</RECORD>{_BLANKS}\z"
+
+# A message as the sender usually writes it: all tags in order, on one line.
+_USUAL_MESSAGE = "".join(
+    [_OPENING, *(f"<{tag}(?:>({_PLAIN_TEXT(_PRINTABLE)})</{tag}>| ?/>)" for tag in TAGS), _CLOSING]
+)
+
+# Any other flat message: elements of any names in any order, with any white space between them.
+_ANY_ELEMENT = r"<([A-Za-z_][\w.-]*+)(?:>{}</\1>| ?/>)".format(_PLAIN_TEXT(rf"{_PRINTABLE}\t\n"))
+_FLAT_MESSAGE = f"{_OPENING}(?:{_BLANKS}{_ANY_ELEMENT})*+{_BLANKS}{_CLOSING}"
 
 
 class XmlFeed(Feed):
@@ -100,18 +112,34 @@ def _identifier(sent: str) -> Column:
 def _with_tag_texts(raw: DataFrame) -> DataFrame:
     """Add `_texts`: the text of each of TAGS, null where one is absent; null for malformed XML.
 
-    Nearly all messages are plain, and one regular expression takes them apart in the JVM. Only
-    the others travel to a full parser.
+    In the JVM, one regular expression takes the usual messages apart, and other flat ones are
+    searched tag by tag. Only those with further markup or faults travel to a full parser.
     """
     one_per_line = "\n".join(f"${group}" for group in range(1, len(TAGS) + 1))
-    rows = raw.withColumn("_lines", F.regexp_replace("payload", _PLAIN_MESSAGE, one_per_line))
-    unescaped = """if(contains(_lines, '&'),
-        replace(replace(replace(_lines, '&lt;', '<'), '&gt;', '>'), '&amp;', '&'), _lines)"""
+    rows = raw.withColumn("_lines", F.regexp_replace("payload", _USUAL_MESSAGE, one_per_line))
+    is_flat = F.expr("_lines = payload") & F.col("payload").rlike(_FLAT_MESSAGE)
+    with_end_tags = F.regexp_replace("payload", r"<([\w.-]+) ?/>", "<$1></$1>")
+    by_tag = f"array({', '.join(map(_first_text, TAGS))})"
     texts = F.coalesce(
-        F.expr(rf"CASE WHEN _lines != payload THEN split({unescaped}, '\n') END"),
-        _fully_parsed(F.expr("CASE WHEN _lines = payload THEN payload END")),
+        F.expr(
+            rf"""CASE WHEN _lines != payload
+            THEN split(if(contains(_lines, '&'), {_unescaped("_lines")}, _lines), '\n') END"""
+        ),
+        F.expr(f"CASE WHEN _flat IS NOT NULL THEN {by_tag} END"),
+        _fully_parsed(F.expr("CASE WHEN _lines = payload AND _flat IS NULL THEN payload END")),
     )
-    return with_costly_columns(rows, _texts=texts).drop("_lines")
+    rows = rows.withColumn("_flat", F.when(is_flat, with_end_tags))
+    return with_costly_columns(rows, _texts=texts).drop("_lines", "_flat")
+
+
+def _first_text(tag: str) -> str:
+    """SQL for the text before the first end tag of this name in `_flat`; null without one."""
+    sent = f"substring_index(substring_index(_flat, '</{tag}>', 1), '>', -1)"
+    return f"if(contains(_flat, '</{tag}>'), {_unescaped(sent)}, NULL)"
+
+
+def _unescaped(sql: str) -> str:
+    return f"replace(replace(replace({sql}, '&lt;', '<'), '&gt;', '>'), '&amp;', '&')"
 
 
 def _fully_parsed(payload: Column) -> Column:

@@ -25,9 +25,9 @@ def integer(text: str, kind: str = "int") -> Column:
 
 
 def whole_part(text: str) -> Column:
-    """Like `integer`, but a decimal fraction is allowed and cut off: 12.7 is 12."""
+    """Like `integer`, but a point and any digits after it are cut off: 12.7 is 12."""
     return F.expr(
-        rf"""CASE WHEN {text} RLIKE r'\A *[+-]?\d+(?:\.\d+)? *\z'
+        rf"""CASE WHEN {text} RLIKE r'\A *[+-]?\d+(?:\.\d*)? *\z'
         THEN try_cast(substring_index({text}, '.', 1) AS int) END"""
     )
 

@@ -10,6 +10,7 @@ from datetime import datetime
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskmart.defaults import CSV_FEED, JSON_FEED, XML_FEED
 from deskmart.feeds import FIELDS, xml_feed
@@ -21,6 +22,11 @@ from tests import made_up
 from tests.support import rows_of
 
 AWKWARD = [*map(chr, (0, 0x7F, 0x85, 0x2028, 0xFFFF)), "é", "😀", "\\", "$1", "#", " ", "\t"]
+FLAT_VARIANTS = [
+    f'<?xml version="1.0" encoding="UTF-8"?>\n{made_up.xml_payload(1, 2)}\r\n',
+    made_up.xml_payload(1, 2, solution="two\nlines &").replace("><", ">\r\n\t<"),
+    "<RECORD><NOTE>x</NOTE><SUPPORT_IDENTIFIER/><SERIAL_NUMBER>3</SERIAL_NUMBER></RECORD>",
+]
 
 
 def as_id(sent):
@@ -46,8 +52,8 @@ def damaged(chance, whole, pieces):
         ),
         (
             text.whole_part,
-            {"12.7": 12, " -0.9 ": 0, "2147483647.9": 2**31 - 1, "5": 5},
-            ["12.", ".5", "1.2.3", "2147483648.0", "1,5", "NaN"],
+            {"12.7": 12, " -0.9 ": 0, "2147483647.9": 2**31 - 1, "5": 5, "12.": 12},
+            [".", ".5", "1.2.3", "2147483648.0", "1,5", "NaN"],
         ),
         (
             text.clock_seconds,
@@ -128,6 +134,7 @@ def test_xml_messages_read_the_same_whether_they_are_plain_or_not(spark):
 
     chance = random.Random(0)
     wholes = [made_up.xml_payload(1, 2, solution="a & <b>"), made_up.xml_payload(None, None)]
+    wholes += FLAT_VARIANTS
     pieces = [*"<>&'\"\r\n", "]]>", "&amp;lt;", "&#10;", "&nbsp;", *AWKWARD]
     pieces += ["<![CDATA[<]]>", "<!--x-->", "<AGENT_CODE>first</AGENT_CODE>", "<NOTE/>"]
     payloads = [damaged(chance, chance.choice(wholes), pieces) for _ in range(4000)]
@@ -142,6 +149,14 @@ def test_xml_messages_read_the_same_whether_they_are_plain_or_not(spark):
         assert (row["fault"] or [row[name] for name in columns]) == expected(row["payload"])
 
 
+def test_ordinary_variants_of_a_message_need_no_full_parser(spark, monkeypatch):
+    monkeypatch.setattr(xml_feed, "_fully_parsed", lambda _: F.lit(None).cast("array<string>"))
+    messages = [made_up.message(offset, payload) for offset, payload in enumerate(FLAT_VARIANTS)]
+    records = XML_FEED.records(local_rows(spark, messages, STREAM_MESSAGES.ddl))
+    found = records.select("serial", "ticket_number", "solution").collect()
+    assert found == [(1, 2, "GUIDE"), (1, 2, "two\nlines &"), (3, 0, None)]
+
+
 def test_a_json_record_is_exactly_one_object_with_both_numbers(spark):
     record = '{"serial_number": " 1", "INTERACTION_ID": 2}'
     faults = {
@@ -151,7 +166,8 @@ def test_a_json_record_is_exactly_one_object_with_both_numbers(spark):
         '{"serial_number": 1, "INTERACTION_ID": 2.0}': "bad_ticket_number",
         **dict.fromkeys(
             ["", "null", "7", f"[{record}]", record[:-1], f"{record}]", f"{record} x"]
-            + [f"{record},{record}", record.replace('"', "'"), record.replace("2", "NaN")],
+            + [f"{record},{record}", record.replace('"', "'"), record.replace("2", "NaN")]
+            + [f"{record},null] junk", f'{record},{{"serial_number": "x"}}] junk'],
             "not_an_object",
         ),
     }
