@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.feeds import Feed
-from deskmart.operators.joins import lookup
+from deskmart.operators.joins import lookup, union_all
 from deskmart.operators.projection import with_costly_columns
+from deskmart.operators.sizing import fits_broadcast
 from deskmart.schemas import BUSINESS_COLUMNS, DIMENSIONS, Dimension
 from deskmart.sources.registry import Source
 from deskmart.sources.warehouse import Warehouse
@@ -56,10 +57,26 @@ def with_lookup_ids(
     warehouse: Warehouse,
     dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> DataFrame:
-    """Add each dimension's id for the name that the record carries; null if it has none."""
-    for dimension in dimensions:
-        ids = source.own(active_names(warehouse, dimension)).drop("source_id")
-        records = lookup(records, ids, [dimension.name], spread_by=feed.table.key)
+    """Add each dimension's id for the name that the record carries; null if it has none.
+
+    As long as all of the source's names fit one broadcast, the lookups share it.
+    """
+
+    def names_of(dimension: Dimension) -> DataFrame:
+        active = source.own(warehouse.read(dimension.table)).where("active_flag = 1")
+        name = f"'{dimension.name} ' || {dimension.name_column} AS _name"
+        return active.selectExpr(name, f"{dimension.id_column} AS _id")
+
+    def greatest_ids(names: DataFrame) -> DataFrame:
+        return names.groupBy("_name").agg(F.expr("max(_id) AS _id"))
+
+    names = list(map(names_of, dimensions))
+    together = union_all(names)
+    shared = greatest_ids(together.coalesce(1)) if fits_broadcast(together) else None
+    for dimension, own in zip(dimensions, names):
+        named = records.selectExpr("*", f"'{dimension.name} ' || {dimension.name} AS _name")
+        found = lookup(named, shared or greatest_ids(own), ["_name"], spread_by=feed.table.key)
+        records = found.selectExpr("* EXCEPT (_name, _id)", f"_id AS {dimension.id_column}")
     return records
 
 

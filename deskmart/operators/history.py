@@ -39,11 +39,13 @@ def newest_hashes(active: DataFrame) -> DataFrame:
     return latest(hashes, TICKET, ["historic_mart_id"])
 
 
-def expire(active: DataFrame, endings: DataFrame) -> DataFrame:
-    """The `active` versions of the tickets in `endings`, closed at each ticket's `ends_at`."""
-    ended = lookup(active, endings, TICKET, spread_by=["mart_id"], how="inner")
-    return ended.selectExpr(
-        "* EXCEPT (active_flag, end_date, ends_at)", "0 AS active_flag", "ends_at AS end_date"
+def expire(versions: DataFrame, endings: DataFrame) -> DataFrame:
+    """`versions`, with the active ones of the tickets in `endings` closed at their `ends_at`."""
+    ends = "active_flag = 1 AND ends_at IS NOT NULL"
+    return lookup(versions, endings, TICKET, spread_by=["mart_id"]).selectExpr(
+        "* EXCEPT (active_flag, end_date, ends_at)",
+        f"if({ends}, 0, active_flag) AS active_flag",
+        f"if({ends}, ends_at, end_date) AS end_date",
     )
 
 

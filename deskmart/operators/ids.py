@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.sources import scratch
+from deskmart.operators.figures import Figures, written_with_figures
 
 # monotonically_increasing_id puts the task's number above this many bits for its rows.
 _ROW_BITS = 33
 
 
-def with_slots(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write `rows` down, each with a `slot` of its own from 0, and tell how many slots there are.
+def with_slots(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Figures]:
+    """Write `rows` down, each with a `slot` of its own from 0; tell the `slots` and `aggregates`.
 
     The tasks' rows take slots in turn, so few stay empty and ids do not run out after many loads.
     Being read from storage, a row's slot stays the same when a lost task is run again.
     """
-    staged = scratch.written(rows.withColumn("_id", F.monotonically_increasing_id()))
-    task, row = f"(_id >> {_ROW_BITS})", f"(_id % {2**_ROW_BITS})"
-    ((tasks, turns),) = staged.selectExpr(
-        f"coalesce(max({task}) + 1, 0)", f"coalesce(max({row}) + 1, 0)"
-    ).collect()
-    return staged.selectExpr("* EXCEPT (_id)", f"{row} * {tasks} + {task} AS slot"), tasks * turns
+    task, row = f"shiftright(_id, {_ROW_BITS})", f"(_id % {2**_ROW_BITS})"
+    staged, figures = written_with_figures(
+        rows.withColumn("_id", F.monotonically_increasing_id()),
+        tasks=f"coalesce(max({task}) + 1, 0)",
+        turns=f"coalesce(max({row}) + 1, 0)",
+        **aggregates,
+    )
+    tasks, turns = figures.pop("tasks"), figures.pop("turns")
+    numbered = staged.selectExpr("* EXCEPT (_id)", f"{row} * {tasks} + {task} AS slot")
+    return numbered, figures | {"slots": tasks * turns}

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.sizing import fits_broadcast
+from deskmart.operators import sizing
 
-SALTS = 8
-
-# Values that differ only in so many last characters share a range; a filter has at most so many.
-_RANGE_DIGITS = 5
-_MAX_RANGES = 32
+# Only so many keys are salted. Each of the others has a smaller share of the rows than one in as
+# many, and adaptive execution can still split its partition.
+MAX_HOT_KEYS = 256
 
 
 def lookup(
@@ -24,49 +22,45 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "left",
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Join `table` to `rows`: broadcast while its size allows, salted beyond that."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, spread_by=spread_by, how=how)
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    *,
-    spread_by: Sequence[str],
-    how: str = "left",
-) -> DataFrame:
-    """A shuffle join that spreads each key of `rows` over several tasks.
+    """Join `table` to `rows`: broadcast while its size allows, with hot keys salted beyond that.
 
-    The salt is a hash of `spread_by`, columns that differ among the rows of one key, so a retried
-    task sends every row to the same place. Both sides get a shuffle of their own, which is what
-    adaptive execution needs to split a partition that is still too large.
+    Unless the `hot` keys are given, finding them reads the keys of `rows` once more. The salt is a
+    hash of `spread_by`, columns that differ among the rows of one key, so a retried task sends
+    every row to the same place. Only the hot keys' rows of `table` are copied.
     """
+    if sizing.fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     if how in ("left_semi", "left_anti"):
         table = table.select(*on).distinct()
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {SALTS})"))
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    hot = hot_keys(rows, on) if hot is None else hot
+    if not hot:
+        return rows.join(table, list(on), how)
+
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    salts = f"coalesce(try_element_at(map({entries}), {_key_hash(rows, on)}), 1)"
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def within_ranges_of(keys: DataFrame, column: str) -> Column:
-    """A filter that all `keys` pass in `column`, and that Parquet can apply to whole row groups.
-
-    Serials and ticket numbers of a batch lie close together, but for a few such as 0 or a probe's.
-    So one range from the least to the greatest is used only if they are scattered all over.
-    """
-    stem = F.expr(f"left(string({column}), length({column}) - {_RANGE_DIGITS}) AS stem")
-    ends = [F.min(column).alias("low"), F.max(column).alias("high")]
-    ranges = keys.groupBy(stem).agg(*ends).limit(_MAX_RANGES + 1).collect()
-    if len(ranges) > _MAX_RANGES:
-        ranges = keys.agg(*ends).collect()
-    tests = [F.col(column).between(each.low, each.high) for each in ranges]
-    return reduce(lambda left, right: left | right, tests, F.lit(False))
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that have more than a slice of rows, with the tasks each deserves."""
+    if sizing.is_small(rows):
+        return {}
+    spark = rows.sparkSession
+    counts = rows.groupBy(F.expr(_key_hash(rows, on))).count()
+    hottest = counts.where(F.col("count") > sizing.slice_rows(spark)).orderBy(F.desc("count"))
+    return {key: sizing.tasks_for(spark, count) for key, count in hottest.take(MAX_HOT_KEYS)}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, which have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
+    """SQL that hashes a key alike on both sides of a join, even if their types differ."""
+    keys = [f"try_cast({name} AS {kind})" for name, kind in rows.select(*on).dtypes]
+    return f"xxhash64({', '.join(keys)})"

@@ -35,7 +35,7 @@ def top(
 
 def highest(rows: DataFrame, column: str, default: int | None = 0) -> int | None:
     """The greatest value of a column, or `default` without one."""
-    value = rows.agg(F.max(column)).collect()[0][0]
+    (value,) = rows.select(column).orderBy(F.desc(column)).first() or [None]
     return default if value is None else value
 
 

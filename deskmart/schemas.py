@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+MAX_BLOCKS = 1024
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -12,14 +14,22 @@ class TableSpec:
 
     `ddl` lists `name type [NOT NULL]`. An update normally replaces the row with the same `key`.
     A table of running figures has `merge` instead: for every other column, the SQL aggregate that
-    combines the stored value with the update's. Compaction sorts by `sorted_by`, or by the key.
+    combines the stored value with the update's.
+
+    A large table is stored in parts, so that a commit rewrites only few rows. `parted_by` maps the
+    columns that decide a row's part to SQL for their piece of its name.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     merge: Mapping[str, str] = field(default_factory=dict)
-    sorted_by: tuple[str, ...] = ()
+    parted_by: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def part(self) -> str:
+        """SQL for the name of a row's part."""
+        return _part_name(self.parted_by)
 
     @property
     def types(self) -> dict[str, str]:
@@ -39,6 +49,26 @@ class TableSpec:
         return [entry.split()[0] for entry in self.ddl.split(",") if "NOT NULL" in entry]
 
 
+def in_blocks(column: str, number: str | None = None, width: int = 2**20) -> dict[str, str]:
+    """Parts of `width` consecutive values of a column, or of the SQL `number` made from it.
+
+    New rows and most changes then fall into the last few. Blocks take turns among MAX_BLOCKS parts.
+    """
+    return {column: f"pmod(coalesce({number or column}, 0) div {width}, {MAX_BLOCKS})"}
+
+
+def _part_name(parted_by: Mapping[str, str]) -> str:
+    return f"concat_ws('_', {', '.join(f'string({sql})' for sql in parted_by.values())})"
+
+
+BY_TICKET = {
+    "source_id": "source_id",
+    **in_blocks(
+        "source_system_identifier",
+        "try_cast(substring_index(source_system_identifier, ' ', -1) AS bigint)",
+    ),
+}
+
 _LIFE = (
     "active_flag int NOT NULL, start_date timestamp_ntz NOT NULL, end_date timestamp_ntz NOT NULL"
 )
@@ -59,6 +89,18 @@ STREAM_MESSAGES = TableSpec(
     "msg_offset bigint NOT NULL, received_at timestamp_ntz NOT NULL, payload string",
     key=("msg_offset",),
 )
+DIMENSION_REQUESTS = TableSpec(
+    "dimension_requests",
+    """request_id bigint NOT NULL, dimension string, source_id bigint, name string,
+    first_name string, middle_name string, last_name string, description string""",
+    key=("request_id",),
+)
+SURVEY_RATINGS = TableSpec(
+    "survey_ratings",
+    """survey_id bigint NOT NULL, agent_id bigint, support_area_id bigint, rated_at timestamp_ntz,
+    rating int""",
+    key=("survey_id",),
+)
 
 FEED_SOURCES = TableSpec(
     "feed_sources",
@@ -97,6 +139,7 @@ COLUMN_CATALOG = TableSpec(
     data_type string NOT NULL, field_length int, description string, {_LIFE}""",
     key=("table_column_id",),
 )
+LOADS_PER_PART = 2**14
 DATA_LOADS = TableSpec(
     "data_loads",
     """data_load_id bigint NOT NULL, dag_id string, load_status string NOT NULL,
@@ -104,6 +147,7 @@ DATA_LOADS = TableSpec(
     insert_count bigint, update_count bigint, duplicate_count bigint, upsert_count bigint,
     valid_count bigint, invalid_count bigint, data_valid_percentage int, load_duration string""",
     key=("data_load_id",),
+    parted_by=in_blocks("data_load_id", width=LOADS_PER_PART),
 )
 MART = TableSpec(
     "interaction_mart",
@@ -115,12 +159,16 @@ MART = TableSpec(
     source_hash_key string NOT NULL, data_load_id bigint NOT NULL, is_valid_data int NOT NULL,
     {_LIFE}""",
     key=("mart_id",),
-    sorted_by=("source_id", "active_flag", "source_system_identifier", "mart_id"),
+    parted_by={**BY_TICKET, "active_flag": "if(active_flag = 1, 'active', 'closed')"},
 )
+# SQL for the part of the mart that has a ticket's active versions.
+ACTIVE_PART = _part_name({**BY_TICKET, "active_flag": "'active'"})
+
 STREAM_ARCHIVE = TableSpec(
     "stream_archive",
     "archive_id bigint NOT NULL, stream_record_id bigint NOT NULL, streaming_data string NOT NULL",
     key=("archive_id",),
+    parted_by=in_blocks("archive_id"),
 )
 
 RAW_TABLES = (TICKET_LINES, INTERACTION_DOCS, STREAM_MESSAGES)
@@ -135,6 +183,7 @@ STORED_TABLES = (
     MART,
     STREAM_ARCHIVE,
 )
+GIVEN_TABLES = (*RAW_TABLES, DIMENSION_REQUESTS, SURVEY_RATINGS, *STORED_TABLES)
 
 # The mart columns that name a ticket, and those that put its versions in order.
 TICKET = ("source_id", "source_system_identifier")

@@ -1,16 +1,17 @@
-"""Small control files on any file system that Spark can reach."""
+"""Folders and small control files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What this run of the program has made. Nothing else is ever removed.
+_own_paths: set[str] = set()
+
 
 class Folder:
     """A folder, reached through Hadoop's client so that local paths, HDFS and buckets all work."""
@@ -24,20 +25,61 @@ class Folder:
         self.location = self._file_system.makeQualified(root).toString()
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        """The full path of a name within the folder. One that has a scheme is full already."""
+        return name if ":/" in name else f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self.path(name)))
 
-    @contextmanager
-    def temporary_child(self) -> Iterator[str]:
-        """Make a folder of a new name in this one, and remove it when the block ends."""
-        child = self._hadoop_path(self.path(f"deskmart-{uuid.uuid4().hex}"))
-        self._file_system.mkdirs(child)
+    def names_in(self, name: str) -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        folder = self._hadoop_path(self.path(name))
+        entries = self._file_system.listStatus(folder)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Written as {path,path}, all of them come over from the JVM in one call.
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{folder.toString()}/")[1:])
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nobody has used. What is written under it belongs to this run."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _own_paths.add(self.path(name))
+        return name
+
+    def is_own(self, name: str) -> bool:
+        """Whether this run has made `name`, or the folder that it lies in."""
+        path = self.path(name)
+        return path in _own_paths or path.rpartition("/")[0] in _own_paths
+
+    def remove_own(self, name: str) -> None:
+        """Remove a file or folder if this run has made it, and otherwise leave it alone."""
+        if self.is_own(name):
+            self._file_system.delete(self._hadoop_path(self.path(name)), True)
+            inside = f"{self.path(name)}/"
+            _own_paths.difference_update(
+                path for path in list(_own_paths) if f"{path}/".startswith(inside)
+            )
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder in one step. Whatever has the new name is never replaced."""
+        source, target = (self._hadoop_path(self.path(each)) for each in (name, new_name))
+        self._file_system.mkdirs(target.getParent())
+        # FileSystem.rename overwrites on some stores; FileContext.rename refuses on all of them.
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename").values()[:0]
         try:
-            yield child.toString()
-        finally:
-            self._file_system.delete(child, True)
+            context.getFileContext(target.toUri(), self._configuration).rename(
+                source, target, options
+            )
+        except Py4JJavaError as error:
+            if self.exists(new_name):
+                raise FileExistsError(self.path(new_name)) from error
+            raise
+        if self.path(name) in _own_paths:
+            _own_paths.remove(self.path(name))
+            _own_paths.add(self.path(new_name))
 
     def read_json(self, name: str) -> Any:
         stream = self._file_system.open(self._hadoop_path(self.path(name)))
@@ -48,22 +90,11 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Write a new file that appears whole or not at all. An existing one is never replaced."""
-        target = self._hadoop_path(self.path(name))
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        parent, slash, _ = name.rpartition("/")
+        draft = self.new_name(f"{parent}{slash}_draft-")
+        stream = self._file_system.create(self._hadoop_path(self.path(draft)), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-
-        # FileSystem.rename overwrites on some stores; FileContext.rename refuses on all of them.
-        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
-        options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename").values()[:0]
-        try:
-            context.getFileContext(target.toUri(), self._configuration).rename(
-                draft, target, options
-            )
-        except Py4JJavaError as error:
-            if self.exists(name):
-                raise FileExistsError(self.path(name)) from error
-            raise
+        self.move(draft, name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,13 @@ class Source:
     """A source as the registry knows it. An inactive or unregistered one has no id.
 
     `read_up_to` is the position in the source's raw table before which nothing is left to load.
+    `commits` counts the source's commits to the mart that the cursor accounts for.
     """
 
     id: int | None = None
     cursor: int = 0
     read_up_to: int | None = None
+    commits: int = field(default=0, compare=False)
 
     @property
     def active(self) -> bool:
@@ -55,8 +57,9 @@ def active_sources(warehouse: Warehouse, *names: str) -> list[Source]:
     known = {}
     for source_id, name, cursor in sorted(entries.collect(), reverse=True):
         # A position counts only for the cursor it was noted with, not for one set back by hand.
-        noted_cursor, position = registry.notes.get(str(source_id), (None, None))
-        known[name] = Source(source_id, cursor or 0, position if noted_cursor == cursor else None)
+        noted_cursor, position, commits = registry.notes.get(str(source_id), (None, None, 0))
+        position = position if noted_cursor == cursor else None
+        known[name] = Source(source_id, cursor or 0, position, commits)
     return [known.get(name, Source()) for name in names]
 
 
@@ -66,12 +69,19 @@ def active_source(warehouse: Warehouse, name: str) -> Source:
 
 
 def store_cursor(
-    warehouse: Warehouse, source: Source, cursor: int, read_up_to: int | None = None
+    warehouse: Warehouse,
+    source: Source,
+    cursor: int,
+    read_up_to: int | None = None,
+    commits: int | None = None,
 ) -> None:
-    """Record that everything up to `cursor` is in the mart."""
+    """Record that everything up to `cursor` is in the mart, unless a later load has done so."""
     registry = warehouse.table(FEED_SOURCES)
+    *_, noted_commits = registry.notes.get(str(source.id), [0])
+    if commits is not None and commits < noted_commits:
+        return
     moved = F.expr(f"if(source_id = {source.id}, {cursor}L, last_loaded_record_id)")
     registry.replace(
         registry.read().withColumn("last_loaded_record_id", moved),
-        notes={str(source.id): (cursor, read_up_to)},
+        notes={str(source.id): (cursor, read_up_to, commits or noted_commits)},
     )

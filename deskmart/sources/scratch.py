@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -22,7 +21,8 @@ _CACHE_SETTINGS = {
 # Nothing reads the shuffles behind a table once it is written, so their files can go at once.
 _WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_PREFIX = "deskmart-"
+_temporary_folder: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="deskmart-")
+        folder = tempfile.mkdtemp(prefix=_PREFIX)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -40,27 +40,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nobody has used."""
-    return f"{shared_folder(spark).rstrip('/')}/deskmart-{uuid.uuid4().hex}"
+    return _new_path(_current_folder(spark))
 
 
 def written(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """Compute `rows` into a scratch table, which also tells Spark their real size."""
-    return _written_in(_current_folder(rows.sparkSession), rows, read_by)
+    return _written_to(new_folder(rows.sparkSession), rows, read_by or rows.sparkSession)
 
 
 @contextmanager
 def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the scratch tables that are written within a block when it ends.
+    """Remove the scratch tables and folders that are made within a block when it ends.
 
     The block is given a function like `written` for the results that must outlast it.
     """
     outer = _current_folder(spark)
-    with Folder(spark, outer).temporary_child() as folder:
-        token = _temporary_folder.set(folder)
-        try:
-            yield lambda rows: _written_in(outer, rows, spark)
-        finally:
-            _temporary_folder.reset(token)
+    inner = _new_path(outer)
+    token = _temporary_folder.set(Folder(spark, inner))
+    try:
+        yield lambda rows: _written_to(_new_path(outer), rows, spark)
+    finally:
+        _temporary_folder.reset(token)
+        outer.remove_own(inner)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -71,21 +72,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for a block that reads them several times, and free them after it."""
+    """Keep `rows` from their first use in a block that reads them several times until its end."""
     try:
         with lent_settings(rows.sparkSession, _CACHE_SETTINGS):
-            rows.persist().write.format("noop").mode("append").save()
+            rows.persist()
         yield rows
     finally:
         rows.unpersist()
 
 
-def _current_folder(spark: SparkSession) -> str:
-    return _temporary_folder.get() or shared_folder(spark).rstrip("/")
+def _current_folder(spark: SparkSession) -> Folder:
+    return _temporary_folder.get() or Folder(spark, shared_folder(spark))
+
+
+def _new_path(folder: Folder) -> str:
+    return folder.path(folder.new_name(_PREFIX))
 
 
-def _written_in(folder: str, rows: DataFrame, read_by: SparkSession | None) -> DataFrame:
-    path = f"{folder}/deskmart-{uuid.uuid4().hex}"
+def _written_to(path: str, rows: DataFrame, read_by: SparkSession) -> DataFrame:
     with lent_settings(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.parquet(path)
-    return (read_by or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return read_by.read.schema(rows.schema).parquet(path)

@@ -1,54 +1,62 @@
 """A Parquet table whose changes appear together or not at all.
 
-Parquet cannot update rows, and rewriting a huge table for every small batch is out of the
-question. So a commit writes only the rows it adds or changes, into new folders, and then publishes
-a small numbered manifest that lists all folders in use. Readers follow the newest manifest and lay
-the changed rows over the others. A job that stops before its manifest has changed nothing.
+A table is divided into parts, as its declaration says. A commit writes anew the parts in which
+rows change, appends to those that only gain rows, and then publishes a small numbered manifest of
+all folders in use. So reading is a plain scan, and a job that stops before its manifest has changed
+nothing.
 """
 
 from __future__ import annotations
 
-import bisect
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial
-from typing import Any
+import time
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import ExitStack
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.operators.joins import lookup, within_ranges_of
-from deskmart.operators.ranking import latest
+from deskmart.operators.figures import figures_of
+from deskmart.operators.joins import lookup, union_all
 from deskmart.operators.sizing import is_small
 from deskmart.schemas import TableSpec
-from deskmart.session import side_by_side
+from deskmart.sources import scratch
 from deskmart.sources.files import Folder
 
-# So many folders of one generation are merged into one of the next. That keeps the number of
-# folders, and the number of times a row is rewritten, logarithmic in the number of commits.
+# Once a part has so many folders of one generation, the next commit makes them one of the next.
 FOLDERS_PER_MERGE = 8
 
+Notes = Mapping[str, Any]
+
+# By warehouse, the folders and manifests that this run has both made and replaced, and when.
+_replaced: dict[str, dict[str, float]] = {}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one had opened it."""
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table. `rows` and `changes` map folders, oldest first, to their generation.
+class DataFolder(NamedTuple):
+    """Rows of one `part`, or of any if that is None. Generation -1 is never merged with others.
 
-    `notes` is what jobs must remember in the same instant as their rows, such as a batch number.
+    The `path` is relative to the warehouse, unless it lies in another.
     """
 
-    rows: dict[str, int] = field(default_factory=dict)
-    changes: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+    path: str
+    part: str | None = None
+    generation: int = -1
+
+
+class Manifest(NamedTuple):
+    """One version of a table. `notes` are what jobs must remember in the same instant as rows."""
+
+    folders: Sequence[DataFolder] = ()
+    notes: Notes = {}
 
     @classmethod
-    def of_whole_table(cls, path: str, notes: Mapping[str, Any] | None = None) -> Manifest:
-        """Its generation is one that no commit reaches, so that merges leave the folder alone."""
-        return cls(rows={path: -1}, notes=dict(notes or {}))
+    def from_json(cls, stored: Mapping[str, Any]) -> Manifest:
+        return cls([DataFolder(*each) for each in stored["folders"]], stored["notes"])
 
 
 class StoredTable:
@@ -62,37 +70,37 @@ class StoredTable:
         self._folder = folder
         self.version = self._newest_version()
         self.manifest = (
-            Manifest(**folder.read_json(self._manifest_name(self.version)))
+            Manifest.from_json(folder.read_json(self._manifest_name(self.version)))
             if self.version
             else initial()
         )
 
     @property
     def exists(self) -> bool:
-        return bool(self.version or self.manifest.rows or self.manifest.changes)
+        return bool(self.version or self.manifest.folders)
 
     @property
-    def notes(self) -> Mapping[str, Any]:
+    def notes(self) -> Notes:
         return self.manifest.notes
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table has never been written."""
-        return self._read(lambda rows: rows)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or at least those in `parts`; none if the table has never been written."""
+        return self._scan(self._folders_of(parts))
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that equal a row of `keys` in all its columns, which updates must not change.
+    def parts_of(self, rows: DataFrame) -> list[str] | None:
+        """The parts where `rows` belong. None stands for all, if there is no telling or no need."""
+        needed = self.spec.parted_by.keys()
+        if not needed or needed - set(rows.columns) or not self.manifest.folders:
+            return None
+        return figures_of(rows.select(*needed), parts=f"collect_set({self.spec.part})")["parts"]
 
-        The match happens right at the scan, so a small batch never makes a large table shuffle,
-        and row groups that lie outside the batch's ranges of the first column are not read.
-        """
-        if not self.exists:
-            return self.read()
-        nearby = F.lit(True) if self._is_small() else within_ranges_of(keys, keys.columns[0])
-        return self._read(
-            lambda rows: lookup(
-                rows.where(nearby), keys, keys.columns, spread_by=self.spec.key, how="left_semi"
-            )
-        )
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of `keys` in all its columns. Only their parts are opened."""
+        folders = self._folders_of(self.parts_of(keys))
+        rows = self._scan(folders)
+        if folders:
+            rows = lookup(rows, keys, keys.columns, spread_by=self.spec.key, how="left_semi")
+        return rows.select(*self.spec.columns)
 
     def commit(
         self,
@@ -100,35 +108,63 @@ class StoredTable:
         inserted: DataFrame | None = None,
         upserted: DataFrame | None = None,
         deleted: DataFrame | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Apply changes, each given as whole rows, in one step. No key may occur in them twice.
 
-        `inserted` is the cheapest to read later, but only for keys that the table has never held.
+        `inserted` rewrites nothing, but is only for keys that the table does not hold.
+        """
+        new, updates, gone = (self._typed(rows) for rows in (inserted, upserted, deleted))
+        if not self.manifest.folders or not (updates or gone):
+            self.rewrite([], lambda none: union_all([none, *new, *updates]), notes)
+            return
+
+        def changed(stored: DataFrame) -> DataFrame:
+            for rows in gone if self.spec.merge else updates + gone:
+                same = " AND ".join(f"old.{name} <=> new.{name}" for name in self.spec.key)
+                stored = stored.alias("old").join(rows.alias("new"), F.expr(same), "left_anti")
+            stored = union_all([stored, *updates])
+            return union_all([self.merged(stored) if self.spec.merge else stored, *new])
+
+        with ExitStack() as stack:
+            for rows in updates + gone:
+                stack.enter_context(scratch.cached(rows))
+            self.rewrite(self.parts_of(union_all(updates + gone)), changed, notes)
+
+    def rewrite(
+        self,
+        parts: Collection[str] | None,
+        change: Callable[[DataFrame], DataFrame],
+        notes: Notes | None = None,
+    ) -> None:
+        """Put what `change` makes of `read(parts)` in its place. Rows of other parts are appended.
+
+        Readers of older versions are not disturbed.
         """
-        rows, changes = dict(self.manifest.rows), dict(self.manifest.changes)
-        pending = []
-        if inserted is not None:
-            pending.append((inserted.selectExpr(*self.spec.casts), rows, self._scan))
-        if upserted is not None:
-            pending.append((self._as_change(upserted, False), changes, self._net_changes))
-        if deleted is not None:
-            pending.append((self._as_change(deleted, True), changes, self._net_changes))
-        paths = side_by_side(self.spark, [partial(self._write, new) for new, _, _ in pending])
-        for path, (_, folders, read) in zip(paths, pending):
-            self._add_folder(folders, path, read)
-        self._publish(Manifest(rows, changes, {**self.notes, **(notes or {})}))
-
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Make `rows` the whole table. Readers of older versions are not disturbed."""
-        path = self._write(rows.selectExpr(*self.spec.casts))
-        self._publish(Manifest.of_whole_table(path, {**self.notes, **(notes or {})}))
+        replaced = set(self._folders_of(parts))
+        others = [each for each in self.manifest.folders if each not in replaced]
+        sizes = Counter((each.part, each.generation) for each in others if each.generation >= 0)
+        crowded = [each for each in others if sizes[each.part, each.generation] >= FOLDERS_PER_MERGE]
+        generations = {each.part: each.generation + 1 for each in crowded}
+        generations |= {each.part: -1 for each in replaced}
+        whole = parts is None or any(each.part is None for each in replaced)
+
+        rows = change(self._scan(replaced)).selectExpr(*self.spec.casts)
+        written = self._write(rows.unionByName(self._scan(crowded)) if crowded else rows)
+        folders = [each for each in others if each not in crowded] + [
+            DataFolder(path, part, generations.get(part, -1 if whole else 0))
+            for part, path in written.items()
+        ]
+        self._publish(Manifest(folders, {**self.notes, **(notes or {})}))
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Make `rows` the whole table."""
+        self.rewrite(None, lambda _: rows, notes)
 
     def compact(self) -> None:
-        """Rewrite the table as one sorted folder: a plain scan, of which filters skip most."""
-        order = self.spec.sorted_by or self.spec.key
+        """Rewrite the table with one folder for each part."""
         if self.exists:
-            self.replace(self.read().repartitionByRange(*order).sortWithinPartitions(*order))
+            self.replace(self.read())
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce running figures to one row per key, as the table's declaration says."""
@@ -136,68 +172,62 @@ class StoredTable:
             *[F.expr(f"{aggregate} AS {name}") for name, aggregate in self.spec.merge.items()]
         )
 
-    def _is_small(self) -> bool:
-        return is_small(self._scan([*self.manifest.rows, *self.manifest.changes]))
-
-    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = narrow(self._scan(list(self.manifest.rows)))
-        if self.manifest.changes:
-            changes = self._net_changes(list(self.manifest.changes), narrow)
-            present = changes.where("NOT _deleted").select(*self.spec.columns)
-            if not self.manifest.rows:
-                rows = present
-            elif self.spec.merge:
-                rows = self.merged(rows.unionByName(present))
-            else:
-                rows = rows.join(changes, list(self.spec.key), "left_anti").unionByName(present)
-        return rows.select(*self.spec.columns)
-
-    def _net_changes(
-        self, paths: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """One row per key that has the effect of all the changes in `paths`."""
-        changes = narrow(self._scan(paths, "_version bigint", "_deleted boolean"))
-        if len(paths) == 1:
-            return changes
-        if self.spec.merge:
-            return self._as_change(self.merged(changes), False)
-        return latest(changes, self.spec.key, ["_version"])
-
-    def _scan(self, paths: Sequence[str], *extra_columns: str) -> DataFrame:
-        if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.types.items()]
-            return self.spark.range(1).where("false").selectExpr(*nulls)
-        return self.spark.read.schema(", ".join([self.spec.ddl, *extra_columns])).parquet(*paths)
-
-    def _as_change(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        if deleted and self.spec.merge:
-            raise ValueError(f"{self.spec.name} holds running figures, which cannot be deleted")
-        return rows.selectExpr(
-            *self.spec.casts, f"{self.version + 1}L AS _version", f"{deleted} AS _deleted"
-        )
-
-    def _add_folder(
-        self, folders: dict[str, int], path: str, read: Callable[[list[str]], DataFrame]
-    ) -> None:
-        generation = 0
-        folders[path] = generation
-        while list(folders.values()).count(generation) == FOLDERS_PER_MERGE:
-            newest = [folders.popitem()[0] for _ in range(FOLDERS_PER_MERGE)]
-            generation += 1
-            folders[self._write(read(newest).hint("rebalance"))] = generation
-
-    def _write(self, rows: DataFrame) -> str:
-        path = self._folder.path(f"{self.spec.name}/data/{self.version + 1}-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
-        return path
+    def unused(self) -> list[str]:
+        """The folders and manifests of versions before this one that it does not need."""
+        data, versions = (f"{self.spec.name}/{name}" for name in ("data", "versions"))
+        used = {each.path for each in self.manifest.folders}
+        partly_used = {path.rpartition("/")[0] for path in used}
+        unused = [f"{versions}/{name}" for name in self._folder.names_in(versions)]
+        unused = [name for name in unused if name < self._manifest_name(self.version)]
+        for name in self._folder.names_in(data):
+            commit = f"{data}/{name}"
+            if int(name.partition("-")[0]) <= self.version:
+                paths = self._parts_in(commit).values() if commit in partly_used else [commit]
+                unused += [path for path in paths if path not in used]
+        return unused
+
+    def _typed(self, rows: DataFrame | None) -> list[DataFrame]:
+        return [] if rows is None else [rows.selectExpr(*self.spec.casts)]
+
+    def _folders_of(self, parts: Collection[str] | None) -> list[DataFolder]:
+        wanted = {None, *parts} if parts else ()
+        return [each for each in self.manifest.folders if parts is None or each.part in wanted]
+
+    def _scan(self, folders: Iterable[DataFolder]) -> DataFrame:
+        if paths := sorted(self._folder.path(each.path) for each in folders):
+            return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.types.items()]
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def _write(self, rows: DataFrame) -> dict[str | None, str]:
+        """Write a new folder, and tell the path of each part in it."""
+        name = self._folder.new_name(f"{self.spec.name}/data/{self.version + 1}-")
+        if not self.spec.parted_by:
+            rows.write.parquet(self._folder.path(name))
+            return {None: name}
+        parted = rows.withColumn("part", F.expr(self.spec.part))
+        if not is_small(rows):
+            parted = parted.hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(self._folder.path(name))
+        return self._parts_in(name)
+
+    def _parts_in(self, commit: str) -> dict[str | None, str]:
+        names = (name for name in self._folder.names_in(commit) if name.startswith("part="))
+        return {name.removeprefix("part="): f"{commit}/{name}" for name in names}
 
     def _publish(self, manifest: Manifest) -> None:
+        overtaken = f"{self.spec.name} has changed since version {self.version}; run the job again"
+        # The next number may be free again after a clean-up, so look for any later one first.
+        if self._newest_version() != self.version:
+            raise ConcurrentWriteError(overtaken)
         try:
-            self._folder.create_json(self._manifest_name(self.version + 1), asdict(manifest))
+            self._folder.create_json(self._manifest_name(self.version + 1), manifest._asdict())
         except FileExistsError as error:
-            raise ConcurrentWriteError(
-                f"{self.spec.name} has changed since version {self.version}; run the job again"
-            ) from error
+            raise ConcurrentWriteError(overtaken) from error
+
+        dropped = _paths_in(self.manifest) - _paths_in(manifest)
+        own = filter(self._folder.is_own, [*dropped, self._manifest_name(self.version)])
+        _replaced.setdefault(self._folder.location, {}).update(dict.fromkeys(own, time.monotonic()))
         self.version += 1
         self.manifest = manifest
 
@@ -205,12 +235,21 @@ class StoredTable:
         return f"{self.spec.name}/versions/{version:010d}.json"
 
     def _newest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last of however many a stream left."""
+        names = self._folder.names_in(f"{self.spec.name}/versions")
+        return max((int(name[:10]) for name in names if name[:10].isdigit()), default=0)
+
+
+def remove_replaced(folder: Folder, seconds_ago: float) -> None:
+    """Remove what this run has written to the tables in `folder` and replaced so long ago."""
+    replaced = _replaced.get(folder.location, {})
+    for name, since in list(replaced.items()):
+        if since <= time.monotonic() - seconds_ago:
+            folder.remove_own(name)
+            replaced.pop(name, None)
 
-        def missing(version: int) -> bool:
-            return not self._folder.exists(self._manifest_name(version))
 
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+def _paths_in(manifest: Manifest) -> set[str]:
+    """The folders of the warehouse itself that a version needs, with the commits they belong to."""
+    paths = {each.path for each in manifest.folders if each.path.split("/")[1:2] == ["data"]}
+    paths = {path for path in paths if ":/" not in path}
+    return paths | {path.partition("/part=")[0] for path in paths}

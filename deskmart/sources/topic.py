@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from deskmart.functions import times
-from deskmart.operators.sizing import spread
+from deskmart.operators.joins import union_all
 from deskmart.schemas import TableSpec
 from deskmart.sources.warehouse import Warehouse
 
@@ -16,9 +17,7 @@ def stream_files(
 ) -> DataFrame:
     """The rows of a Parquet file or of a folder that keeps receiving files, from the earliest."""
     # By default, Spark passes over a late file that is dated a week before the newest one.
-    reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = _reader(spark, spec, bytes_per_batch).option("maxFileAge", "36500d")
     # The file source takes a single file only through a pattern, so the last letter becomes one.
     path = path.rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
@@ -27,13 +26,16 @@ def stream_files(
 def stream_table(
     warehouse: Warehouse, spec: TableSpec, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """One of the warehouse's raw feed tables as a stream."""
-    table = warehouse.existing_table(spec)
-    if len(table.manifest.rows) != 1 or table.manifest.changes:
-        raise ValueError(f"{spec.name} is not one folder; give the job a stream of its own")
-    (path,) = table.manifest.rows
-    stream = stream_files(warehouse.spark, path, spec, bytes_per_batch)
-    return spread(stream, spec.key, as_large_as=table.read())
+    """One of the warehouse's raw feeds as a stream: what it started with, and all that lands.
+
+    Landed files are dated in the order of their arrival, so Spark may forget those of past weeks.
+    """
+    spark, folder = warehouse.spark, warehouse.folder
+    if warehouse.existing_table(spec).version:
+        raise ValueError(f"{spec.name} has been rewritten; give the job a stream of its own")
+    seeds = [folder.path(each.path) for each in warehouse.seed(spec).folders]
+    landed = _reader(spark, spec, bytes_per_batch).parquet(folder.path(f"{spec.name}/landed/*"))
+    return union_all([landed, *(stream_files(spark, path, spec, bytes_per_batch) for path in seeds)])
 
 
 def stream_kafka(
@@ -55,12 +57,24 @@ def stream_kafka(
 
 
 def kafka_messages(kafka_rows: DataFrame) -> DataFrame:
-    """Kafka's rows laid out like stream_messages. Offsets order only a topic of one partition."""
+    """Kafka's rows laid out like stream_messages, with the `topic_partition` of each offset."""
     return kafka_rows.select(
-        F.expr(
-            """CASE WHEN partition = 0 THEN offset
-            ELSE raise_error('the topic must have a single partition') END AS msg_offset"""
-        ),
+        F.expr("partition AS topic_partition"),
+        F.expr("offset AS msg_offset"),
         times.utc_clock("timestamp").alias("received_at"),
         F.expr("make_valid_utf8(CAST(value AS string)) AS payload"),
     )
+
+
+def of_one_partition(messages: DataFrame) -> DataFrame:
+    """`messages`, failing at any from a second partition, where offsets would be in no order."""
+    if "topic_partition" not in messages.columns:
+        return messages
+    refusal = "raise_error('this job needs a topic with a single partition')"
+    offset = F.expr(f"if(topic_partition = 0, msg_offset, {refusal})")
+    return messages.withColumn("msg_offset", offset)
+
+
+def _reader(spark: SparkSession, spec: TableSpec, bytes_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(spec.ddl)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.schemas import MART, RAW_TABLES, STORED_TABLES, TableSpec
+from deskmart.schemas import GIVEN_TABLES, MART, RAW_TABLES, TableSpec
 from deskmart.sources import scratch
 from deskmart.sources.files import Folder
-from deskmart.sources.table import Manifest, StoredTable
+from deskmart.sources.table import (
+    ConcurrentWriteError,
+    DataFolder,
+    Manifest,
+    StoredTable,
+    remove_replaced,
+)
 
 _ORIGIN = "_origin.json"
 
@@ -19,7 +25,8 @@ class Warehouse:
     """The tables under one location.
 
     Until a job first writes to it, a table is the plain Parquet file or folder `<name>.parquet`
-    there, so any folder of Parquet tables can be opened as a warehouse.
+    there, so any folder of Parquet tables can be opened as a warehouse. A raw feed only grows: each
+    delivery becomes a numbered folder under `<name>/landed`, where streams can follow it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -34,7 +41,12 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Open the newest version of a table, to read or change it. It need not exist yet."""
-        return StoredTable(self.spark, self.folder, spec, lambda: self._initial_manifest(spec))
+
+        def initial() -> Manifest:
+            seed = self.seed(spec)
+            return Manifest([*seed.folders, *map(DataFolder, self.landings(spec))], seed.notes)
+
+        return StoredTable(self.spark, self.folder, spec, initial)
 
     def existing_table(self, spec: TableSpec) -> StoredTable:
         """Open a table that must exist."""
@@ -52,8 +64,11 @@ class Warehouse:
         return self.read(MART)
 
     def interactions(self) -> DataFrame:
-        """The versions that are active now, valid or not."""
-        return self.versions().where("active_flag = 1")
+        """The versions that are active now, valid or not. The closed ones are not even opened."""
+        mart = self.existing_table(MART)
+        parts = {each.part for each in mart.manifest.folders}
+        active = [part for part in parts if part is None or "closed" not in part]
+        return mart.read(active).where("active_flag = 1")
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows` and return what was written."""
@@ -61,28 +76,56 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def writing_to(self, output: str | None) -> Warehouse:
+    def seed(self, spec: TableSpec) -> Manifest:
+        """What a table started out with: plain Parquet, or what it held in a branch's origin."""
+        plain = f"{spec.name}.parquet"
+        if self.folder.exists(plain):
+            return Manifest([DataFolder(plain)])
+        inherited = self._origin.get(spec.name)
+        return Manifest.from_json(inherited) if inherited else Manifest()
+
+    def landings(self, spec: TableSpec) -> list[str]:
+        """The folders that were added to a raw feed, oldest first."""
+        names = self.folder.names_in(f"{spec.name}/landed") if spec in RAW_TABLES else []
+        return [f"{spec.name}/landed/{name}" for name in names]
+
+    def land(self, spec: TableSpec, rows: DataFrame, number: int) -> None:
+        """Add `rows` to a raw feed in one step, as the landing with this number, from 1."""
+        draft = self.folder.new_name(f"{spec.name}/_draft-")
+        try:
+            rows.selectExpr(*spec.casts).write.parquet(self.folder.path(draft))
+            self.folder.move(draft, f"{spec.name}/landed/{number:010d}")
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{spec.name} has grown; run the job again") from error
+        finally:
+            self.folder.remove_own(draft)
+
+    def clean_up(self, seconds_ago: float = 0) -> None:
+        """Remove the copies of tables that this run has made, and replaced at least so long ago.
+
+        Readers and branches that still use those versions break.
+        """
+        remove_replaced(self.folder, seconds_ago)
+
+    def writing_to(
+        self, output: str | None, tables: Sequence[TableSpec] = GIVEN_TABLES
+    ) -> Warehouse:
         """The warehouse that takes a job's changes.
 
         That is this one if `output` is its own location. Any other location becomes a branch: it
-        starts out with this warehouse's tables, without copying them, and from then on goes its
+        starts out with this warehouse's `tables`, without copying them, and from then on goes its
         own way. Without `output` the branch is a new scratch folder, which makes a trial run.
         """
         target = Warehouse(self.spark, output or scratch.new_folder(self.spark))
         if target.location != self.location and not target.folder.exists(_ORIGIN):
-            tables = map(self.table, STORED_TABLES + RAW_TABLES)
-            target.folder.create_json(
-                _ORIGIN,
-                {table.spec.name: asdict(table.manifest) for table in tables if table.exists},
-            )
+            target.folder.create_json(_ORIGIN, {spec.name: self._lent(spec) for spec in tables})
         return target
 
+    def _lent(self, spec: TableSpec) -> dict | None:
+        table = self.table(spec)
+        folders = [each._replace(path=self.folder.path(each.path)) for each in table.manifest.folders]
+        return Manifest(folders, table.notes)._asdict() if table.exists else None
+
     @cached_property
-    def _origin(self) -> dict[str, dict]:
+    def _origin(self) -> dict[str, dict | None]:
         return self.folder.read_json(_ORIGIN) if self.folder.exists(_ORIGIN) else {}
-
-    def _initial_manifest(self, spec: TableSpec) -> Manifest:
-        plain = f"{spec.name}.parquet"
-        if self.folder.exists(plain):
-            return Manifest.of_whole_table(self.folder.path(plain))
-        return Manifest(**self._origin.get(spec.name, {}))

@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.sql.maxMetadataStringLength": "2000",
             # Tiny tasks are faster with small buffers and a single shuffle file each.
             "spark.buffer.pageSize": "1m",
             "spark.shuffle.sort.bypassMergeThreshold": "1",
@@ -30,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def large_scale_spark(spark: SparkSession) -> SparkSession:
-    """Treats tiny tables as huge: splits hot groups and salts every lookup. Its zone is not UTC."""
+    """Treats tiny tables as huge: splits hot groups and salts hot keys. Its zone is not UTC."""
     return session_with(
         spark,
         {
@@ -45,6 +46,8 @@ def large_scale_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

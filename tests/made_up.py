@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from deskmart.feeds import FIELDS, csv_feed, json_feed, xml_feed
-from deskmart.schemas import RAW_TABLES, STORED_TABLES, TableSpec
+from deskmart.schemas import GIVEN_TABLES, TableSpec
 
 OPEN_END = datetime(2099, 12, 31)
 JSON_SOURCE, XML_SOURCE, CSV_SOURCE = 1, 2, 3
@@ -58,7 +58,7 @@ def deliver(folder: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
 def warehouse(folder: Path, **tables: Sequence[dict]) -> str:
     """Write all tables: `tables` as given, else a small registry and dimensions, else empty."""
     contents = {**_registry_and_dimensions(), **tables}
-    for spec in RAW_TABLES + STORED_TABLES:
+    for spec in GIVEN_TABLES:
         write_rows(folder / f"{spec.name}.parquet", spec, contents.get(spec.name, []))
     return str(folder)
 
@@ -181,9 +181,25 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
                 [("QUERY_STATUS", 99), ("query_status", 7), ("AGENT_ID", 1), ("GONE ", None)]
             )
         ],
+        "dimension_requests": _unruly_requests(chance),
     }
 
 
+def _unruly_requests(chance: random.Random) -> list[dict]:
+    texts = ["A", "B", "é" * 255] * 4 + ["x" * 256, "", None]
+    names = [*_AREAS, *_CUSTOMERS, "ANNA", "CAFE", "ANNA1", "DORA2", "anna3", "LOGN", *texts[-4:]]
+    return [
+        {
+            "request_id": 3 * number,
+            "dimension": chance.choice(["agent", "support_area", "customer_type"] * 3 + ["x", None]),
+            "source_id": chance.choice([1, 2, 3, 1, 2, 3, 0, None]),
+            "name": chance.choice(names),
+            **{f"{part}_name": chance.choice(texts) for part in ("first", "middle", "last")},
+        }
+        for number in chance.sample(range(400), 400)
+    ]
+
+
 def _registry_and_dimensions() -> dict[str, list[dict]]:
     def entries(id_column: str, name_column: str, names: Sequence[str]) -> list[dict]:
         return [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from decimal import Decimal
@@ -12,19 +13,22 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart import statements
-from deskmart.schemas import RAW_TABLES, STORED_TABLES
+from deskmart.schemas import GIVEN_TABLES
 from deskmart.sources.table import Manifest, StoredTable
 
 Result = DataFrame | pa.Table | list[dict]
 
+# Steps of a plan that join without a key or run Python row by row.
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 
 def duck(location: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table at `location`."""
     connection = duckdb.connect()
-    for spec in RAW_TABLES + STORED_TABLES:
+    for spec in GIVEN_TABLES:
         path = Path(location, f"{spec.name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {spec.name} AS FROM read_parquet('{files}')")
@@ -76,6 +80,24 @@ def crash_before_commit(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block has ended: the physical plans of all that Spark has run in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    first = last_id() + 1
+    yield plans
+    plans += [store.execution(n).get().physicalPlanDescription() for n in range(first, last_id() + 1)]
+
+
+def jobs_so_far(spark: SparkSession) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def files_in(folder: str | Path) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 

@@ -13,13 +13,15 @@ from deskmart.operators import ordered
 from deskmart.operators.components import connected_components
 from deskmart.operators.fixed_point import solve_fixed_point
 from deskmart.operators.ids import with_slots
-from deskmart.operators.joins import lookup, within_ranges_of
+from deskmart.operators.joins import hot_keys, lookup
 from deskmart.operators.next_greater import next_greater
 from deskmart.operators.ordered import SLICE, Ordered, Slicing
 from deskmart.operators.percentiles import exact_percentiles
 from deskmart.operators.sizing import SLICE_ROWS_SETTING
+from deskmart.operators.sizing import SLICE_ROWS_SETTING
 from deskmart.operators.spelling import within_one_edit
 from deskmart.session import session_with
+from deskmart.session import session_with
 from deskmart.sources.local import local_rows
 from tests.support import assert_same_rows
 
@@ -122,14 +124,10 @@ def test_a_lookup_equals_a_plain_join(session, how):
     assert_same_rows(lookup(rows, table, on, spread_by=["id"], how=how), rows.join(table, on, how))
 
 
-@pytest.mark.parametrize("key", ["id", "'T - ' || id"])
-def test_ranges_cover_all_keys_and_little_else_unless_these_are_scattered(spark, key):
-    everything = spark.range(-100_000, 9_000_000, 1000).selectExpr("id", f"{key} AS key")
-    close, scattered = "id <= 0 OR id BETWEEN 7000000 AND 7200000", "id % 7000 = 0"
-    for batch, most in ((close, 500), (scattered, 9100)):
-        keys = everything.where(batch)
-        covered = everything.where(within_ranges_of(keys, "key"))
-        assert keys.count() == covered.where(batch).count() <= covered.count() <= most
+def test_only_hot_keys_are_salted_and_in_proportion_to_their_size(spark):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "99"})
+    rows = session.range(9000).selectExpr("if(id < 4000, sign(id div 3000), id) AS key")
+    assert sorted(hot_keys(rows, ["key"]).values()) == [12, 32]
 
 
 def test_next_greater_equals_a_search_through_all_events(session):
@@ -200,7 +198,7 @@ def test_no_word_within_one_edit_is_missed(spark):
 
 
 def test_slots_are_distinct_and_few_stay_empty(spark):
-    rows, slots = with_slots(spark.range(0, 1000, 1, 7))
+    rows, figures = with_slots(spark.range(0, 1000, 1, 7))
     taken = {row.slot for row in rows.collect()}
     assert (len(taken), min(taken)) == (1000, 0)
-    assert max(taken) < slots <= 1007
+    assert max(taken) < figures["slots"] <= 1007

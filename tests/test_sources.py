@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import gzip
 import random
+import shutil
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from deskmart.defaults import CSV_FEED
-from deskmart.schemas import AGENTS, TICKET_LINES, TableSpec
+from deskmart.loads.publication import leftovers
+from deskmart.schemas import AGENTS, TICKET_LINES, TableSpec, in_blocks
 from deskmart.session import session_with
 from deskmart.sources import scratch, table, topic
 from deskmart.sources.drop_folder import land_files, read_drop_folder
@@ -20,7 +24,9 @@ from deskmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.support import Crash, crash_before_commit, files_in, rows_of
 
-STOCK = TableSpec("stock", "item bigint, amount bigint", key=("item",))
+STOCK = TableSpec(
+    "stock", "item bigint, amount bigint", key=("item",), parted_by=in_blocks("item", width=4)
+)
 SALES = TableSpec("sales", STOCK.ddl, key=("item",), merge={"amount": "sum(amount)"})
 
 
@@ -45,15 +51,58 @@ def test_a_table_follows_its_commits_through_merges_and_compaction(spark, tmp_pa
 
     stock = warehouse.table(STOCK)
     assert stock.version == 10
-    assert len(stock.manifest.rows) + len(stock.manifest.changes) == 6
     even = {item: amount for item, amount in expected.items() if item % 2 == 0}
     assert dict(stock.matching(spark.range(0, 12, 2).toDF("item")).collect()) == even
 
     stock.compact()
-    assert (len(stock.manifest.rows), stock.manifest.changes, stock.notes) == (1, {}, {"step": 10})
+    parts = sorted({str(max(item, 0) // 4) for item in expected})
+    assert ([each.part for each in stock.manifest.folders], stock.notes) == (parts, {"step": 10})
     assert sorted(warehouse.read(STOCK).collect()) == sorted(expected.items())
 
 
+def test_appended_folders_are_merged_and_a_change_rewrites_only_its_part(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(table, "FOLDERS_PER_MERGE", 2)
+    stock = Warehouse(spark, tmp_path).table(STOCK)
+    for item in range(5):
+        stock.commit(inserted=amounts(spark, {item: 0}))
+    before = stock.manifest.folders
+    assert sorted(each[1:] for each in before) == [("0", 0), ("0", 1), ("1", 0)]
+
+    monkeypatch.undo()
+    stock.commit(upserted=amounts(spark, {4: 1}))
+    assert [each.part for each in set(stock.manifest.folders) ^ set(before)] == ["1", "1"]
+    assert dict(stock.read().collect()) == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
+    assert all("part=1" in file for file in stock.matching(amounts(spark, {4: 1})).inputFiles())
+
+
+def test_a_copied_warehouse_reads_its_own_files_and_only_their_maker_removes_any(spark, tmp_path):
+    original, copy = Warehouse(spark, tmp_path / "original"), Warehouse(spark, tmp_path / "copy")
+    original.publish(STOCK, amounts(spark, {1: 1, 5: 1}))
+    original.table(STOCK).commit(upserted=amounts(spark, {1: 2}))
+    shutil.copytree(tmp_path / "original", tmp_path / "copy")
+    copied = files_in(tmp_path / "copy")
+
+    assert leftovers(original, [STOCK]) == []
+    assert [path.rpartition("/")[2] for path in leftovers(copy, [STOCK])] == [
+        "0000000001.json",
+        "part=0",
+    ]
+    assert files_in(tmp_path / "copy") == copied
+    for warehouse, name in ((original, "/original/"), (copy, "/copy/")):
+        assert dict(warehouse.read(STOCK).collect()) == {1: 2, 5: 1}
+        assert all(name in file for file in warehouse.read(STOCK).inputFiles())
+
+
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    with scratch.temporary(spark) as keep:
+        passing = scratch.written(spark.range(3))
+        kept, files = keep(passing), passing.inputFiles()
+    assert kept.count() == 3
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_running_figures_add_up_also_under_a_null_key(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table, "FOLDERS_PER_MERGE", 2)
     sales = Warehouse(spark, tmp_path).table(SALES)
@@ -100,7 +149,8 @@ def test_reading_a_table_that_does_not_exist_is_an_error(spark, tmp_path):
 
 
 def test_scratch_data_goes_to_the_checkpoint_folder_and_a_cluster_must_name_one(spark):
-    assert scratch.new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+    path = urlparse(scratch.new_folder(spark)).path
+    assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context))
@@ -108,7 +158,7 @@ def test_scratch_data_goes_to_the_checkpoint_folder_and_a_cluster_must_name_one(
 
 def test_drop_folder_lines_keep_their_numbers_across_splits(spark, tmp_path):
     lines = [f"line {number}" * (number % 3) for number in range(1, 501)]
-    wanted = "3_ORV&TEL_Data_a+b 100% (1).csv"
+    wanted = "3_ORV&TEL_Data_a+b 100% (1) 12:30 [é].csv"
     (tmp_path / wanted).write_bytes("\r\n".join(lines).encode())
     (tmp_path / "2_ORV&TEL_Data_loaded.csv").write_text("old")
     # Made up: a cut archive, which would fail the read if it were opened.
@@ -140,11 +190,11 @@ def test_kafka_rows_become_messages_with_utc_times(large_scale_spark):
             "encode('<É/>', 'UTF-8') AS value",
         )
 
-    assert rows_of(topic.kafka_messages(kafka_row(0))) == [
-        {"msg_offset": 41, "received_at": datetime(1970, 1, 1, 0, 1), "payload": "<É/>"}
-    ]
+    (found,) = rows_of(topic.kafka_messages(kafka_row(1)))
+    assert list(found.values()) == [1, 41, datetime(1970, 1, 1, 0, 1), "<É/>"]
+    assert topic.of_one_partition(topic.kafka_messages(kafka_row(0))).first().msg_offset == 41
     with pytest.raises(PySparkException, match="single partition"):
-        topic.kafka_messages(kafka_row(1)).collect()
+        topic.of_one_partition(topic.kafka_messages(kafka_row(1))).collect()
     with pytest.raises(ValueError, match="servers"):
         topic.stream_kafka(large_scale_spark, "", "contacts")
 
