@@ -5,13 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deskmart.schemas import DATA_LOADS
+from deskmart.schemas import DATA_LOADS, LOADS_PER_PART, MAX_BLOCKS
 from deskmart.sources.local import local_rows
 from deskmart.sources.warehouse import Warehouse
 
+# The fields of LoadCounts, as SQL aggregates over rows with a router_group and is_valid_data.
+COUNTS = {
+    "inserts": "count_if(router_group = 'INSERT')",
+    "updates": "count_if(router_group = 'UPDATE')",
+    "duplicates": "count_if(router_group = 'DUPLICATE')",
+    "valid": "count_if(router_group != 'DUPLICATE' AND is_valid_data = 1)",
+}
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -22,17 +30,6 @@ class LoadCounts:
     duplicates: int = 0
     valid: int = 0
 
-    @classmethod
-    def of(cls, routed: DataFrame) -> LoadCounts:
-        """Count rows with a router_group and is_valid_data in a single pass."""
-        (counts,) = routed.selectExpr(
-            "count_if(router_group = 'INSERT')",
-            "count_if(router_group = 'UPDATE')",
-            "count_if(router_group = 'DUPLICATE')",
-            "count_if(router_group != 'DUPLICATE' AND is_valid_data = 1)",
-        ).collect()
-        return cls(*counts)
-
     @property
     def upserts(self) -> int:
         return self.inserts + self.updates
@@ -52,19 +49,27 @@ class AuditEntry:
     started_at: datetime
 
     @classmethod
-    def start(cls, warehouse: Warehouse, run_id: str) -> AuditEntry:
-        """Store the run as RUNNING. A run id that was used before gets its old row back."""
-        audit = warehouse.table(DATA_LOADS)
-        same_run = F.when(F.col("dag_id") == run_id, F.col("data_load_id"))
-        ((own_id, last_id),) = audit.read().agg(F.min(same_run), F.max("data_load_id")).collect()
-        entry = cls((last_id or 0) + 1 if own_id is None else own_id, run_id, utc_now())
-        audit.commit(upserted=entry._row(warehouse, load_status="RUNNING"))
-        return entry
+    def named(cls, warehouse: Warehouse, run_id: str) -> tuple[AuditEntry, bool]:
+        """A run's entry, and whether it is RUNNING already. A used run id gets its old row back."""
+        load_id, running = _own_or_next_id(warehouse, F.col("dag_id") == run_id)
+        return cls(load_id, run_id, utc_now()), running
+
+    @classmethod
+    def numbered(cls, warehouse: Warehouse, stem: str) -> tuple[AuditEntry, bool]:
+        """Like `named`, for a run that has no id. It is new unless one like it is unfinished."""
+        same_stem = F.col("dag_id") == F.concat_ws("__", F.lit(stem), "data_load_id")
+        load_id, running = _own_or_next_id(warehouse, same_stem & F.expr("load_status = 'RUNNING'"))
+        return cls(load_id, f"{stem}__{load_id}", utc_now()), running
+
+    def started(self, warehouse: Warehouse) -> AuditEntry:
+        """Store the run as RUNNING."""
+        self._store(warehouse, load_status="RUNNING")
+        return self
 
     def finish(self, warehouse: Warehouse, counts: LoadCounts) -> None:
         """Store the run as SUCCESS, with its counts and the time it took."""
         ended_at = utc_now()
-        row = self._row(
+        self._store(
             warehouse,
             load_status="SUCCESS",
             load_end_date=ended_at,
@@ -78,13 +83,30 @@ class AuditEntry:
             data_valid_percentage=counts.valid_percentage,
             load_duration=f"{(ended_at - self.started_at).total_seconds():.2f} seconds",
         )
-        warehouse.table(DATA_LOADS).commit(upserted=row)
 
-    def _row(self, warehouse: Warehouse, **values: object) -> DataFrame:
+    def _store(self, warehouse: Warehouse, **values: object) -> None:
         values.update(
             data_load_id=self.load_id, dag_id=self.run_id, load_start_date=self.started_at
         )
-        return local_rows(warehouse.spark, [values], DATA_LOADS.ddl)
+        row = local_rows(warehouse.spark, [values], DATA_LOADS.ddl)
+        warehouse.table(DATA_LOADS).rewrite(
+            [str(int(self.load_id / LOADS_PER_PART) % MAX_BLOCKS)],
+            lambda rows: rows.where(f"data_load_id != {self.load_id}").union(row).coalesce(1),
+        )
+
+
+def _own_or_next_id(warehouse: Warehouse, is_own: Column) -> tuple[int, bool]:
+    """The lowest id among a run's own rows and whether it is RUNNING, or else the next free one."""
+    loads = warehouse.table(DATA_LOADS).read()
+    own_id = F.when(is_own, F.col("data_load_id")).alias("own_id")
+    first = (
+        loads.select(own_id, "data_load_id", "load_status")
+        .orderBy(F.asc_nulls_last("own_id"), F.desc("data_load_id"))
+        .first()
+    )
+    if first is None or first.own_id is None:
+        return (first.data_load_id if first else 0) + 1, False
+    return first.own_id, first.load_status == "RUNNING"
 
 
 def utc_now() -> datetime:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.feeds import CsvFeed, Feed, JsonFeed, XmlFeed
+from deskmart.operators.figures import figures_of, written_with_figures
 from deskmart.operators.ranking import highest, latest
 from deskmart.schemas import STREAM_ARCHIVE
-from deskmart.sources import scratch
 from deskmart.sources.registry import Source
 from deskmart.sources.warehouse import Warehouse
 
@@ -18,8 +18,6 @@ from deskmart.sources.warehouse import Warehouse
 FILE_ORDER = ("serial", "file_name")
 LINE_ORDER = (*FILE_ORDER, "line_no")
 
-_MAX_NAMED_FILES = 1000
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -54,26 +52,33 @@ def new_tickets(lines: DataFrame, feed: CsvFeed, source: Source) -> DataFrame:
 def _file_batch(lines: DataFrame, feed: CsvFeed, source: Source) -> Batch | None:
     """Files without records also move the cursor, so that they are not taken again.
 
-    Parquet can skip old files by their names but not by their numbers, so a few new ones are named.
+    Parquet cannot skip old files by their numbers, but it can by their names and upload times.
     """
-    files = source.unloaded(feed.in_ticket_files(lines)).select(*FILE_ORDER).distinct()
-    newest = files.orderBy(F.desc("serial")).take(_MAX_NAMED_FILES)
-    if not newest:
+    names = feed.in_ticket_files(lines.select("file_name", "uploaded_at"))
+    new = figures_of(
+        source.unloaded(names),
+        cursor="max(serial)",
+        first="min(file_name)",
+        last="max(file_name)",
+        since="string(min(uploaded_at))",
+    )
+    if new["cursor"] is None:
         return None
-    if len(newest) < _MAX_NAMED_FILES:
-        lines = lines.where(F.col("file_name").isin([file.file_name for file in newest]))
-    return Batch(new_tickets(lines, feed, source), newest[0].serial)
+    recent = F.col("uploaded_at") >= F.lit(new["since"]).cast("timestamp_ntz")
+    lines = lines.where(F.col("file_name").between(new["first"], new["last"]) & recent)
+    return Batch(new_tickets(lines, feed, source), new["cursor"])
 
 
 def _document_batch(docs: DataFrame, feed: JsonFeed, source: Source) -> Batch | None:
     """Serials lie inside the documents, so each is parsed by one load only, and there only once."""
     if source.read_up_to is not None:
         docs = docs.where(f"write_seq > {source.read_up_to}")
-    records = scratch.written(
-        latest(source.unloaded(feed.records(docs)), ["ticket_number"], ["serial", "write_seq"])
+    records, reached = written_with_figures(
+        latest(source.unloaded(feed.records(docs)), ["ticket_number"], ["serial", "write_seq"]),
+        cursor="max(serial)",
+        read_up_to="max(write_seq)",
     )
-    ((cursor, position),) = records.selectExpr("max(serial)", "max(write_seq)").collect()
-    return None if cursor is None else Batch(records, cursor, position)
+    return None if reached["cursor"] is None else Batch(records, **reached)
 
 
 def _archive_batch(archive: DataFrame, feed: XmlFeed, source: Source) -> Batch | None:

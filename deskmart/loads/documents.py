@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from deskmart.defaults import JSON_FEED
 from deskmart.feeds import FIELDS
 from deskmart.functions import text
-from deskmart.operators.ranking import latest
-from deskmart.schemas import INTERACTION_DOCS, TableSpec
+from deskmart.operators.ranking import highest, latest
+from deskmart.schemas import INTERACTION_DOCS, TableSpec, in_blocks
 from deskmart.sources import scratch
+from deskmart.sources.table import Notes
 from deskmart.sources.warehouse import Warehouse
 
 DOCUMENTS = TableSpec(
@@ -20,36 +21,40 @@ DOCUMENTS = TableSpec(
     interaction_status string, interaction_type string, type_of_customer string,
     interaction_duration int, total_time int, status_of_customer_incident string,
     resolved_in_first_contact string, solution_type string, rating int""",
-    key=("document_id",),
+    key=("serial_number", "interaction_id"),
+    parted_by=in_blocks("serial_number"),
 )
 
+_POSITION_NOTE = "highest write_seq"
+
 
 def json_document_upsert(
     spark: SparkSession, location: str, *, output: str | None = None
 ) -> DataFrame:
-    """Bring the document table up to date with the write log, and return it."""
+    """Apply what the write log has gained since the last run to the document table; return it."""
     warehouse = Warehouse(spark, location).writing_to(output)
-    upsert_documents(warehouse, warehouse.read(INTERACTION_DOCS))
-    return warehouse.read(DOCUMENTS)
+    log = warehouse.read(INTERACTION_DOCS)
+    if (applied := warehouse.table(DOCUMENTS).notes.get(_POSITION_NOTE)) is not None:
+        log = log.where(f"write_seq > {applied}")
+    if (position := highest(log, "write_seq", default=None)) is not None:
+        upsert_documents(warehouse, log, {_POSITION_NOTE: position})
+    return warehouse.table(DOCUMENTS).read()
 
 
-def upsert_documents(warehouse: Warehouse, log: DataFrame) -> None:
+def upsert_documents(warehouse: Warehouse, log: DataFrame, notes: Notes | None = None) -> None:
     """Apply any part of the write log. A write replaces a whole document, and only an older one."""
-    table, documents = warehouse.table(DOCUMENTS), _typed(last_writes(log))
+    table, documents, key = warehouse.table(DOCUMENTS), _typed(last_writes(log)), [*DOCUMENTS.key]
     if not table.exists:
-        table.commit(inserted=documents)
+        table.commit(inserted=documents, notes=notes)
         return
 
-    documents = scratch.written(documents)
-    stored = table.matching(documents.select("document_id")).selectExpr(
-        "document_id", "write_seq AS stored_seq"
-    )
-    newer = documents.join(stored, "document_id", "left").where(
-        "stored_seq IS NULL OR write_seq > stored_seq"
-    )
-    with scratch.cached(newer):
-        if not newer.isEmpty():
-            table.commit(upserted=newer)
+    with scratch.temporary(warehouse.spark):
+        documents = scratch.written(documents)
+        stored = table.matching(documents.select(*key)).selectExpr(*key, "write_seq AS stored_seq")
+        compared = documents.join(stored, key, "left")
+        newer = scratch.written(compared.where("stored_seq IS NULL OR write_seq > stored_seq"))
+        if notes or not newer.isEmpty():
+            table.commit(upserted=newer, notes=notes)
 
 
 def last_writes(log: DataFrame) -> DataFrame:

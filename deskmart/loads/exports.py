@@ -11,7 +11,7 @@ from deskmart.operators.conform import with_names
 from deskmart.operators.joins import lookup
 from deskmart.operators.projection import with_costly_columns
 from deskmart.operators.ranking import highest
-from deskmart.operators.sizing import spread
+from deskmart.operators.sizing import settled, spread
 from deskmart.schemas import (
     AGENTS,
     CUSTOMER_TYPE,
@@ -22,6 +22,7 @@ from deskmart.schemas import (
     TableSpec,
 )
 from deskmart.sources import scratch
+from deskmart.sources.plain import put_plain_table
 from deskmart.sources.warehouse import Warehouse
 
 DASHBOARD_EXTRACT = TableSpec(
@@ -49,7 +50,10 @@ _CSV_DIALECT = {
 def dashboard_extract(
     spark: SparkSession, location: str, *, output: str | None = None
 ) -> DataFrame:
-    """Publish the flat table that dashboards read: valid interactions with names for their ids."""
+    """Publish the flat table that dashboards read: valid interactions with names for their ids.
+
+    It is always the plain Parquet folder dashboard_extract.parquet of the warehouse.
+    """
     warehouse = Warehouse(spark, location).writing_to(output)
     sources = warehouse.read(FEED_SOURCES).select("source_id", "source_name")
     agents = warehouse.read(AGENTS).selectExpr(
@@ -66,7 +70,8 @@ def dashboard_extract(
             "total_time": F.expr("bigint(handle_time) + work_time"),
         }
     )
-    return warehouse.publish(DASHBOARD_EXTRACT, extract)
+    typed = extract.selectExpr(*DASHBOARD_EXTRACT.casts)
+    return put_plain_table(warehouse.folder, f"{DASHBOARD_EXTRACT.name}.parquet", typed)
 
 
 def export_csv_feed(spark: SparkSession, location: str, *, folder: str | None = None) -> DataFrame:
@@ -80,9 +85,8 @@ def export_csv_feed(spark: SparkSession, location: str, *, folder: str | None =
         rating=text.translated("customer_rating", _inverse(csv_feed.RATINGS)),
     )
     cells = [fields[field].alias(name) for field, name in zip(FIELDS, csv_feed.HEADER)]
-    tickets = with_names(warehouse.interactions(), warehouse, *DIMENSIONS).select(
-        "mart_id", "source_id", *cells
-    )
+    named = with_names(warehouse.interactions(), warehouse, *DIMENSIONS)
+    tickets = settled(named.select("mart_id", "source_id", *cells))
     files = tickets.drop("mart_id").write.partitionBy("source_id").options(**_CSV_DIALECT)
     files.csv(folder or scratch.new_folder(spark), header=True, encoding="UTF-8")
     line = F.to_csv(F.struct(*csv_feed.HEADER), _CSV_DIALECT)

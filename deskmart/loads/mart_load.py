@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -11,38 +12,54 @@ from pyspark.sql import DataFrame
 
 from deskmart.feeds import Feed
 from deskmart.functions import times
-from deskmart.loads.audit import AuditEntry, LoadCounts
+from deskmart.loads.audit import COUNTS, AuditEntry, LoadCounts
 from deskmart.loads.batches import Batch, next_batch
 from deskmart.operators import history
 from deskmart.operators.conform import conform
+from deskmart.operators.figures import written_with_figures
 from deskmart.operators.ids import with_slots
 from deskmart.operators.ranking import highest
-from deskmart.schemas import CONFORMED_COLUMNS, MART, OPEN_END, TICKET
+from deskmart.schemas import ACTIVE_PART, CONFORMED_COLUMNS, MART, OPEN_END, TICKET
 from deskmart.sources import registry, scratch
-from deskmart.sources.registry import Source
-from deskmart.sources.table import StoredTable
+from deskmart.sources.table import Notes, StoredTable
 from deskmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# SQL aggregates over incoming rows: the parts with their tickets, and those with versions to close.
+TICKET_PARTS = f"collect_set({ACTIVE_PART})"
+UPDATED_PARTS = f"collect_set(if(router_group = 'UPDATE', {ACTIVE_PART}, NULL))"
+
 _LAST_ID_NOTE = "last mart_id"
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a load has put into the mart."""
+    """What a load has put into the mart, to which its source has then made so many `commits`."""
 
     entry: AuditEntry
     counts: LoadCounts
     cursor: int
-    read_up_to: int | None = None
+    read_up_to: int | None
+    commits: int
+
+    def as_note(self) -> dict[str, Any]:
+        note = asdict(self)
+        note["entry"]["started_at"] = self.entry.started_at.isoformat()
+        return note
+
+    @classmethod
+    def from_note(cls, note: Mapping[str, Any]) -> Receipt:
+        load_id, run_id, started_at = note["entry"].values()
+        entry = AuditEntry(load_id, run_id, datetime.fromisoformat(started_at))
+        return cls(**{**note, "entry": entry, "counts": LoadCounts(**note["counts"])})
 
 
 class MartLoad:
     """A load in four durable steps: audit row RUNNING, mart, audit row SUCCESS, cursor.
 
-    It may stop anywhere and be run again under the same run id. The mart's commit carries the
-    load's counts and cursor, so a second attempt that finds them there only does the last steps.
+    It may stop anywhere and be run again. The mart's commit carries the load's receipt, and the
+    source's next load, whatever its run id, first does the last steps that it finds undone.
     The mart is opened before the cursor is read, so a load that another has overtaken fails
     instead of putting older versions over newer ones.
     """
@@ -53,7 +70,7 @@ class MartLoad:
         self.warehouse = warehouse
         self.feed = feed
         self.load_time = load_time
-        self.run_id = run_id or f"load__{feed.source_name}__{load_time.isoformat()}"
+        self.run_id = run_id
         self.mart = warehouse.table(MART)
         self.source = registry.active_source(warehouse, feed.source_name)
         self._note = f"last load of source {self.source.id}"
@@ -67,64 +84,85 @@ class MartLoad:
 
     def write_mart(self, raw: DataFrame | None = None) -> Receipt | None:
         """The first two steps."""
-        batch = self.source.active and next_batch(self.warehouse, self.feed, self.source, raw)
-        if not batch:
-            logger.info("%s: nothing to load from %s", self.run_id, self.feed.source_name)
+        if not self.source.active:
+            logger.info("%s is not an active source", self.feed.source_name)
             return None
-
-        entry = AuditEntry.start(self.warehouse, self.run_id)
-        earlier = self.mart.notes.get(self._note)
-        if earlier and earlier["run_id"] == self.run_id and earlier["cursor"] > self.source.cursor:
-            logger.info("%s: an earlier attempt has already written the mart", self.run_id)
-            return Receipt(entry, LoadCounts(**earlier["counts"]), earlier["cursor"])
-        return Receipt(entry, self._merge(batch, entry), batch.cursor, batch.read_up_to)
+        if pending := self._pending_receipt():
+            logger.info("%s has written the mart but did not finish", pending.entry.run_id)
+            if pending.entry.run_id == self.run_id:
+                return replace(pending, entry=pending.entry.started(self.warehouse))
+            self.finish(pending)
+            self.source = registry.active_source(self.warehouse, self.feed.source_name)
+
+        with scratch.temporary(self.warehouse.spark):
+            batch = next_batch(self.warehouse, self.feed, self.source, raw)
+            entry, was_running = self._audit_entry()
+            if batch:
+                return self._merge(batch, entry.started(self.warehouse))
+        logger.info("nothing to load from %s", self.feed.source_name)
+        # Another run has done the work of this one's first attempt, whose audit row is still open.
+        unchanged = (self.source.cursor, self.source.read_up_to, self.source.commits)
+        return Receipt(entry, LoadCounts(), *unchanged) if was_running else None
 
     def finish(self, receipt: Receipt) -> None:
         """The last two steps."""
         receipt.entry.finish(self.warehouse, receipt.counts)
-        registry.store_cursor(self.warehouse, self.source, receipt.cursor, receipt.read_up_to)
-        logger.info("%s: %s, cursor at %d", self.run_id, receipt.counts, receipt.cursor)
-
-    def _merge(self, batch: Batch, entry: AuditEntry) -> LoadCounts:
+        registry.store_cursor(
+            self.warehouse, self.source, receipt.cursor, receipt.read_up_to, receipt.commits
+        )
+        logger.info("%s: %s, cursor at %d", receipt.entry.run_id, receipt.counts, receipt.cursor)
+
+    def _pending_receipt(self) -> Receipt | None:
+        note = self.mart.notes.get(self._note)
+        is_pending = note and note["commits"] > self.source.commits
+        return Receipt.from_note(note) if is_pending else None
+
+    def _audit_entry(self) -> tuple[AuditEntry, bool]:
+        if self.run_id:
+            return AuditEntry.named(self.warehouse, self.run_id)
+        stem = f"load__{self.feed.source_name}__{self.load_time.isoformat()}"
+        return AuditEntry.numbered(self.warehouse, stem)
+
+    def _merge(self, batch: Batch, entry: AuditEntry) -> Receipt:
+        """Routing reads only ids, tickets and hashes, and only in the parts of the batch."""
         conformed = conform(batch.records, self.feed, self.source, self.warehouse)
-        incoming, slots = with_slots(conformed.select(*CONFORMED_COLUMNS))
-        with (
-            scratch.cached(active_versions(self.mart, self.source, incoming)) as active,
-            scratch.cached(history.route(incoming, active)) as routed,
-        ):
-            counts = LoadCounts.of(routed)
-            if counts.upserts:
-                dated = routed.withColumn("start_date", times.literal(self.load_time)).selectExpr(
-                    "*",
-                    f"{OPEN_END} AS end_date",
-                    "1 AS active_flag",
-                    f"{entry.load_id}L AS data_load_id",
-                    "true AS is_first",
-                )
-                note = {"run_id": self.run_id, "cursor": batch.cursor, "counts": asdict(counts)}
-                commit_versions(self.mart, dated, slots, active, {self._note: note})
-        return counts
-
-
-def active_versions(mart: StoredTable, source: Source, tickets: DataFrame) -> DataFrame:
-    """The active versions of a source's `tickets`, found in one scan of the mart."""
-    wanted = tickets.select("source_system_identifier")
-    return source.own(mart.matching(wanted)).where("active_flag = 1")
+        incoming, staged = with_slots(conformed.select(*CONFORMED_COLUMNS), parts=TICKET_PARTS)
+        active = self.source.own(self.mart.read(staged["parts"])).where("active_flag = 1")
+        routed, figures = written_with_figures(
+            history.route(incoming, active), parts=UPDATED_PARTS, **COUNTS
+        )
+        parts, counts = figures.pop("parts"), LoadCounts(**figures)
+        commits = self.source.commits + bool(counts.upserts)
+        receipt = Receipt(entry, counts, batch.cursor, batch.read_up_to, commits)
+        if counts.upserts:
+            dated = routed.withColumn("start_date", times.literal(self.load_time)).selectExpr(
+                "*",
+                f"{OPEN_END} AS end_date",
+                "1 AS active_flag",
+                f"{entry.load_id}L AS data_load_id",
+                "true AS is_first",
+            )
+            notes = {self._note: receipt.as_note()}
+            commit_versions(self.mart, dated, staged["slots"], parts, notes)
+        return receipt
 
 
 def commit_versions(
-    mart: StoredTable, routed: DataFrame, slots: int, active: DataFrame, notes: dict[str, Any]
+    mart: StoredTable, routed: DataFrame, slots: int, parts: Collection[str], notes: Notes
 ) -> None:
-    """Insert the `routed` rows that are changes, and close the `active` ones they replace, at once.
+    """Insert the `routed` rows that are changes, and close the active ones they replace, at once.
 
     Every row has a `slot` of its own below `slots`, which gives it its mart_id. A ticket's old
-    versions end where the change that `is_first` starts.
+    versions end where the change that `is_first` starts. Only their `parts` are rewritten.
     """
     last_id = mart.notes.get(_LAST_ID_NOTE) or highest(mart.read(), "mart_id")
     changes = routed.where("router_group != 'DUPLICATE'")
-    endings = routed.where("router_group = 'UPDATE' AND is_first")
-    mart.commit(
-        inserted=changes.selectExpr("*", f"{last_id}L + 1 + slot AS mart_id"),
-        upserted=history.expire(active, endings.selectExpr(*TICKET, "start_date AS ends_at")),
-        notes={**notes, _LAST_ID_NOTE: last_id + slots},
+    inserted = changes.selectExpr("*", f"{last_id}L + 1 + slot AS mart_id").select(*MART.columns)
+    endings = routed.where("router_group = 'UPDATE' AND is_first").selectExpr(
+        *TICKET, "start_date AS ends_at"
+    )
+    mart.rewrite(
+        parts,
+        lambda stored: history.expire(stored, endings).unionByName(inserted),
+        {**notes, _LAST_ID_NOTE: last_id + slots},
     )

@@ -54,3 +54,4 @@ def test_a_new_extract_replaces_the_old_one(spark, unruly_tables, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.publish(MART, warehouse.versions().where("is_valid_data = 0"))
     assert exports.dashboard_extract(spark, warehouse.location, output=str(tmp_path)).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/dashboard_extract.parquet").isEmpty()

@@ -12,12 +12,22 @@ from deskmart.loads.mart_load import MartLoad
 from deskmart.plans.load_health import load_audit_reconcile
 from deskmart.plans.mart_quality import mart_history_check
 from deskmart.schemas import AGENTS, DATA_LOADS, INTERACTION_DOCS, STORED_TABLES, TICKET_LINES
+from deskmart.sources.local import local_rows
 from deskmart.sources.registry import Source, active_source, store_cursor
 from deskmart.sources.table import ConcurrentWriteError
 from deskmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import csv_line, ticket_file, version
-from tests.support import Crash, assert_same_rows, crash_before_commit, files_in, rows_of, sql_rows
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    crash_before_commit,
+    executed_plans,
+    files_in,
+    jobs_so_far,
+    rows_of,
+    sql_rows,
+)
 
 # Each load by the table it reads, with its feed and where it must leave the cursor.
 LOADS = {
@@ -90,6 +100,58 @@ def test_a_load_that_stops_anywhere_is_finished_by_a_retry(desk, commit, statuse
     ]
 
 
+def land(desk, number, *lines):
+    rows = local_rows(desk.spark, ticket_file(number, *lines), TICKET_LINES.ddl)
+    desk.land(TICKET_LINES, rows, len(desk.landings(TICKET_LINES)) + 1)
+
+
+def audit_of(desk):
+    assert load_audit_reconcile(desk.spark, desk.location).isEmpty()
+    return sorted(desk.read(DATA_LOADS).select("data_load_id", "load_status", "upsert_count").collect())
+
+
+def test_two_loads_without_a_run_id_get_an_audit_row_each(spark, tmp_path):
+    desk = Warehouse(spark, made_up.warehouse(tmp_path))
+    for number, tickets in enumerate([(1, 2, 3), (4,)], start=1):
+        land(desk, number, *map(csv_line, tickets))
+        runs.csv_ticket_load(spark, desk.location, output=desk.location)
+    assert audit_of(desk) == [(1, "SUCCESS", 3), (2, "SUCCESS", 1)]
+
+
+@pytest.mark.parametrize(("commit", "upserts"), [(2, (0, 3)), (3, (2, 1)), (4, (2, 1))])
+def test_a_retry_after_another_run_leaves_both_finished(spark, tmp_path, commit, upserts):
+    desk = Warehouse(spark, made_up.warehouse(tmp_path))
+    land(desk, 1, csv_line(1), csv_line(2))
+    with crash_before_commit(commit), pytest.raises(Crash):
+        MartLoad(desk, CSV_FEED, LOAD_TIME, "first").run()
+    land(desk, 2, csv_line(3))
+    for run_id in ("second", "first"):
+        MartLoad(desk, CSV_FEED, LOAD_TIME, run_id).run()
+    assert audit_of(desk) == [(1, "SUCCESS", upserts[0]), (2, "SUCCESS", upserts[1])]
+    assert active_source(desk, "ORV&TEL").cursor == 2
+
+
+def test_a_load_opens_only_the_active_versions_near_its_tickets(spark, tmp_path):
+    mart = [version(1, 1), version(2, 1, active_flag=0), version(3, 1, source_id=1)]
+    desk = Warehouse(spark, made_up.warehouse(tmp_path, interaction_mart=[*mart, version(4, 2**21)]))
+    for number in (1, 2):
+        land(desk, number, csv_line(1, duration=number))
+        before = jobs_so_far(spark)
+        with executed_plans(spark) as plans:
+            MartLoad(desk, CSV_FEED, LOAD_TIME).run()
+    assert set(re.findall(r"part=(\d+_\w+)", "".join(plans))) == {"3_0_active"}
+    assert jobs_so_far(spark) - before <= 17
+    assert desk.versions().count() == 6
+
+
+def test_a_repeated_document_upsert_parses_nothing(spark, unruly_tables, tmp_path):
+    documents.json_document_upsert(spark, unruly_tables, output=str(tmp_path))
+    with executed_plans(spark) as plans:
+        documents.json_document_upsert(spark, unruly_tables, output=str(tmp_path))
+    (plan,) = plans
+    assert "GreaterThan(write_seq," in plan and "json" not in plan
+
+
 def test_a_load_that_was_overtaken_changes_neither_mart_nor_cursor(desk):
     slow = MartLoad(desk, CSV_FEED, LOAD_TIME, "slow")
     MartLoad(desk, CSV_FEED, LOAD_TIME, "fast").run()
