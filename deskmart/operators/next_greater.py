@@ -1,15 +1,14 @@
 """An as-of join with a second condition: the first later event that has a greater value.
 
-A range join would pair every question with every later event of its key. Here each key is read
-once from its end, keeping only the events that can still be an answer.
+A range join would pair every question with every later event of its key. Here all questions of a
+sorted batch search at once, by jumping over stretches whose greatest value is too small.
 """
 
 from __future__ import annotations
 
-import bisect
-from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from deskmart.sources import scratch
 _ORDER = ("time", "asks", "id")
 _QUESTION = ("key", "id", "time", "value")
 _ANSWERED = (*_QUESTION, "next_id", "next_time", "next_slice")
+_PLACE = np.dtype([("key", np.int64), ("slice", np.int64)])
+_LOWEST = np.iinfo(np.int64).min
 
 
 def next_greater(questions: DataFrame, events: DataFrame) -> DataFrame:
@@ -34,55 +35,81 @@ def next_greater(questions: DataFrame, events: DataFrame) -> DataFrame:
         events.unionByName(questions.selectExpr(*_QUESTION, "true AS asks")), ["key"], _ORDER
     )
     if timeline.slicing is Slicing.NONE:
-        return _sweep(timeline.sliced, {}).drop("next_slice")
+        return _answers(timeline.sliced, []).drop("next_slice")
 
     # In a key that was cut, later slices stand in as single events with their greatest value. A
     # question that such a stand-in answers is asked again at the start of that slice.
     hot_events = timeline.sliced.where(f"{SLICE} IS NOT NULL AND NOT asks")
-    slices = defaultdict(list)
-    for key, number, greatest in sorted(hot_events.groupBy("key", SLICE).max("value").collect()):
-        slices[key].append((number, greatest))
-    first = scratch.written(_sweep(timeline.sliced, dict(slices)))
+    slices = sorted(map(tuple, hot_events.groupBy("key", SLICE).max("value").collect()))
+    first = scratch.written(_answers(timeline.sliced, slices))
     moved = first.where("next_slice IS NOT NULL").selectExpr(
         *_QUESTION, "true AS asks", f"next_slice AS {SLICE}"
     )
-    second = _sweep(hot_events.unionByName(moved), {})
+    second = _answers(hot_events.unionByName(moved), [])
     return first.where("next_slice IS NULL").unionByName(second).drop("next_slice")
 
 
-def _sweep(timeline: DataFrame, slices: dict[int, list[tuple[int, int]]]) -> DataFrame:
-    """Answer the questions of every slice, reading it backwards."""
-    schema = pa.schema([(name, pa.int64()) for name in _ANSWERED])
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Possible answers from the latest to the earliest; their values fall, so depths rise.
-        current, depths, answers = None, [], []
-
-        def offer(value: int, answer: tuple) -> None:
-            hidden = bisect.bisect_left(depths, -value)
-            depths[hidden:], answers[hidden:] = [-value], [answer]
-
-        for batch in batches:
-            answered = []
-            for key, row_id, time, value, asks, number in zip(*batch.to_pydict().values()):
-                if (key, number) != current:
-                    current = (key, number)
-                    del depths[:], answers[:]
-                    for later, greatest in reversed(slices.get(key, ())):
-                        if later > number:
-                            offer(greatest, (None, None, later))
-                if asks:
-                    greater = bisect.bisect_left(depths, -value)
-                    answer = answers[greater - 1] if greater else (None, None, None)
-                    answered.append((key, row_id, time, value, *answer))
-                else:
-                    offer(value, (row_id, time, None))
-            if answered:
-                yield pa.record_batch(list(map(list, zip(*answered))), schema=schema)
+def _answers(timeline: DataFrame, slices: list[tuple[int, int, int]]) -> DataFrame:
+    """Answer each question within its slice, or else name the later one of `slices` that can."""
+    places = np.array([each[:2] for each in slices], _PLACE)
+    greatest = np.array([each[2] for each in slices], np.int64)
+
+    def answer(rows: pa.RecordBatch) -> pa.RecordBatch:
+        own, value = _places(rows), rows["value"].to_numpy()
+        asks = rows["asks"].to_numpy(zero_copy_only=False)
+        asked, limits = np.flatnonzero(asks), value[asks]
+        ends = np.append(np.flatnonzero(own[1:] != own[:-1]) + 1, len(own))
+        stops = ends[ends.searchsorted(asked, "right")]
+        found = _first_above(np.where(asks, _LOWEST, value), limits, asked, stops)
+
+        last_slices = places["key"].searchsorted(own["key"][asks], "right")
+        stops = np.where(found.is_null(), last_slices, 0)
+        later = _first_above(greatest, limits, places.searchsorted(own[asks], "right"), stops)
+        answers = rows.select(["id", "time"]).take(found).columns
+        questions = rows.select(_QUESTION).take(asked).columns
+        next_slices = pa.array(places["slice"]).take(later)
+        return pa.record_batch([*questions, *answers, next_slices], names=_ANSWERED)
 
     return (
         timeline.select(*_QUESTION, "asks", SLICE)
         .repartition("key", SLICE)
-        .sortWithinPartitions("key", SLICE, *map(F.desc, _ORDER))
-        .mapInArrow(sweep, ", ".join(f"{name} bigint" for name in _ANSWERED))
+        .sortWithinPartitions("key", SLICE, *_ORDER)
+        .withColumn(SLICE, F.ifnull(SLICE, F.lit(0)))
+        .mapInArrow(
+            lambda batches: map(answer, _whole_slices(batches)),
+            ", ".join(f"{name} bigint" for name in _ANSWERED),
+        )
     )
+
+
+def _first_above(
+    values: np.ndarray, limits: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> pa.Array:
+    """For each limit, the first position from its start to its stop with a greater value."""
+    maxima, width = [np.append(values, _LOWEST)], 1
+    while 2 * width <= (stops - starts).max(initial=0):
+        wider = maxima[-1].copy()
+        wider[:-width] = np.maximum(wider[:-width], wider[width:])
+        maxima.append(wider)
+        width *= 2
+    at = starts
+    for level in reversed(range(len(maxima))):
+        at = np.minimum(at + (maxima[level][at] <= limits) * 2**level, len(values))
+    return pa.array(at, mask=at >= stops)
+
+
+def _places(rows: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows["key"], rows[SLICE]]).view(_PLACE).ravel()
+
+
+def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in batches that end only where a slice does."""
+    waiting = []
+    for batch in batches:
+        places = _places(batch)
+        if last_start := int(np.argmax(places == places[-1])):
+            yield pa.concat_batches([*waiting, batch[:last_start]])
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield pa.concat_batches(waiting)

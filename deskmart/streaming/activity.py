@@ -11,7 +11,7 @@ from deskmart.functions import kpis, text, times
 from deskmart.operators.conform import with_lookup_ids
 from deskmart.operators.joins import lookup
 from deskmart.operators.sessions import with_sessions
-from deskmart.schemas import SUPPORT_AREA, TableSpec
+from deskmart.schemas import SUPPORT_AREA, TableSpec, in_blocks
 from deskmart.sources import scratch
 from deskmart.sources.registry import active_source
 from deskmart.sources.warehouse import Warehouse
@@ -26,7 +26,10 @@ HOURLY_KPIS = TableSpec(
     merge={name: f"sum({name})" for name in _HOURLY_SUMS},
 )
 COUNTED_PAYLOADS = TableSpec(
-    "hourly_kpi_payloads", "serial bigint, digest binary", key=("serial", "digest")
+    "hourly_kpi_payloads",
+    "serial bigint, digest binary",
+    key=("serial", "digest"),
+    parted_by=in_blocks("serial"),
 )
 DROP_WINDOWS = TableSpec(
     "drop_windows",
@@ -37,6 +40,7 @@ AGENT_SESSIONS = TableSpec(
     "agent_sessions",
     "agent_code string, first_contact timestamp_ntz, last_contact timestamp_ntz, messages bigint",
     key=("agent_code", "first_contact"),
+    parted_by=in_blocks("first_contact", "unix_date(date(first_contact))", width=32),
 )
 
 # A window raises an alert if it has enough messages and one in so many of them is a drop.
@@ -61,6 +65,7 @@ class HourlyKpiStream(TopicJob):
         "rating",
     )
     survives_rereading = True
+    compares_offsets = False
 
     def __init__(self, warehouse: Warehouse, source_name: str = XML_FEED.source_name):
         super().__init__(warehouse)
@@ -92,6 +97,7 @@ class DropRateStream(AggregateJob):
 
     name = "drop_windows"
     result_table = DROP_WINDOWS
+    compares_offsets = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -117,6 +123,7 @@ class AgentSessionStream(TopicJob):
     name = "agent_sessions"
     result_table = AGENT_SESSIONS
     columns = ("agent AS agent_code", "contact_date")
+    compares_offsets = False
 
     def apply(self, batch: MessageBatch) -> None:
         sessions = self.warehouse.table(AGENT_SESSIONS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmart.operators.ordered import Ordered, max_before
 from deskmart.operators.ranking import highest, latest
-from deskmart.schemas import STREAM_ARCHIVE, TableSpec
+from deskmart.schemas import STREAM_ARCHIVE, TableSpec, in_blocks
 from deskmart.sources import scratch
 from deskmart.sources.table import StoredTable
 from deskmart.sources.warehouse import Warehouse
@@ -15,19 +15,18 @@ from deskmart.streaming.jobs import MessageBatch, TopicJob
 
 DELIVERIES = TableSpec(
     "archive_deliveries",
-    "archive_id bigint, msg_offset bigint, deliveries bigint, first_run int",
-    key=("archive_id",),
-    merge={
-        "msg_offset": "max(msg_offset)",
-        "deliveries": "sum(deliveries)",
-        "first_run": "min(first_run)",
-    },
+    "archive_id bigint, msg_offset bigint, run int",
+    key=("msg_offset",),
+    parted_by=in_blocks("archive_id"),
 )
 RISING_OFFSETS = TableSpec(
-    "archive_rising_offsets", "archive_id bigint, msg_offset bigint", key=("archive_id",)
+    "archive_rising_offsets",
+    "archive_id bigint, msg_offset bigint",
+    key=("archive_id",),
+    parted_by=in_blocks("archive_id"),
 )
 
-_ARCHIVED = (
+ARCHIVED = (
     "serial AS archive_id",
     "ticket_number AS stream_record_id",
     "payload AS streaming_data",
@@ -40,13 +39,13 @@ _RUN_NOTE = "last run"
 class ArchiveStream(TopicJob):
     """Upserts messages by serial; the greatest offset wins, however late its serial comes.
 
-    The table DELIVERIES tells for each serial which message that was, how many carried the serial,
-    and in which `run` of this job it first came. Runs are counted on unless one is given.
+    The table DELIVERIES lists every record once, with the `run` of this job in which it first came.
+    Runs are counted on unless one is given.
     """
 
     name = "archive"
     result_table = STREAM_ARCHIVE
-    columns = _ARCHIVED
+    columns = ARCHIVED
     survives_rereading = True
 
     def __init__(self, warehouse: Warehouse, run: int | None = None):
@@ -58,34 +57,28 @@ class ArchiveStream(TopicJob):
         if batch.highest_serial is None or self.holds(ledger, batch):
             return
         reached = ledger.notes.get(_OFFSET_NOTE, batch.first_offset - 1)
-        deliveries = F.expr("count(*) AS deliveries")
-        with scratch.cached(
-            latest(batch.records, ["archive_id"], ["msg_offset"], deliveries)
-        ) as newest:
-            in_order = batch.first_offset > reached
-            self._upsert(newest if in_order else _not_overtaken(newest, ledger), batch)
-            ledger.commit(
-                upserted=newest.withColumn("first_run", F.lit(self.run)),
-                notes={
-                    **self.receipt(batch),
-                    _OFFSET_NOTE: max(reached, batch.last_offset),
-                    _RUN_NOTE: self.run,
-                },
-            )
+        new, newest = batch.records, latest(batch.records, ["archive_id"], ["msg_offset"])
+        if batch.first_offset <= reached:
+            listed = scratch.written(ledger.matching(batch.records.select("archive_id")))
+            new, newest = new.join(listed, "msg_offset", "left_anti"), _not_overtaken(newest, listed)
+        upsert_messages(self.warehouse, newest, batch.highest_serial)
+        ledger.commit(
+            inserted=new.withColumn("run", F.lit(self.run)),
+            notes={
+                **self.receipt(batch),
+                _OFFSET_NOTE: max(reached, batch.last_offset),
+                _RUN_NOTE: self.run,
+            },
+        )
 
     def delivered(self) -> DataFrame:
-        """The archive's rows that came through this job, with their DELIVERIES."""
-        return self.result().join(self.warehouse.table(DELIVERIES).read(), "archive_id")
-
-    def _upsert(self, rows: DataFrame, batch: MessageBatch) -> None:
-        """Most serials lie above all archived ones, and are simply appended."""
-        archive = self.warehouse.table(STREAM_ARCHIVE)
-        mark = _mark(archive)
-        archive.commit(
-            inserted=rows.where(f"archive_id > {mark}"),
-            upserted=rows.where(f"archive_id <= {mark}"),
-            notes={_MARK_NOTE: max(mark, batch.highest_serial)},
+        """The archive's rows that came through this job: with which message, how often and when."""
+        deliveries = self.warehouse.table(DELIVERIES).read().groupBy("archive_id").agg(
+            F.expr("max(msg_offset) AS msg_offset"),
+            F.expr("count(*) AS deliveries"),
+            F.expr("min(run) AS first_run"),
         )
+        return self.result().join(deliveries, "archive_id")
 
 
 class RisingArchiveStream(TopicJob):
@@ -93,7 +86,7 @@ class RisingArchiveStream(TopicJob):
 
     name = "rising_archive"
     result_table = STREAM_ARCHIVE
-    columns = _ARCHIVED
+    columns = ARCHIVED
     needs_order = True
     survives_rereading = True
 
@@ -130,6 +123,19 @@ def xml_ordered_archive(
     return RisingArchiveStream(Warehouse(spark, location).writing_to(output)).catch_up()
 
 
+def upsert_messages(warehouse: Warehouse, rows: DataFrame, highest_serial: int) -> None:
+    """Archive one row per serial. Most lie above all archived ones, and are simply appended."""
+    archive = warehouse.table(STREAM_ARCHIVE)
+    mark = _mark(archive)
+    with scratch.cached(rows.select(*STREAM_ARCHIVE.columns)) as rows:
+        earlier = rows.where(f"archive_id <= {mark}").select("archive_id")
+        archive.rewrite(
+            archive.parts_of(earlier),
+            lambda stored: stored.join(earlier, "archive_id", "left_anti").unionByName(rows),
+            {_MARK_NOTE: max(mark, highest_serial)},
+        )
+
+
 def _mark(archive: StoredTable) -> int:
     """The highest archived serial. Only an archive that no stream has written must be scanned."""
     if _MARK_NOTE in archive.notes:
@@ -137,11 +143,9 @@ def _mark(archive: StoredTable) -> int:
     return highest(archive.read(), "archive_id")
 
 
-def _not_overtaken(newest: DataFrame, ledger: StoredTable) -> DataFrame:
-    """The rows for whose serial no message with the same or a greater offset is archived."""
-    stored = ledger.matching(newest.select("archive_id")).selectExpr(
-        "archive_id", "msg_offset AS stored_offset"
-    )
+def _not_overtaken(newest: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows for whose serial no message with the same or a greater offset is `listed`."""
+    stored = listed.groupBy("archive_id").agg(F.expr("max(msg_offset) AS stored_offset"))
     return newest.join(stored, "archive_id", "left").where(
         "stored_offset IS NULL OR msg_offset > stored_offset"
     )

@@ -9,7 +9,7 @@ from deskmart.defaults import XML_FEED
 from deskmart.functions import times
 from deskmart.operators.ordered import Ordered, max_before
 from deskmart.operators.ranking import earliest
-from deskmart.schemas import TableSpec
+from deskmart.schemas import TableSpec, in_blocks
 from deskmart.sources.table import StoredTable
 from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.jobs import MessageBatch, TopicJob
@@ -24,6 +24,7 @@ FIRST_DELIVERIES = TableSpec(
     """msg_offset bigint, received_at timestamp_ntz, serial bigint, ticket_number bigint,
     digest binary, payload string""",
     key=("serial", "digest"),
+    parted_by=in_blocks("serial"),
 )
 TOPIC_HEALTH = TableSpec(
     "topic_health",
@@ -49,6 +50,7 @@ class DeadLetterStream(TopicJob):
     name = "dead_letters"
     result_table = DEAD_LETTERS
     columns = ("received_at", "if(fault IS NULL, NULL, payload) AS payload")
+    compares_offsets = False
 
     def apply(self, batch: MessageBatch) -> None:
         letters = batch.messages.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")

@@ -4,24 +4,33 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmart.defaults import XML_FEED
+from deskmart.operators.figures import figures_of
+from deskmart.operators.sizing import spread
 from deskmart.schemas import STREAM_MESSAGES, TableSpec
-from deskmart.session import is_local, lent_settings
+from deskmart.session import lent_settings
 from deskmart.sources import scratch
 from deskmart.sources.table import StoredTable
-from deskmart.sources.topic import stream_table
+from deskmart.sources.topic import of_one_partition, stream_table
 from deskmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "10 seconds"
+COMMIT_MESSAGES_SETTING = "spark.deskmart.messagesPerCommit"
 _BATCH_BYTES_PER_CORE = 256 << 20
+_COMMIT_MESSAGES_PER_CORE = 1_000_000
+
+# For so long, readers can go on using a version of a table that a stream has replaced.
+_READER_GRACE_SECONDS = 3600
 
 
 class StreamStateError(RuntimeError):
@@ -29,13 +38,17 @@ class StreamStateError(RuntimeError):
 
 
 class StreamJob(ABC):
-    """A streaming query whose progress is saved inside the warehouse that it writes to."""
+    """A streaming query whose progress is saved inside the warehouse that it writes to.
+
+    A job that `compares_offsets` refuses a topic with several partitions.
+    """
 
     name: ClassVar[str]
     source_table: ClassVar[TableSpec] = STREAM_MESSAGES
     result_table: ClassVar[TableSpec]
     output_mode: ClassVar[str] = "append"
     needs_order: ClassVar[bool] = False
+    compares_offsets: ClassVar[bool] = True
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -48,16 +61,16 @@ class StreamJob(ABC):
         With `every` None, the query takes what is there and ends. A failed write also ends it.
         """
         if stream is None:
-            stream = self._table_stream()
+            stream = self.table_stream()
         if not stream.isStreaming or self.source_table.types.items() - set(stream.dtypes):
             raise ValueError(f"{self.name} needs a stream with {self.source_table.types}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(of_one_partition(stream) if self.compares_offsets else stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.folder.path(self._checkpoint))
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
             .start()
         )
 
@@ -78,10 +91,20 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, number: int) -> None:
         """Store one micro-batch. After a failure, Spark hands over the same batch again."""
 
-    def _table_stream(self) -> DataFrame:
-        """A table's files come in any order, so a job that needs order takes all in one batch."""
-        limit = _BATCH_BYTES_PER_CORE * self.warehouse.spark.sparkContext.defaultParallelism
-        return stream_table(self.warehouse, self.source_table, None if self.needs_order else limit)
+    def table_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+        """The job's raw table. Its files come in any order, so a job that needs order takes all."""
+        if bytes_per_batch is None and not self.needs_order:
+            bytes_per_batch = _BATCH_BYTES_PER_CORE * self._cores
+        return stream_table(self.warehouse, self.source_table, bytes_per_batch)
+
+    def _process_and_tidy(self, rows: DataFrame, number: int) -> None:
+        with scratch.temporary(rows.sparkSession):
+            self.process(rows, number)
+        self.warehouse.clean_up(_READER_GRACE_SECONDS)
+
+    @property
+    def _cores(self) -> int:
+        return self.warehouse.spark.sparkContext.defaultParallelism
 
     @property
     def _checkpoint(self) -> str:
@@ -104,36 +127,43 @@ class AggregateJob(StreamJob):
             ),
             f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         }
-        if is_local(spark):
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with lent_settings(spark, defaults):
             return super().start(stream, every)
 
+    def table_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+        stream, spec = super().table_stream(bytes_per_batch), self.source_table
+        return spread(stream, spec.key, as_large_as=self.warehouse.read(spec))
+
     def process(self, rows: DataFrame, number: int) -> None:
-        self.warehouse.table(self.result_table).commit(upserted=rows)
+        """The rows are computed just once, since that also updates the state."""
+        self.warehouse.table(self.result_table).commit(upserted=scratch.written(rows))
 
 
 @dataclass(frozen=True)
 class MessageBatch:
-    """One micro-batch of parsed messages, with its figures; None where it has no such value."""
+    """Parsed messages that are committed together, with figures; None where there is no such value.
+
+    `place` is the number of their micro-batch and that of their range of offsets within it.
+    """
 
     messages: DataFrame
     stream_id: str
-    number: int
+    place: tuple[int, int]
     first_offset: int | None
     last_offset: int | None
     highest_serial: int | None
     unreadable: int
 
     @classmethod
-    def of(cls, messages: DataFrame, stream_id: str, number: int) -> MessageBatch:
-        (figures,) = messages.selectExpr(
-            "min(msg_offset)",
-            "max(msg_offset)",
-            "max(serial) FILTER (WHERE fault IS NULL)",
-            "count(fault)",
-        ).collect()
-        return cls(messages, stream_id, number, *figures)
+    def of(cls, messages: DataFrame, stream_id: str, place: tuple[int, int]) -> MessageBatch:
+        figures = figures_of(
+            messages.select("msg_offset", "serial", "fault"),
+            first_offset="min(msg_offset)",
+            last_offset="max(msg_offset)",
+            highest_serial="max(if(fault IS NULL, serial, NULL))",
+            unreadable="count(fault)",
+        )
+        return cls(messages, stream_id, place, **figures)
 
     @property
     def records(self) -> DataFrame:
@@ -158,42 +188,67 @@ class TopicJob(StreamJob):
         """Store the batch, in such a way that doing it again changes nothing."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return XML_FEED.messages(stream).selectExpr("msg_offset", "serial", "fault", *self.columns)
+        return stream
 
     def process(self, rows: DataFrame, number: int) -> None:
         stream_id = self.warehouse.folder.read_json(f"{self._checkpoint}/metadata")["id"]
-        with scratch.cached(rows):
-            batch = MessageBatch.of(rows, stream_id, number)
-            if batch.unreadable:
-                logger.warning("%s: %d unreadable in batch %d", self.name, batch.unreadable, number)
-            if self.needs_order:
-                self._check_order(batch)
-            if batch.first_offset is not None:
-                self.apply(batch)
+        for turn, raw in enumerate(self._in_ranges(rows, number) if self.needs_order else [rows]):
+            parsed = XML_FEED.messages(raw).selectExpr("msg_offset", "serial", "fault", *self.columns)
+            with scratch.temporary(rows.sparkSession), scratch.cached(parsed):
+                batch = MessageBatch.of(parsed, stream_id, (number, turn))
+                if batch.unreadable:
+                    logger.warning("%s: %d unreadable messages", self.name, batch.unreadable)
+                if batch.first_offset is not None:
+                    self.apply(batch)
 
     def holds(self, table: StoredTable, batch: MessageBatch) -> bool:
         """Whether the batch has already been committed to `table` with its `receipt`."""
-        stream_id, number = table.notes.get(self.name, (batch.stream_id, -1))
+        stream_id, *place = table.notes.get(self.name, (batch.stream_id, -1))
         if stream_id != batch.stream_id and not self.survives_rereading:
             raise StreamStateError(f"{table.spec.name} was written from a checkpoint that is gone")
-        return stream_id == batch.stream_id and number >= batch.number
+        return stream_id == batch.stream_id and tuple(place) >= batch.place
 
     def receipt(self, batch: MessageBatch) -> dict[str, Any]:
         """The note that tells, in the same commit as its rows, that a table holds the batch."""
-        return {self.name: (batch.stream_id, batch.number)}
+        return {self.name: (batch.stream_id, *batch.place)}
 
     def commit_once(self, table: StoredTable, batch: MessageBatch, **changes: DataFrame) -> None:
         """Commit changes unless an earlier attempt at the batch has done so."""
         if not self.holds(table, batch):
             table.commit(**changes, notes=self.receipt(batch))
 
-    def _check_order(self, batch: MessageBatch) -> None:
-        """Rows may come in any order within a batch, but none below an earlier batch's offsets."""
-        folder, file = self.warehouse.folder, f"{self._checkpoint}/reached/{{}}.json".format
-        reached = folder.read_json(file(batch.number - 1)) if batch.number else None
-        if (first := batch.first_offset) is not None:
-            if reached is not None and first <= reached:
+    def _in_ranges(self, rows: DataFrame, number: int) -> Iterator[DataFrame]:
+        """A micro-batch in ascending ranges of offsets, so that a backlog is committed bit by bit."""
+        starts = self._range_starts(rows, number)
+        if not starts:
+            yield rows
+            return
+        folder = scratch.new_folder(rows.sparkSession)
+        passed = F.filter(F.lit(starts), lambda start: start <= F.col("msg_offset"))
+        rows.withColumn("turn", F.size(passed)).write.partitionBy("turn").parquet(folder)
+        staged = rows.sparkSession.read.parquet(folder)
+        for turn in range(len(starts) + 1):
+            yield staged.where(f"turn = {turn}").drop("turn")
+
+    def _range_starts(self, rows: DataFrame, number: int) -> list[int]:
+        """Where the ranges after the first begin. They are saved, so that a retry cuts alike.
+
+        Rows may come in any order within a batch, but none below an earlier batch's offsets.
+        """
+        folder, file = self.warehouse.folder, f"{self._checkpoint}/ranges/{{}}.json".format
+        if not folder.exists(file(number)):
+            reached = folder.read_json(file(number - 1))["reached"] if number else None
+            offsets = rows.select("msg_offset")
+            count, first, last = figures_of(
+                offsets, count="count(*)", first="min(msg_offset)", last="max(msg_offset)"
+            ).values()
+            if count and reached is not None and first <= reached:
                 raise StreamStateError(f"{self.name} got offset {first} after offset {reached}")
-            reached = batch.last_offset
-        if not folder.exists(file(batch.number)):
-            folder.create_json(file(batch.number), reached)
+            usual = _COMMIT_MESSAGES_PER_CORE * self._cores
+            size = int(rows.sparkSession.conf.get(COMMIT_MESSAGES_SETTING, str(usual)))
+            shares = [before / count for before in range(size, count, size)]
+            quantiles = F.percentile_approx("msg_offset", shares, 100 * len(shares))
+            starts = offsets.agg(quantiles).first()[0] if shares else []
+            folder.create_json(file(number), {"reached": last if count else reached, "starts": starts})
+            folder.remove_own(file(number - 2))
+        return folder.read_json(file(number))["starts"]

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.defaults import XML_FEED
 from deskmart.feeds import FIELDS, XmlFeed
-from deskmart.loads.audit import AuditEntry, LoadCounts
-from deskmart.loads.mart_load import active_versions, commit_versions
+from deskmart.loads.audit import COUNTS, AuditEntry, LoadCounts
+from deskmart.loads.mart_load import TICKET_PARTS, UPDATED_PARTS, commit_versions
 from deskmart.operators.conform import conform
-from deskmart.operators.history import newest_hashes, router_group
+from deskmart.operators.figures import written_with_figures
+from deskmart.operators.history import router_group
 from deskmart.operators.joins import lookup
 from deskmart.operators.ordered import Ordered, following, max_before, previous, sum_before
-from deskmart.schemas import CONFORMED_COLUMNS, MART, OPEN_END, TICKET, TableSpec
-from deskmart.sources import scratch
+from deskmart.schemas import BY_TICKET, CONFORMED_COLUMNS, MART, OPEN_END, TICKET, TableSpec
 from deskmart.sources.registry import Source, active_source
 from deskmart.sources.table import StoredTable
 from deskmart.sources.warehouse import Warehouse
@@ -27,6 +25,7 @@ TICKET_SERIALS = TableSpec(
     "source_id bigint, source_system_identifier string, highest_serial bigint",
     key=TICKET,
     merge={"highest_serial": "max(highest_serial)"},
+    parted_by=BY_TICKET,
 )
 
 _COUNTS_NOTE = "counts of the last streamed batch"
@@ -54,18 +53,25 @@ class MartStream(TopicJob):
         source, serials = self._source(), self.warehouse.table(TICKET_SERIALS)
         if not source.active or batch.highest_serial is None or self.holds(serials, batch):
             return
-        entry = AuditEntry.start(self.warehouse, f"stream__{batch.stream_id}__{batch.number}")
+        run_id = "stream__{}__{}_{}".format(batch.stream_id, *batch.place)
+        entry = AuditEntry.named(self.warehouse, run_id)[0].started(self.warehouse)
         mart = self.warehouse.table(MART)
         named = batch.records.where("serial != 0 AND ticket_number != 0")
-        records = conform(named, self.feed, source, self.warehouse).select(
-            *CONFORMED_COLUMNS, "serial", "msg_offset", "received_at"
+        conformed = conform(named, self.feed, source, self.warehouse)
+        records, parts = written_with_figures(
+            conformed.select(*CONFORMED_COLUMNS, "serial", "msg_offset", "received_at"),
+            mart=TICKET_PARTS,
+            serials=f"collect_set({TICKET_SERIALS.part})",
+        )
+        if not self.holds(mart, batch):
+            active = mart.read(parts["mart"]).where("active_flag = 1")
+            known = _known_of(records, active, serials.read(parts["serials"]))
+            self._merge(mart, route_in_order(records, known), entry, batch)
+        entry.finish(self.warehouse, LoadCounts(**mart.notes[_COUNTS_NOTE]))
+        reached = records.selectExpr(*TICKET, "serial AS highest_serial")
+        serials.rewrite(
+            parts["serials"], lambda rows: serials.merged(rows.union(reached)), self.receipt(batch)
         )
-        with scratch.cached(records):
-            if not self.holds(mart, batch):
-                self._merge(mart, records, source, serials, entry, batch)
-            entry.finish(self.warehouse, LoadCounts(**mart.notes[_COUNTS_NOTE]))
-            reached = records.groupBy(*TICKET).agg(F.expr("max(serial) AS highest_serial"))
-            self.commit_once(serials, batch, upserted=reached)
 
     def result(self) -> DataFrame:
         """The source's rows in the mart."""
@@ -75,39 +81,38 @@ class MartStream(TopicJob):
         return active_source(self.warehouse, self.feed.source_name)
 
     def _merge(
-        self,
-        mart: StoredTable,
-        records: DataFrame,
-        source: Source,
-        serials: StoredTable,
-        entry: AuditEntry,
-        batch: MessageBatch,
+        self, mart: StoredTable, routed: DataFrame, entry: AuditEntry, batch: MessageBatch
     ) -> None:
-        stored_serials = serials.matching(records.select(*reversed(TICKET)))
-        with (
-            scratch.cached(active_versions(mart, source, records)) as active,
-            scratch.cached(route_in_order(records, active, stored_serials)) as routed,
-        ):
-            notes = {**self.receipt(batch), _COUNTS_NOTE: asdict(LoadCounts.of(routed))}
-            stamped = routed.selectExpr(
-                "*",
-                f"{entry.load_id}L AS data_load_id",
-                f"msg_offset - {batch.first_offset}L AS slot",
-            )
-            slots = batch.last_offset - batch.first_offset + 1
-            commit_versions(mart, stamped, slots, active, notes)
-
-
-def route_in_order(records: DataFrame, active: DataFrame, stored_serials: DataFrame) -> DataFrame:
+        routed, counts = written_with_figures(routed, parts=UPDATED_PARTS, **COUNTS)
+        stamped = routed.selectExpr(
+            "*", f"{entry.load_id}L AS data_load_id", f"msg_offset - {batch.first_offset}L AS slot"
+        )
+        slots, parts = batch.last_offset - batch.first_offset + 1, counts.pop("parts")
+        commit_versions(mart, stamped, slots, parts, {**self.receipt(batch), _COUNTS_NOTE: counts})
+
+
+def _known_of(records: DataFrame, active: DataFrame, serials: DataFrame) -> DataFrame:
+    """For the tickets of `records`, the `highest_serial` and `historic_hash_key` that are stored."""
+    hashes = active.select(*TICKET, "mart_id", "source_hash_key")
+    stored = hashes.unionByName(serials, allowMissingColumns=True)
+    return (
+        lookup(stored, records.select(*TICKET), TICKET, spread_by=["mart_id"], how="left_semi")
+        .groupBy(*TICKET)
+        .agg(
+            F.expr("max(highest_serial) AS highest_serial"),
+            F.expr("max_by(source_hash_key, mart_id) AS historic_hash_key"),
+        )
+    )
+
+
+def route_in_order(records: DataFrame, known: DataFrame) -> DataFrame:
     """Route several records per ticket, and give each change its time in force.
 
     A duplicate leaves the active hash as it was. So whatever became of the record before, its
     hash is the one to compare with, and no record has to wait for another's result.
     """
     tickets = Ordered.by(records, TICKET, ["msg_offset"])
-    for stored in (stored_serials, newest_hashes(active)):
-        informed = lookup(tickets.sliced, stored, TICKET, spread_by=["msg_offset"])
-        tickets = tickets.with_rows(informed)
+    tickets = tickets.with_rows(lookup(tickets.sliced, known, TICKET, spread_by=["msg_offset"]))
     kept = (
         tickets.add(earlier_serial=max_before("serial"))
         .where("serial = greatest(serial, earlier_serial, highest_serial)")

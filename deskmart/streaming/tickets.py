@@ -10,9 +10,11 @@ from deskmart.feeds import CsvFeed
 from deskmart.functions import times
 from deskmart.loads.batches import LINE_ORDER
 from deskmart.operators.conform import business_values
+from deskmart.operators.figures import figures_of
+from deskmart.operators.joins import lookup
 from deskmart.operators.next_greater import next_greater
 from deskmart.operators.ranking import latest
-from deskmart.schemas import TICKET_LINES, TableSpec
+from deskmart.schemas import TICKET_LINES, TableSpec, in_blocks
 from deskmart.sources import scratch
 from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.jobs import AggregateJob, MessageBatch, TopicJob
@@ -23,6 +25,7 @@ CURRENT_TICKETS = TableSpec(
     interaction_date timestamp_ntz, handle_time int, query_status string, customer_rating int,
     records bigint""",
     key=("ticket_identifier",),
+    parted_by=in_blocks("ticket_identifier"),
 )
 TICKET_STATES = TableSpec(
     "ticket_states",
@@ -39,20 +42,26 @@ TICKET_STATES = TableSpec(
         "first_sent_at": "min(first_sent_at)",
         "first_resolved_at": "min(first_resolved_at)",
     },
+    parted_by=in_blocks("support_identifier"),
 )
 COUNTED_SERIALS = TableSpec(
-    "ticket_state_serials", "serial bigint, ticket_number bigint", key=("serial", "ticket_number")
+    "ticket_state_serials",
+    "serial bigint, ticket_number bigint",
+    key=("serial", "ticket_number"),
+    parted_by=in_blocks("serial"),
 )
 FOLLOWUPS = TableSpec(
     "transfer_followups",
     """msg_offset bigint, support_identifier bigint, received_at timestamp_ntz,
     followup_offset bigint, wait_seconds double""",
     key=("msg_offset",),
+    parted_by=in_blocks("msg_offset"),
 )
 TICKET_EVENTS = TableSpec(
     "transfer_followup_events",
     "msg_offset bigint, ticket_number bigint, serial bigint, time bigint, is_transfer boolean",
     key=("msg_offset",),
+    parted_by=in_blocks("ticket_number"),
 )
 
 FOLLOWUP_DEADLINE = times.DAY
@@ -138,7 +147,7 @@ class TransferFollowupStream(TopicJob):
             .withColumn("time", times.micros("received_at"))
             .select(*TICKET_EVENTS.columns)
         )
-        ((first, last),) = arrived.selectExpr("min(time)", "max(time)").collect()
+        first, last = figures_of(arrived, first="min(time)", last="max(time)").values()
         if first is None or self.holds(stored, batch):
             return
         nearby = stored.matching(arrived.select("ticket_number")).where(
@@ -148,7 +157,8 @@ class TransferFollowupStream(TopicJob):
             "ticket_number AS key", "msg_offset AS id", "time", "serial AS value", "is_transfer"
         )
         with scratch.cached(events):
-            answers = next_greater(events.where(f"is_transfer AND time <= {last}"), events)
+            transfers = events.where(f"is_transfer AND time <= {last}")
+            answers = next_greater(transfers, _possible_answers(events, transfers))
             in_time = f"next_time - time <= {FOLLOWUP_DEADLINE}"
             followups = answers.withColumn("received_at", times.from_micros("time")).selectExpr(
                 "id AS msg_offset",
@@ -161,6 +171,15 @@ class TransferFollowupStream(TopicJob):
         self.commit_once(stored, batch, inserted=arrived)
 
 
+def _possible_answers(events: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The few events that follow a transfer of their ticket at all, in time and in serial."""
+    firsts = transfers.groupBy("key").agg(
+        F.expr("min(time) AS first_time"), F.expr("min(value) AS least_value")
+    )
+    compared = lookup(events, firsts, ["key"], spread_by=["id"], how="inner")
+    return compared.where("time > first_time AND value > least_value")
+
+
 def csv_stream_current_tickets(
     spark: SparkSession,
     location: str,

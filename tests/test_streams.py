@@ -9,12 +9,23 @@ from pyspark.errors import StreamingQueryException
 
 from deskmart.plans.load_health import load_audit_reconcile
 from deskmart.schemas import STREAM_ARCHIVE, STREAM_MESSAGES
+from deskmart.session import session_with
+from deskmart.sources.drop_folder import land_files
 from deskmart.sources.topic import stream_files
 from deskmart.sources.warehouse import Warehouse
-from deskmart.streaming import activity, archive, deliveries, mart, tickets
+from deskmart.streaming import activity, archive, deliveries, mart, partitions, tickets
+from deskmart.streaming.jobs import COMMIT_MESSAGES_SETTING
 from tests import made_up
 from tests.made_up import deliver, message, xml_payload
-from tests.support import assert_same_rows, crash_before_commit, rows_of, sql_rows
+from tests.support import (
+    UNSCALABLE,
+    assert_same_rows,
+    crash_before_commit,
+    executed_plans,
+    jobs_so_far,
+    rows_of,
+    sql_rows,
+)
 
 # Each job under the statement of its result, with the number of commits it makes per batch.
 JOBS = {
@@ -102,7 +113,9 @@ def assert_mart_is_right(result, location):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_stops_and_failures_change_nothing(spark, unruly_tables, tmp_path, name):
-    result = through_bumpy_stream(spark, unruly_tables, *JOBS[name], tmp_path)
+    with executed_plans(spark) as plans:
+        result = through_bumpy_stream(spark, unruly_tables, *JOBS[name], tmp_path)
+    assert not any(map(UNSCALABLE.search, plans))
     assert_same_rows(result, sql_rows(unruly_tables, f"FROM {name}"))
 
 
@@ -164,8 +177,85 @@ def test_reading_the_topic_again_leaves_the_archive_as_it_is(spark, unruly_table
         _checkpoint = "checkpoints/new"
 
     warehouse = Warehouse(spark, unruly_tables).writing_to(str(tmp_path))
-    once = rows_of(archive.ArchiveStream(warehouse).catch_up())
+    job = archive.ArchiveStream(warehouse)
+    once, delivered = rows_of(job.catch_up()), rows_of(job.delivered())
     assert_same_rows(Amnesiac(warehouse).catch_up(), once)
+    assert_same_rows(job.delivered(), delivered)
+
+
+@pytest.mark.parametrize("name", [*(n for n, (job, _) in JOBS.items() if job.needs_order), "mart"])
+def test_a_backlog_is_committed_in_ranges_that_survive_a_failure(
+    spark, unruly_tables, tmp_path, name
+):
+    job, commits = JOBS.get(name, (mart.MartStream, 4))
+    half = len(sql_rows(unruly_tables, "FROM stream_messages")) // 2
+    session = session_with(spark, {COMMIT_MESSAGES_SETTING: str(half - 9)})
+    warehouse = Warehouse(session, unruly_tables).writing_to(str(tmp_path))
+    with crash_before_commit(commits + 1), pytest.raises(StreamingQueryException, match="Crash"):
+        job(warehouse).catch_up()
+    assert warehouse.table(job.result_table).version == 1
+
+    result = job(warehouse).catch_up()
+    assert warehouse.table(job.result_table).version == 3
+    if name in JOBS:
+        assert_same_rows(result, sql_rows(unruly_tables, f"FROM {name}"))
+    else:
+        assert_mart_is_right(result, unruly_tables)
+
+
+def test_a_small_batch_for_the_mart_takes_few_jobs(spark, tmp_path):
+    warehouse = Warehouse(spark, made_up.warehouse(tmp_path / "desk"))
+    for first in (1, 101):
+        batch = [message(n, xml_payload(n, n % 70 + 1, rating=n)) for n in range(first, first + 100)]
+        deliver(tmp_path / "topic", STREAM_MESSAGES, batch)
+        before = jobs_so_far(spark)
+        mart.MartStream(warehouse).catch_up(stream_files(spark, f"{tmp_path}/topic", STREAM_MESSAGES))
+    assert jobs_so_far(spark) - before <= 20
+
+
+def test_the_ticket_stream_follows_landed_files_stopped_or_running(spark, tmp_path):
+    seeded = made_up.warehouse(tmp_path / "desk", ticket_lines=made_up.ticket_file(1, "1"))
+    job, drop = tickets.CurrentTicketStream(Warehouse(spark, seeded)), tmp_path / "drop"
+    drop.mkdir()
+
+    def land(number):
+        (drop / f"{number}_ORV&TEL_Data_.csv").write_text(f"header\n{number}")
+        land_files(job.warehouse, str(drop))
+
+    land(2)
+    assert job.catch_up().count() == 2
+    land(3)
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = job.result().select("ticket_identifier", "records").collect()
+    assert sorted(found) == [(ticket, 1) for ticket in (1, 2, 3, 4)]
+
+
+def test_partitions_are_archived_whatever_their_interleaving(spark, tmp_path):
+    def sent(partition, offset, serial, minute):
+        payload = serial and xml_payload(serial, 10 * partition + offset)
+        return message(offset, payload, minute) | {"topic_partition": partition}
+
+    spec, warehouse = partitions.PARTITIONED_MESSAGES, Warehouse(spark, tmp_path / "out")
+    job = partitions.PartitionedArchiveStream(warehouse)
+    stream = stream_files(spark, str(tmp_path / "topic"), spec)
+    deliver(tmp_path / "topic", spec, [sent(0, 0, 7, 9), sent(0, 1, 8, 1), sent(0, 2, None, 1)])
+    job.catch_up(stream)
+    deliver(tmp_path / "topic", spec, [sent(2, 0, 7, 1), sent(2, 1, 8, 1), sent(2, 2, 3, 1)])
+    for commit in (2, 3):
+        with crash_before_commit(commit), pytest.raises(StreamingQueryException, match="Crash"):
+            job.catch_up(stream)
+    assert sorted(row[:2] for row in job.catch_up(stream).collect()) == [(3, 22), (7, 0), (8, 21)]
+    assert sorted(job.progress(partitions=2).collect()) == [
+        (0, 3, 1, 1, 1, 3),
+        (1, 0, 0, 0, 0, 0),
+        (2, 3, 0, 2, 1, 3),
+    ]
 
 
 def test_a_job_checks_its_input_before_it_starts(spark, unruly_tables, tmp_path):
