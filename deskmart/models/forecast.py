@@ -11,9 +11,10 @@ from deskmart.plans.workload import AREA, daily_area_volumes
 from deskmart.sources import scratch
 from deskmart.sources.warehouse import Warehouse
 
-# So many weeks are learnt from, each counting this much of the week after it.
-_WEEKS = 12
+# All weeks are learnt from, each counting this much of the week after it. The shape of a week
+# changes more slowly than its volume.
 _DECAY = 0.8
+_WEEKDAY_DECAY = 0.95
 
 # Contacts added to every weekday, so that a quiet source gets a flat week instead of noise.
 _WEEKDAY_PRIOR = 20
@@ -32,11 +33,11 @@ def contact_volume_forecast(
     past = volumes.where(f"contact_day < {start}").selectExpr(
         "*",
         f"(datediff({start}, contact_day) - 1) div 7 AS weeks_ago",
-        f"if(weeks_ago < {_WEEKS}, interactions, 0) AS recent",
+        f"interactions * pow({_WEEKDAY_DECAY}, weeks_ago) AS recent",
     )
-    weights = f"(1 - pow({_DECAY}, least(max(weeks_ago) + 1, {_WEEKS}))) / (1 - {_DECAY})"
+    weights = f"(1 - pow({_DECAY}, max(weeks_ago) + 1)) / (1 - {_DECAY})"
     levels = past.groupBy(*AREA).agg(
-        F.expr(f"sum(recent * pow({_DECAY}, weeks_ago)) / ({weights}) AS weekly")
+        F.expr(f"sum(interactions * pow({_DECAY}, weeks_ago)) / ({weights}) AS weekly")
     )
     by_weekday = ", ".join(
         f"sum(if(weekday(contact_day) = {weekday}, recent, 0)) + {_WEEKDAY_PRIOR}"

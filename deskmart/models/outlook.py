@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +9,19 @@ from deskmart.operators.fixed_point import solve_fixed_point
 from deskmart.operators.history import ticket_histories
 from deskmart.operators.joins import lookup
 from deskmart.operators.ordered import following, opening
-from deskmart.operators.ranking import highest
 from deskmart.schemas import IS_RESOLVED
 from deskmart.sources import scratch
 from deskmart.sources.warehouse import Warehouse
 
 _CHAIN = ("source_id", "support_area_id")
 _STATE = (*_CHAIN, "query_status")
-_OUTLOOK = """source_id bigint, support_area_id bigint, query_status string, moves bigint,
-    resolve_probability double, expected_updates double"""
 
 
-def resolution_outlook(spark: SparkSession, location: str, *, dense_limit: int = 2000) -> DataFrame:
+def resolution_outlook(spark: SparkSession, location: str) -> DataFrame:
     """Per source, area and waiting status: the chance of resolution and the updates still to come.
 
-    Every unresolved version moves to the status of the next one, or to a dead end. A chain is
-    normally a handful of counted moves, which a task solves at once. If stray labels give one more
-    than `dense_limit` different moves, the chains are solved as a distributed system instead.
+    Every unresolved version moves to the status of the next one, or to a dead end. All chains
+    are solved together, as one distributed linear system.
     """
     versions = Warehouse(spark, location).versions()
     histories = ticket_histories(versions, "support_area_id", "query_status").add(
@@ -45,32 +39,10 @@ def resolution_outlook(spark: SparkSession, location: str, *, dense_limit: int =
         .count()
         .selectExpr("*", "next_status <=> 'RESOLVED' AS resolves")
     )
-    largest = highest(moves.groupBy(*_CHAIN).agg(F.expr("count(*) AS size")), "size")
-    return _solved_in_tasks(moves) if largest <= dense_limit else _solved_by_iteration(moves)
+    return _solved(moves)
 
 
-def _solved_in_tasks(moves: DataFrame) -> DataFrame:
-    def solve(chain: pa.Table) -> pa.Table:
-        states = chain.group_by(_STATE).aggregate([("count", "sum")])
-        index = {status: at for at, status in enumerate(states["query_status"].to_pylist())}
-        system = np.diag(states["count_sum"].to_numpy().astype(float))
-        outcomes = np.zeros((len(index), 2))
-        for move in chain.to_pylist():
-            origin = index[move["query_status"]]
-            outcomes[origin] += move["count"] * np.array([move["resolves"], move["updates"]])
-            if move["updates"] and not move["resolves"]:
-                system[origin, index[move["next_status"]]] -= move["count"]
-        probability, updates = np.linalg.solve(system, outcomes).T
-        return (
-            states.rename_columns({"count_sum": "moves"})
-            .append_column("resolve_probability", pa.array(probability))
-            .append_column("expected_updates", pa.array(updates))
-        )
-
-    return moves.groupBy(*_CHAIN).applyInArrow(solve, _OUTLOOK)
-
-
-def _solved_by_iteration(moves: DataFrame) -> DataFrame:
+def _solved(moves: DataFrame) -> DataFrame:
     """Both figures obey the same links with other constants, so each state is two nodes."""
     chain = ", ".join(_CHAIN)
     doubled = moves.selectExpr("*", "explode(array(true, false)) AS is_chance").selectExpr(

@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.operators.fixed_point import solve_fixed_point
 from deskmart.operators.joins import lookup
 from deskmart.sources import scratch
-from deskmart.sources.local import local_rows
 from deskmart.sources.warehouse import Warehouse
 
 
 def adjusted_agent_ratings(
-    spark: SparkSession, location: str, *, penalty: float = 10.0, dense_limit: int = 500
+    spark: SparkSession, location: str, *, penalty: float = 10.0
 ) -> DataFrame:
     """Each agent's rating, allowing for how hard their areas are and how few ratings they have.
 
     A rating is taken to be the overall mean plus an effect of its agent and one of its support
     area, and the effects are fitted by ridge regression. At the minimum, each effect is the sum of
     what the other side leaves unexplained in its rows, over their number plus `penalty`.
-
-    Up to `dense_limit` areas are solved for at once. Should stray ids make them more, all effects
-    are found as a distributed system instead.
     """
     cells = scratch.written(
         Warehouse(spark, location)
@@ -36,14 +28,12 @@ def adjusted_agent_ratings(
         .groupBy("agent_id", "support_area_id")
         .agg(F.expr("count(*) AS shared"), F.expr("sum(customer_rating) AS points"))
     )
-    ((mean, areas),) = cells.selectExpr(
-        "coalesce(sum(points) / sum(shared), 0)", "count(DISTINCT support_area_id)"
-    ).collect()
+    (mean,) = cells.selectExpr("coalesce(sum(points) / sum(shared), 0)").first()
     cells = cells.selectExpr("*", f"points - shared * {mean!r}D AS surplus")
-    solve = _by_elimination if areas <= dense_limit else _by_iteration
+    areas = _area_effects(cells, penalty)
     own_effect = f"sum(surplus - shared * effect) / (sum(shared) + {penalty}D)"
     return (
-        lookup(cells, solve(cells, penalty), ["support_area_id"], spread_by=["agent_id"])
+        lookup(cells, areas, ["support_area_id"], spread_by=["agent_id"])
         .groupBy("agent_id")
         .agg(
             F.expr("sum(shared) AS ratings"),
@@ -53,42 +43,7 @@ def adjusted_agent_ratings(
     )
 
 
-def _by_elimination(cells: DataFrame, penalty: float) -> DataFrame:
-    """Each area's `effect`. With the agents' effects substituted, one equation per area is left.
-
-    Every agent adds a share to these equations, which tasks work out for their own agents.
-    """
-    areas = sorted(area for (area,) in cells.select("support_area_id").distinct().collect())
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            area, shared, surplus = batch["cells"].flatten().flatten()
-            place = batch["cells"].value_parent_indices(), np.searchsorted(areas, area)
-            counts, sums = np.zeros((2, len(batch), len(areas)))
-            counts[place], sums[place] = shared, surplus
-            absorbed = counts.T / (counts.sum(axis=1) + penalty)
-            left = np.diag(counts.sum(axis=0)) - absorbed @ counts
-            right = sums.sum(axis=0) - absorbed @ sums.sum(axis=1)
-            terms = np.column_stack([left, right]).ravel()
-            yield pa.record_batch({"position": np.arange(len(terms)), "term": terms})
-
-    terms = (
-        cells.groupBy("agent_id")
-        .agg(F.expr("collect_list((support_area_id, shared, surplus)) AS cells"))
-        .mapInArrow(shares, "position bigint, term double")
-    )
-    equations = penalty * np.eye(len(areas), len(areas) + 1)
-    for position, total in terms.groupBy("position").sum("term").collect():
-        equations.flat[position] += total
-    effects = np.linalg.solve(equations[:, :-1], equations[:, -1])
-    return local_rows(
-        cells.sparkSession,
-        [{"support_area_id": area, "effect": effect} for area, effect in zip(areas, effects)],
-        "support_area_id bigint, effect double",
-    )
-
-
-def _by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
+def _area_effects(cells: DataFrame, penalty: float) -> DataFrame:
     """Each area's `effect`, from a system with a node for every agent and every area."""
     agent, area = "(true AS is_agent, agent_id AS id)", "(false AS is_agent, support_area_id AS id)"
     sides = cells.selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.operators import sizing
-from deskmart.operators.joins import salted_join
+from deskmart.operators.joins import hot_keys, lookup, union_all
 from deskmart.session import session_with
 from deskmart.sources import scratch
 
@@ -20,12 +20,10 @@ _STEPS = 14
 _MAX_PASSES = 500
 _TERMS = [f"r{step}" for step in range(_STEPS + 1)]
 
-# The steps of a pass run as one job that shuffles the links once and compiles one step's code.
+# All steps are alike, so there is nothing to adapt to, and one step's code serves for all.
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -36,49 +34,41 @@ def solve_fixed_point(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-
     Plain repetition has to converge for these weights. The residual ends up at most `tolerance`
     times the constants, in Euclidean length.
     """
-    # A link from every node to itself carries the node's own columns through each step's shuffle.
-    own = nodes.selectExpr("node", "node AS target", "0D AS weight", "true AS own", "constant")
-    others = links.selectExpr("source AS node", "target", "weight", "false AS own")
     steps = session_with(nodes.sparkSession, _STEP_SETTINGS)
-    links = scratch.written(own.unionByName(others, allowMissingColumns=True), read_by=steps)
-
-    degrees = links.groupBy("node").count()
-    ((total, busiest),) = degrees.selectExpr("sum(count)", "max(count)").collect()
-    steps.conf.set("spark.sql.shuffle.partitions", sizing.tasks_for(steps, total or 0))
-    has_hub = (busiest or 0) > sizing.slice_rows(steps)
-
-    state = links.where("own").selectExpr("node", "0D AS value", "double(constant) AS residual")
-    links, goal = links.drop("constant"), None
-    for _ in range(_MAX_PASSES):
-        terms = scratch.checkpointed(_with_terms(state, links, has_hub))
-        products = _dot_products(terms)
-        goal = tolerance**2 * products[0, 0] if goal is None else goal
-        gained, left, error = _best_mix(products)
-        state = terms.selectExpr(
-            "node", f"value + {_mix(gained)} AS value", f"{_mix(left)} AS residual"
-        )
-        if error <= goal:
-            return scratch.written(state.drop("residual"), read_by=nodes.sparkSession)
+    with scratch.temporary(nodes.sparkSession) as keep:
+        links = scratch.written(links.selectExpr("source AS node", "target", "weight"), steps)
+        start = nodes.selectExpr("node", "0D AS value", "double(constant) AS term")
+        state, hot, goal = scratch.written(start, steps), hot_keys(links, ["node"]), None
+        steps.conf.set("spark.sql.shuffle.partitions", sizing.tasks_for(steps, links.count()))
+        for _ in range(_MAX_PASSES):
+            terms = _with_terms(state, links, hot)
+            products = _dot_products(terms)
+            goal = tolerance**2 * products[0, 0] if goal is None else goal
+            gained, left, error = _best_mix(products)
+            state = terms.selectExpr(
+                "node", f"value + {_mix(gained)} AS value", f"{_mix(left)} AS term"
+            )
+            if error <= goal:
+                return keep(state.drop("term"))
     raise ArithmeticError(f"no fixed point after {_MAX_PASSES * _STEPS} steps")
 
 
-def _with_terms(state: DataFrame, links: DataFrame, has_hub: bool) -> DataFrame:
-    """Add the _TERMS: the residual, W times the residual, W times that, and so on.
+def _with_terms(state: DataFrame, links: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """Each node's `value` and _TERMS: the residual, W times that, W times that again, and so on."""
+    with scratch.temporary(state.sparkSession) as keep:
+        terms = [state.selectExpr("node", "value AS term"), state.select("node", "term")]
+        for _ in range(_STEPS):
+            terms.append(scratch.written(next_term(links, terms[-1], hot)))
+        named = zip(["value", *_TERMS], terms)
+        stacked = union_all(term.withColumn("name", F.lit(name)) for name, term in named)
+        sums = [f"sum(if(name = '{name}', term, 0)) AS {name}" for name in ["value", *_TERMS]]
+        return keep(stacked.groupBy("node").agg(*map(F.expr, sums)))
 
-    Every step moves the terms one column down and computes the last, so all share one plan.
-    """
-    moved = [("value", "value"), *zip(_TERMS[1:], _TERMS)]
-    step = [F.expr(f"sum(if(own, {old}, 0)) AS {new}") for old, new in moved]
-    step.append(F.expr(f"sum(weight * {_TERMS[-1]}) AS {_TERMS[-1]}"))
-    target = F.expr("target AS node")
-    state = state.selectExpr("node", "value", *[f"residual AS {term}" for term in _TERMS])
-    for _ in range(_STEPS):
-        if has_hub:
-            sent = salted_join(links, state, ["node"], spread_by=["target"], how="inner")
-        else:
-            sent = links.join(state, "node")
-        state = sent.groupBy(target).agg(*step)
-    return state
+
+def next_term(links: DataFrame, term: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """W times `term`: one value goes along each link. While they fit, the values are broadcast."""
+    sent = lookup(links, term, ["node"], spread_by=["target"], how="inner", hot=hot)
+    return sent.groupBy(F.expr("target AS node")).agg(F.expr("sum(weight * term) AS term"))
 
 
 def _dot_products(terms: DataFrame) -> np.ndarray:

@@ -42,8 +42,7 @@ def test_handoff_scores_solve_the_pagerank_equations(setting):
     assert_same_rows(handoff_rank(*setting), records(pd.DataFrame(expected)), 1e-8)
 
 
-@pytest.mark.parametrize("dense_limit", [500, 0])
-def test_adjusted_ratings_solve_the_ridge_regression(setting, dense_limit):
+def test_adjusted_ratings_solve_the_ridge_regression(setting):
     rows = frame(setting[1], "SELECT agent_id, support_area_id, customer_rating FROM interactions")
     rows = rows.dropna().astype(int)
     design = np.hstack([pd.get_dummies(rows.agent_id), pd.get_dummies(rows.support_area_id)]) * 1.0
@@ -52,12 +51,11 @@ def test_adjusted_ratings_solve_the_ridge_regression(setting, dense_limit):
     effects = np.linalg.solve(penalised, design.T @ (rows.customer_rating - mean))
     expected = rows.groupby("agent_id").customer_rating.agg(ratings="size", avg_rating="mean")
     expected["adjusted_rating"] = mean + effects[: len(expected)]
-    found = ratings.adjusted_agent_ratings(*setting, dense_limit=dense_limit)
+    found = ratings.adjusted_agent_ratings(*setting)
     assert_same_rows(found, records(expected.reset_index()), 1e-8)
 
 
-@pytest.mark.parametrize("dense_limit", [2000, 0])
-def test_the_outlook_equals_following_each_chain_for_ever(spark, unruly_tables, dense_limit):
+def test_the_outlook_equals_following_each_chain_for_ever(spark, unruly_tables):
     moves = sql_rows(unruly_tables, "FROM status_moves")
     states = list({(move["source_id"], move["area"], move["status"]) for move in moves})
     size = len(states)
@@ -72,7 +70,7 @@ def test_the_outlook_equals_following_each_chain_for_ever(spark, unruly_tables,
     for _ in range(5000):
         values = (gains + steps @ values) / counts[:, None]
 
-    found = outlook.resolution_outlook(spark, unruly_tables, dense_limit=dense_limit)
+    found = outlook.resolution_outlook(spark, unruly_tables)
     expected = [
         dict(zip(found.columns, (*state, int(count), *value)))
         for state, count, value in zip(states, counts, values.tolist())
@@ -195,6 +193,17 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, sample_tables
     assert errors[0] < errors[1]
 
 
+def test_contacts_of_twenty_weeks_ago_still_count_for_the_forecast(spark, tmp_path):
+    old = {"support_area_id": 30, "interaction_date": datetime(2023, 10, 30)}
+    totals = []
+    for contacts in (1, 2):
+        mart = [version(number, number, **old) for number in range(contacts)]
+        location = made_up.warehouse(tmp_path / str(contacts), interaction_mart=mart)
+        days = forecast.contact_volume_forecast(spark, location).collect()
+        totals.append(sum(day.forecast for day in days))
+    assert totals[1] == pytest.approx(2 * totals[0]) and totals[0] > 0
+
+
 def test_agents_are_sent_to_the_areas_that_suit_agents_like_them(spark, tmp_path):
     """Areas 30 and 31 suit odd agents, 32 and 34 even ones. Agents 31 and 32 have tried two."""
     chance, mart = random.Random(0), []
