@@ -9,6 +9,7 @@ from deskmart.defaults import CSV_FEED, JSON_FEED, XML_FEED
 from deskmart.feeds import CsvFeed
 from deskmart.loads.batches import new_tickets
 from deskmart.operators.conform import business_values, conform
+from deskmart.operators.joins import lookup
 from deskmart.operators.ordered import Ordered, max_before, min_before
 from deskmart.operators.ranking import latest
 from deskmart.operators.sizing import settled
@@ -124,8 +125,7 @@ def csv_feed_drift(
     base = source.own(warehouse.interactions())
 
     as_text = [f"string({name}) AS {name}" for name in _DRIFTING_COLUMNS]
-    share = "try_divide({0}_rows, sum({0}_rows) OVER (PARTITION BY column_name)) AS {0}_share"
-    return (
+    counts = settled(
         batch.selectExpr(*as_text, "true AS in_batch")
         .unionByName(base.selectExpr(*as_text, "false AS in_batch"))
         .unpivot("in_batch", _DRIFTING_COLUMNS, "column_name", "column_value")
@@ -134,8 +134,15 @@ def csv_feed_drift(
             F.expr("count_if(in_batch) AS batch_rows"),
             F.expr("count_if(NOT in_batch) AS base_rows"),
         )
-        .selectExpr("*", share.format("batch"), share.format("base"))
-        .selectExpr("*", "try_divide(batch_share, base_share) AS share_ratio")
+    )
+    totals = counts.groupBy("column_name").agg(
+        F.expr("sum(batch_rows) AS batch_total"), F.expr("sum(base_rows) AS base_total")
+    )
+    return lookup(counts, totals, ["column_name"], spread_by=["column_value"]).selectExpr(
+        *counts.columns,
+        "try_divide(batch_rows, batch_total) AS batch_share",
+        "try_divide(base_rows, base_total) AS base_share",
+        "try_divide(batch_share, base_share) AS share_ratio",
     )
 
 

@@ -17,6 +17,7 @@ from deskmart.operators.history import (
 from deskmart.operators.ordered import rows_before
 from deskmart.operators.percentiles import exact_percentiles
 from deskmart.schemas import IS_RESOLVED, TICKET
+from deskmart.sources import scratch
 from deskmart.sources.warehouse import Warehouse
 
 
@@ -97,7 +98,7 @@ def daily_open_backlog(spark: SparkSession, location: str) -> DataFrame:
     """
     versions = Warehouse(spark, location).versions()
     was_open = "before IS NOT NULL AND before.query_status IS DISTINCT FROM 'RESOLVED'"
-    changes = (
+    changes = scratch.written(
         with_version_before(versions, "query_status")
         .rows.groupBy("source_id", F.expr("date(start_date) AS report_day"))
         .agg(
@@ -105,8 +106,8 @@ def daily_open_backlog(spark: SparkSession, location: str) -> DataFrame:
             F.expr(f"sum(int(NOT {IS_RESOLVED}) - int({was_open})) AS opened"),
         )
     )
-    days = versions.selectExpr("sequence(date(min(start_date)), date(max(start_date)))").scalar()
-    calendar = versions.select("source_id").distinct().withColumn("days", days)
+    days = changes.selectExpr("sequence(min(report_day), max(report_day))").scalar()
+    calendar = changes.select("source_id").distinct().withColumn("days", days)
     so_far = "OVER (PARTITION BY source_id ORDER BY report_day)"
     return (
         calendar.selectExpr("source_id", "explode(days) AS report_day")
