@@ -33,9 +33,9 @@ def stream_jobs() -> dict[str, type[StreamJob]]:
 
 
 def tables() -> dict[str, TableSpec]:
-    """Every table that a job reads or writes."""
+    """Every table that a job changes. Raw feeds only grow, and are not among them."""
     declared = [member for member in _public_members() if isinstance(member, TableSpec)]
-    return {spec.name: spec for spec in (*RAW_TABLES, *STORED_TABLES, *declared)}
+    return {spec.name: spec for spec in (*STORED_TABLES, *declared) if spec not in RAW_TABLES}
 
 
 def _public_members() -> Iterator[object]:

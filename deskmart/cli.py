@@ -1,4 +1,4 @@
-"""The command line: run a load or report, follow a stream, land files or compact tables."""
+"""The command line: run a load or report, follow a stream, land files, publish or tidy up."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmart import catalog
 from deskmart.feeds import CsvFeed, Feed, JsonFeed, XmlFeed
 from deskmart.loads.audit import utc_now
+from deskmart.loads.publication import leftovers, publish_tables
 from deskmart.session import build_session
-from deskmart.sources import topic
+from deskmart.sources import scratch, topic
 from deskmart.sources.drop_folder import land_files
 from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.jobs import DEFAULT_INTERVAL, StreamJob
@@ -37,7 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("--kafka-servers and --kafka-topic must be given together")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("deskmart").setLevel(logging.INFO)
-    options.action(build_session(options.master, dict(options.conf)), options)
+    spark = build_session(options.master, dict(options.conf))
+    with scratch.temporary(spark):
+        options.action(spark, options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -67,12 +70,22 @@ def build_parser() -> argparse.ArgumentParser:
     land = commands.add_parser("land", help="copy new ticket files into the table ticket_lines")
     land.add_argument("location", help="the warehouse")
     land.add_argument("drop_folder")
+    land.add_argument("--source-name", help="take only this source's ticket files")
     land.set_defaults(action=_land)
 
     compact = commands.add_parser("compact", help="rewrite tables so that they read fastest")
     compact.add_argument("location", help="the warehouse")
     compact.add_argument("tables", nargs="+", choices=catalog.tables(), metavar="table")
     compact.set_defaults(action=_compact)
+
+    publish = commands.add_parser("publish", help="write the stored tables as plain Parquet")
+    publish.add_argument("location", help="the warehouse")
+    publish.add_argument("target", help="gets a folder for each table")
+    publish.set_defaults(action=_publish)
+
+    unused = commands.add_parser("leftovers", help="list what earlier runs left and none needs")
+    unused.add_argument("location", help="the warehouse")
+    unused.set_defaults(action=_leftovers)
     return parser
 
 
@@ -147,19 +160,31 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job: StreamJob = options.job(Warehouse(spark, options.location), **_job_arguments(options))
-    stream, size = None, options.batch_size
+    size = options.batch_size
     if options.kafka_topic:
         stream = topic.stream_kafka(spark, options.kafka_servers, options.kafka_topic, size)
     elif options.files:
         stream = topic.stream_files(spark, options.files, job.source_table, size)
+    else:
+        stream = job.table_stream(size)
     job.start(stream, None if options.once else options.every).awaitTermination()
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(land_files(Warehouse(spark, options.location), options.drop_folder), "files landed")
+    feed = CsvFeed(options.source_name) if options.source_name else None
+    print(land_files(Warehouse(spark, options.location), options.drop_folder, feed), "files landed")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.location)
     for name in options.tables:
         warehouse.table(catalog.tables()[name]).compact()
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    publish_tables(Warehouse(spark, options.location), options.target)
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
+    for path in leftovers(Warehouse(spark, options.location), catalog.tables().values()):
+        print(path)

@@ -12,3 +12,4 @@ XML_FEED = XmlFeed("FAREWISP")
 FEEDS = (CSV_FEED, JSON_FEED, XML_FEED)
 
 LOAD_TIME = datetime(2024, 5, 1)
+STEWARD_TIME = datetime(2024, 5, 2)

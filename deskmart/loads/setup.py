@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.loads.stewardship import report_repeated_names
 from deskmart.operators.joins import lookup, union_all
 from deskmart.schemas import FEED_SOURCES, STORED_TABLES, TableSpec
 from deskmart.session import side_by_side
@@ -30,6 +31,7 @@ def warehouse_setup(spark: SparkSession, location: str, *, output: str | None =
     }
     warehouse = Warehouse(spark, output or scratch.new_folder(spark))
     create_tables(warehouse, contents)
+    report_repeated_names(warehouse)
     return describe_tables(warehouse)
 
 

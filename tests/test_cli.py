@@ -26,6 +26,8 @@ def test_from_an_empty_warehouse_to_a_scorecard(spark, tmp_path):
     main(["run", "xml_archive_mart_load", desk, "--run-id", "by hand"])
     main(["run", "dashboard_extract", desk, "--trial"])
     main(["compact", desk, "interaction_mart"])
+    main(["publish", desk, str(tmp_path / "plain")])
+    main(["leftovers", desk])
     main(["run", "agent_scorecard", desk, "--save", str(report)])
 
     scorecard = pq.read_table(report).to_pylist()
@@ -33,7 +35,11 @@ def test_from_an_empty_warehouse_to_a_scorecard(spark, tmp_path):
     assert rated == {"ANNA3": 5, "ANNA2": 4}
     warehouse = Warehouse(spark, desk)
     assert not warehouse.table(DASHBOARD_EXTRACT).exists
-    assert len(warehouse.table(MART).manifest.rows) == 1
+    assert [each.part for each in warehouse.table(MART).manifest.folders] == [
+        "2_0_active",
+        "3_0_active",
+    ]
+    assert pq.read_table(tmp_path / "plain" / MART.name).num_rows == 2
     assert warehouse.read(DATA_LOADS).where("dag_id = 'by hand'").count() == 1
 
 

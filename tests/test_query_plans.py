@@ -8,9 +8,13 @@ import re
 import pytest
 
 from deskmart import catalog
+from deskmart.loads import backfill, rebuild, runs
+from deskmart.models import forecast, predictions
 from deskmart.plans import kpi_reports, lifecycle, mart_quality, staging, time_travel
 from deskmart.schemas import MART
+from deskmart.session import session_with
 from deskmart.sources.warehouse import Warehouse
+from tests.support import UNSCALABLE
 
 REPORTS = [
     query
@@ -30,7 +34,22 @@ def plan_of(spark, sample_tables, capsys):
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_no_report_joins_without_a_key_or_runs_python_row_by_row(plan_of, report):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(report))
+    assert not UNSCALABLE.search(plan_of(report))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        backfill.late_dimension_backfill,
+        rebuild.csv_mart_rebuild,
+        forecast.contact_volume_forecast,
+        predictions.predict_handle_time,
+    ],
+)
+def test_neither_does_any_step_of_a_load_or_model(spark, unruly_tables, job):
+    with executed_plans(spark) as plans:
+        job(spark, unruly_tables).collect()
+    assert len(plans) > 1 and not any(map(UNSCALABLE.search, plans))
 
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):
@@ -67,6 +86,14 @@ def test_dimensions_are_broadcast_only_while_they_fit(plan_of, large_scale_spark
     assert re.search(r"hashpartitioning\(agent_id#\w+, _salt", salted)
 
 
+def test_after_three_loads_a_report_is_still_a_plain_scan(spark, unruly_tables, tmp_path, plan_of):
+    runs.all_feeds_load_report(spark, unruly_tables, output=str(tmp_path))
+    unbroadcast = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(lambda session, _: kpi_reports.agent_scorecard(session, tmp_path), unbroadcast)
+    assert not re.search(r"LeftAnti|hashpartitioning\(mart_id", plan)
+    assert not any("closed" in file for file in Warehouse(spark, tmp_path).interactions().inputFiles())
+
+
 def test_finding_a_small_batch_in_the_mart_does_not_shuffle_it(plan_of):
     def nine_tickets(spark, location):
         wanted = spark.range(9).selectExpr("'ORV&TEL - ' || id AS source_system_identifier")
