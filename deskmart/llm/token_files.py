@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from deskmart.llm.arrays import each_text, in_slices, offsets_of
 from deskmart.llm.frames import ids_and_bytes, tasks_for_texts
 from deskmart.llm.token_ids import Encoder
+from deskmart.llm.words import binary_array
 from deskmart.sources.files import Folder
 
 _MANIFEST = "manifest"
-_BATCH_TEXT_BYTES = 1 << 20
+_BATCH_TEXT_BYTES = 8 << 20
 
 
 def write_token_files(
@@ -141,13 +142,12 @@ class TokenFile(Sequence):
             ids = np.concatenate([unfinished, batch["input_ids"].flatten().to_numpy()])
             lengths = batch["doc_lengths"].flatten().to_numpy()
             offsets = offsets_of(lengths)
-            buffers = [None, pa.py_buffer(4 * offsets.astype(np.int32)), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_ids"].flatten(),
                     "start": start + offsets[:-1],
                     "n_tokens": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+                    "ids": binary_array(ids, 4 * offsets),
                 }
             )
             unfinished, start = ids[offsets[-1] :], start + offsets[-1]

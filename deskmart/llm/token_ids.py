@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Sequence
 from itertools import filterfalse, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+from deskmart.llm.arrays import numbers_at_each_byte
+from deskmart.llm.words import Words
 
-# Made up to show whether white space, or a word's neighbours, have any effect on its ids.
-_PROBE = b"One  two\nthree,\tit's\r\n\n4 5\x0b(six)\x0c. . seven "
+_MAX_REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 512
 
 
 class Encoder:
     """Turns UTF-8 texts into ids, given as the bytes of the narrowest type that holds them all.
 
-    If the tokenizer drops white space, a word's ids do not depend on its neighbours. Each word
+    If the tokenizer marks where words end, a word's ids do not depend on its neighbours. Each word
     then goes through the tokenizer only when it is first seen, which saves most of the time.
     """
 
@@ -29,33 +32,46 @@ class Encoder:
         narrow = max(self._tokenizer.get_vocab().values()) < 1 << 16
         self.dtype = np.dtype("<u2" if narrow else "<u4")
         self._word_ids: dict[bytes, bytes] = {}
-        model = json.loads(definition)["model"]
-        marks_words = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
-        self.by_words = bool(marks_words) and self._by_words([_PROBE]) == self._whole([_PROBE])
+        marks_words = json.loads(definition)["model"].get("end_of_word_suffix")
+        self._borders = self._word_borders() if marks_words else None
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each whole text, without special tokens added."""
-        return self._by_words(texts) if self.by_words else self._whole(texts)
-
-    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
-
-    def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        known, encoded = self._word_ids, []
-        for text in texts:
-            if len(known) > _MAX_REMEMBERED_WORDS:
-                known.clear()
-            words = text.split()
-            if new := list(set(filterfalse(known.__contains__, words))):
-                known.update(zip(new, self._each_word(new)))
-            encoded.append(b"".join(map(known.__getitem__, words)))
-        return encoded
+        if self._borders is None:
+            return [self._whole(text.decode(errors="replace")) for text in texts]
+        words, known = Words(texts, self._borders), self._word_ids
+        if len(known) > _MAX_REMEMBERED_WORDS:
+            known.clear()
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        new = list(filterfalse(known.__contains__, vocabulary))
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[start : start + _WORDS_AT_ONCE]
+            known.update(zip(some, self._each_word(some)))
+        ids = pa.array(list(map(known.__getitem__, vocabulary)), pa.binary())
+        return [text for some in words.spelt(ids) for text in some.to_pylist()]
+
+    def _whole(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype).tobytes()
 
     def _each_word(self, words: list[bytes]) -> list[bytes]:
-        decoded = b" ".join(words).decode(errors="replace").split(" ")
+        decoded = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, self.dtype).tobytes()
         borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return [ids[start:end] for start, end in pairwise((borders * self.dtype.itemsize).tolist())]
+
+    def _word_borders(self) -> np.ndarray:
+        """Before white space, and between a letter and a sign, if the tokenizer ends a word there.
+
+        It shows that it does by giving the letter the id that it has at the end of a text.
+        """
+        borders = np.zeros((256, 256), bool)
+        letters = list(string.ascii_letters.encode())
+        for mark in string.whitespace + string.punctuation:
+            if self._whole(f"a{mark}b") == self._whole("a") + self._whole(f"{mark}b"):
+                borders[ord(mark), slice(None) if mark.isspace() else letters] = True
+        borders = borders.ravel()
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            borders[numbers_at_each_byte(token.content.encode(), "<u2")] = False
+        return borders
