@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def ids_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id().alias("doc_id"), utf8().alias("text"))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once. Inside a lambda, it would be for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """`rows` with a column for each field of `struct`, in place of any of the same name."""
     name = _unused_name()

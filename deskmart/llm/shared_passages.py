@@ -26,14 +26,14 @@ _RUN = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("start", "<u4"), ("windo
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SENT_AT_ONCE_BYTES = 8 << 20
 
-# One anchor in so many starts a new passage. Copies are then cut alike, however they are edited.
-_ANCHORS_PER_PASSAGE = 32
 
-
-def shared_passages(texts: DataFrame, length: int, *, bucket_bytes: int) -> DataFrame:
+def shared_passages(
+    texts: DataFrame, length: int, *, cut_every: int | None, bucket_bytes: int
+) -> DataFrame:
     """For those `texts` that have any: `doc_id` and the spans of its `passages`.
 
-    Every string of `length` bytes that is in texts with different ids lies within a passage.
+    Every string of `length` bytes that is in texts with different ids lies within a passage. One
+    anchor in `cut_every` starts a new one, so copies are cut alike however they are edited.
     """
     buckets = tasks_for_texts(texts, bucket_bytes)
 
@@ -50,7 +50,7 @@ def shared_passages(texts: DataFrame, length: int, *, bucket_bytes: int) -> Data
     def keep_shared(parcels: pa.Table) -> pa.Table:
         runs = unpacked(parcels, _RUN)
         shared = runs[_in_several_documents(runs["anchor"].copy(), runs["doc_id"])[0]]
-        shared["anchor"] %= _ANCHORS_PER_PASSAGE
+        shared["anchor"] = shared["anchor"] % cut_every != 0 if cut_every else 1
         return packed(mixed(shared["doc_id"].astype(np.uint64)) % buckets, shared)
 
     shared = answered(texts.mapInArrow(send_runs, PARCELS), buckets, keep_shared)
@@ -116,7 +116,7 @@ def _in_several_documents(anchors: np.ndarray, ids: np.ndarray) -> tuple[np.ndar
 
 
 def _passages(runs: np.ndarray, length: int) -> pa.Table:
-    """Join each document's adjacent runs. A run may have arrived more than once."""
+    """Join each document's adjacent runs, except before an anchor 0. A run may be there twice."""
     ids, doc = np.unique(runs["doc_id"], return_inverse=True)
     starts = doc << 32 | runs["start"]
     order = np.argsort(starts)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.llm.arrays import SPANS
-from deskmart.llm.frames import utf8
+from deskmart.llm.frames import let, utf8
 
 
 def merged(spans: Column) -> Column:
@@ -22,25 +22,22 @@ def merged(spans: Column) -> Column:
     sides = F.struct(
         F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
     )
-    return F.transform(F.array(sides), runs)[0]
+    return let(sides, runs)
 
 
 def cut_out(docs: DataFrame) -> DataFrame:
     """Apply the ordered, disjoint spans in `removed`: add `kept` and `n_removed`. Null has none."""
-    removed, text = F.col("removed"), F.col("kept")
-    gap_starts = F.array_prepend(removed["end"], 0)
-    gap_ends = F.array_append(removed["start"], F.length(text))
-    gaps = F.zip_with(
-        gap_starts, gap_ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string")
-    )
-    return docs.withColumns(
-        {"removed": F.ifnull(removed, F.array().cast(SPANS)), "kept": utf8()}
-    ).withColumns(
+    removed, zero = F.col("removed"), F.lit(0).cast("bigint")
+
+    def gaps(text: Column) -> Column:
+        starts = F.array_prepend(removed["end"], 0)
+        ends = F.array_append(removed["start"], F.length(text))
+        return F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string"))
+
+    return docs.withColumn("removed", F.ifnull(removed, F.array().cast(SPANS))).withColumns(
         {
-            "kept": F.array_join(gaps, "").cast("binary"),
-            "n_removed": F.aggregate(
-                removed, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]
-            ),
+            "kept": F.array_join(let(utf8(), gaps), "").cast("binary"),
+            "n_removed": F.aggregate(removed, zero, lambda n, each: n + each["end"] - each["start"]),
         }
     )
 

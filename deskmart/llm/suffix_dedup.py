@@ -6,15 +6,21 @@ Passages that occur many times enter the suffix array once, for the first docume
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.llm import spans
 from deskmart.llm.difference_cover import repeated_spans
-from deskmart.llm.frames import doc_id, ids_and_bytes, text_key, with_facts
+from deskmart.llm.frames import doc_id, let, text_key, utf8, with_facts
 from deskmart.llm.shared_passages import shared_passages
 from deskmart.sources import scratch
 
+# The text is narrowed down twice. The first time, it is cut at every eighth anchor, which makes
+# most of a copy equal passages. The second time drops the passages that only their copies shared.
+_NARROWINGS = (8, None)
+
 # A longer passage goes on as several that overlap, so that none can overfill a block.
 _PASSAGE_WINDOWS = 4096
 
@@ -30,49 +36,72 @@ def remove_repeated_substrings(
     """
     if length < 1:
         raise ValueError("the length of a repeat must be positive")
-    texts = ids_and_bytes(docs).where("doc_id IS NOT NULL")
+    keys = {"doc_id": doc_id(), "text_key": text_key()}
+    texts = docs.where("doc_id IS NOT NULL").select(
+        F.struct(*(key.alias(name) for name, key in keys.items())).alias("key"),
+        doc_id().alias("number"),
+        doc_id().alias("owner"),
+        utf8().alias("data"),
+    )
     with scratch.temporary(docs.sparkSession) as keep:
-        located = scratch.written(shared_passages(texts, length, bucket_bytes=12 * block_bytes))
-        occurrences = scratch.written(_cut(texts, located, length))
-        passages = scratch.written(
-            occurrences.groupBy("key", "data").agg(F.min("doc_id").alias("owner"))
+        removed = keep(
+            _repeats(texts, length, _NARROWINGS, block_bytes)
+            .groupBy("key.doc_id", "key.text_key")
+            .agg(spans.merged(F.collect_list(F.struct("start", "end"))).alias("removed"))
         )
-        repeats = repeated_spans(passages, length, block_bytes=block_bytes)
-        removed = keep(_by_document(occurrences, passages, repeats))
-    return spans.cut_out(with_facts(docs, removed, doc_id=doc_id(), text_key=text_key()))
+    return spans.cut_out(with_facts(docs, removed, **keys))
+
+
+def _repeats(
+    texts: DataFrame, length: int, narrowings: Sequence[int | None], block_bytes: int
+) -> DataFrame:
+    """The result of `repeated_spans`, computed on the distinct passages that `texts` can share."""
+    if not narrowings:
+        return repeated_spans(texts, length, block_bytes=block_bytes)
+    cut_every, *further = narrowings
+    numbered = texts.selectExpr("number AS doc_id", "data AS text")
+    located = shared_passages(numbered, length, cut_every=cut_every, bucket_bytes=8 * block_bytes)
+    with scratch.temporary(texts.sparkSession) as keep:
+        cut = scratch.written(_cut(texts, scratch.written(located), length))
+        distinct = cut.groupBy("key", "data").agg(F.min("owner").alias("owner"))
+        passages = keep(distinct.withColumn("number", F.monotonically_increasing_id()))
+        occurrences = keep(cut.drop("data"))
+    return _in_parents(occurrences, passages, _repeats(passages, length, further, block_bytes))
 
 
 def _cut(texts: DataFrame, located: DataFrame, length: int) -> DataFrame:
     """Each occurrence of a passage: where it is, its `data`, and a digest of that as its `key`."""
+
+    def parts(text: Column, passage: Column) -> Column:
+        def part(offset: Column) -> Column:
+            size = F.least(passage["end"] - offset, F.lit(_PASSAGE_WINDOWS + length - 1))
+            return F.struct(offset.alias("offset"), F.substring(text, offset + 1, size).alias("data"))
+
+        step = F.lit(_PASSAGE_WINDOWS)
+        return F.transform(F.sequence(passage["start"], passage["end"] - length, step), part)
+
+    cut = let(F.col("data"), lambda text: F.transform("passages", lambda each: parts(text, each)))
     return (
-        texts.join(located.hint("shuffle_hash"), "doc_id")
-        .withColumn("text_key", text_key())
-        .selectExpr("doc_id", "text_key", "text", "inline(passages)")
-        .selectExpr("*", f"explode(sequence(start, end - {length}, {_PASSAGE_WINDOWS})) AS offset")
-        .selectExpr("*", f"least(end - offset, {_PASSAGE_WINDOWS + length - 1}) AS size")
-        .selectExpr("doc_id", "text_key", "offset", "substring(text, offset + 1, size) AS data")
+        texts.join(located.withColumnRenamed("doc_id", "number").hint("shuffle_hash"), "number")
+        .select(F.col("key").alias("parent"), "owner", F.inline(F.flatten(cut)))
         .selectExpr("*", "length(data) AS size", "unhex(left(sha2(data, 256), 32)) AS key")
         # Rows that share an id share their spans, which may then reach past the shorter text.
         .where(f"size >= {length}")
     )
 
 
-def _by_document(occurrences: DataFrame, passages: DataFrame, repeats: DataFrame) -> DataFrame:
-    """A passage's owner loses the repeats in it, and every other document all of it.
+def _in_parents(occurrences: DataFrame, passages: DataFrame, repeats: DataFrame) -> DataFrame:
+    """A passage's smallest owner loses the `repeats` in it, and every other owner all of it.
 
     Joining on the owner as well as the key spreads the occurrences of a common passage.
     """
-    owned = passages.selectExpr("key", "owner AS doc_id", "true AS owns").join(
-        repeats, "key", "left"
-    )
+    owned = passages.selectExpr("key", "owner", "true AS owns").join(repeats, "key", "left")
     return (
-        occurrences.join(owned, ["key", "doc_id"], "left")
+        occurrences.join(owned, ["key", "owner"], "left")
         .where("owns IS NULL OR start IS NOT NULL")
         .selectExpr(
-            "doc_id",
-            "text_key",
-            "struct(offset + ifnull(start, 0) AS start, offset + ifnull(end, size) AS end) AS span",
+            "parent AS key",
+            "offset + ifnull(start, 0) AS start",
+            "offset + ifnull(end, size) AS end",
         )
-        .groupBy("doc_id", "text_key")
-        .agg(spans.merged(F.collect_list("span")).alias("removed"))
     )
