@@ -9,7 +9,9 @@ from __future__ import annotations
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from deskmart.llm.frames import let
 from deskmart.llm.piece_model import HEAD_BEFORE, HEAD_WHILE, TAIL_BEFORE, TAIL_WHILE, PieceModel
 
 
@@ -27,73 +29,88 @@ def best_paths(words: DataFrame, model: PieceModel, *, keys: list[str]) -> DataF
         # A character that is no piece is an edge too, so that every word has a path.
         .where("id IS NOT NULL OR stop - start = 1")
     )
-    edge = F.expr("struct(stop, start, id, ifnull(score, 0) AS score, rank, history)")
+    weights = "rank, history" if model.is_bpe else "ifnull(score, 0) AS score"
     lattices = edges.groupBy("word", *keys).agg(
-        F.sort_array(F.collect_list(edge)).alias("edges"),
+        F.expr(f"sort_array(collect_list(struct(stop, start, id, {weights}))) AS edges"),
         *(F.first(F.expr(f"if(stop = 1, {name}, null)"), True).alias(name) for name in others),
     )
-    return lattices.withColumn("ids", _viterbi(F.col("edges"), model)).drop("edges")
+    edge_type = lattices.schema["edges"].dataType.elementType
+    numbered = F.transform(
+        "edges",
+        lambda edge, number: F.struct(
+            number.alias("number"), *(edge[name].alias(name) for name in edge_type.names)
+        ),
+    )
+    no_edge = F.lit(None).cast(StructType([StructField("number", IntegerType()), *edge_type]))
+    ids = let(numbered, lambda edges: _viterbi(edges, no_edge, model))
+    return lattices.withColumn("ids", ids).drop("edges")
 
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
+def _viterbi(edges: Column, no_edge: Column, model: PieceModel) -> Column:
     """The ids along the best path. `edges` are in the order of their `stop`, then their `start`.
 
-    The fold keeps the best path to each position so far: its `total`, its `last` edge and its ids.
+    The fold keeps the best path to each position so far: its `ids`, and what decides how it can go
+    on. In a unigram model that is its total score. In a BPE model it is its last edge, since a step
+    is impossible if the two pieces would have merged, and costs nothing otherwise.
     """
 
-    def relax(best: Column, number: Column) -> Column:
-        edge = edges[number]
-        origin = best[edge["start"]]
-        total = (origin["total"] + edge["score"]).cast("float")
+    def extended(paths: Column, edge: Column, state: Column) -> Column:
         ids = F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(_unknown(edge, model))
-        path = F.struct(
-            total.alias("total"), number.alias("last"), F.concat(origin["ids"], ids).alias("ids")
-        )
-        return (
-            F.when(F.get(best, edge["stop"])["total"] >= total, best)
-            .when(_would_merge(edges, origin["last"], number), best)
-            .otherwise(F.array_append(F.slice(best, 1, edge["stop"]), path))
+        return _path(F.concat(paths[edge["start"]]["ids"], ids), state)
+
+    def relax_by_score(best: Column, edge: Column) -> Column:
+        total = best[edge["start"]]["state"] + edge["score"]
+        better = F.concat(F.slice(best, 1, edge["stop"]), extended(best, edge, total))
+        return F.when(F.get(best, edge["stop"])["state"] >= total, best).otherwise(better)
+
+    def relax_by_merges(best: Column, edge: Column) -> Column:
+        # A single character is tried last. If no longer edge has reached its end, then it must.
+        doubtful = (edge["stop"] - edge["start"] > 1) & (edge["start"] > 0)
+        before = F.array(best[edge["start"]]["state"])
+        impossible = doubtful & F.exists(before, lambda left: _would_merge(edges, left, edge))
+        reached = F.size(best) > edge["stop"]
+        return F.when(reached | impossible, best).otherwise(
+            F.concat(best, extended(best, edge, edge))
         )
 
-    empty_path = F.expr("array(struct(0, -1, array()))")
-    return F.aggregate(
-        F.sequence(F.lit(0), F.size(edges) - 1),
-        empty_path.cast("array<struct<total: float, last: int, ids: array<int>>>"),
-        relax,
-        lambda best: F.element_at(best, -1)["ids"],
-    )
+    state, relax = (no_edge, relax_by_merges) if model.is_bpe else (F.lit(0.0), relax_by_score)
+    start = _path(F.array().cast("array<int>"), state)
+    return F.aggregate(edges, start, relax, lambda best: F.element_at(best, -1)["ids"])
+
+
+def _path(ids: Column, state: Column) -> Column:
+    return F.array(F.struct(ids.alias("ids"), state.alias("state")))
 
 
-def _would_merge(edges: Column, first: Column, second: Column) -> Column:
-    """Whether BPE would merge across the border of two adjacent edges, given by their numbers.
+def _would_merge(edges: Column, left: Column, right: Column) -> Column:
+    """Whether BPE would merge across the border of two adjacent edges; null means no.
 
     It would if some edge spans a tail of the one and a head of the other that are symbols at the
     same time, and outranks what each would otherwise be merged by. Of equal ranks the left merges
-    first. Such an edge lies between the two in order. Unigram pieces have no history to compare.
+    first. Such an edge lies between the two in order.
     """
-    left, right = edges[first], edges[second]
+    border = right["start"]
 
     def merges_first(across: Column) -> Column:
-        tail, head = right["start"] - across["start"], across["stop"] - right["start"]
+        tail, head = border - across["start"], across["stop"] - border
         tail_before, tail_while = (_event(left, tail, each) for each in (TAIL_BEFORE, TAIL_WHILE))
         head_before, head_while = (_event(right, head, each) for each in (HEAD_BEFORE, HEAD_WHILE))
         return (
-            (tail > 0)
-            & (head > 0)
+            (across["start"] < border)
+            & (across["stop"] > border)
+            & (across["start"] >= left["start"])
             & (across["rank"] < tail_while)
             & (across["rank"] <= head_while)
             & (tail_before <= F.greatest(head_before, head_while))
             & (head_before < F.greatest(tail_before, tail_while))
         )
 
-    between = F.sequence(second - 1, first, F.lit(-1))
-    # A single character is tried last. If no longer edge has reached its end, then it must.
-    to_test = (first >= 0) & (right["stop"] - right["start"] > 1) & (F.size(right["history"]) > 0)
-    return to_test & F.exists(between, lambda number: merges_first(edges[number]))
+    between = F.slice(edges, left["number"] + 2, right["number"] - left["number"] - 1)
+    return F.exists(between, merges_first)
 
 
 def _event(edge: Column, characters: Column, field: int) -> Column:
-    return F.ifnull(F.get(edge["history"], 4 * characters + (field - 4)), F.lit(-1))
+    return F.get(edge["history"], 4 * characters + (field - 4))
 
 
 def _unknown(edge: Column, model: PieceModel) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -45,23 +46,21 @@ class PieceModel:
         """The library's view of the model. It serves to list pieces and to normalise texts."""
         return SentencePieceProcessor(model_proto=self.serialised)
 
+    @cached_property
+    def is_bpe(self) -> bool:
+        """The scores of a BPE model are negated ranks, those of a unigram one logarithms."""
+        return all(score.is_integer() for _, _, score in self._ordinary_pieces())
+
     def piece_table(self) -> pa.Table:
-        """Each `piece` that can be in a path, with its `id`, `score`, merge `rank` and `history`."""
+        """Each `piece` that can be in a path, with its `id` and `score`, or `rank` and `history`."""
         ids, pieces, scores = zip(*self._ordinary_pieces())
-        ranks, histories = [0] * len(ids), [[]] * len(ids)
-        # The scores of a BPE model are merge ranks, negated; those of a unigram one are logarithms.
-        if all(score.is_integer() for score in scores):
-            ranks = np.unique(np.negative(scores), return_inverse=True)[1].tolist()
-            rank_of = dict(zip(pieces, ranks))
-            scores, histories = [0.0] * len(ids), [merge_history(each, rank_of) for each in pieces]
-        columns = {
-            "piece": pa.array(pieces),
-            "id": pa.array(ids, pa.int32()),
-            "score": pa.array(scores, pa.float32()),
-            "rank": pa.array(ranks, pa.int32()),
-            "history": pa.array(histories, pa.list_(pa.int32())),
-        }
-        return pa.table(columns).drop_null()
+        columns = {"piece": pieces, "id": pa.array(ids, pa.int32())}
+        if not self.is_bpe:
+            return pa.table(columns | {"score": scores})
+        ranks = np.unique(np.negative(scores), return_inverse=True)[1].astype(np.int32)
+        rank_of = dict(zip(pieces, ranks.tolist()))
+        histories = pa.array([merge_history(each, rank_of) for each in pieces], pa.list_(pa.int32()))
+        return pa.table(columns | {"rank": ranks, "history": histories}).drop_null()
 
     def byte_ids(self) -> list[int]:
         """The ids that spell out unknown characters, by byte. Empty if the model has none."""
@@ -76,7 +75,7 @@ class PieceModel:
             borders[numbers_at_each_byte(piece.encode(), "<u2")] = False
         return borders
 
-    def surfaces(self) -> pa.Array:
+    def surfaces(self) -> list[bytes]:
         """The bytes that each id stands for. Control ids stand for none."""
         model = self.processor()
         surfaces = [b""] * model.get_piece_size()
@@ -85,7 +84,7 @@ class PieceModel:
             surfaces[number] = bytes([byte])
         for number, piece, _ in self._ordinary_pieces():
             surfaces[number] = piece.encode()
-        return pa.array(surfaces)
+        return surfaces
 
     def _ordinary_pieces(self) -> Iterator[tuple[int, str, float]]:
         model = self.processor()

@@ -11,7 +11,7 @@ from deskmart.llm import sentence_pieces, spans
 from deskmart.llm.chunk_dedup import remove_repeated_chunks
 from deskmart.llm.corpus import GOOD_FROM, TOXIC_FROM, Corpus, held_out, tokenizer_file
 from deskmart.llm.decontamination import find_contamination
-from deskmart.llm.frames import text_key, utf8
+from deskmart.llm.frames import utf8
 from deskmart.llm.piece_model import PieceModel
 from deskmart.llm.simhash import group_near_duplicates
 from deskmart.llm.suffix_dedup import remove_repeated_substrings
@@ -95,17 +95,12 @@ def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
 def piece_ids(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to exactly its text."""
     docs = Corpus(spark, location).read("documents").select("doc_id", "text")
-    return with_checked_pieces(docs, tokenizers)
+    encoded = sentence_pieces.encode(docs, piece_model(tokenizers))
+    return encoded.withColumn("n_pieces", F.size("ids").cast("bigint"))
 
 
-def with_checked_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """`docs` with `ids`, `n_pieces` and `round_trip` in place of their texts."""
-    model = PieceModel.from_file(tokenizer_file(PIECE_MODEL, tokenizers))
-    encoded = sentence_pieces.encode(docs.withColumn("round_trip", text_key()), model)
-    decoded = F.xxhash64(sentence_pieces.decode("ids", model))
-    return encoded.withColumns(
-        {"n_pieces": F.size("ids").cast("bigint"), "round_trip": F.col("round_trip") == decoded}
-    )
+def piece_model(tokenizers: str | None = None) -> PieceModel:
+    return PieceModel.from_file(tokenizer_file(PIECE_MODEL, tokenizers))
 
 
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:

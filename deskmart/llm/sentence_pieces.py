@@ -12,16 +12,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from deskmart.llm.arrays import each_text, in_slices, numbers_at_each_byte, offsets_of, ranges
-from deskmart.llm.frames import tasks_for_texts, utf8
+from deskmart.llm.arrays import each_text, offsets_of
+from deskmart.llm.frames import tasks_for_texts, text_key, utf8
 from deskmart.llm.lattice import best_paths
 from deskmart.llm.parcels import PARCELS, by_address, packed, records_of, unpacked
 from deskmart.llm.piece_model import WORD_MARK, PieceModel
+from deskmart.llm.words import Words, binary_array
 
 # One id of the word that is number `slot` in the vocabulary of a block.
 _ANSWER = np.dtype([("slot", "<u4"), ("id", "<i4")])
@@ -31,17 +33,22 @@ _BLOCKS_PER_GROUP = 1024
 _LATTICE_TASKS_PER_BLOCK = 3
 _ANSWERS_AT_ONCE = 1 << 20
 
+# The seed of Spark's xxhash64.
+_SEED = 42
+
 
 def encode(
     docs: DataFrame, model: PieceModel, *, block_bytes: int = 24 << 20, max_word_bytes: int = 4096
 ) -> DataFrame:
-    """`docs` with the `ids` of each text in place of it. A null or empty text has none.
+    """`docs` with the `ids` of each text in place of it, and `round_trip` if they decode to it.
 
     They are the ids that the SentencePiece library gives, with two exceptions. A word of more than
     `max_word_bytes` is encoded in parts, so no piece spans their borders. And if the model cannot
     spell out bytes, a run of unknown characters has an unknown id for each, not one for all.
+    A null or empty text has no ids.
     """
-    block_count, borders = tasks_for_texts(docs, block_bytes), model.word_borders()
+    block_count = tasks_for_texts(docs, block_bytes)
+    borders, decoder = model.word_borders(), _Decoder(model)
 
     @F.arrow_udf("binary")
     def normalised(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -51,24 +58,33 @@ def encode(
             spaced = (text.replace(WORD_MARK.encode(), b" ") for text in marked)
             yield pa.array(map(compress, spaced), pa.binary())
 
+    def words_of(block: pa.Table) -> tuple[pa.Table, Words]:
+        """Sorted by their digests, the texts give the same vocabulary every time."""
+        block = block.sort_by([("digest", "ascending"), ("text", "ascending")])
+        texts = map(zstandard.ZstdDecompressor().decompress, each_text(block["text"]))
+        return block, Words(texts, borders, max_word_bytes)
+
     def ask(block: pa.Table) -> pa.Table:
-        words = _Words(block, borders, max_word_bytes).vocabulary.cast(pa.string())
-        address = pa.repeat(block["address"][0], len(words))
-        return pa.table({"word": words, "address": address, "slot": np.arange(len(words))})
+        words = words_of(block)[1].vocabulary.cast(pa.string())
+        places = (block["address"][0].as_py() << 32) + np.arange(len(words))
+        return pa.table({"word": words, "place": places})
 
     def spell(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        ids = _Words(block, borders, max_word_bytes).spelt(unpacked(parcels, _ANSWER))
-        return block.select(["row"]).append_column("ids", ids)
+        block, words = words_of(block)
+        ids = list(map(_as_lists, words.spelt(_by_slot(unpacked(parcels, _ANSWER)))))
+        digests = [xxhash.xxh64_intdigest(text, _SEED) for some in ids for text in decoder(some)]
+        round_trip = np.array(digests, np.uint64).view(np.int64) == block["digest"].to_numpy()
+        return pa.table({"row": block["row"], "ids": pa.chunked_array(ids), "round_trip": round_trip})
 
-    rows = docs.drop("ids").select(
+    rows = docs.drop("ids", "round_trip").select(
         F.expr("struct(* EXCEPT (text)) AS row"),
         normalised(utf8()).alias("text"),
-        F.pmod(F.hash("doc_id", "text"), block_count).alias("address"),
+        text_key().alias("digest"),
+        F.pmod(F.hash("doc_id", text_key()), block_count).alias("address"),
     )
     blocks = by_address(rows, block_count)
     words = (
-        blocks.applyInArrow(ask, "word string, address int, slot bigint")
-        .selectExpr("word", "shiftleft(bigint(address), 32) + slot AS place")
+        blocks.applyInArrow(ask, "word string, place bigint")
         .withColumn("group", F.expr(f"shiftright(place, 32) div {_BLOCKS_PER_GROUP}"))
         .repartition(_LATTICE_TASKS_PER_BLOCK * block_count, "word", "group")
         .groupBy("word", "group")
@@ -76,27 +92,35 @@ def encode(
     )
     paths = best_paths(words, model, keys=["group"]).select("places", "ids")
     answers = by_address(paths.mapInArrow(_answers, PARCELS), block_count)
-    spelt = StructType([rows.schema["row"]]).add("ids", ArrayType(IntegerType()))
-    return blocks.cogroup(answers).applyInArrow(spell, spelt).select("row.*", "ids")
+    spelt = StructType([rows.schema["row"], *StructType.fromDDL("ids array<int>, round_trip boolean")])
+    return blocks.cogroup(answers).applyInArrow(spell, spelt).select("row.*", "ids", "round_trip")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
     """The text of `ids`, or null for null. Bytes that are no character become U+FFFD."""
-    surfaces = model.surfaces()
-    adds_space = model.processor().normalize("a").startswith(WORD_MARK)
+    decoder = _Decoder(model)
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        def text(numbers: pa.Array) -> bytes:
-            pieces = surfaces.take(numbers.drop_null())
-            data = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"")[0].as_py()
-            return data.removeprefix(b" " * adds_space)
-
-        return pa.array((text(each.values) if each.is_valid else None for each in lists), "binary")
+        return pa.array(decoder(lists), pa.binary())
 
     return F.make_valid_utf8(joined(ids).cast("string"))
 
 
+class _Decoder:
+    """Joins the pieces of lists of ids, and drops the space that normalising puts before a text."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces = pa.array(model.surfaces())
+        self._prefix = b" " * model.processor().normalize("a").startswith(WORD_MARK)
+
+    def __call__(self, lists: pa.ListArray) -> list[bytes | None]:
+        offsets = offsets_of(lists.value_lengths().fill_null(0))
+        pieces = self._surfaces.take(lists.flatten())
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+        return [text and text.removeprefix(self._prefix) for text in texts.to_pylist()]
+
+
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send the `ids` of each word to all its `places`, which name a block and a slot there."""
 
@@ -118,44 +142,12 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from parcels(pending)
 
 
-class _Words:
-    """The words of a block's texts. Its sorted `vocabulary` does not depend on their order."""
+def _by_slot(answers: np.ndarray) -> pa.Array:
+    """The bytes of the ids of each word in a block's vocabulary."""
+    order = np.argsort(answers["slot"], kind="stable")
+    return binary_array(answers["id"][order], 4 * offsets_of(np.bincount(answers["slot"])))
 
-    def __init__(self, block: pa.Table, borders: np.ndarray, max_bytes: int):
-        texts = map(zstandard.ZstdDecompressor().decompress, each_text(block["text"]))
-        words, self._firsts = zip(*(_split(some, borders, max_bytes) for some in in_slices(texts)))
-        self._words = pa.chunked_array(words).dictionary_encode()
-        distinct = self._words.chunks[-1].dictionary if self._words.chunks else words[0]
-        self._order = pc.sort_indices(distinct).to_numpy()
-        self.vocabulary = distinct.take(self._order)
-
-    def spelt(self, answers: np.ndarray) -> pa.ChunkedArray:
-        """The ids of each text, from those of the words in the vocabulary."""
-        words = self._order[answers["slot"]]
-        order = np.argsort(words, kind="stable")
-        ids = answers["id"][order]
-        starts = words[order].searchsorted(np.arange(len(self._order) + 1, dtype=words.dtype))
-        chunks, spelt = (chunk for chunk in self._words.chunks if len(chunk)), []
-        for firsts in self._firsts:
-            codes = next(chunks).indices.to_numpy() if firsts[-1] else firsts[:0]
-            lengths = starts[codes + 1] - starts[codes]
-            values = ids[ranges(starts[codes], lengths)]
-            spelt.append(pa.ListArray.from_arrays(offsets_of(lengths)[firsts], values))
-        return pa.chunked_array(spelt)
-
-
-def _split(texts: list[bytes], borders: np.ndarray, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
-    """The words of `texts`, and the number of each text's first word, followed by their count."""
-    data, offsets = b"".join(texts), offsets_of(list(map(len, texts)))
-    cuts = borders.take(numbers_at_each_byte(b" " + data + b" ", "<u2"))
-    cuts[offsets] = True
-    starts = np.flatnonzero(cuts)
-    if len(overlong := np.flatnonzero(np.diff(starts) > max_bytes)):
-        for word in overlong:
-            for cut in range(starts[word] + max_bytes, starts[word + 1], max_bytes):
-                while data[cut] >> 6 == 0b10:
-                    cut -= 1
-                cuts[cut] = True
-        starts = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), starts.searchsorted(offsets)
+
+def _as_lists(ids: pa.Array) -> pa.ListArray:
+    offsets, values = (np.frombuffer(buffer, np.int32) for buffer in ids.buffers()[1:])
+    return pa.ListArray.from_arrays(offsets // 4, values)
