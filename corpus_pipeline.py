@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.llm import spans
+from deskmart.llm import sentence_pieces, spans
 from deskmart.llm.corpus import TOXIC_FROM, Corpus
 from deskmart.llm.decontamination import find_contamination
-from deskmart.llm.queries import with_checked_pieces
+from deskmart.llm.queries import piece_model
 from deskmart.llm.simhash import group_near_duplicates
 from deskmart.llm.suffix_dedup import remove_repeated_substrings
 from deskmart.sources import scratch
@@ -58,8 +58,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece `ids`, and tell by `round_trip` if they decode to it."""
-    return with_checked_pieces(docs)
+    """Replace each text by its SentencePiece `ids`, and by `round_trip`: if they decode to it."""
+    return sentence_pieces.encode(docs, piece_model())
 
 
 STAGES = [
