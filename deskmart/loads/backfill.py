@@ -59,20 +59,21 @@ def late_dimension_backfill(
 def mart_id_backfill(
     spark: SparkSession, location: str, *, output: str | None = None, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
-    """Fill in the ids that stored versions lack, without a load, and count what is left per source."""
+    """Fill in the ids that stored versions lack, without a load; count what is left per source."""
     warehouse = Warehouse(spark, location).writing_to(output)
-    filled = fill_missing_ids(warehouse, feeds).selectExpr("source_id", "filled_ids", "0 AS lacking")
+    filled = fill_missing_ids(warehouse, feeds)
     lacking = " + ".join(f"int({name} IS NULL)" for name in _IDS)
     left = warehouse.versions().selectExpr("source_id", "0 AS filled_ids", f"{lacking} AS lacking")
     return (
-        filled.union(left)
+        filled.selectExpr("source_id", "filled_ids", "0 AS lacking")
+        .union(left)
         .groupBy("source_id")
         .agg(F.expr("sum(filled_ids) AS filled_ids"), F.expr("sum(lacking) AS missing_ids"))
     )
 
 
 def fill_missing_ids(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Commit the ids and validity flags in one step; return those versions with their `filled_ids`."""
+    """Commit ids and validity flags in one step; return these versions with their `filled_ids`."""
     mart = warehouse.existing_table(MART)
     sources = active_sources(warehouse, *(feed.source_name for feed in feeds))
     gaps = mart.read().where(" OR ".join(f"{name} IS NULL" for name in _IDS))

@@ -54,11 +54,10 @@ def publish_tables(warehouse: Warehouse, target: str) -> list[DataFrame]:
     """Put each stored table, as it stands, into the plain Parquet folder `<target>/<name>`."""
     folder = Folder(warehouse.spark, target)
     if folder.location == warehouse.location:
-        raise ValueError("the warehouse keeps its own versions under these names; publish elsewhere")
-    return side_by_side(
-        warehouse.spark,
-        [partial(put_plain_table, folder, each.name, warehouse.read(each)) for each in STORED_TABLES],
-    )
+        raise ValueError("the warehouse keeps its versions under these names; publish elsewhere")
+    tables = {spec.name: warehouse.read(spec) for spec in STORED_TABLES}
+    writes = [partial(put_plain_table, folder, name, rows) for name, rows in tables.items()]
+    return side_by_side(warehouse.spark, writes)
 
 
 def leftovers(warehouse: Warehouse, tables: Iterable[TableSpec] = STORED_TABLES) -> list[str]:

@@ -55,7 +55,7 @@ def steward_dimension_load(
 
 
 def repeated_unique_names(spark: SparkSession, location: str) -> DataFrame:
-    """The source names and agent codes that are stored more than once, though they must be unique."""
+    """The source names and agent codes that are stored twice or more, though none should be."""
     warehouse = Warehouse(spark, location)
     names = union_all(
         warehouse.read(spec).selectExpr(
@@ -111,6 +111,7 @@ def _checked(warehouse: Warehouse) -> DataFrame:
     """The requests, each with the `fault` that it has on its own, if any."""
     sources = warehouse.read(FEED_SOURCES).selectExpr("source_id", "true AS registered")
     requests = warehouse.read(DIMENSION_REQUESTS)
+    known = tuple(each.name for each in DIMENSIONS)
     is_agent = f"dimension = '{AGENT.name}'"
     required = f"if({is_agent}, array(name, first_name, last_name), array(name))"
     limited = f"if({is_agent}, array(name, first_name, middle_name, last_name), array(name))"
@@ -118,7 +119,7 @@ def _checked(warehouse: Warehouse) -> DataFrame:
         *requests.columns,
         _SCOPE,
         f"""CASE
-        WHEN (dimension IN {tuple(each.name for each in DIMENSIONS)}) IS NOT TRUE THEN 'bad_dimension'
+        WHEN (dimension IN {known}) IS NOT TRUE THEN 'bad_dimension'
         WHEN exists({required}, text -> coalesce(text, '') = '') THEN 'missing_value'
         WHEN exists({limited}, text -> length(text) > {MAX_NAME_LENGTH}) THEN 'too_long'
         WHEN registered IS NULL THEN 'unknown_source' END AS fault""",

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from deskmart.functions import times
 from deskmart.models.effects import AdditiveModel
 from deskmart.operators.conform import active_names
 from deskmart.operators.joins import lookup
-from deskmart.schemas import AGENTS, SUPPORT_AREA
+from deskmart.schemas import AGENTS, SUPPORT_AREA, SURVEY_RATINGS
 from deskmart.sources import scratch
 from deskmart.sources.local import local_rows
 from deskmart.sources.warehouse import Warehouse
@@ -19,6 +22,7 @@ from deskmart.sources.warehouse import Warehouse
 _AREA, _AGENT, _PAIRING = ("support_area_id",), ("agent_id",), ("agent_id", "support_area_id")
 _OFFER = """source_id bigint, support_area_id bigint, support_area string, deviation double,
     likeness array<double>"""
+_ALL_PLACES = 2**30
 
 
 def agent_area_recommendations(spark: SparkSession, location: str, *, places: int = 3) -> DataFrame:
@@ -32,6 +36,43 @@ def agent_area_recommendations(spark: SparkSession, location: str, *, places: in
     warehouse = Warehouse(spark, location)
     worked = warehouse.versions().where("agent_id IS NOT NULL AND support_area_id IS NOT NULL")
     rated = worked.where("active_flag = 1 AND customer_rating BETWEEN 1 AND 5")
+    return _recommended(warehouse, worked, rated, places).drop("usual_rating")
+
+
+def recommendation_backtest(
+    spark: SparkSession, location: str, *, cutoff: datetime = datetime(2024, 4, 1)
+) -> DataFrame:
+    """Judge the recommender on the survey: learn before `cutoff`, and test on areas tried since.
+
+    Per source and place in the agent's ranking of untried areas: the later answers, their mean, and
+    the mean squared error of the predicted rating with and without the agent's inferred knack.
+    """
+    warehouse = Warehouse(spark, location)
+    answers = (
+        warehouse.read(SURVEY_RATINGS)
+        .dropna()
+        .where("rating BETWEEN 1 AND 5")
+        .withColumnRenamed("rating", "customer_rating")
+    )
+    earlier = F.col("rated_at") < times.literal(cutoff)
+    ranked = _recommended(warehouse, answers.where(earlier), answers.where(earlier), _ALL_PLACES)
+    later = answers.where(~earlier)
+    return (
+        lookup(later, scratch.written(ranked), _PAIRING, spread_by=["survey_id"], how="inner")
+        .groupBy("source_id", "place")
+        .agg(
+            F.expr("count(*) AS answers"),
+            F.expr("avg(customer_rating) AS avg_rating"),
+            F.expr("avg(pow(customer_rating - predicted_rating, 2)) AS squared_error"),
+            F.expr("avg(pow(customer_rating - usual_rating, 2)) AS squared_error_without_knack"),
+        )
+    )
+
+
+def _recommended(
+    warehouse: Warehouse, worked: DataFrame, rated: DataFrame, places: int
+) -> DataFrame:
+    """The best areas outside each agent's `worked` ones. `usual_rating` leaves out their knack."""
     model = AdditiveModel.fit(rated, "customer_rating", [_AREA, _AGENT, _PAIRING])
 
     open_areas = active_names(warehouse, SUPPORT_AREA)
@@ -53,6 +94,7 @@ def agent_area_recommendations(spark: SparkSession, location: str, *, places: in
             "choice.support_area_id",
             "choice.support_area_name",
             f"least(greatest({mean!r}D + deviation - choice.shortfall, 1), 5) AS predicted_rating",
+            f"least(greatest({mean!r}D + deviation + choice.effect, 1), 5) AS usual_rating",
         )
     )
 
@@ -69,7 +111,8 @@ def _ranked_offers() -> str:
     return f"""array_sort(transform({untried}, area -> (
         -area.deviation - coalesce({weighted} / (1 + {weights}), 0) AS shortfall,
         area.support_area_id AS support_area_id,
-        area.support_area AS support_area_name)))"""
+        area.support_area AS support_area_name,
+        area.deviation AS effect)))"""
 
 
 def _knacks(worked: DataFrame, model: AdditiveModel, areas: list[Row]) -> DataFrame:

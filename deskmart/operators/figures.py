@@ -21,13 +21,17 @@ def figures_of(rows: DataFrame, **aggregates: str) -> Figures:
     return figures()
 
 
-def written_with_figures(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Figures]:
-    """A scratch table of `rows`, and the figures that were taken while it was written."""
+def written_with_figures(
+    rows: DataFrame, where: str = "true", **aggregates: str
+) -> tuple[DataFrame, Figures]:
+    """A scratch table of the `rows` that meet `where`, and figures taken meanwhile over all."""
     watched, figures = _watched(rows, aggregates)
-    return scratch.written(watched), figures()
+    return scratch.written(watched.where(where)), figures()
 
 
-def _watched(rows: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Callable[[], Figures]]:
+def _watched(
+    rows: DataFrame, aggregates: dict[str, str]
+) -> tuple[DataFrame, Callable[[], Figures]]:
     """Spark counts a retried task only once if it is in a job's last stage, as these are."""
     observation = Observation()
     fields = ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from deskmart.defaults import FEEDS
 from deskmart.feeds import FIELDS, Feed, XmlFeed
 from deskmart.functions import text, times
+from deskmart.operators.figures import written_with_figures
 from deskmart.operators.joins import lookup, union_all
 from deskmart.schemas import DATA_DICTIONARY, FEED_SOURCES, TableSpec
-from deskmart.sources import scratch
 from deskmart.sources.local import local_rows
 from deskmart.sources.warehouse import Warehouse
 
@@ -57,22 +57,32 @@ def dictionary_violations(
     """Store every value that breaks a rule, and count the missing and the wrong values per rule."""
     warehouse = Warehouse(spark, location).writing_to(output)
     rules = _checkable_rules(warehouse, feeds)
-    entries = local_rows(spark, [rule.entry for rule in rules], _ENTRY)
+    records, totals = written_with_figures(
+        union_all(
+            _checked_records(warehouse, feed, rules).withColumn("feed", F.lit(number))
+            for number, feed in enumerate(feeds)
+        ),
+        where="size(findings) > 0",
+        **{f"feed_{number}": f"count_if(feed = {number})" for number in range(len(feeds))},
+    )
+    checked = dict(zip(feeds, totals.values()))
+    entries = local_rows(
+        spark,
+        [rule.entry | {"checked": checked[rule.feed]} for rule in rules],
+        f"{_ENTRY}, checked bigint",
+    )
 
-    records = scratch.written(union_all(_checked_records(warehouse, feed, rules) for feed in feeds))
     findings = records.selectExpr("place", "inline(findings)")
     wrong = findings.where("sent_value IS NOT NULL")
     warehouse.table(VIOLATIONS).replace(
         lookup(wrong, entries, ["data_dictionary_id"], spread_by=["place"])
     )
 
-    totals = records.groupBy("source_name").agg(F.expr("count(*) AS checked"))
     counts = findings.groupBy("data_dictionary_id").agg(
         F.expr("count_if(sent_value IS NULL) AS missing"), F.expr("count(sent_value) AS violations")
     )
     return (
-        entries.join(totals, "source_name", "left")
-        .join(counts, "data_dictionary_id", "left")
+        entries.join(counts, "data_dictionary_id", "left")
         .select("data_dictionary_id", "source_id", "field_name", "checked", "missing", "violations")
         .fillna(0)
     )
@@ -127,9 +137,7 @@ def _checked_records(warehouse: Warehouse, feed: Feed, rules: Sequence[Rule]) ->
     """One row per record, with the findings of the rules that it does not meet."""
     findings = F.array(*[rule.finding() for rule in rules if rule.feed == feed])
     records = feed.records(warehouse.read(feed.table)).select(
-        F.lit(feed.source_name).alias("source_name"),
-        feed.place().alias("place"),
-        findings.cast(_FINDINGS).alias("findings"),
+        feed.place().alias("place"), findings.cast(_FINDINGS).alias("findings")
     )
     records = records.withColumn("findings", F.array_compact("findings"))
     return records.distinct() if feed.repeats_rows else records

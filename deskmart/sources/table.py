@@ -144,7 +144,8 @@ class StoredTable:
         replaced = set(self._folders_of(parts))
         others = [each for each in self.manifest.folders if each not in replaced]
         sizes = Counter((each.part, each.generation) for each in others if each.generation >= 0)
-        crowded = [each for each in others if sizes[each.part, each.generation] >= FOLDERS_PER_MERGE]
+        full = {level for level, size in sizes.items() if size >= FOLDERS_PER_MERGE}
+        crowded = [each for each in others if (each.part, each.generation) in full]
         generations = {each.part: each.generation + 1 for each in crowded}
         generations |= {each.part: -1 for each in replaced}
         whole = parts is None or any(each.part is None for each in replaced)

@@ -33,9 +33,10 @@ def stream_table(
     spark, folder = warehouse.spark, warehouse.folder
     if warehouse.existing_table(spec).version:
         raise ValueError(f"{spec.name} has been rewritten; give the job a stream of its own")
-    seeds = [folder.path(each.path) for each in warehouse.seed(spec).folders]
+    paths = [folder.path(each.path) for each in warehouse.seed(spec).folders]
+    seeds = [stream_files(spark, path, spec, bytes_per_batch) for path in paths]
     landed = _reader(spark, spec, bytes_per_batch).parquet(folder.path(f"{spec.name}/landed/*"))
-    return union_all([landed, *(stream_files(spark, path, spec, bytes_per_batch) for path in seeds)])
+    return union_all([landed, *seeds])
 
 
 def stream_kafka(

@@ -122,8 +122,8 @@ class Warehouse:
         return target
 
     def _lent(self, spec: TableSpec) -> dict | None:
-        table = self.table(spec)
-        folders = [each._replace(path=self.folder.path(each.path)) for each in table.manifest.folders]
+        table, in_full = self.table(spec), self.folder.path
+        folders = [each._replace(path=in_full(each.path)) for each in table.manifest.folders]
         return Manifest(folders, table.notes)._asdict() if table.exists else None
 
     @cached_property

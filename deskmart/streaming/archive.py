@@ -60,7 +60,8 @@ class ArchiveStream(TopicJob):
         new, newest = batch.records, latest(batch.records, ["archive_id"], ["msg_offset"])
         if batch.first_offset <= reached:
             listed = scratch.written(ledger.matching(batch.records.select("archive_id")))
-            new, newest = new.join(listed, "msg_offset", "left_anti"), _not_overtaken(newest, listed)
+            new = new.join(listed, "msg_offset", "left_anti")
+            newest = _not_overtaken(newest, listed)
         upsert_messages(self.warehouse, newest, batch.highest_serial)
         ledger.commit(
             inserted=new.withColumn("run", F.lit(self.run)),

@@ -192,8 +192,9 @@ class TopicJob(StreamJob):
 
     def process(self, rows: DataFrame, number: int) -> None:
         stream_id = self.warehouse.folder.read_json(f"{self._checkpoint}/metadata")["id"]
+        columns = ("msg_offset", "serial", "fault", *self.columns)
         for turn, raw in enumerate(self._in_ranges(rows, number) if self.needs_order else [rows]):
-            parsed = XML_FEED.messages(raw).selectExpr("msg_offset", "serial", "fault", *self.columns)
+            parsed = XML_FEED.messages(raw).selectExpr(*columns)
             with scratch.temporary(rows.sparkSession), scratch.cached(parsed):
                 batch = MessageBatch.of(parsed, stream_id, (number, turn))
                 if batch.unreadable:
@@ -218,7 +219,7 @@ class TopicJob(StreamJob):
             table.commit(**changes, notes=self.receipt(batch))
 
     def _in_ranges(self, rows: DataFrame, number: int) -> Iterator[DataFrame]:
-        """A micro-batch in ascending ranges of offsets, so that a backlog is committed bit by bit."""
+        """A micro-batch in rising ranges of offsets, so that a backlog is committed bit by bit."""
         starts = self._range_starts(rows, number)
         if not starts:
             yield rows
@@ -249,6 +250,7 @@ class TopicJob(StreamJob):
             shares = [before / count for before in range(size, count, size)]
             quantiles = F.percentile_approx("msg_offset", shares, 100 * len(shares))
             starts = offsets.agg(quantiles).first()[0] if shares else []
-            folder.create_json(file(number), {"reached": last if count else reached, "starts": starts})
+            reached = last if count else reached
+            folder.create_json(file(number), {"reached": reached, "starts": starts})
             folder.remove_own(file(number - 2))
         return folder.read_json(file(number))["starts"]

@@ -92,7 +92,7 @@ class MartStream(TopicJob):
 
 
 def _known_of(records: DataFrame, active: DataFrame, serials: DataFrame) -> DataFrame:
-    """For the tickets of `records`, the `highest_serial` and `historic_hash_key` that are stored."""
+    """The stored `highest_serial` and `historic_hash_key` of the tickets of `records`."""
     hashes = active.select(*TICKET, "mart_id", "source_hash_key")
     stored = hashes.unionByName(serials, allowMissingColumns=True)
     return (

@@ -186,12 +186,13 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
 
 
 def _unruly_requests(chance: random.Random) -> list[dict]:
+    dimensions = ["agent", "support_area", "customer_type"] * 3 + ["team", None]
     texts = ["A", "B", "é" * 255] * 4 + ["x" * 256, "", None]
     names = [*_AREAS, *_CUSTOMERS, "ANNA", "CAFE", "ANNA1", "DORA2", "anna3", "LOGN", *texts[-4:]]
     return [
         {
             "request_id": 3 * number,
-            "dimension": chance.choice(["agent", "support_area", "customer_type"] * 3 + ["x", None]),
+            "dimension": chance.choice(dimensions),
             "source_id": chance.choice([1, 2, 3, 1, 2, 3, 0, None]),
             "name": chance.choice(names),
             **{f"{part}_name": chance.choice(texts) for part in ("first", "middle", "last")},

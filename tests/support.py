@@ -91,7 +91,8 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
     first = last_id() + 1
     yield plans
-    plans += [store.execution(n).get().physicalPlanDescription() for n in range(first, last_id() + 1)]
+    for number in range(first, last_id() + 1):
+        plans.append(store.execution(number).get().physicalPlanDescription())
 
 
 def jobs_so_far(spark: SparkSession) -> int:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import inspect
+import json
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +14,8 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 
 QUERIES = catalog.queries()
 STATED = sorted(filter(statements.has_statement, QUERIES))
+# The columns and types that users of the results rely on.
+RESULT_COLUMNS = json.loads(Path(__file__).with_name("result_columns.json").read_text())
 SETUPS = {
     "sample": ("spark", "sample_tables"),
     "unruly": ("large_scale_spark", "unruly_tables"),
@@ -30,7 +34,8 @@ def outcomes(request):
     """Both results for every selected case. Small jobs mostly wait, so several run at a time."""
 
     def both(name, session, location):
-        return rows_of(QUERIES[name](session, location)), sql_rows(location, f"FROM {name}")
+        result = QUERIES[name](session, location)
+        return result.dtypes, rows_of(result), sql_rows(location, f"FROM {name}")
 
     cases = [
         item.callspec.params
@@ -49,6 +54,8 @@ def outcomes(request):
 
 @pytest.mark.parametrize(("name", "setup"), CASES)
 def test_query_matches_its_statement(outcomes, name, setup):
-    actual, expected = outcomes[name, setup].result()
+    types, actual, expected = outcomes[name, setup].result()
+    if name in RESULT_COLUMNS:
+        assert ", ".join(map(" ".join, types)) == RESULT_COLUMNS[name]
     assert_same_rows(actual, expected)
     assert actual or setup in ("empty", "retired")

@@ -107,7 +107,8 @@ def land(desk, number, *lines):
 
 def audit_of(desk):
     assert load_audit_reconcile(desk.spark, desk.location).isEmpty()
-    return sorted(desk.read(DATA_LOADS).select("data_load_id", "load_status", "upsert_count").collect())
+    loads = desk.read(DATA_LOADS).select("data_load_id", "load_status", "upsert_count")
+    return sorted(loads.collect())
 
 
 def test_two_loads_without_a_run_id_get_an_audit_row_each(spark, tmp_path):
@@ -133,7 +134,8 @@ def test_a_retry_after_another_run_leaves_both_finished(spark, tmp_path, commit,
 
 def test_a_load_opens_only_the_active_versions_near_its_tickets(spark, tmp_path):
     mart = [version(1, 1), version(2, 1, active_flag=0), version(3, 1, source_id=1)]
-    desk = Warehouse(spark, made_up.warehouse(tmp_path, interaction_mart=[*mart, version(4, 2**21)]))
+    mart.append(version(4, ticket=2**21))
+    desk = Warehouse(spark, made_up.warehouse(tmp_path, interaction_mart=mart))
     for number in (1, 2):
         land(desk, number, csv_line(1, duration=number))
         before = jobs_so_far(spark)

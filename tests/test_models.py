@@ -222,6 +222,15 @@ def test_agents_are_sent_to_the_areas_that_suit_agents_like_them(spark, tmp_path
     assert 35 not in choices
 
 
+def test_recommendations_hold_on_areas_that_agents_try_later(spark, sample_tables):
+    places = recommendations.recommendation_backtest(spark, sample_tables).toPandas()
+    errors = [np.average(places[name], weights=places.answers) for name in places.columns[-2:]]
+    assert errors[0] < errors[1]
+    first, others = places[places.place == 1], places[places.place > 1]
+    ratings = [np.average(rows.avg_rating, weights=rows.answers) for rows in (first, others)]
+    assert ratings[0] > ratings[1]
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "unruly_tables", "empty_tables"])
 def test_recommended_areas_are_active_untried_and_of_the_agents_source(spark, request, tables):
     location = request.getfixturevalue(tables)

@@ -91,7 +91,7 @@ def test_after_three_loads_a_report_is_still_a_plain_scan(spark, unruly_tables,
     unbroadcast = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(lambda session, _: kpi_reports.agent_scorecard(session, tmp_path), unbroadcast)
     assert not re.search(r"LeftAnti|hashpartitioning\(mart_id", plan)
-    assert not any("closed" in file for file in Warehouse(spark, tmp_path).interactions().inputFiles())
+    assert "_active" in plan and "_closed" not in plan
 
 
 def test_finding_a_small_batch_in_the_mart_does_not_shuffle_it(plan_of):

@@ -18,25 +18,27 @@ from tests import made_up
 from tests.made_up import csv_line, ticket_file
 from tests.support import Crash, assert_same_rows, files_in, rows_of
 
-NEW_HIRE = {"dimension": "agent", "source_id": 3, "name": "EVA", "first_name": "E", "last_name": "V"}
+NEW_HIRE = dict(dimension="agent", source_id=3, name="EVA", first_name="E", last_name="V")
 
 
 def test_an_added_name_is_filled_into_all_versions_once(spark, tmp_path):
+    lines = [csv_line(1, agent="EVA"), csv_line(2, agent="EVA", rating=None)]
     desk = made_up.warehouse(
         tmp_path,
-        ticket_lines=ticket_file(1, csv_line(1, agent="EVA"), csv_line(2, agent="EVA", rating=None)),
+        ticket_lines=ticket_file(1, *lines),
         dimension_requests=[{"request_id": number, **NEW_HIRE} for number in (2, 1)],
     )
     warehouse = Warehouse(spark, desk)
-    before = rows_of(runs.csv_ticket_load(spark, desk, output=desk))
+    versions = rows_of(runs.csv_ticket_load(spark, desk, output=desk))
     for outcome, filled in (("added", 2), ("duplicate", 0)):
         outcomes = sorted(stewardship.steward_dimension_load(spark, desk, output=desk).collect())
         assert [row.outcome for row in outcomes] == [outcome, "duplicate"]
         assert backfill.mart_id_backfill(spark, desk, output=desk).collect() == [(3, filled, 0)]
 
     assert (warehouse.table(MART).version, warehouse.table(AGENTS).version) == (2, 1)
-    after = [row | {"agent_id": 36, "is_valid_data": int(bool(row["customer_rating"]))} for row in before]
-    assert_same_rows(warehouse.versions(), after)
+    for row in versions:
+        row.update(agent_id=36, is_valid_data=int(row["customer_rating"] is not None))
+    assert_same_rows(warehouse.versions(), versions)
     kept = warehouse.read(stewardship.REQUEST_OUTCOMES).select("request_id", "outcome", "new_id")
     assert sorted(kept.collect()) == [(1, "added", 36), (2, "duplicate", None)]
 
@@ -50,7 +52,8 @@ def test_names_that_are_stored_twice_are_reported_and_stop_nothing(spark, tmp_pa
     with caplog.at_level(logging.WARNING):
         assert stewardship.steward_dimension_load(spark, desk).first().outcome == "added"
     assert "TWIN" in caplog.text
-    assert stewardship.repeated_unique_names(spark, desk).collect() == [("feed_sources", "TWIN", 3, 1, 3)]
+    repeated = stewardship.repeated_unique_names(spark, desk)
+    assert repeated.collect() == [("feed_sources", "TWIN", 3, 1, 3)]
 
 
 def test_published_tables_read_anywhere_and_nothing_is_left_over(spark, unruly_tables, tmp_path):

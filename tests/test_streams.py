@@ -205,11 +205,13 @@ def test_a_backlog_is_committed_in_ranges_that_survive_a_failure(
 
 def test_a_small_batch_for_the_mart_takes_few_jobs(spark, tmp_path):
     warehouse = Warehouse(spark, made_up.warehouse(tmp_path / "desk"))
+    stream = stream_files(spark, f"{tmp_path}/topic", STREAM_MESSAGES)
     for first in (1, 101):
-        batch = [message(n, xml_payload(n, n % 70 + 1, rating=n)) for n in range(first, first + 100)]
+        offsets = range(first, first + 100)
+        batch = [message(n, xml_payload(n, n % 70 + 1, rating=n)) for n in offsets]
         deliver(tmp_path / "topic", STREAM_MESSAGES, batch)
         before = jobs_so_far(spark)
-        mart.MartStream(warehouse).catch_up(stream_files(spark, f"{tmp_path}/topic", STREAM_MESSAGES))
+        mart.MartStream(warehouse).catch_up(stream)
     assert jobs_so_far(spark) - before <= 20
 
 
