@@ -31,17 +31,16 @@ from pyspark.sql import functions as F
 
 from deskmart.llm.arrays import numbers_at_each_byte, offsets_of, ranges, run_starts
 from deskmart.llm.frames import tasks_for_bytes
-from deskmart.llm.parcels import PARCELS, answered, by_address, packed, records_of, unpacked
+from deskmart.llm.parcels import PARCELS, Layout, Records, answered, by_address, packed, unpacked
 from deskmart.operators.joins import union_all
 from deskmart.sources import scratch
 
-_RANKED = np.dtype([("position", "<u4"), ("rank", "<u8")])
-_POSITIONS = np.dtype([("position", "<u4")])
+_RANKED = {"position": 4, "rank": 7}
+_POSITIONS = {"position": 4}
 
 # Prefixes of so few symbols are sorted directly, since a merge would send as many.
 _DIRECT_DEPTH = 4
 _SAMPLES_PER_BUCKET = 64
-_POSITIONS_AT_ONCE = 1 << 15
 
 
 def repeated_spans(
@@ -62,11 +61,13 @@ def repeated_spans(
     splitters = _splitters(passages, length, suffixes // min(block_count, max_buckets))
     dealt = passages.withColumn("address", F.pmod(F.hash("key"), block_count))
     blocks = by_address(dealt, block_count).applyInArrow(_Block.row, _Block.COLUMNS)
-    return _SuffixArray(scratch.written(blocks), block_count, splitters).repeated_spans(length)
+    with scratch.temporary(spark) as keep:
+        suffix_array = _SuffixArray(scratch.written(blocks), block_count, splitters)
+        return keep(suffix_array.repeated_spans(length))
 
 
 def _splitters(passages: DataFrame, length: int, bucket_size: int) -> np.ndarray:
-    """Prefixes that cut the suffix array into about equal buckets, from a sample sorted in Spark."""
+    """Prefixes that cut the suffix array into about equal buckets, from a sorted sample."""
     gap = max(bucket_size // _SAMPLES_PER_BUCKET, 1)
     chosen = (
         passages.selectExpr("data", f"pmod(xxhash64(key), {gap}) AS first")
@@ -100,8 +101,9 @@ class _SuffixArray:
         )
 
     def _ranks(self, order: _Order, symbols: dict[str, DataFrame]) -> DataFrame:
-        questions = self._from_blocks(order.suffixes, self._needed_by(order, symbols), PARCELS)
-        return scratch.written(answered(questions, len(self.splitters), order.rank))
+        with scratch.temporary(self.blocks.sparkSession) as keep:
+            questions = self._from_blocks(order.suffixes, self._needed_by(order, symbols), PARCELS)
+            return keep(answered(questions, len(self.splitters), order.rank))
 
     def _needed_by(self, order: _Order, symbols: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """The `symbols` of the order's level and, for a merge, the ranks of its sample."""
@@ -154,15 +156,17 @@ class _Block:
         self._offsets, self._keys = offsets_of(self.lengths), row["keys"][0].values
         self._parcels = parcels
 
-    def received(self, kind: str, dtype: np.dtype) -> np.ndarray:
-        return unpacked(self._parcels.filter(pc.equal(self._parcels["kind"], kind)), dtype)
+    def received(self, kind: str, layout: Layout) -> Records:
+        return unpacked(self._parcels.filter(pc.equal(self._parcels["kind"], kind)), layout)
 
     def positions(self, level: int, length: int) -> np.ndarray:
-        """The positions that were sampled `level` times and have `length` bytes of their passage."""
-        positions = ranges(self._offsets[:-1], self.lengths - length + 1).astype(np.uint32)
-        for below in range(level):
-            positions = positions[positions // 3**below % 3 != 0]
-        return positions
+        """The positions that were sampled `level` times and have `length` more bytes ahead."""
+        period = np.arange(3**level)
+        sampled = np.all([period // 3**below % 3 != 0 for below in range(level)], axis=0)
+        too_late = np.full_like(self.lengths, length - 1)
+        stretches = np.column_stack([self.lengths - too_late, too_late])
+        fits = np.repeat(np.tile([True, False], len(self.lengths)), stretches.ravel())
+        return np.flatnonzero(fits & np.tile(sampled, len(fits) // len(period) + 1)[: len(fits)])
 
     def spans(self, length: int) -> pa.Table:
         """The runs of positions that were reported as repeats, as spans of their passages."""
@@ -212,18 +216,18 @@ class _Order:
         return [index for index in range(self.depth) if index not in covered]
 
     @cached_property
-    def _record(self) -> np.dtype:
-        fields = [("position", "<u4"), ("block", "<u4")]
-        symbol = ("u1", "<u4", "<u8")[min(self.level, 2)]
-        fields += [(f"symbol{index}", symbol) for index in self._sent_symbols]
-        fields += [("residue", "u1"), ("near", "<u8"), ("far", "<u8")] * self.merges
-        return np.dtype(fields + [("owner", "<i8")] * self.with_owners)
+    def _layout(self) -> Layout:
+        rank = _RANKED["rank"]
+        layout = {"position": 4, "block": 3}
+        layout |= {f"symbol{index}": min(3**self.level, rank) for index in self._sent_symbols}
+        layout |= {"residue": 1, "near": rank, "far": rank} if self.merges else {}
+        return layout | ({"owner": 8} if self.with_owners else {})
 
     # What the blocks do.
 
     def suffixes(self, block: _Block) -> pa.Table:
         positions, buckets, frequent = self._placed(block)
-        return packed(buckets[~frequent], self._records(block, positions[~frequent]))
+        return packed(buckets[~frequent], self._records(block, positions[~frequent]), self._layout)
 
     def owned_suffixes(self, block: _Block) -> pa.Table:
         """Like `suffixes`, but the frequent prefixes must learn their smallest owner too.
@@ -238,7 +242,8 @@ class _Order:
         asking = np.flatnonzero(frequent & (owners == smallest[buckets]))
         spread = np.where(frequent, block.address % len(self.splitters), buckets)
         positions, owners = (np.append(each, each[asking]) for each in (positions, owners))
-        return packed(np.append(spread, buckets[asking]), self._records(block, positions, owners))
+        records = self._records(block, positions) | {"owner": owners}
+        return packed(np.append(spread, buckets[asking]), records, self._layout)
 
     def _placed(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions to sort, their buckets, and whether they equal the bucket's splitter."""
@@ -246,15 +251,17 @@ class _Order:
         return positions, *self._buckets(block, positions)
 
     def _buckets(self, block: _Block, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        prefix = f"S{self.depth * 3**self.level}"
-        splitters = np.unique(self.splitters.astype(prefix))
-        prefixes = numbers_at_each_byte(block.data, prefix)
-        buckets, frequent = np.empty(len(positions), np.uint32), np.empty(len(positions), bool)
-        for start in range(0, len(positions), _POSITIONS_AT_ONCE):
-            some = slice(start, start + _POSITIONS_AT_ONCE)
-            theirs = prefixes[positions[some]]
-            buckets[some] = splitters.searchsorted(theirs, "right") - 1
-            frequent[some] = splitters[buckets[some]] == theirs
+        """Their first eight bytes, as a number, place nearly all prefixes among the splitters."""
+        length = self.depth * 3**self.level
+        splitters, unused = np.unique(self.splitters.astype(f"S{length}")), 8 * max(8 - length, 0)
+        borders = splitters.astype("S8").view(">u8") >> unused
+        heads = numbers_at_each_byte(block.data + bytes(8), ">u8")[positions] >> unused
+        buckets = borders.searchsorted(heads, "right") - 1
+        frequent = borders[buckets] == heads
+        close = np.flatnonzero(frequent)
+        prefixes = numbers_at_each_byte(block.data, f"S{length}")[positions[close]]
+        buckets[close] = splitters.searchsorted(prefixes, "right") - 1
+        frequent[close] = splitters[buckets[close]] == prefixes
         return buckets, frequent
 
     def _ranks_in(self, block: _Block, kind: str) -> np.ndarray:
@@ -273,46 +280,42 @@ class _Order:
             return numbers_at_each_byte(block.data + b"\0", ">u4") >> 8
         return _Order(self.splitters, self.level - 1, 3, self.level)._ranks_in(block, "symbols")
 
-    def _records(
-        self, block: _Block, positions: np.ndarray, owners: np.ndarray | None = None
-    ) -> np.ndarray:
-        stride, symbols = np.uint32(3**self.level), self._symbols_in(block)
-        fields = {f"symbol{i}": symbols[i * stride :][positions] for i in self._sent_symbols}
+    def _records(self, block: _Block, positions: np.ndarray) -> Records:
+        stride, symbols = 3**self.level, self._symbols_in(block)
+        records = {f"symbol{i}": symbols[i * stride :].take(positions) for i in self._sent_symbols}
         if self.merges:
             # Two of any three consecutive positions are sampled: a near one and a far one.
-            ranks, residue = self.sample._ranks_in(block, "sample"), positions // stride % 3
-            fields["residue"] = residue
-            fields["near"] = ranks[positions + stride * (residue == 0)]
-            fields["far"] = ranks[positions + stride + stride * (residue != 1)]
-        return records_of(
-            self._record, position=positions, block=block.address, owner=owners, **fields
-        )
+            ranks = self.sample._ranks_in(block, "sample")
+            records["residue"] = residue = positions.astype(np.uint32) // stride % 3
+            records["near"] = ranks.take(positions + stride * (residue == 0))
+            records["far"] = ranks[stride:].take(positions + stride * (residue != 1))
+        sender = np.full(len(positions), block.address, np.uint32)
+        return records | {"position": positions, "block": sender}
 
     # What the buckets do.
 
     def rank(self, parcels: pa.Table) -> pa.Table:
-        records = unpacked(parcels, self._record)
-        ranks = (parcels["address"][0].as_py() << 32) + 1 + self._smaller(records)
-        answers = records_of(_RANKED, position=records["position"], rank=ranks)
-        return packed(records["block"], answers)
+        records = unpacked(parcels, self._layout)
+        records["rank"] = (parcels["address"][0].as_py() << 32) + 1 + self._smaller(records)
+        return packed(records["block"], records, _RANKED)
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Compare neighbours in the suffix array. In a run of equal prefixes, all owners but the
         smallest repeat it."""
-        records = unpacked(parcels, self._record)
+        records = unpacked(parcels, self._layout)
         smaller = self._smaller(records)
         suffix_array = np.argsort(smaller)
-        runs, owners = run_starts(smaller[suffix_array]), records["owner"][suffix_array]
+        runs, owners = run_starts(smaller[suffix_array]), records["owner"].view("i8")[suffix_array]
         originals = np.repeat(np.minimum.reduceat(owners, runs), np.diff(runs, append=len(owners)))
         repeats = np.sort(suffix_array[owners > originals])
-        answers = records_of(_POSITIONS, position=records["position"][repeats])
-        return packed(records["block"][repeats], answers)
+        answers = {"position": records["position"][repeats]}
+        return packed(records["block"][repeats], answers, _POSITIONS)
 
-    def _smaller(self, records: np.ndarray) -> np.ndarray:
+    def _smaller(self, records: Records) -> np.ndarray:
         """For each suffix, how many of the others have a smaller prefix."""
         if not self.merges:
             return count_smaller(*(records[f"symbol{i}"] for i in self._sent_symbols))
-        residue, total = records["residue"].copy(), np.zeros(len(records), np.int64)
+        residue, total = records["residue"], np.zeros(len(records["residue"]), np.int64)
         for shift in range(3):
             # After this shift, two of the three residues are sampled and can be compared.
             members = np.flatnonzero(residue != -shift % 3)
@@ -332,22 +335,28 @@ class _Order:
 def count_smaller(*columns: np.ndarray) -> np.ndarray:
     """For each row of unsigned `columns`, how many rows are smaller. Equal rows get equal counts.
 
-    Columns are packed into one 64-bit key, which is replaced by its counts whenever it is full.
+    Rows are sorted by their first 64 bits. That settles most: only the runs of equal keys in which
+    neighbours differ further on are sorted again, by the rest.
     """
-    size = len(columns[0])
-
-    def counted(key: np.ndarray) -> np.ndarray:
-        order = np.argsort(key)
-        runs, counts = run_starts(key[order]), np.empty(size, np.uint64)
-        counts[order] = np.repeat(runs, np.diff(runs, append=size)).view(np.uint64)
-        return counts
-
-    key, used = np.zeros(size, np.uint64), 0
-    for column in columns:
-        width = int(column.max(initial=0)).bit_length()
-        if used + width > 64:
-            key, used = counted(key), size.bit_length()
-        if used + width > 64:
-            column, width = counted(column), size.bit_length()
-        key, used = key << width | column, used + width
-    return counted(key).view(np.int64)
+    key, used, rest = np.zeros(len(columns[0]), np.uint64), 0, list(columns)
+    while rest and used + (width := int(rest[0].max(initial=0)).bit_length()) <= 64:
+        key, used = key << width | rest.pop(0), used + width
+    if rest:
+        lower = used + width - 64
+        key, rest[0] = key << 64 - used | rest[0] >> lower, rest[0] & (1 << lower) - 1
+
+    order = np.argsort(key)
+    runs = run_starts(key.take(order))
+    counts = np.repeat(runs, np.diff(runs, append=len(key)))
+    if rest:
+        rest = [column.take(order) for column in rest]
+        changes = run_starts(*rest)
+        unsettled = np.zeros(len(key), bool)
+        unsettled[counts[changes[counts[changes] != changes]]] = True
+        if len(rows := np.flatnonzero(unsettled[counts])):
+            run = counts[rows]
+            refined = count_smaller(run.view(np.uint64), *(column[rows] for column in rest))
+            counts[rows] += refined - run.searchsorted(run)
+    smaller = np.empty_like(counts)
+    smaller[order] = counts
+    return smaller

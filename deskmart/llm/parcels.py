@@ -1,13 +1,13 @@
 """Shuffles of very many very small records.
 
 A Spark row for each suffix of a corpus would cost far more than the suffix. So a task sends all
-its records for one addressee as a single row: a NumPy record array, stored byte by byte in columns
-and compressed. Addresses run from 0, and each has a partition to itself.
+its records for one addressee as a single row: their columns, each stored byte by byte, and
+compressed. Addresses run from 0, and each has a partition to itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,46 +18,56 @@ from deskmart.llm.arrays import run_starts
 
 PARCELS = "address int, count int, records binary"
 
+# Records are columns of integers by name. A layout gives the lowest bytes of each that are sent.
+Records = dict[str, np.ndarray]
+Layout = Mapping[str, int]
 
-def packed(addresses: np.ndarray, records: np.ndarray) -> pa.Table:
+
+def packed(addresses: np.ndarray, records: Records, layout: Layout) -> pa.Table:
     """One parcel for each of the `addresses` of `records`, which keep their order within it."""
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
+    planes, plane = np.empty((sum(layout.values()), len(order)), np.uint8), 0
+    for name, size in layout.items():
+        column = records[name].astype(_holding(size), copy=False).take(order)
+        planes[plane : plane + size] = _bytes_of(column)[:size]
+        plane += size
+
     first = run_starts(narrow[order])
-    rows = records.view(np.uint8).reshape(len(records), records.itemsize)
     compress = zstandard.ZstdCompressor(level=1).compress
-    groups = np.split(order, first)[1:]
+    parcels = (compress(some.copy()) for some in np.split(planes, first, axis=1)[1:])
     return pa.table(
         {
             "address": pa.array(narrow[order[first]], pa.int32()),
-            "count": pa.array(map(len, groups), pa.int32()),
-            "records": pa.array(
-                (compress(rows.take(group, axis=0).T.copy()) for group in groups), pa.binary()
-            ),
+            "count": pa.array(np.diff(first, append=len(order)), pa.int32()),
+            "records": pa.array(parcels, pa.binary()),
         }
     )
 
 
-def unpacked(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """The records of all `parcels`."""
-    counts = parcels["count"].to_pylist()
-    rows, start = np.empty((sum(counts), dtype.itemsize), np.uint8), 0
+def unpacked(parcels: pa.Table, layout: Layout) -> Records:
+    """The records of all `parcels`, as unsigned numbers."""
+    counts, width = parcels["count"].to_pylist(), sum(layout.values())
+    planes, start = np.empty((width, sum(counts)), np.uint8), 0
     decompress = zstandard.ZstdDecompressor().decompress
-    for count, records in zip(counts, parcels["records"]):
-        columns = np.frombuffer(decompress(records.as_buffer()), np.uint8)
-        rows[start : start + count] = columns.reshape(dtype.itemsize, count).T
+    for count, parcel in zip(counts, parcels["records"]):
+        some = np.frombuffer(decompress(parcel.as_buffer()), np.uint8)
+        planes[:, start : start + count] = some.reshape(width, count)
         start += count
-    return rows.reshape(-1).view(dtype)
-
 
-def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
-    """A record array from its fields. The first must be an array, the others may be constants."""
-    records = np.empty(len(next(iter(fields.values()))), dtype)
-    for name in dtype.names:
-        records[name] = fields[name]
+    records, each_plane = {}, iter(planes)
+    for name, size in layout.items():
+        records[name] = np.zeros(start, _holding(size))
+        for place, plane in zip(_bytes_of(records[name])[:size], each_plane):
+            place[:] = plane
     return records
 
 
+def rows_of(records: Records, rows: np.ndarray) -> Records:
+    """The records with these numbers."""
+    return {name: column.take(rows) for name, column in records.items()}
+
+
 def by_address(rows: DataFrame, addresses: int) -> GroupedData:
     """`rows` grouped by their `address`, one group in each partition."""
     return rows.repartitionById(addresses, "address").groupBy("address")
@@ -68,3 +78,12 @@ def answered(
 ) -> DataFrame:
     """Deliver `parcels`, and return those that each addressee makes from all that it got."""
     return by_address(parcels, addresses).applyInArrow(lambda got: answer(got), PARCELS)
+
+
+def _holding(size: int) -> str:
+    return f"<u{1 << (size - 1).bit_length()}"
+
+
+def _bytes_of(column: np.ndarray) -> np.ndarray:
+    """A view with the lowest bytes of all numbers in its first row, and so on."""
+    return column.view(np.uint8).reshape(-1, column.itemsize).T

@@ -52,15 +52,16 @@ class PieceModel:
         return all(score.is_integer() for _, _, score in self._ordinary_pieces())
 
     def piece_table(self) -> pa.Table:
-        """Each `piece` that can be in a path, with its `id` and `score`, or `rank` and `history`."""
+        """Each `piece` that can be in a path, with `id` and `score`, or `rank` and `history`."""
         ids, pieces, scores = zip(*self._ordinary_pieces())
         columns = {"piece": pieces, "id": pa.array(ids, pa.int32())}
         if not self.is_bpe:
             return pa.table(columns | {"score": scores})
         ranks = np.unique(np.negative(scores), return_inverse=True)[1].astype(np.int32)
         rank_of = dict(zip(pieces, ranks.tolist()))
-        histories = pa.array([merge_history(each, rank_of) for each in pieces], pa.list_(pa.int32()))
-        return pa.table(columns | {"rank": ranks, "history": histories}).drop_null()
+        histories = [merge_history(piece, rank_of) for piece in pieces]
+        columns |= {"rank": ranks, "history": pa.array(histories, pa.list_(pa.int32()))}
+        return pa.table(columns).drop_null()
 
     def byte_ids(self) -> list[int]:
         """The ids that spell out unknown characters, by byte. Empty if the model has none."""

@@ -21,12 +21,12 @@ from pyspark.sql.types import StructType
 from deskmart.llm.arrays import each_text, offsets_of
 from deskmart.llm.frames import tasks_for_texts, text_key, utf8
 from deskmart.llm.lattice import best_paths
-from deskmart.llm.parcels import PARCELS, by_address, packed, records_of, unpacked
+from deskmart.llm.parcels import PARCELS, Records, by_address, packed, unpacked
 from deskmart.llm.piece_model import WORD_MARK, PieceModel
 from deskmart.llm.words import Words, binary_array
 
 # One id of the word that is number `slot` in the vocabulary of a block.
-_ANSWER = np.dtype([("slot", "<u4"), ("id", "<i4")])
+_ANSWER = {"slot": 4, "id": 3}
 
 # So many blocks share a word's lattice. A word that is in all blocks gets one for each such group.
 _BLOCKS_PER_GROUP = 1024
@@ -74,7 +74,7 @@ def encode(
         ids = list(map(_as_lists, words.spelt(_by_slot(unpacked(parcels, _ANSWER)))))
         digests = [xxhash.xxh64_intdigest(text, _SEED) for some in ids for text in decoder(some)]
         round_trip = np.array(digests, np.uint64).view(np.int64) == block["digest"].to_numpy()
-        return pa.table({"row": block["row"], "ids": pa.chunked_array(ids), "round_trip": round_trip})
+        return pa.table([block["row"], pa.chunked_array(ids), round_trip], spelt.names)
 
     rows = docs.drop("ids", "round_trip").select(
         F.expr("struct(* EXCEPT (text)) AS row"),
@@ -92,8 +92,9 @@ def encode(
     )
     paths = best_paths(words, model, keys=["group"]).select("places", "ids")
     answers = by_address(paths.mapInArrow(_answers, PARCELS), block_count)
-    spelt = StructType([rows.schema["row"], *StructType.fromDDL("ids array<int>, round_trip boolean")])
-    return blocks.cogroup(answers).applyInArrow(spell, spelt).select("row.*", "ids", "round_trip")
+    added = StructType.fromDDL("ids array<int>, round_trip boolean")
+    spelt = StructType([rows.schema["row"], *added])
+    return blocks.cogroup(answers).applyInArrow(spell, spelt).select("row.*", *added.names)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -128,7 +129,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, ids = map(np.concatenate, zip(*pending))
         order = np.argsort(places, kind="stable")
         places, ids = places[order], ids[order]
-        return packed(places >> 32, records_of(_ANSWER, slot=places, id=ids)).to_batches()
+        return packed(places >> 32, {"slot": places, "id": ids}, _ANSWER).to_batches()
 
     pending = []
     for batch in batches:
@@ -142,7 +143,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from parcels(pending)
 
 
-def _by_slot(answers: np.ndarray) -> pa.Array:
+def _by_slot(answers: Records) -> pa.Array:
     """The bytes of the ids of each word in a block's vocabulary."""
     order = np.argsort(answers["slot"], kind="stable")
     return binary_array(answers["id"][order], 4 * offsets_of(np.bincount(answers["slot"])))

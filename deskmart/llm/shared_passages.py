@@ -16,12 +16,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deskmart.llm.arrays import SPANS, each_text, in_slices, mixed, offsets_of, run_starts
+from deskmart.llm.arrays import (
+    SPANS,
+    each_text,
+    in_slices,
+    mixed,
+    numbers_at_each_byte,
+    offsets_of,
+    run_starts,
+)
 from deskmart.llm.frames import tasks_for_texts
-from deskmart.llm.parcels import PARCELS, answered, by_address, packed, records_of, unpacked
+from deskmart.llm.parcels import PARCELS, Records, answered, by_address, packed, rows_of, unpacked
 
 # So many `windows` of a document, from `start` on, have the same anchor.
-_RUN = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("start", "<u4"), ("windows", "<u4")])
+_RUN = {"anchor": 4, "doc_id": 8, "start": 4, "windows": 4}
+_SHARED_RUN = {"doc_id": 8, "start": 4, "windows": 4, "cuts": 1}
+
+# How much of a window an anchor hashes. Longer ones are more, but match less often by chance.
+_ANCHOR_SHARE = 0.64
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SENT_AT_ONCE_BYTES = 8 << 20
@@ -35,7 +47,7 @@ def shared_passages(
     Every string of `length` bytes that is in texts with different ids lies within a passage. One
     anchor in `cut_every` starts a new one, so copies are cut alike however they are edited.
     """
-    buckets = tasks_for_texts(texts, bucket_bytes)
+    buckets, gram = tasks_for_texts(texts, bucket_bytes), math.ceil(_ANCHOR_SHARE * length)
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,27 +55,28 @@ def shared_passages(
             for many in in_slices(each_text(batch["text"]), _SENT_AT_ONCE_BYTES):
                 found = []
                 for some in in_slices(many):
-                    found.append(_runs(some, ids[: len(some)], length))
+                    found.append(_runs(some, ids[: len(some)], length, gram))
                     ids = ids[len(some) :]
-                yield from _addressed(*map(np.concatenate, zip(*found)), buckets).to_batches()
+                runs = {name: np.concatenate([each[name] for each in found]) for name in _RUN}
+                yield from _addressed(runs, buckets).to_batches()
 
     def keep_shared(parcels: pa.Table) -> pa.Table:
         runs = unpacked(parcels, _RUN)
-        shared = runs[_in_several_documents(runs["anchor"].copy(), runs["doc_id"])[0]]
-        shared["anchor"] = shared["anchor"] % cut_every != 0 if cut_every else 1
-        return packed(mixed(shared["doc_id"].astype(np.uint64)) % buckets, shared)
+        shared = rows_of(runs, np.flatnonzero(_in_several_documents(runs)[0]))
+        shared["cuts"] = shared["anchor"] % cut_every == 0 if cut_every else shared["anchor"] < 0
+        return packed(mixed(shared["doc_id"]) % buckets, shared, _SHARED_RUN)
 
     shared = answered(texts.mapInArrow(send_runs, PARCELS), buckets, keep_shared)
     return by_address(shared, buckets).applyInArrow(
-        lambda parcels: _passages(unpacked(parcels, _RUN), length),
+        lambda parcels: _passages(unpacked(parcels, _SHARED_RUN), length),
         f"doc_id bigint, passages {SPANS}",
     )
 
 
-def window_anchors(data: bytes, length: int) -> np.ndarray:
-    """The anchor of each window of `data`. Both hashes and minima are found by doubling."""
-    gram = math.ceil(0.64 * length)
-    hashes, covered = np.frombuffer(data, np.uint8).astype(np.uint64), 1
+def window_anchors(data: bytes, length: int, gram: int) -> np.ndarray:
+    """For each window, the least hash of `gram` bytes in it. Both are found by doubling."""
+    covered = 8 if gram >= 8 else 1
+    hashes = numbers_at_each_byte(data, f"<u{covered}").astype(np.uint64)
     while covered < gram:
         step = min(covered, gram - covered)
         hashes = (hashes ^ hashes >> 29)[:-step] * _MULTIPLIER + hashes[step:]
@@ -76,54 +89,57 @@ def window_anchors(data: bytes, length: int) -> np.ndarray:
     return hashes
 
 
-def _runs(texts: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of windows with one anchor, and all 64 bits of each anchor."""
-    sizes = np.array(list(map(len, texts)))
-    offsets = offsets_of(sizes)
-    anchors = window_anchors(b"".join([*texts, bytes(length)]), length)
+def _runs(texts: list[bytes], ids: np.ndarray, length: int, gram: int) -> Records:
+    """The runs of windows with one anchor, which still has all its 64 bits."""
+    offsets = offsets_of(list(map(len, texts)))
+    anchors = window_anchors(b"".join([*texts, bytes(length)]), length, gram)
     changes = np.append(True, anchors[1:] != anchors[:-1])
     changes[offsets] = True
     starts = np.flatnonzero(changes)
-    text = offsets.searchsorted(starts[:-1], "right") - 1
+    text = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(offsets)))
     windows = np.minimum(starts[1:], offsets[text + 1] - length + 1) - starts[:-1]
     starts, text, windows = (each[windows > 0] for each in (starts[:-1], text, windows))
-    anchors = mixed(anchors[starts])
-    return anchors, records_of(
-        _RUN, anchor=anchors, doc_id=ids[text], start=starts - offsets[text], windows=windows
-    )
+    return {
+        "anchor": mixed(anchors[starts]),
+        "doc_id": ids[text],
+        "start": (starts - offsets[text]).astype(np.uint32),
+        "windows": windows.astype(np.uint32),
+    }
 
 
-def _addressed(anchors: np.ndarray, runs: np.ndarray, buckets: int) -> pa.Table:
+def _addressed(runs: Records, buckets: int) -> pa.Table:
     """Send each run to the bucket of its anchor, unless that may be a very frequent one.
 
     Runs that are shared already among themselves can as well meet in any other bucket. Just one of
     them also goes to the proper one, on behalf of all.
     """
-    shared, first = _in_several_documents(anchors, runs["doc_id"])
-    proper = anchors >> 32
-    detour = np.where(shared, proper + proper[:1], proper)
-    return packed(np.append(detour, proper[first]) % buckets, np.append(runs, runs[first]))
-
-
-def _in_several_documents(anchors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which anchors occur with different ids, and one position for each of these."""
-    order = np.argsort(anchors)
-    groups, ids = run_starts(anchors[order]), ids[order]
-    several = np.minimum.reduceat(ids, groups) != np.maximum.reduceat(ids, groups)
-    shared = np.empty(len(anchors), bool)
-    shared[order] = np.repeat(several, np.diff(groups, append=len(order)))
+    shared, first = _in_several_documents(runs)
+    proper = (runs["anchor"] >> 32).astype(np.uint32)
+    addresses = np.append(proper + shared * proper[:1], proper[first]) % buckets
+    return packed(addresses, {n: np.append(each, each[first]) for n, each in runs.items()}, _RUN)
+
+
+def _in_several_documents(runs: Records) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs have an anchor that occurs with different ids, and one for each such anchor."""
+    order = np.argsort(runs["anchor"])
+    groups, ids = run_starts(runs["anchor"].take(order)), runs["doc_id"].take(order)
+    group_of = np.repeat(np.arange(len(groups)), np.diff(groups, append=len(order)))
+    several = np.zeros(len(groups), bool)
+    several[group_of[1:][(group_of[1:] == group_of[:-1]) & (ids[1:] != ids[:-1])]] = True
+    shared = np.zeros(len(order), bool)
+    shared[order[several[group_of]]] = True
     return shared, order[groups[several]]
 
 
-def _passages(runs: np.ndarray, length: int) -> pa.Table:
-    """Join each document's adjacent runs, except before an anchor 0. A run may be there twice."""
-    ids, doc = np.unique(runs["doc_id"], return_inverse=True)
+def _passages(runs: Records, length: int) -> pa.Table:
+    """Join each document's adjacent runs, except before one that `cuts`. One may be there twice."""
+    ids, doc = np.unique(runs["doc_id"].view(np.int64), return_inverse=True)
     starts = doc << 32 | runs["start"]
     order = np.argsort(starts)
     starts = starts[order]
     reached = np.maximum.accumulate(starts + runs["windows"][order])
     gaps = starts - np.append(-1, reached[:-1])
-    first = np.flatnonzero((gaps > 0) | (gaps == 0) & (runs["anchor"][order] == 0))
+    first = np.flatnonzero((gaps > 0) | (gaps == 0) & (runs["cuts"][order] == 1))
     ends = reached[np.append(first[1:], len(starts)) - 1] + length - 1
     spans = pa.StructArray.from_arrays(
         [starts[first].astype(np.int32), ends.astype(np.int32)], ["start", "end"]

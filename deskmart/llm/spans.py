@@ -37,7 +37,7 @@ def cut_out(docs: DataFrame) -> DataFrame:
     return docs.withColumn("removed", F.ifnull(removed, F.array().cast(SPANS))).withColumns(
         {
             "kept": F.array_join(let(utf8(), gaps), "").cast("binary"),
-            "n_removed": F.aggregate(removed, zero, lambda n, each: n + each["end"] - each["start"]),
+            "n_removed": F.aggregate(removed, zero, lambda n, run: n + run["end"] - run["start"]),
         }
     )
 

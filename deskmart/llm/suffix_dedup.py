@@ -26,7 +26,7 @@ _PASSAGE_WINDOWS = 4096
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, *, length: int = 50, block_bytes: int = 1 << 20
+    docs: DataFrame, *, length: int = 50, block_bytes: int = 2 << 20
 ) -> DataFrame:
     """Remove each byte within a string of `length` bytes that a document with a smaller id has too.
 
@@ -75,7 +75,8 @@ def _cut(texts: DataFrame, located: DataFrame, length: int) -> DataFrame:
     def parts(text: Column, passage: Column) -> Column:
         def part(offset: Column) -> Column:
             size = F.least(passage["end"] - offset, F.lit(_PASSAGE_WINDOWS + length - 1))
-            return F.struct(offset.alias("offset"), F.substring(text, offset + 1, size).alias("data"))
+            data = F.substring(text, offset + 1, size)
+            return F.struct(offset.alias("offset"), data.alias("data"))
 
         step = F.lit(_PASSAGE_WINDOWS)
         return F.transform(F.sequence(passage["start"], passage["end"] - length, step), part)

@@ -60,11 +60,12 @@ def test_nothing_to_compare(spark, documents):
     assert rows_of(cut, "doc_id", "n_removed") == [(doc_id, 0) for doc_id, _ in documents]
 
 
-@pytest.mark.parametrize("length", [1, 2, 7, 50, 130])
-def test_an_anchor_depends_on_its_window_alone(length):
+@pytest.mark.parametrize(("length", "gram"), [(1, 1), (2, 1), (7, 5), (50, 32), (50, 44), (130, 8)])
+def test_an_anchor_depends_on_its_window_alone(length, gram):
     data = prose(60, 1).encode()
-    alone = [window_anchors(data[at : at + length], length)[0] for at in range(len(data) - length + 1)]
-    assert window_anchors(data, length).tolist() == alone
+    windows = [data[at : at + length] for at in range(len(data) - length + 1)]
+    alone = [window_anchors(window, length, gram).item() for window in windows]
+    assert window_anchors(data, length, gram).tolist() == alone
 
 
 def test_rows_wider_than_one_key_are_ranked():
