@@ -6,13 +6,15 @@ the word's lattice, and one higher-order `aggregate` folds them by Viterbi's alg
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from deskmart.llm.frames import let
 from deskmart.llm.piece_model import HEAD_BEFORE, HEAD_WHILE, TAIL_BEFORE, TAIL_WHILE, PieceModel
+from deskmart.operators.projection import with_costly_columns
 
 
 def best_paths(words: DataFrame, model: PieceModel, *, keys: list[str]) -> DataFrame:
@@ -29,57 +31,68 @@ def best_paths(words: DataFrame, model: PieceModel, *, keys: list[str]) -> DataF
         # A character that is no piece is an edge too, so that every word has a path.
         .where("id IS NOT NULL OR stop - start = 1")
     )
-    weights = "rank, history" if model.is_bpe else "ifnull(score, 0) AS score"
-    lattices = edges.groupBy("word", *keys).agg(
-        F.expr(f"sort_array(collect_list(struct(stop, start, id, {weights}))) AS edges"),
-        *(F.first(F.expr(f"if(stop = 1, {name}, null)"), True).alias(name) for name in others),
+    weights = ["rank", "history"] if model.is_bpe else ["score"]
+    fields = ["stop", "start", "id", *weights]
+    # The other columns ride on a word's first edge only.
+    carried = {f"_{name}": F.when(F.col("stop") == 1, F.col(name)) for name in others}
+    lattices = (
+        with_costly_columns(edges, edge=F.struct(*fields), **carried)
+        .groupBy("word", *keys)
+        .agg(
+            F.sort_array(F.collect_list("edge")).alias("edges"),
+            *(F.first(f"_{name}", ignorenulls=True).alias(name) for name in others),
+        )
     )
-    edge_type = lattices.schema["edges"].dataType.elementType
     numbered = F.transform(
         "edges",
-        lambda edge, number: F.struct(
-            number.alias("number"), *(edge[name].alias(name) for name in edge_type.names)
-        ),
+        lambda edge, number: F.struct(number.alias("number"), *(edge[n].alias(n) for n in fields)),
     )
-    no_edge = F.lit(None).cast(StructType([StructField("number", IntegerType()), *edge_type]))
-    ids = let(numbered, lambda edges: _viterbi(edges, no_edge, model))
+    ids = let(numbered, lambda edges: let(_viterbi(edges, model), partial(_traced, edges, model)))
     return lattices.withColumn("ids", ids).drop("edges")
 
 
-def _viterbi(edges: Column, no_edge: Column, model: PieceModel) -> Column:
-    """The ids along the best path. `edges` are in the order of their `stop`, then their `start`.
+def _viterbi(edges: Column, model: PieceModel) -> Column:
+    """For each position of a word, the number of the last edge of the best path that ends there.
 
-    The fold keeps the best path to each position so far: its `ids`, and what decides how it can go
-    on. In a unigram model that is its total score. In a BPE model it is its last edge, since a step
-    is impossible if the two pieces would have merged, and costs nothing otherwise.
+    `edges` are in the order of their `stop`, then their `start`. In a unigram model, a path is as
+    good as the sum of its scores. In a BPE model, a step is impossible if its piece would have
+    merged with the one before, and costs nothing otherwise.
     """
 
-    def extended(paths: Column, edge: Column, state: Column) -> Column:
-        ids = F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(_unknown(edge, model))
-        return _path(F.concat(paths[edge["start"]]["ids"], ids), state)
+    def path(total: Column, last: Column) -> Column:
+        return F.struct(total.alias("total"), last.alias("last"))
 
     def relax_by_score(best: Column, edge: Column) -> Column:
-        total = best[edge["start"]]["state"] + edge["score"]
-        better = F.concat(F.slice(best, 1, edge["stop"]), extended(best, edge, total))
-        return F.when(F.get(best, edge["stop"])["state"] >= total, best).otherwise(better)
+        total = best[edge["start"]]["total"] + F.ifnull(edge["score"], F.lit(0.0))
+        better = F.array_append(F.slice(best, 1, edge["stop"]), path(total, edge["number"]))
+        return F.when(F.get(best, edge["stop"])["total"] >= total, best).otherwise(better)
 
     def relax_by_merges(best: Column, edge: Column) -> Column:
         # A single character is tried last. If no longer edge has reached its end, then it must.
         doubtful = (edge["stop"] - edge["start"] > 1) & (edge["start"] > 0)
-        before = F.array(best[edge["start"]]["state"])
+        before = F.array(edges[best[edge["start"]]])
         impossible = doubtful & F.exists(before, lambda left: _would_merge(edges, left, edge))
         reached = F.size(best) > edge["stop"]
-        return F.when(reached | impossible, best).otherwise(
-            F.concat(best, extended(best, edge, edge))
-        )
+        return F.when(reached | impossible, best).otherwise(F.array_append(best, edge["number"]))
+
+    if model.is_bpe:
+        return F.aggregate(edges, F.array(F.lit(-1)), relax_by_merges)
+    return F.aggregate(edges, F.array(path(F.lit(0.0), F.lit(-1))), relax_by_score)["last"]
+
+
+def _traced(edges: Column, model: PieceModel, last_edges: Column) -> Column:
+    """The ids along the best path, which is followed back from the end of the word."""
 
-    state, relax = (no_edge, relax_by_merges) if model.is_bpe else (F.lit(0.0), relax_by_score)
-    start = _path(F.array().cast("array<int>"), state)
-    return F.aggregate(edges, start, relax, lambda best: F.element_at(best, -1)["ids"])
+    def step_back(path: Column, _: Column) -> Column:
+        before = last_edges[edges[path[0]]["start"]]
+        return F.when(before < 0, path).otherwise(F.array_prepend(path, before))
 
+    def ids(number: Column) -> Column:
+        edge = edges[number]
+        return F.when(edge["id"].isNull(), _unknown(edge, model)).otherwise(F.array(edge["id"]))
 
-def _path(ids: Column, state: Column) -> Column:
-    return F.array(F.struct(ids.alias("ids"), state.alias("state")))
+    path = F.aggregate(last_edges, F.array(F.element_at(last_edges, -1)), step_back)
+    return F.flatten(F.transform(path, ids))
 
 
 def _would_merge(edges: Column, left: Column, right: Column) -> Column:

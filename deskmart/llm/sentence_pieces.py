@@ -8,6 +8,7 @@ A block asks for each of its words once, and spells its documents with the answe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,15 @@ from deskmart.llm.parcels import PARCELS, Records, by_address, packed, unpacked
 from deskmart.llm.piece_model import WORD_MARK, PieceModel
 from deskmart.llm.words import Words, binary_array
 
+T = TypeVar("T")
+
 # One id of the word that is number `slot` in the vocabulary of a block.
 _ANSWER = {"slot": 4, "id": 3}
 
 # So many blocks share a word's lattice. A word that is in all blocks gets one for each such group.
 _BLOCKS_PER_GROUP = 1024
 _LATTICE_TASKS_PER_BLOCK = 3
-_ANSWERS_AT_ONCE = 1 << 20
+_ANSWERS_AT_ONCE = 1 << 19
 
 # The seed of Spark's xxhash64.
 _SEED = 42
@@ -84,7 +87,7 @@ def encode(
     )
     blocks = by_address(rows, block_count)
     words = (
-        blocks.applyInArrow(ask, "word string, place bigint")
+        blocks.applyInArrow(lambda block: _after_release(ask(block)), "word string, place bigint")
         .withColumn("group", F.expr(f"shiftright(place, 32) div {_BLOCKS_PER_GROUP}"))
         .repartition(_LATTICE_TASKS_PER_BLOCK * block_count, "word", "group")
         .groupBy("word", "group")
@@ -94,7 +97,11 @@ def encode(
     answers = by_address(paths.mapInArrow(_answers, PARCELS), block_count)
     added = StructType.fromDDL("ids array<int>, round_trip boolean")
     spelt = StructType([rows.schema["row"], *added])
-    return blocks.cogroup(answers).applyInArrow(spell, spelt).select("row.*", *added.names)
+    return (
+        blocks.cogroup(answers)
+        .applyInArrow(lambda block, parcels: _after_release(spell(block, parcels)), spelt)
+        .select("row.*", *added.names)
+    )
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -131,7 +138,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, ids = places[order], ids[order]
         return packed(places >> 32, {"slot": places, "id": ids}, _ANSWER).to_batches()
 
-    pending = []
+    pending = _after_release([])
     for batch in batches:
         ids = batch["ids"].take(batch["places"].value_parent_indices())
         places = batch["places"].flatten().take(ids.value_parent_indices())
@@ -152,3 +159,9 @@ def _by_slot(answers: Records) -> pa.Array:
 def _as_lists(ids: pa.Array) -> pa.ListArray:
     offsets, values = (np.frombuffer(buffer, np.int32) for buffer in ids.buffers()[1:])
     return pa.ListArray.from_arrays(offsets // 4, values)
+
+
+def _after_release(result: T) -> T:
+    """Hand Arrow's free memory back. A worker would keep it while the lattices fill the JVM."""
+    pa.default_memory_pool().release_unused()
+    return result

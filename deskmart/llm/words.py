@@ -41,7 +41,10 @@ def binary_array(data: bytes | np.ndarray | pa.Buffer, offsets: np.ndarray) -> p
 def _split(
     texts: list[bytes], borders: np.ndarray, max_bytes: int | None
 ) -> tuple[pa.Array, np.ndarray]:
-    """The words of `texts`, and the number of each text's first word, followed by their count."""
+    """The words of `texts`, and the number of each text's first word, followed by their count.
+
+    They are copied into Arrow's memory, so that what is built from them can use the same again.
+    """
     data, offsets = b"".join(texts), offsets_of(list(map(len, texts)))
     cuts = borders.take(numbers_at_each_byte(b" " + data + b" ", "<u2"))
     cuts[offsets] = True
@@ -53,4 +56,4 @@ def _split(
                     cut -= 1
                 cuts[cut] = True
         starts = np.flatnonzero(cuts)
-    return binary_array(data, starts), starts.searchsorted(offsets)
+    return pa.concat_arrays([binary_array(data, starts)]), starts.searchsorted(offsets)
