@@ -59,7 +59,9 @@ class Chunker:
                 yield self._chunks(data, start, start + len(text), strict, loose)
                 start += len(text)
 
-    def _chunks(self, data: bytes, start: int, end: int, strict: bytes, loose: bytes) -> list[bytes]:
+    def _chunks(
+        self, data: bytes, start: int, end: int, strict: bytes, loose: bytes
+    ) -> list[bytes]:
         """`strict` and `loose` hold 1 for the bytes of `data` that may end a chunk."""
         chunks, earliest, normal, longest = [], self.shortest - 1, self.normal, self.longest
         while start < end:

@@ -42,7 +42,7 @@ class Rule(NamedTuple):
 
 
 def host_and_path(url: Column) -> Column:
-    """The `host` after the first `://`, A-Z lower-cased, and its `path`. Without, both are empty."""
+    """The `host` after the first `://`, A-Z lower-cased, and its `path`; else both are empty."""
     host, path = (
         F.ifnull(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
         for group in (1, 2)
@@ -83,7 +83,7 @@ def judge_urls(
     known = reputation.select("host", "bad_share", "lower_bound")
     by_reputation = F.when(F.col("lower_bound") > max_bad_share, "block").otherwise("allow")
     return (
-        lookup(packed, known, ["host"], spread_by=["page"])
+        lookup(packed, known, ["host"], spread_by=["string(page)"])
         .select("page.*", "bad_share", "lower_bound")
         .withColumn("verdict", F.ifnull("verdict", by_reputation))
     )

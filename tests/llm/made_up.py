@@ -19,7 +19,8 @@ CLASHING = ("address", "key", "start", "end", "word", "row", "node", "text_key",
 
 def prose(words: int, seed: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    sizes = [chance.randint(1, 4) for _ in range(words)]
+    return " ".join("".join(chance.choices(_SYLLABLES, k=size)) for size in sizes)
 
 
 def awkward() -> list[Document]:
@@ -55,7 +56,7 @@ def frame(spark: SparkSession, documents: Iterable[Document]) -> DataFrame:
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
-    """Some columns of `result` in a fixed order, after checking that the further ones are intact."""
+    """Some columns of `result` in a fixed order, once the further ones are found intact."""
     rows = result.toArrow().to_pylist()
     assert all(row[name] == name for row in rows for name in CLASHING)
     return ordered(tuple(row[name] for name in columns) for row in rows)

@@ -62,7 +62,9 @@ def test_each_chunk_stays_only_in_its_first_document(spark, documents):
 
 
 def test_passages_of_fifty_words_are_caught_wherever_they_stand(spark):
-    originals = [(n, f"{prose(30, 1000 + n)} {prose(50, n)} {prose(9, 2000 + n)}") for n in range(200)]
+    originals = [
+        (n, f"{prose(30, 1000 + n)} {prose(50, n)} {prose(9, 2000 + n)}") for n in range(200)
+    ]
     copies = [(200 + n, f"{prose(n, 3000 + n)}\n{prose(50, n)}.") for n in range(200)]
     cut = remove_repeated_chunks(frame(spark, originals + copies))
     assert all((n > 0) == (doc_id >= 200) for doc_id, n in rows_of(cut, "doc_id", "n_removed"))

@@ -60,7 +60,7 @@ def test_toxic_texts_among_the_unlabelled_are_found(spark):
         for n in range(400)
     ]
     docs = frame(spark, awkward() + documents)
-    confirmed = spark.createDataFrame([(100 + n,) for n in range(0, 100, 5)] * 2 + [(None,)], ["doc_id"])
+    confirmed = frame(spark, documents[:100:5] * 2 + [(None, None)])
     model = train_toxicity(docs, confirmed, 0.19, shard_documents=150)
     flagged = rows_of(docs.where(model.score() >= 0.7), "doc_id")
     assert flagged == [(100 + n,) for n in range(0, 400, 5)]
@@ -70,8 +70,8 @@ def test_toxic_texts_among_the_unlabelled_are_found(spark):
 def test_without_labels_nothing_is_learnt(spark, documents):
     docs = frame(spark, documents)
     labels = frame(spark, []).withColumn("label", F.lit(1))
-    scores = docs.select(train_quality(docs, labels).score(), train_toxicity(docs, labels, 0).score())
-    rows = scores.collect()
+    models = train_quality(docs, labels), train_toxicity(docs, labels, 0)
+    rows = docs.select(*(model.score() for model in models)).collect()
     assert len(rows) == len(documents)
     assert all(quality == 0.5 and toxicity < 0.1 for quality, toxicity in rows)
 
@@ -94,11 +94,12 @@ def test_the_gradient_is_that_of_the_non_negative_risk(prior, corrected):
     unlabelled = SparseRows(9, np.array([4]), np.array([0]), np.array([2.5]))
 
     def objective(model: np.ndarray) -> float:
-        caught, flagged = (sigmoid(rows.dot(model) + model[1]).mean() for rows in (toxic, unlabelled))
+        caught = sigmoid(toxic.dot(model) + model[1]).mean()
+        flagged = sigmoid(unlabelled.dot(model) + model[1]).mean()
         on_clean = flagged - prior * caught
         assert (on_clean < 0) == corrected
         return -on_clean if corrected else prior * (1 - caught) + on_clean
 
-    model = np.array([1.0, -1.0])
-    slopes = [(objective(model + step) - objective(model - step)) / 2e-6 for step in np.eye(2) * 1e-6]
+    model, steps = np.array([1.0, -1.0]), np.eye(2) * 1e-6
+    slopes = [(objective(model + step) - objective(model - step)) / 2e-6 for step in steps]
     assert NonNegativeRisk().gradient(model, toxic, unlabelled, prior) == pytest.approx(slopes)

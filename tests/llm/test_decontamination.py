@@ -29,8 +29,8 @@ def test_the_sample_equals_brute_force(spark, sample_tables, sample_texts):
     items = pq.read_table(f"{sample_tables}/benchmark.parquet").to_pydict()
     found = brute_force.contamination(list(sample_texts.items()), list(zip(*items.values())))
     expected = [
-        (i, words, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
-        for i, words, hit, ids in found
+        (i, n, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        for i, n, hit, ids in found
     ]
     assert any(row[-1] for row in expected)
     assert sorted(map(tuple, benchmark_overlap(spark, sample_tables).collect())) == expected
@@ -38,7 +38,7 @@ def test_the_sample_equals_brute_force(spark, sample_tables, sample_texts):
 
 @pytest.mark.parametrize(
     ("documents", "items", "block_bytes"),
-    [(awkward(), ITEMS, 10_000), (awkward(), ITEMS, 250), (awkward(), [], 100), ([], ITEMS, 10_000)],
+    [(awkward(), ITEMS, 9999), (awkward(), ITEMS, 250), (awkward(), [], 100), ([], ITEMS, 9999)],
     ids=["one block", "several blocks", "no items", "no documents"],
 )
 def test_awkward_rows(spark, documents, items, block_bytes):
