@@ -14,7 +14,7 @@ from deskmart.plans import kpi_reports, lifecycle, mart_quality, staging, time_t
 from deskmart.schemas import MART
 from deskmart.session import session_with
 from deskmart.sources.warehouse import Warehouse
-from tests.support import UNSCALABLE
+from tests.support import UNSCALABLE, executed_plans
 
 REPORTS = [
     query
@@ -66,7 +66,9 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
         (staging.csv_ticket_conform, "regexp_extract_all("),
         (staging.json_interaction_conform, "concat([, doc#"),
         (staging.json_interaction_conform, "concat([, regexp_replace(doc#"),
-        (staging.xml_interaction_conform, "regexp_replace(payload"),
+        (staging.xml_interaction_conform, "<RECORD><SERIAL_NUMBER"),
+        (staging.xml_interaction_conform, "RLIKE(payload"),
+        (staging.xml_interaction_conform, "<$1></$1>"),
         (staging.xml_interaction_conform, "parse_xml("),
     ],
 )
