@@ -19,6 +19,7 @@ ranks. Nothing reaches across passages, since a prefix counts only if it fits wi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.llm.arrays import numbers_at_each_byte, offsets_of, ranges, run_starts
+from deskmart.llm.arrays import numbers_at_each_byte, offsets_of, run_starts
 from deskmart.llm.frames import tasks_for_bytes
 from deskmart.llm.parcels import PARCELS, Layout, Records, answered, by_address, packed, unpacked
 from deskmart.operators.joins import union_all
@@ -40,7 +41,10 @@ _POSITIONS = {"position": 4}
 
 # Prefixes of so few symbols are sorted directly, since a merge would send as many.
 _DIRECT_DEPTH = 4
+
+# Splitters are picked from a sample of about so many prefixes for each bucket, and so many at most.
 _SAMPLES_PER_BUCKET = 64
+_MAX_SAMPLES = 1 << 20
 
 
 def repeated_spans(
@@ -48,38 +52,38 @@ def repeated_spans(
 ) -> DataFrame:
     """Find the strings of `length` bytes in `passages` that are also in one with a smaller owner.
 
-    Passages have a unique binary `key`, an `owner` and at least `length` bytes of `data`. The
+    Passages have a `key` of any type, an `owner` and at least `length` bytes of `data`. The
     result has their `key` and the `start` and `end` of spans that such strings cover. Every task
     knows the borders of all buckets, which `max_buckets` bounds.
     """
     spark = passages.sparkSession
     size, count = passages.agg(F.sum(F.length("data")), F.count("*")).first()
     if not count:
-        return spark.createDataFrame([], "key binary, start bigint, end bigint")
+        return passages.selectExpr("key", "0L AS start", "0L AS end")
     block_count = tasks_for_bytes(spark, size, block_bytes)
     suffixes = size - count * (length - 1)
-    splitters = _splitters(passages, length, suffixes // min(block_count, max_buckets))
-    dealt = passages.withColumn("address", F.pmod(F.hash("key"), block_count))
-    blocks = by_address(dealt, block_count).applyInArrow(_Block.row, _Block.COLUMNS)
+    splitters = _splitters(passages, length, suffixes, min(block_count, max_buckets))
+    address = F.pmod(F.hash("key"), block_count)
+    dealt = by_address(passages.withColumn("address", address), block_count)
+    key_type = passages.schema["key"].dataType.simpleString()
+    blocks = dealt.applyInArrow(_Block.row, _Block.COLUMNS.format(key_type))
     with scratch.temporary(spark) as keep:
         suffix_array = _SuffixArray(scratch.written(blocks), block_count, splitters)
-        return keep(suffix_array.repeated_spans(length))
+        return keep(suffix_array.repeated_spans(length, key_type))
 
 
-def _splitters(passages: DataFrame, length: int, bucket_size: int) -> np.ndarray:
-    """Prefixes that cut the suffix array into about equal buckets, from a sorted sample."""
-    gap = max(bucket_size // _SAMPLES_PER_BUCKET, 1)
-    chosen = (
+def _splitters(passages: DataFrame, length: int, suffixes: int, buckets: int) -> np.ndarray:
+    """Rising prefixes, from the empty one, that cut the suffix array into about equal buckets."""
+    gap = math.ceil(suffixes / min(buckets * _SAMPLES_PER_BUCKET, _MAX_SAMPLES))
+    sample = (
         passages.selectExpr("data", f"pmod(xxhash64(key), {gap}) AS first")
         .withColumn("last", F.length("data") - length)
         .where("first <= last")
         .selectExpr("data", f"explode(sequence(first, last, {gap})) AS start")
         .selectExpr(f"substring(data, int(start) + 1, {length}) AS prefix")
-        .orderBy("prefix")
-        .withColumn("turn", F.monotonically_increasing_id() + F.hash(F.spark_partition_id()))
-        .where(f"turn % {_SAMPLES_PER_BUCKET} = 0")
     )
-    return np.array([b"", *(bytes(row.prefix) for row in chosen.collect())], f"S{length}")
+    prefixes = np.sort(np.array([b"", *sample.toArrow()["prefix"].to_pylist()], f"S{length}"))
+    return prefixes[np.arange(buckets) * len(prefixes) // buckets]
 
 
 @dataclass(frozen=True)
@@ -90,14 +94,14 @@ class _SuffixArray:
     block_count: int
     splitters: np.ndarray
 
-    def repeated_spans(self, length: int) -> DataFrame:
+    def repeated_spans(self, length: int, key_type: str) -> DataFrame:
         order = _Order(self.splitters, level=0, depth=length, among=0, with_owners=True)
         suffixes = self._from_blocks(order.owned_suffixes, self._needed_by(order, {}), PARCELS)
         repeats = answered(suffixes, len(self.splitters), order.find_repeats)
         return self._from_blocks(
             lambda block: block.spans(length),
             {"repeats": repeats},
-            "key binary, start bigint, end bigint",
+            f"key {key_type}, start bigint, end bigint",
         )
 
     def _ranks(self, order: _Order, symbols: dict[str, DataFrame]) -> DataFrame:
@@ -129,9 +133,7 @@ class _SuffixArray:
 class _Block:
     """Whole passages side by side, and what the buckets have told about their positions."""
 
-    COLUMNS = (
-        "address int, data binary, lengths array<int>, owners array<bigint>, keys array<binary>"
-    )
+    COLUMNS = "address int, data binary, lengths array<int>, owners array<bigint>, keys array<{}>"
 
     @staticmethod
     def row(passages: pa.Table) -> pa.Table:

@@ -2,7 +2,7 @@
 
 A Spark row for each suffix of a corpus would cost far more than the suffix. So a task sends all
 its records for one addressee as a single row: their columns, each stored byte by byte, and
-compressed. Addresses run from 0, and each has a partition to itself.
+compressed. Addresses run from 0, and are dealt evenly to the tasks.
 """
 
 from __future__ import annotations
@@ -68,9 +68,11 @@ def rows_of(records: Records, rows: np.ndarray) -> Records:
     return {name: column.take(rows) for name, column in records.items()}
 
 
-def by_address(rows: DataFrame, addresses: int) -> GroupedData:
-    """`rows` grouped by their `address`, one group in each partition."""
-    return rows.repartitionById(addresses, "address").groupBy("address")
+def by_address(rows: DataFrame, addresses: int, per_task: int = 3) -> GroupedData:
+    """`rows` grouped by their `address`. Once all cores are busy, a task takes several groups."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(addresses, cores), addresses // per_task)
+    return rows.repartitionById(tasks, "address").groupBy("address")
 
 
 def answered(

@@ -85,7 +85,7 @@ def encode(
         text_key().alias("digest"),
         F.pmod(F.hash("doc_id", text_key()), block_count).alias("address"),
     )
-    blocks = by_address(rows, block_count)
+    blocks = by_address(rows, block_count, per_task=1)
     words = (
         blocks.applyInArrow(lambda block: _after_release(ask(block)), "word string, place bigint")
         .withColumn("group", F.expr(f"shiftright(place, 32) div {_BLOCKS_PER_GROUP}"))
@@ -94,7 +94,7 @@ def encode(
         .agg(F.collect_list("place").alias("places"))
     )
     paths = best_paths(words, model, keys=["group"]).select("places", "ids")
-    answers = by_address(paths.mapInArrow(_answers, PARCELS), block_count)
+    answers = by_address(paths.mapInArrow(_answers, PARCELS), block_count, per_task=1)
     added = StructType.fromDDL("ids array<int>, round_trip boolean")
     spelt = StructType([rows.schema["row"], *added])
     return (

@@ -28,13 +28,16 @@ from deskmart.llm.arrays import (
 from deskmart.llm.frames import tasks_for_texts
 from deskmart.llm.parcels import PARCELS, Records, answered, by_address, packed, rows_of, unpacked
 
-# So many `windows` of a document, from `start` on, have the same anchor.
-_RUN = {"anchor": 4, "doc_id": 8, "start": 4, "windows": 4}
-_SHARED_RUN = {"doc_id": 8, "start": 4, "windows": 4, "cuts": 1}
+# So many `windows` of a document, from `start` on, have the same anchor, which lies `ahead` of it.
+_RUN = {"anchor": 4, "doc_id": 8, "start": 4, "windows": 4, "ahead": 1}
+_SHARED_RUN = {"doc_id": 8, "start": 4, "windows": 4, "ahead": 1, "cuts": 1}
 
 # How much of a window an anchor hashes. Longer ones are more, but match less often by chance.
 _ANCHOR_SHARE = 0.64
 
+# The fewest windows that are worth a passage of their own between two edges.
+_WIDE = 12
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SENT_AT_ONCE_BYTES = 8 << 20
 
@@ -66,15 +69,20 @@ def shared_passages(
         shared["cuts"] = shared["anchor"] % cut_every == 0 if cut_every else shared["anchor"] < 0
         return packed(mixed(shared["doc_id"]) % buckets, shared, _SHARED_RUN)
 
-    shared = answered(texts.mapInArrow(send_runs, PARCELS), buckets, keep_shared)
+    # Where a run goes depends on the texts beside it, so a retried task must see the same order.
+    runs = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send_runs, PARCELS)
+    shared = answered(runs, buckets, keep_shared)
     return by_address(shared, buckets).applyInArrow(
-        lambda parcels: _passages(unpacked(parcels, _SHARED_RUN), length),
+        lambda got: _passages(unpacked(got, _SHARED_RUN), length, gram if cut_every else None),
         f"doc_id bigint, passages {SPANS}",
     )
 
 
 def window_anchors(data: bytes, length: int, gram: int) -> np.ndarray:
-    """For each window, the least hash of `gram` bytes in it. Both are found by doubling."""
+    """For each window, the least hash of `gram` bytes in it. Both are found by doubling.
+
+    The lowest byte is no part of the hash, but that of the position where the anchor starts.
+    """
     covered = 8 if gram >= 8 else 1
     hashes = numbers_at_each_byte(data, f"<u{covered}").astype(np.uint64)
     while covered < gram:
@@ -82,6 +90,7 @@ def window_anchors(data: bytes, length: int, gram: int) -> np.ndarray:
         hashes = (hashes ^ hashes >> 29)[:-step] * _MULTIPLIER + hashes[step:]
         covered += step
     hashes *= _MULTIPLIER
+    hashes.view(np.uint8)[::8] = np.arange(len(hashes), dtype=np.uint32)
     while covered < length:
         step = min(covered - gram + 1, length - covered)
         hashes = np.minimum(hashes[:-step], hashes[step:])
@@ -93,14 +102,15 @@ def _runs(texts: list[bytes], ids: np.ndarray, length: int, gram: int) -> Record
     """The runs of windows with one anchor, which still has all its 64 bits."""
     offsets = offsets_of(list(map(len, texts)))
     anchors = window_anchors(b"".join([*texts, bytes(length)]), length, gram)
-    changes = np.append(True, anchors[1:] != anchors[:-1])
+    changes = np.append(True, anchors[1:] ^ anchors[:-1] > 0xFF)
     changes[offsets] = True
     starts = np.flatnonzero(changes)
     text = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(offsets)))
     windows = np.minimum(starts[1:], offsets[text + 1] - length + 1) - starts[:-1]
     starts, text, windows = (each[windows > 0] for each in (starts[:-1], text, windows))
     return {
-        "anchor": mixed(anchors[starts]),
+        "anchor": mixed(anchors[starts] >> 8),
+        "ahead": anchors[starts].astype(np.uint8) - starts.astype(np.uint8),
         "doc_id": ids[text],
         "start": (starts - offsets[text]).astype(np.uint32),
         "windows": windows.astype(np.uint32),
@@ -131,18 +141,30 @@ def _in_several_documents(runs: Records) -> tuple[np.ndarray, np.ndarray]:
     return shared, order[groups[several]]
 
 
-def _passages(runs: Records, length: int) -> pa.Table:
-    """Join each document's adjacent runs, except before one that `cuts`. One may be there twice."""
+def _passages(runs: Records, length: int, gram: int | None) -> pa.Table:
+    """Join each document's adjacent runs, except before one that `cuts`. One may be there twice.
+
+    The windows that reach beyond the outermost anchors of a stretch mostly differ from copy to
+    copy. Given the anchors' `gram`, they are cut off, so that the copies' middles are equal.
+    """
     ids, doc = np.unique(runs["doc_id"].view(np.int64), return_inverse=True)
-    starts = doc << 32 | runs["start"]
-    order = np.argsort(starts)
-    starts = starts[order]
-    reached = np.maximum.accumulate(starts + runs["windows"][order])
-    gaps = starts - np.append(-1, reached[:-1])
-    first = np.flatnonzero((gaps > 0) | (gaps == 0) & (runs["cuts"][order] == 1))
-    ends = reached[np.append(first[1:], len(starts)) - 1] + length - 1
-    spans = pa.StructArray.from_arrays(
-        [starts[first].astype(np.int32), ends.astype(np.int32)], ["start", "end"]
-    )
-    offsets = starts[first].searchsorted(np.arange(len(ids) + 1) << 32)
+    order = np.argsort(doc << 32 | runs["start"])
+    runs = rows_of(runs, order)
+    starts = doc[order] << 32 | runs["start"]
+    reached = np.maximum.accumulate(starts + runs["windows"])
+    first = np.flatnonzero(starts > np.append(-1, reached[:-1]))
+    last = np.append(first[1:], len(starts)) - 1
+
+    cuts = [starts[first], starts[runs["cuts"] == 1]]
+    if gram:
+        anchors = starts + runs["ahead"]
+        inner, outer = anchors[first], anchors[last] + gram - length + 1
+        wide = (outer - inner >= _WIDE) & (outer < reached[last])
+        cuts += [inner[wide], outer[wide]]
+    cuts = np.sort(np.concatenate(cuts))
+    cuts = cuts[run_starts(cuts)]
+    stretch_ends = reached[last][starts[first].searchsorted(cuts, "right") - 1]
+    ends = np.minimum(np.append(cuts[1:], reached[-1]), stretch_ends) + length - 1
+    spans = pa.StructArray.from_arrays([cuts.astype("i4"), ends.astype("i4")], ["start", "end"])
+    offsets = cuts.searchsorted(np.arange(len(ids) + 1) << 32)
     return pa.table({"doc_id": ids, "passages": pa.ListArray.from_arrays(offsets, spans)})

@@ -6,103 +6,107 @@ Passages that occur many times enter the suffix array once, for the first docume
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.llm import spans
 from deskmart.llm.difference_cover import repeated_spans
-from deskmart.llm.frames import doc_id, let, text_key, utf8, with_facts
+from deskmart.llm.frames import doc_id, ids_and_bytes, let, text_key, with_facts
 from deskmart.llm.shared_passages import shared_passages
 from deskmart.sources import scratch
 
-# The text is narrowed down twice. The first time, it is cut at every eighth anchor, which makes
-# most of a copy equal passages. The second time drops the passages that only their copies shared.
-_NARROWINGS = (8, None)
+# Shared text is cut at one anchor in so many, which makes most of a copy equal passages.
+_ANCHORS_PER_PASSAGE = 8
+
+# Anchors are about so many times fewer than suffixes, so a bucket of them stands for more text.
+_BLOCKS_PER_ANCHOR_BUCKET = 6
 
 # A longer passage goes on as several that overlap, so that none can overfill a block.
 _PASSAGE_WINDOWS = 4096
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, *, length: int = 50, block_bytes: int = 2 << 20
+    docs: DataFrame, *, length: int = 50, block_bytes: int = 1 << 20
 ) -> DataFrame:
     """Remove each byte within a string of `length` bytes that a document with a smaller id has too.
 
     Strings are judged on the input, may overlap, and never cross documents. Repeats within one
     document stay. Adds the `removed` byte spans, their `n_removed` bytes and the `kept` bytes. A
-    task sorts about `block_bytes` suffixes.
+    task sorts the suffixes of about `block_bytes` at a time.
     """
     if length < 1:
         raise ValueError("the length of a repeat must be positive")
-    keys = {"doc_id": doc_id(), "text_key": text_key()}
-    texts = docs.where("doc_id IS NOT NULL").select(
-        F.struct(*(key.alias(name) for name, key in keys.items())).alias("key"),
-        doc_id().alias("number"),
-        doc_id().alias("owner"),
-        utf8().alias("data"),
-    )
+    texts = ids_and_bytes(docs).where("doc_id IS NOT NULL").withColumn("text_key", text_key())
+    bucket_bytes = _BLOCKS_PER_ANCHOR_BUCKET * block_bytes
     with scratch.temporary(docs.sparkSession) as keep:
-        removed = keep(
-            _repeats(texts, length, _NARROWINGS, block_bytes)
-            .groupBy("key.doc_id", "key.text_key")
-            .agg(spans.merged(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        occurrences, owners, contested = _narrowed(texts, length, bucket_bytes)
+        repeats = repeated_spans(contested, length, block_bytes=block_bytes).selectExpr(
+            "key.digest", "key.offset + start AS start", "key.offset + end AS end"
         )
-    return spans.cut_out(with_facts(docs, removed, **keys))
+        removed = keep(_by_document(occurrences, owners, repeats))
+    return spans.cut_out(with_facts(docs, removed, doc_id=doc_id(), text_key=text_key()))
 
 
-def _repeats(
-    texts: DataFrame, length: int, narrowings: Sequence[int | None], block_bytes: int
-) -> DataFrame:
-    """The result of `repeated_spans`, computed on the distinct passages that `texts` can share."""
-    if not narrowings:
-        return repeated_spans(texts, length, block_bytes=block_bytes)
-    cut_every, *further = narrowings
-    numbered = texts.selectExpr("number AS doc_id", "data AS text")
-    located = shared_passages(numbered, length, cut_every=cut_every, bucket_bytes=8 * block_bytes)
+def _narrowed(
+    texts: DataFrame, length: int, bucket_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Where passages occur, the first document that has each, and what of them must be sorted.
+
+    That is what a passage may share with a different one. Its own copies need no sorting.
+    """
     with scratch.temporary(texts.sparkSession) as keep:
-        cut = scratch.written(_cut(texts, scratch.written(located), length))
-        distinct = cut.groupBy("key", "data").agg(F.min("owner").alias("owner"))
-        passages = keep(distinct.withColumn("number", F.monotonically_increasing_id()))
-        occurrences = keep(cut.drop("data"))
-    return _in_parents(occurrences, passages, _repeats(passages, length, further, block_bytes))
+        found = _shared_parts(texts, length, _ANCHORS_PER_PASSAGE, bucket_bytes)
+        found = scratch.written(found.selectExpr("*", "unhex(left(sha2(text, 256), 32)) AS digest"))
+        distinct = scratch.written(
+            found.groupBy("digest", "text")
+            .agg(F.min("doc_id").alias("owner"))
+            .withColumn("doc_id", F.monotonically_increasing_id())
+        )
+        contested = _shared_parts(distinct, length, None, bucket_bytes)
+        return (
+            keep(found.drop("text")),
+            keep(distinct.selectExpr("digest", "owner AS doc_id")),
+            keep(contested.selectExpr("struct(digest, offset) AS key", "owner", "text AS data")),
+        )
 
 
-def _cut(texts: DataFrame, located: DataFrame, length: int) -> DataFrame:
-    """Each occurrence of a passage: where it is, its `data`, and a digest of that as its `key`."""
+def _shared_parts(
+    texts: DataFrame, length: int, cut_every: int | None, bucket_bytes: int
+) -> DataFrame:
+    """A row for each shared passage of a row of `texts`, with its `offset`, `size` and `text`."""
 
     def parts(text: Column, passage: Column) -> Column:
         def part(offset: Column) -> Column:
             size = F.least(passage["end"] - offset, F.lit(_PASSAGE_WINDOWS + length - 1))
             data = F.substring(text, offset + 1, size)
-            return F.struct(offset.alias("offset"), data.alias("data"))
+            return F.struct(offset.alias("offset"), data.alias("text"))
 
         step = F.lit(_PASSAGE_WINDOWS)
         return F.transform(F.sequence(passage["start"], passage["end"] - length, step), part)
 
-    cut = let(F.col("data"), lambda text: F.transform("passages", lambda each: parts(text, each)))
+    located = shared_passages(
+        texts.select("doc_id", "text"), length, cut_every=cut_every, bucket_bytes=bucket_bytes
+    )
+    cut = let(F.col("text"), lambda text: F.transform("passages", lambda each: parts(text, each)))
     return (
-        texts.join(located.withColumnRenamed("doc_id", "number").hint("shuffle_hash"), "number")
-        .select(F.col("key").alias("parent"), "owner", F.inline(F.flatten(cut)))
-        .selectExpr("*", "length(data) AS size", "unhex(left(sha2(data, 256), 32)) AS key")
+        texts.join(scratch.written(located).hint("shuffle_hash"), "doc_id")
+        .select(*texts.drop("text").columns, F.inline(F.flatten(cut)))
+        .withColumn("size", F.length("text"))
         # Rows that share an id share their spans, which may then reach past the shorter text.
         .where(f"size >= {length}")
     )
 
 
-def _in_parents(occurrences: DataFrame, passages: DataFrame, repeats: DataFrame) -> DataFrame:
-    """A passage's smallest owner loses the `repeats` in it, and every other owner all of it.
+def _by_document(occurrences: DataFrame, owners: DataFrame, repeats: DataFrame) -> DataFrame:
+    """A passage's first document loses the `repeats` in it, and every other document all of it.
 
-    Joining on the owner as well as the key spreads the occurrences of a common passage.
+    Joining on the document as well as the digest spreads the occurrences of a common passage.
     """
-    owned = passages.selectExpr("key", "owner", "true AS owns").join(repeats, "key", "left")
+    owned = owners.join(repeats.hint("shuffle_hash"), "digest", "left").selectExpr("*", "1 AS owns")
+    span = "struct(offset + ifnull(start, 0) AS start, offset + ifnull(end, size) AS end)"
     return (
-        occurrences.join(owned, ["key", "owner"], "left")
+        occurrences.join(owned.hint("shuffle_hash"), ["digest", "doc_id"], "left")
         .where("owns IS NULL OR start IS NOT NULL")
-        .selectExpr(
-            "parent AS key",
-            "offset + ifnull(start, 0) AS start",
-            "offset + ifnull(end, size) AS end",
-        )
+        .groupBy("doc_id", "text_key")
+        .agg(spans.merged(F.collect_list(F.expr(span))).alias("removed"))
     )

@@ -64,8 +64,8 @@ def test_nothing_to_compare(spark, documents):
 def test_an_anchor_depends_on_its_window_alone(length, gram):
     data = prose(60, 1).encode()
     windows = [data[at : at + length] for at in range(len(data) - length + 1)]
-    alone = [window_anchors(window, length, gram).item() for window in windows]
-    assert window_anchors(data, length, gram).tolist() == alone
+    alone = [window_anchors(window, length, gram).item() >> 8 for window in windows]
+    assert (window_anchors(data, length, gram) >> 8).tolist() == alone
 
 
 def test_rows_wider_than_one_key_are_ranked():
