@@ -8,6 +8,7 @@ nothing.
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
@@ -250,7 +251,6 @@ def remove_replaced(folder: Folder, seconds_ago: float) -> None:
 
 
 def _paths_in(manifest: Manifest) -> set[str]:
-    """The folders of the warehouse itself that a version needs, with the commits they belong to."""
-    paths = {each.path for each in manifest.folders if each.path.split("/")[1:2] == ["data"]}
-    paths = {path for path in paths if ":/" not in path}
+    """The folders of the table's own commits that a version needs, whole or in part."""
+    paths = {each.path for each in manifest.folders if re.match(r"\w+/data/", each.path)}
     return paths | {path.partition("/part=")[0] for path in paths}
