@@ -36,6 +36,8 @@ _BLOCKS_PER_GROUP = 1024
 _LATTICE_TASKS_PER_BLOCK = 3
 _ANSWERS_AT_ONCE = 1 << 19
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 # The seed of Spark's xxhash64.
 _SEED = 42
 
@@ -49,7 +51,11 @@ def encode(
     `max_word_bytes` is encoded in parts, so no piece spans their borders. And if the model cannot
     spell out bytes, a run of unknown characters has an unknown id for each, not one for all.
     A null or empty text has no ids.
+
+    If the session sets no limit of its own on the bytes of an Arrow batch, it is given a low one.
     """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, None) or _BATCH_BYTES)
     block_count = tasks_for_texts(docs, block_bytes)
     borders, decoder = model.word_borders(), _Decoder(model)
 
@@ -62,10 +68,11 @@ def encode(
             yield pa.array(map(compress, spaced), pa.binary())
 
     def words_of(block: pa.Table) -> tuple[pa.Table, Words]:
-        """Sorted by their digests, the texts give the same vocabulary every time."""
-        block = block.sort_by([("digest", "ascending"), ("text", "ascending")])
-        texts = map(zstandard.ZstdDecompressor().decompress, each_text(block["text"]))
-        return block, Words(texts, borders, max_word_bytes)
+        """Once sorted, the texts give the same vocabulary every time."""
+        order = _after_release(pc.sort_indices(block["text"]))
+        compressed = each_text(map(block["text"].__getitem__, order.to_pylist()))
+        texts = map(zstandard.ZstdDecompressor().decompress, compressed)
+        return block.drop_columns("text").take(order), Words(texts, borders, max_word_bytes)
 
     def ask(block: pa.Table) -> pa.Table:
         words = words_of(block)[1].vocabulary.cast(pa.string())
@@ -161,7 +168,8 @@ def _as_lists(ids: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets // 4, values)
 
 
-def _after_release(result: T) -> T:
-    """Hand Arrow's free memory back. A worker would keep it while the lattices fill the JVM."""
-    pa.default_memory_pool().release_unused()
-    return result
+def _after_release(value: T) -> T:
+    """Hand free memory back first. A worker would keep it while the lattices fill the JVM."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return value

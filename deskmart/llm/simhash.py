@@ -84,7 +84,7 @@ def group_near_duplicates(
         )
         tiles = scratch.written(_tiles(distinct, radius, pool_size, tile_size))
         copies = lookup(members, distinct, ["fingerprint"], spread_by=["doc_id"])
-        links = _links(tiles, radius).union(copies.select("doc_id", "node"))
+        links = scratch.written(_links(tiles, radius)).union(copies.select("doc_id", "node"))
         components = connected_components(links, "node", "lower").toDF("doc_id", "component")
         groups = keep(
             members.join(components, "doc_id", "left").selectExpr(
