@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
     """Each key's last row by `order`, with the aggregates `also` over all of the key's rows.
 
-    As an aggregate, it sends only one row per key and task through the shuffle.
+    Either way, only one row per key and task goes through the shuffle. Ranking is a little faster,
+    but cannot add aggregates or run on a stream.
     """
-    return _one_per_key(rows, keys, "max_by", order, also)
+    if not also and not rows.isStreaming:
+        return _first(rows, keys, list(map(F.desc, order)))
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    winner = F.expr(f"max_by(struct({others}), ({', '.join(order)})) AS _row")
+    winners = rows.groupBy(*keys).agg(winner, *also)
+    return winners.select(*keys, "_row.*", *winners.columns[len(keys) + 1 :])
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by `order`."""
-    return _one_per_key(rows, keys, "min_by", order, ())
+    return _first(rows, keys, order)
 
 
 def top(
@@ -39,10 +45,5 @@ def highest(rows: DataFrame, column: str, default: int | None = 0) -> int | None
     return default if value is None else value
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str], also: Sequence[Column]
-) -> DataFrame:
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    winner = F.expr(f"{pick}(struct({others}), ({', '.join(order)})) AS _row")
-    winners = rows.groupBy(*keys).agg(winner, *also)
-    return winners.select(*keys, "_row.*", *winners.columns[len(keys) + 1 :])
+def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return top(rows, keys, order, 1).select(*dict.fromkeys([*keys, *rows.columns]))

@@ -76,7 +76,15 @@ def test_no_parser_is_copied_into_a_filter(plan_of, query, parser):
     assert plan_of(query).count(parser) == 1
 
 
-@pytest.mark.parametrize("query", [kpi_reports.top_agents, kpi_reports.quality_review_sample])
+@pytest.mark.parametrize(
+    "query",
+    [
+        kpi_reports.top_agents,
+        kpi_reports.quality_review_sample,
+        staging.csv_ticket_conform,
+        time_travel.mart_as_of,
+    ],
+)
 def test_the_top_rows_are_chosen_before_the_shuffle(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))
 
