@@ -17,6 +17,10 @@ from deskmart.llm.simhash import group_near_duplicates
 from deskmart.llm.suffix_dedup import remove_repeated_substrings
 from deskmart.sources import scratch
 
+# After four stages, executors have little memory to spare. Smaller blocks give the same ids with
+# less of it, for somewhat more shuffling.
+_PIECE_BLOCK_BYTES = 6 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier calls toxic that learns from `docs` and the corpus's toxic labels.
@@ -59,7 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece `ids`, and by `round_trip`: if they decode to it."""
-    return sentence_pieces.encode(docs, piece_model())
+    return sentence_pieces.encode(docs, piece_model(), block_bytes=_PIECE_BLOCK_BYTES)
 
 
 STAGES = [
