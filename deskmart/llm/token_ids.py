@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from collections.abc import Sequence
 from itertools import filterfalse, pairwise
@@ -26,14 +27,20 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on each core, so the library's own threads would only cost.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        narrow = max(self._tokenizer.get_vocab().values()) < 1 << 16
-        self.dtype = np.dtype("<u2" if narrow else "<u4")
+        vocabulary = self._tokenizer.get_vocab()
+        size = max(vocabulary.values()) + 1
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self._word_ids: dict[bytes, bytes] = {}
-        marks_words = json.loads(definition)["model"].get("end_of_word_suffix")
-        self._borders = self._word_borders() if marks_words else None
+        self._borders = None
+        mark = json.loads(definition)["model"].get("end_of_word_suffix")
+        if mark and self._whole("a b") == self._whole("a") + self._whole("b"):
+            self._borders, self._ends_word = self._word_borders(), np.zeros(size, bool)
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(mark)]] = True
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each whole text, without special tokens added."""
@@ -43,10 +50,11 @@ class Encoder:
         if len(known) > _MAX_REMEMBERED_WORDS:
             known.clear()
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = list(filterfalse(known.__contains__, vocabulary))
+        new = {w: w.decode(errors="replace") for w in filterfalse(known.__contains__, vocabulary)}
+        plain_first = sorted(new, key=lambda word: not new[word].strip().isalpha())
         for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            known.update(zip(some, self._each_word(some)))
+            some = plain_first[start : start + _WORDS_AT_ONCE]
+            known.update(zip(some, self._each_word(list(map(new.get, some)))))
         ids = pa.array(list(map(known.__getitem__, vocabulary)), pa.binary())
         return [text for some in words.spelt(ids) for text in some.to_pylist()]
 
@@ -54,11 +62,17 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.dtype).tobytes()
 
-    def _each_word(self, words: list[bytes]) -> list[bytes]:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype).tobytes()
-        borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    def _each_word(self, words: list[str]) -> list[bytes]:
+        """Words of letters go fastest as one text, whose ids are then cut after each word end."""
+        borders = ()
+        if all(map(str.isalpha, map(str.strip, words))):
+            ids = self._whole(" ".join(words))
+            ends = self._ends_word[np.frombuffer(ids, self.dtype)]
+            borders = np.flatnonzero(np.append(True, ends))
+        if len(borders) != len(words) + 1:
+            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, self.dtype).tobytes()
+            borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return [ids[start:end] for start, end in pairwise((borders * self.dtype.itemsize).tolist())]
 
     def _word_borders(self) -> np.ndarray:
