@@ -4,16 +4,17 @@ Equal fingerprints are merged first. The others are compared in tiles, by exclus
 count. A tile's fingerprints all have the same number of ones, and two tiles are skipped if these
 numbers differ by more than the radius.
 
-That alone would still compare almost half of all pairs. But fingerprints within r bits agree in at
-least one of r + 1 bands of their bits. So for each band, they are dealt by its value into pools of
-a few thousand, and tiles meet only within their pool.
+That alone would still compare almost half of all pairs. But of any number of bands of their bits,
+fingerprints within r bits differ in at most r (Manku et al., 2007). So for each way to leave out r
+bands, they are dealt by their other bits into pools of a few thousand, and tiles meet only within
+their pool. More bands keep the pools that small in a larger corpus, and find the same links.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -67,14 +68,18 @@ def group_near_duplicates(
     radius: int = 3,
     pool_size: int = 8192,
     tile_size: int = 512,
+    bands: int | None = None,
 ) -> DataFrame:
     """Add each text's `fingerprint`, and as `component_id` the smallest id that links reach.
 
     Fingerprints that differ in at most `radius` bits are linked. A row without an id links nothing
     and has no component. Rows with the same id are one document with several fingerprints.
+    The sizes and the number of `bands`, by default the cheapest, do not affect the result.
     """
     if not 0 <= radius < _BITS:
         raise ValueError(f"the radius must be from 0 to {_BITS - 1} bits")
+    if bands is not None and not radius < bands <= _BITS:
+        raise ValueError(f"there must be from {radius + 1} to {_BITS} bands")
     keys = {"doc_id": doc_id(), "text_key": text_key()}
     with scratch.temporary(docs.sparkSession) as keep:
         keyed = docs.select(*keys.values(), simhash("text", shingle)).toDF(*keys, "fingerprint")
@@ -82,7 +87,10 @@ def group_near_duplicates(
         distinct = scratch.written(
             members.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna()
         )
-        tiles = scratch.written(_tiles(distinct, radius, pool_size, tile_size))
+        count = distinct.count()
+        masks = pool_masks(bands or cheapest_bands(count, radius, pool_size), radius)
+        pools = max(math.ceil(count / pool_size), 1)
+        tiles = scratch.written(_tiles(distinct, masks, pools, tile_size))
         copies = lookup(members, distinct, ["fingerprint"], spread_by=["doc_id"])
         links = scratch.written(_links(tiles, radius)).union(copies.select("doc_id", "node"))
         components = connected_components(links, "node", "lower").toDF("doc_id", "component")
@@ -94,18 +102,33 @@ def group_near_duplicates(
     return with_facts(docs, groups, **keys)
 
 
-def _tiles(distinct: DataFrame, radius: int, pool_size: int, tile_size: int) -> DataFrame:
+def cheapest_bands(fingerprints: int, radius: int, pool_size: int) -> int:
+    """The number of bands with which each of so many `fingerprints` meets the fewest others."""
+
+    def met(bands: int) -> float:
+        pool_bits = _BITS * (bands - radius) // bands
+        return math.comb(bands, radius) * max(pool_size, fingerprints / 2**pool_bits)
+
+    return min(range(radius + 1, _BITS + 1), key=met)
+
+
+def pool_masks(bands: int, radius: int) -> list[int]:
+    """Signed bit masks, under at least one of which any two fingerprints within `radius` agree."""
+    borders = [_BITS * band // bands for band in range(bands + 1)]
+    each_band = [2**end - 2**start for start, end in pairwise(borders)]
+    masks = list(map(sum, combinations(each_band, bands - radius)))
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _tiles(distinct: DataFrame, masks: list[int], pools: int, tile_size: int) -> DataFrame:
     """Up to `tile_size` `fingerprints` and their `nodes`, all in one `pool` with as many `ones`.
 
     They are cut from a sorted order, so a crowded pool is spread over many tasks.
     """
-    pools = max(math.ceil(distinct.count() / pool_size), 1)
-    borders = [_BITS * band // (radius + 1) for band in range(radius + 2)]
-    bands = [
-        F.shiftrightunsigned(F.shiftleft("fingerprint", start), _BITS - (end - start))
-        for start, end in pairwise(borders)
+    pool_by_mask = [
+        number * pools + F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), pools)
+        for number, mask in enumerate(masks)
     ]
-    pool_of_band = [n * pools + F.pmod(F.xxhash64(band), pools) for n, band in enumerate(bands)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +149,7 @@ def _tiles(distinct: DataFrame, radius: int, pool_size: int, tile_size: int) ->
     lists = "fingerprints array<bigint>, nodes array<bigint>"
     return (
         distinct.withColumn("ones", F.bit_count("fingerprint"))
-        .withColumn("pool", F.explode(F.array(*pool_of_band)))
+        .withColumn("pool", F.explode(F.array(*pool_by_mask)))
         .orderBy("pool", "ones", "fingerprint")
         .mapInArrow(cut, f"pool bigint, ones int, least bigint, {lists}")
         .selectExpr("struct(pool, ones, least) AS tile", "fingerprints", "nodes")

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from itertools import combinations
+
 import pytest
 
 from deskmart.llm.queries import near_duplicate_groups
-from deskmart.llm.simhash import group_near_duplicates, tile_pairs
+from deskmart.llm.simhash import cheapest_bands, group_near_duplicates, pool_masks, tile_pairs
 from tests.llm import brute_force
 from tests.llm.made_up import awkward, frame, ordered, prose, rows_of
 
@@ -15,8 +17,8 @@ def test_the_sample_equals_brute_force(spark, sample_tables, sample_texts):
     assert sorted(map(tuple, near_duplicate_groups(spark, sample_tables).collect())) == expected
 
 
-@pytest.mark.parametrize("radius", [0, 3])
-def test_awkward_rows_and_a_drifting_group_over_many_tiles(large_scale_spark, radius):
+@pytest.mark.parametrize(("radius", "bands"), [(0, None), (3, None), (3, 5)])
+def test_awkward_rows_and_a_drifting_group_over_many_tiles(large_scale_spark, radius, bands):
     words, documents = prose(300, 8).split(), awkward()
     for step in range(200):
         words[step * 7 % 300] = f"edit{step}"
@@ -25,7 +27,7 @@ def test_awkward_rows_and_a_drifting_group_over_many_tiles(large_scale_spark, ra
     lowest = brute_force.components([each for each in prints if each[0] is not None], radius)
 
     groups = group_near_duplicates(
-        frame(large_scale_spark, documents), radius=radius, pool_size=40, tile_size=5
+        frame(large_scale_spark, documents), radius=radius, pool_size=40, tile_size=5, bands=bands
     )
     found = rows_of(groups, "doc_id", "fingerprint", "component_id")
     assert ordered((doc_id, bits % 2**64, group) for doc_id, bits, group in found) == ordered(
@@ -42,5 +44,19 @@ def test_tiles_too_far_apart_in_ones_are_not_paired(spark):
     assert pairs == [(30, 30), (30, 33), (31, 31), (33, 33), (33, 34), (34, 34)]
 
 
+@pytest.mark.parametrize("bands", [4, 5, 6])
+def test_any_three_differing_bits_lie_outside_some_mask(bands):
+    masks = pool_masks(bands, 3)
+    for differing in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert not all(mask & differing for mask in masks)
+
+
+@pytest.mark.parametrize("fingerprints", [0, 10**6, 10**9, 10**10, 10**11, 10**12])
+def test_pools_stay_small_in_a_corpus_of_any_size(fingerprints):
+    masks = pool_masks(cheapest_bands(fingerprints, 3, 8192), 3)
+    fewest_bits = min((mask % 2**64).bit_count() for mask in masks)
+    assert len(masks) <= 20 and fingerprints / 2**fewest_bits < 3 * 8192
+
+
 def test_no_documents(spark):
     assert group_near_duplicates(frame(spark, [])).collect() == []
