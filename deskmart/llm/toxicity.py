@@ -27,8 +27,10 @@ _STEM_BYTES = (4, 5, 6)
 # A text counts as so many words longer, so that one word cannot decide about a very short one.
 _PADDING_WORDS = 100
 
-# A term is looked at only if its counts are about 50 times (e to this power) likelier than chance.
-_LEAST_EVIDENCE = 4.0
+# A term is looked at only if its counts are about 7 times (e to this power) likelier than chance,
+# and if by the prior at least such a share of the texts with it are toxic.
+_LEAST_EVIDENCE = 2.0
+_LEAST_TOXIC_SHARE = 1 / 3
 
 # Training starts from "any such term makes a text toxic", and clears the innocent ones.
 _START_WEIGHT, _START_BIAS = 8.0, -3.0
@@ -41,6 +43,10 @@ def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes), tokens.per_text
 
 
+def _per_hundred_words(counts: SparseRows, words: np.ndarray) -> np.ndarray:
+    return 100 * counts.value / (words[counts.row] + _PADDING_WORDS)
+
+
 class Vocabulary:
     """The hashed words and stems that a model looks at."""
 
@@ -54,7 +60,7 @@ class Vocabulary:
         rows, hashes, words = _terms(texts)
         known = np.flatnonzero(self._known[(hashes >> 64 - _BITS).view(np.int64)])
         counts = SparseRows.counting(len(texts), rows[known], hashes[known], _BITS)
-        density = np.sqrt(100 * counts.value / (words[counts.row] + _PADDING_WORDS))
+        density = np.sqrt(_per_hundred_words(counts, words))
         return SparseRows(counts.size, counts.row, self.terms.searchsorted(counts.index), density)
 
 
@@ -182,25 +188,30 @@ def _telling_terms(
     evidence = toxic_size * (
         seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
     )
-    mostly_toxic = (seen > usual) & (prior * seen > usual / 2)
-    telling = np.flatnonzero(mostly_toxic & (evidence > _LEAST_EVIDENCE))
+    often_toxic = (seen > usual) & (prior * seen > _LEAST_TOXIC_SHARE * usual)
+    telling = np.flatnonzero(often_toxic & (evidence > _LEAST_EVIDENCE))
     return Vocabulary(terms[telling[np.argsort(-evidence[telling], kind="stable")[:most]]])
 
 
 def _document_frequencies(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
-    """In how many texts each `wanted` term occurs. Every task sends its sums only once."""
+    """In how many texts each `wanted` term occurs. Every task sends its sums only once.
+
+    A long text has almost any term by chance. So one with fewer than one in a hundred words counts
+    in part: in steps of 1/256, which add up exactly in any order.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _BITS, np.int32)
+        counts = np.zeros(1 << _BITS)
         for batch in batches:
             for some in in_slices(each_text(batch["text"])):
-                rows, hashes, _ = _terms(some)
-                terms = SparseRows.counting(len(some), rows, hashes, _BITS).index
-                np.add.at(counts, terms[wanted[terms]], np.int32(1))
-        found = np.flatnonzero(counts)
+                rows, hashes, words = _terms(some)
+                terms = SparseRows.counting(len(some), rows, hashes, _BITS)
+                shares = np.ceil(256 * _per_hundred_words(terms, words).clip(max=1)) / 256
+                np.add.at(counts, terms.index, shares)
+        found = np.flatnonzero(wanted & (counts > 0))
         yield pa.record_batch({"index": found, "weight": counts[found]})
 
-    partial = texts.select("text").mapInArrow(count, "index bigint, weight int")
+    partial = texts.select("text").mapInArrow(count, "index bigint, weight double")
     return summed_vector(partial, 1 << _BITS)
 
 

@@ -66,6 +66,15 @@ def test_toxic_texts_among_the_unlabelled_are_found(spark):
     assert flagged == [(100 + n,) for n in range(0, 400, 5)]
 
 
+def test_an_insult_is_learnt_although_many_long_texts_mention_it_once(spark):
+    # "Qwrtz" is an insult that is made up for this test.
+    toxic = [(100 + n, f"qwrtz {prose(60, n)} qwrtz qwrtz") for n in range(40)]
+    clean = [(200 + n, prose(900, 50 + n) + " qwrtz" * (n % 2)) for n in range(360)]
+    docs = frame(spark, toxic + clean)
+    model = train_toxicity(docs, frame(spark, toxic[:15]), 0.1)
+    assert rows_of(docs.where(model.score() >= 0.7), "doc_id") == [(n,) for n, _ in toxic]
+
+
 @pytest.mark.parametrize("documents", [awkward(), []], ids=["awkward", "none"])
 def test_without_labels_nothing_is_learnt(spark, documents):
     docs = frame(spark, documents)
