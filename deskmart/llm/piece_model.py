@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from deskmart.llm.arrays import numbers_at_each_byte
+from deskmart.llm.arrays import numbers_at_each_byte, offsets_of
 
 WORD_MARK = "▁"
 
@@ -31,6 +31,10 @@ WORD_MARK = "▁"
 HEAD_BEFORE, HEAD_WHILE, TAIL_BEFORE, TAIL_WHILE = range(4)
 _FOR_EVER = 2**31 - 1
 
+# `normalizer_spec { add_dummy_prefix: false remove_extra_whitespaces: false }` as a protocol
+# buffer. Appended to a model, it overrides these two settings.
+_SPACES_AS_THEY_ARE = bytes.fromhex("1a04 1800 2000")
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -43,7 +47,7 @@ class PieceModel:
         return cls(Path(path).read_bytes())
 
     def processor(self) -> SentencePieceProcessor:
-        """The library's view of the model. It serves to list pieces and to normalise texts."""
+        """The library's view of the model. It lists pieces, normalises and cuts long words."""
         return SentencePieceProcessor(model_proto=self.serialised)
 
     @cached_property
@@ -76,6 +80,18 @@ class PieceModel:
             borders[numbers_at_each_byte(piece.encode(), "<u2")] = False
         return borders
 
+    def piece_borders(self, word: bytes) -> np.ndarray:
+        """The byte offsets in a normalised `word` at which both a piece and a character start.
+
+        The best paths of the parts between any of them add up to the best path of the word.
+        """
+        model = self._word_processor
+        pieces = model.encode(word, out_type=str)
+        sizes = {piece: len(piece.replace(WORD_MARK, " ").encode()) for piece in set(pieces)}
+        sizes |= {piece: 1 for piece in sizes if model.is_byte(model.piece_to_id(piece))}
+        characters = np.flatnonzero(np.frombuffer(word, np.uint8) >> 6 != 0b10)
+        return np.intersect1d(offsets_of(list(map(sizes.get, pieces))), characters)
+
     def surfaces(self) -> list[bytes]:
         """The bytes that each id stands for. Control ids stand for none."""
         model = self.processor()
@@ -87,6 +103,11 @@ class PieceModel:
             surfaces[number] = piece.encode()
         return surfaces
 
+    @cached_property
+    def _word_processor(self) -> SentencePieceProcessor:
+        """For words from within a text, which neither gain nor lose a space."""
+        return SentencePieceProcessor(model_proto=self.serialised + _SPACES_AS_THEY_ARE)
+
     def _ordinary_pieces(self) -> Iterator[tuple[int, str, float]]:
         model = self.processor()
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)

@@ -24,7 +24,7 @@ from deskmart.llm.frames import tasks_for_texts, text_key, utf8
 from deskmart.llm.lattice import best_paths
 from deskmart.llm.parcels import PARCELS, Records, by_address, packed, unpacked
 from deskmart.llm.piece_model import WORD_MARK, PieceModel
-from deskmart.llm.words import Words, binary_array
+from deskmart.llm.words import LongWords, Words, binary_array
 
 T = TypeVar("T")
 
@@ -47,10 +47,10 @@ def encode(
 ) -> DataFrame:
     """`docs` with the `ids` of each text in place of it, and `round_trip` if they decode to it.
 
-    They are the ids that the SentencePiece library gives, with two exceptions. A word of more than
-    `max_word_bytes` is encoded in parts, so no piece spans their borders. And if the model cannot
+    They are the ids that the SentencePiece library gives, with one exception: if the model cannot
     spell out bytes, a run of unknown characters has an unknown id for each, not one for all.
-    A null or empty text has no ids.
+    A null or empty text has no ids. A word of more than `max_word_bytes` gets a lattice for each
+    part of about that size, cut where its ids stay the same.
 
     If the session sets no limit of its own on the bytes of an Arrow batch, it is given a low one.
     """
@@ -58,6 +58,7 @@ def encode(
     settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, None) or _BATCH_BYTES)
     block_count = tasks_for_texts(docs, block_bytes)
     borders, decoder = model.word_borders(), _Decoder(model)
+    long_words = LongWords(max_word_bytes, model.piece_borders)
 
     @F.arrow_udf("binary")
     def normalised(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -72,7 +73,7 @@ def encode(
         order = _after_release(pc.sort_indices(block["text"]))
         compressed = each_text(map(block["text"].__getitem__, order.to_pylist()))
         texts = map(zstandard.ZstdDecompressor().decompress, compressed)
-        return block.drop_columns("text").take(order), Words(texts, borders, max_word_bytes)
+        return block.drop_columns("text").take(order), Words(texts, borders, long_words)
 
     def ask(block: pa.Table) -> pa.Table:
         words = words_of(block)[1].vocabulary.cast(pa.string())

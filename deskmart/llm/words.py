@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from deskmart.llm.arrays import in_slices, numbers_at_each_byte, offsets_of
+from deskmart.llm.arrays import in_slices, numbers_at_each_byte, offsets_of, run_starts
+
+
+class LongWords(NamedTuple):
+    """How a word of over `size` bytes is cut into parts of about as many.
+
+    `borders_in` gives the ascending byte offsets at which a word may be cut.
+    """
+
+    size: int
+    borders_in: Callable[[bytes], np.ndarray]
+
+    def cuts(self, word: bytes) -> np.ndarray:
+        borders = self.borders_in(word)
+        return borders[run_starts(borders // self.size)]
 
 
 class Words:
     """The words of at least one text, which together make up all of its bytes.
 
-    `borders` tells for each two bytes, as a little-endian number, whether to cut between them. A
-    word of more than `max_bytes` is also cut, between two characters.
+    `borders` tells for each two bytes, as a little-endian number, whether to cut between them.
+    Words that are still `long` are cut further.
     """
 
-    def __init__(self, texts: Iterable[bytes], borders: np.ndarray, max_bytes: int | None = None):
-        words, self._firsts = zip(*(_split(some, borders, max_bytes) for some in in_slices(texts)))
+    def __init__(self, texts: Iterable[bytes], borders: np.ndarray, long: LongWords | None = None):
+        words, self._firsts = zip(*(_split(some, borders, long) for some in in_slices(texts)))
         encoded = [each for each in pa.chunked_array(words).dictionary_encode().chunks if len(each)]
         self.vocabulary = encoded[-1].dictionary if encoded else words[0]
         self._codes = [each.indices for each in encoded]
@@ -39,7 +54,7 @@ def binary_array(data: bytes | np.ndarray | pa.Buffer, offsets: np.ndarray) -> p
 
 
 def _split(
-    texts: list[bytes], borders: np.ndarray, max_bytes: int | None
+    texts: list[bytes], borders: np.ndarray, long: LongWords | None
 ) -> tuple[pa.Array, np.ndarray]:
     """The words of `texts`, and the number of each text's first word, followed by their count.
 
@@ -49,11 +64,8 @@ def _split(
     cuts = borders.take(numbers_at_each_byte(b" " + data + b" ", "<u2"))
     cuts[offsets] = True
     starts = np.flatnonzero(cuts)
-    if max_bytes and len(overlong := np.flatnonzero(np.diff(starts) > max_bytes)):
-        for word in overlong:
-            for cut in range(starts[word] + max_bytes, starts[word + 1], max_bytes):
-                while data[cut] >> 6 == 0b10:
-                    cut -= 1
-                cuts[cut] = True
+    if long and len(overlong := np.flatnonzero(np.diff(starts) > long.size)):
+        for start, end in zip(starts[overlong], starts[overlong + 1]):
+            cuts[start + long.cuts(data[start:end])] = True
         starts = np.flatnonzero(cuts)
     return pa.concat_arrays([binary_array(data, starts)]), starts.searchsorted(offsets)

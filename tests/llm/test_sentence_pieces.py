@@ -43,6 +43,13 @@ def test_an_overlong_word_is_encoded_in_parts_and_decodes_whole(spark, model):
     assert encoded.select(decode("ids", model)).first()[0] == text
 
 
+def test_overlong_words_have_the_ids_of_the_library(spark, model):
+    texts = ["the" * 3000, "a " + "=" * 5001, " " * 2001 + "x", "ationé" * 999, "語龘中" * 700]
+    texts.append(prose(900, 3).replace(" ", ""))
+    encoded = encode(frame(spark, enumerate(texts)), model, max_word_bytes=101)
+    assert rows_of(encoded, "doc_id", "ids") == list(enumerate(model.processor().encode(texts)))
+
+
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, "")]], ids=["none", "empty"])
 def test_nothing_to_encode(spark, model, documents):
     encoded = encode(frame(spark, documents), model)
