@@ -72,19 +72,23 @@ def tasks_for_texts(docs: DataFrame, bytes_per_task: int) -> int:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """`doc_id`, `text` and `label` for a repeatable sample of `most` labelled ids, or for all.
+    """`doc_id`, `label` and `text` for a repeatable sample of `most` labelled ids, or for all.
 
-    Labels that are null or name no document are ignored; of several, the greatest counts. Since
-    the ids are bounded they are broadcast, and only the texts of the sample leave the scan.
+    Labels that are null or name no document are ignored; of several, the greatest counts. An id
+    with several rows gives one, with the least of its texts. Since the ids are bounded they are
+    broadcast, and only the texts of the sample leave the scan.
     """
+    ids = docs.select(doc_id().alias("doc_id")).distinct()
     chosen = (
         labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
         .groupBy(doc_id().alias("doc_id"))
         .agg(F.max(F.col("label").cast("int")).alias("label"))
+        .join(ids.hint("merge"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)
     )
-    return ids_and_bytes(docs).join(F.broadcast(chosen), "doc_id")
+    sample = ids_and_bytes(docs).join(F.broadcast(chosen), "doc_id")
+    return sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def _unused_name() -> str:

@@ -145,9 +145,7 @@ def train_toxicity(
     corpus = ids_and_bytes(docs)
     labels = confirmed.select("doc_id", F.lit(1).alias("label"))
     with scratch.temporary(docs.sparkSession):
-        # One text for each id, so that the sample is bounded even if ids repeat.
-        sample = labelled_sample(docs, labels, max_confirmed)
-        toxic = scratch.written(sample.groupBy("doc_id").agg(F.min("text").alias("text")))
+        toxic = scratch.written(labelled_sample(docs, labels, max_confirmed))
         size = corpus.count()
         vocabulary = _telling_terms(toxic, corpus, size, prior, max_terms)
         start = np.append(np.full(len(vocabulary.terms), _START_WEIGHT), _START_BIAS)

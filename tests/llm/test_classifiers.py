@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmart.llm.features import SparseRows, Tokens, sigmoid
+from deskmart.llm.frames import labelled_sample
 from deskmart.llm.quality import Ftrl, train_quality
 from deskmart.llm.queries import quality_scores, toxicity_scores
 from deskmart.llm.toxicity import NonNegativeRisk, train_toxicity
@@ -53,6 +54,14 @@ def test_quality_is_learnt_across_shards_whatever_the_partitions(spark):
     assert by_id[5] == by_id[6] == pytest.approx(sigmoid(model.bias))
 
 
+def test_a_sample_has_its_size_although_ids_repeat_and_most_labels_name_no_document(spark):
+    docs = frame(spark, [(n % 4, f"text {n:03d}") for n in range(200)])
+    labels = spark.range(1000).selectExpr("id AS doc_id", "1 AS label")
+    sample = labelled_sample(docs, labels, 3).collect()
+    assert len(sample) == len({row.doc_id for row in sample}) == 3
+    assert all(row.text == b"text %03d" % row.doc_id for row in sample)
+
+
 def test_toxic_texts_among_the_unlabelled_are_found(spark):
     # "Qwrtz" with any ending is an insult that is made up for this test.
     documents = [
