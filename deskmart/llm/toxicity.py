@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deskmart.llm.arrays import each_text, in_slices
 from deskmart.llm.features import SparseRows, Tokens, probability, sigmoid, summed_vector
-from deskmart.llm.frames import ids_and_bytes, labelled_sample
+from deskmart.llm.frames import doc_id, ids_and_bytes
 from deskmart.sources import scratch
 
 _BITS = 22
@@ -111,7 +111,7 @@ def _flagged_share(model: np.ndarray, rows: SparseRows) -> tuple[float, np.ndarr
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term of a bounded vocabulary."""
+    """A weight for each term of a vocabulary, which only the number of hashes bounds."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
@@ -131,28 +131,73 @@ def train_toxicity(
     *,
     risk: NonNegativeRisk = NonNegativeRisk(),
     max_confirmed: int = 10_000,
-    max_terms: int = 2_000,
     shard_documents: int = 20_000,
 ) -> ToxicityModel:
     """Learn from all `docs`, of which a share `prior` is toxic, as are those `confirmed` by id.
 
-    At most `max_confirmed` confirmed documents are used, but every document counts as unlabelled.
+    Equal texts count once, since a copy is no new evidence; `prior` is still a share of all rows.
+    At most `max_confirmed` confirmed texts are used, but every text counts as unlabelled.
     Each task fits one classifier to all the former and about `shard_documents` of the latter, and
     the classifiers are averaged. Without confirmed documents, no text is called toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior is a share, not {prior}")
-    corpus = ids_and_bytes(docs)
-    labels = confirmed.select("doc_id", F.lit(1).alias("label"))
+    rows = ids_and_bytes(docs).withColumn("digest", F.unhex(F.md5("text")))
     with scratch.temporary(docs.sparkSession):
-        toxic = scratch.written(labelled_sample(docs, labels, max_confirmed))
-        size = corpus.count()
-        vocabulary = _telling_terms(toxic, corpus, size, prior, max_terms)
-        start = np.append(np.full(len(vocabulary.terms), _START_WEIGHT), _START_BIAS)
-        if not len(vocabulary.terms):
-            return ToxicityModel(vocabulary, start[:-1], start[-1])
-        toxic_rows = _as_matrix(_with_densities(toxic, vocabulary).toArrow())
+        tally = scratch.written(_tally(rows, confirmed))
+        size, prior = _size_and_prior(tally, prior)
+        corpus = _each_text_once(rows, tally)
+        chosen = tally.where("confirmed > 0").select("digest").orderBy("digest")
+        sample = corpus.join(F.broadcast(chosen.limit(max_confirmed)), "digest", "left_semi")
+        toxic = scratch.written(sample.drop("digest"))
+        return _fitted(toxic, corpus.drop("digest"), size, prior, risk, shard_documents)
+
+
+def _tally(rows: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """For each `digest`, the number of its `copies` and how many of them are `confirmed`."""
+    ids = confirmed.select(doc_id().alias("doc_id")).distinct().withColumn("confirmed", F.lit(1))
+    return (
+        rows.join(ids, "doc_id", "left")
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.count("confirmed").alias("confirmed"))
+    )
+
+
+def _size_and_prior(tally: DataFrame, prior: float) -> tuple[int, float]:
+    """The number of distinct texts and their toxic share, if that of all rows is `prior`.
 
+    The confirmed rows stand for all toxic ones, and each of n copies is one nth of a text.
+    """
+    size, rows, confirmed, as_texts = tally.selectExpr(
+        "count(*)", "sum(copies)", "sum(confirmed)", "sum(confirmed / copies)"
+    ).first()
+    return size, min(prior * rows * as_texts / confirmed / size, 1.0) if confirmed else prior
+
+
+def _each_text_once(rows: DataFrame, tally: DataFrame) -> DataFrame:
+    """One row for each digest. Only the texts that have copies are grouped and written down."""
+    repeated = scratch.written(tally.where("copies > 1").select("digest"))
+    originals = (
+        rows.join(repeated, "digest", "left_semi")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
+    )
+    return rows.join(repeated, "digest", "left_anti").unionByName(scratch.written(originals))
+
+
+def _fitted(
+    toxic: DataFrame,
+    corpus: DataFrame,
+    size: int,
+    prior: float,
+    risk: NonNegativeRisk,
+    shard_documents: int,
+) -> ToxicityModel:
+    vocabulary = _telling_terms(toxic, corpus, size, prior)
+    start = np.append(np.full(len(vocabulary.terms), _START_WEIGHT), _START_BIAS)
+    if not len(vocabulary.terms):
+        return ToxicityModel(vocabulary, start[:-1], start[-1])
+    toxic_rows = _as_matrix(_with_densities(toxic, vocabulary).toArrow())
     shards = math.ceil(size / shard_documents)
 
     def learn(shard: pa.Table) -> pa.Table:
@@ -171,9 +216,9 @@ def train_toxicity(
 
 
 def _telling_terms(
-    toxic: DataFrame, corpus: DataFrame, corpus_size: int, prior: float, most: int
+    toxic: DataFrame, corpus: DataFrame, corpus_size: int, prior: float
 ) -> Vocabulary:
-    """The terms that are most surely more common in toxic texts than in the corpus.
+    """All terms that are evidently more common in toxic texts than in the corpus.
 
     Confirmed texts are few, and a model with a weight for every word would learn them by heart.
     """
@@ -187,8 +232,7 @@ def _telling_terms(
         seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
     )
     often_toxic = (seen > usual) & (prior * seen > _LEAST_TOXIC_SHARE * usual)
-    telling = np.flatnonzero(often_toxic & (evidence > _LEAST_EVIDENCE))
-    return Vocabulary(terms[telling[np.argsort(-evidence[telling], kind="stable")[:most]]])
+    return Vocabulary(terms[often_toxic & (evidence > _LEAST_EVIDENCE)])
 
 
 def _document_frequencies(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:

@@ -84,6 +84,35 @@ def test_an_insult_is_learnt_although_many_long_texts_mention_it_once(spark):
     assert rows_of(docs.where(model.score() >= 0.7), "doc_id") == [(n,) for n, _ in toxic]
 
 
+def test_copies_of_one_long_toxic_text_do_not_hide_the_other_toxic_texts(spark):
+    # "Qwrtz" and "vrmpf" are insults that are made up for this test.
+    toxic = [(n, prose(60, n) + (" qwrtz" if n % 2 else " vrmpf") * 3) for n in range(40)]
+    clean = [(100 + n, prose(60, 100 + n)) for n in range(360)]
+    long = prose(4000, 999) + " qwrtz" * 200
+    copies = [(1000 + n, long) for n in range(200)]
+    docs = frame(spark, toxic + clean + copies)
+    model = train_toxicity(docs, frame(spark, toxic[:20] + copies[100:]), 0.4)
+    flagged = rows_of(docs.where(model.score() >= 0.7), "doc_id")
+    assert sorted(flagged) == [(n,) for n, _ in toxic + copies]
+
+    once = frame(spark, toxic + clean + copies[:1])
+    alike = train_toxicity(once, frame(spark, toxic[:20] + copies[:1]), 41 / 401)
+    assert np.array_equal(model.vocabulary.terms, alike.vocabulary.terms)
+
+
+def test_every_telling_term_is_learnt_however_many_there_are(spark):
+    # The numbers below 3000 stand for insults that are made up for this test.
+    insults = [" ".join(map(str, range(n, 3000, 30))) for n in range(30)]
+    # Dots tell the texts apart, where further words could share a hash with an insult.
+    toxic = [(n, insults[n % 30] + "." * n) for n in range(150)]
+    clean = [(200 + n, "fine" + "." * n) for n in range(1350)]
+    docs = frame(spark, toxic + clean)
+    model = train_toxicity(docs, frame(spark, toxic[:120]), 0.1)
+    known = model.vocabulary.densities([b"%d" % n for n in range(3000)])
+    assert len(known.row) == 3000
+    assert sorted(rows_of(docs.where(model.score() >= 0.7), "doc_id")) == [(n,) for n, _ in toxic]
+
+
 @pytest.mark.parametrize("documents", [awkward(), []], ids=["awkward", "none"])
 def test_without_labels_nothing_is_learnt(spark, documents):
     docs = frame(spark, documents)
