@@ -30,7 +30,8 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove the runs of chunks that are all found in documents with smaller ids.
 
-    Runs of fewer than `min_bytes` are common phrases, and stay. So do repeats within one document.
+    Runs of fewer than `min_bytes` are common phrases and stay, unless they are a whole document.
+    Repeats within one document stay too.
     Adds the `removed` byte spans, their `n_removed` bytes and the `kept` bytes.
     """
 
@@ -84,5 +85,6 @@ def _runs_not_among(
     if not any(repeated):
         return []
     changes = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-    runs = offsets_of(list(map(len, chunks)))[changes].reshape(-1, 2)
-    return [(start, end) for start, end in runs.tolist() if end - start >= min_bytes]
+    offsets = offsets_of(list(map(len, chunks)))
+    runs, shortest = offsets[changes].reshape(-1, 2), min(min_bytes, int(offsets[-1]))
+    return [(start, end) for start, end in runs.tolist() if end - start >= shortest]

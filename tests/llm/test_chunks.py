@@ -70,6 +70,16 @@ def test_passages_of_fifty_words_are_caught_wherever_they_stand(spark):
     assert all((n > 0) == (doc_id >= 200) for doc_id, n in rows_of(cut, "doc_id", "n_removed"))
 
 
+def test_a_short_repeat_goes_only_if_it_is_the_whole_document(spark):
+    short = prose(12, 1)
+    longer = f"{short} {prose(40, 2)}"
+    assert len(short.encode()) < 100 and len(chunks_of(short, PASSAGE_CHUNKS)) > 1
+    documents = [(1, short), (2, short), (3, longer), (4, "a"), (5, "a"), (None, short)]
+    expected = [(n, b"" if n in (2, 5) else text.encode()) for n, text in documents]
+    cut = remove_repeated_chunks(frame(spark, documents))
+    assert rows_of(cut, "doc_id", "kept") == ordered(expected)
+
+
 def test_in_the_sample_later_copies_go_and_untouched_texts_stay(spark, sample_tables, sample_texts):
     first = {text: doc_id for doc_id, text in reversed(sample_texts.items())}
     rows = repeated_chunks(spark, sample_tables).collect()
@@ -77,7 +87,7 @@ def test_in_the_sample_later_copies_go_and_untouched_texts_stay(spark, sample_ta
     for row in rows:
         text = sample_texts[row.doc_id]
         assert (row.text == text) == (row.n_removed == 0)
-        assert row.text == "" or first[text] == row.doc_id or row.n_bytes < 100
+        assert row.text == "" or first[text] == row.doc_id
 
 
 def test_containment_weighs_shared_chunks_by_length(spark):
