@@ -1,11 +1,14 @@
 """Finding benchmark passages in a corpus, by a Wu-Manber search over words.
 
-The benchmark is broadcast in blocks of bounded size, and each block takes one scan of the corpus.
-Only the hits leave the scan.
+Tasks divide the benchmark into blocks of bounded size, and write each block's search tables to the
+shared folder, which they reach through `pyarrow.fs`. Each block takes one scan of the corpus. Only
+the hits leave the scan.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, repeat
@@ -13,11 +16,13 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.llm.arrays import each_text, in_slices, offsets_of, ranges, run_starts
 from deskmart.llm.frames import doc_id, ids_and_bytes, text_key, utf8, with_facts
+from deskmart.llm.token_files import _opened
 from deskmart.llm.wu_manber import WuManber
 from deskmart.operators.joins import union_all
 from deskmart.sources import scratch
@@ -30,6 +35,9 @@ _TO_WORDS = bytes(
 _UNKNOWN_WORD = 0
 _BATCH_TEXT_BYTES = 1 << 20
 
+# A task's share of the items is a little under a block, so that it seldom needs a second one.
+_BLOCK_FILL = 0.9
+
 Item = tuple[str | None, bytes]
 
 
@@ -44,11 +52,9 @@ def find_contamination(
     strings. An item without an id hits words but is not listed.
     """
     texts = ids_and_bytes(docs).withColumn("text_key", text_key())
-    items = benchmark.select(F.col("item_id").cast("string"), utf8()).toLocalIterator()
-    hits = union_all(
-        scratch.written(_Windows(block, window).search(texts))
-        for block in _in_blocks(items, block_bytes)
-    )
+    with scratch.temporary(docs.sparkSession) as keep:
+        blocks = _write_blocks(benchmark, window, block_bytes)
+        hits = union_all(keep(_search(texts, block)) for block in blocks)
     facts = hits.groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"),
         *(
@@ -60,16 +66,59 @@ def find_contamination(
     return with_facts(docs, listed, doc_id=doc_id(), text_key=text_key())
 
 
+def _write_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> list[str]:
+    """Have tasks build and store the `_Windows` of each block. Returns one location at least."""
+    spark = benchmark.sparkSession
+    folder = scratch.new_folder(spark)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = _opened(folder)
+        store.create_dir(path)
+        rows = (zip(batch["item_id"].to_pylist(), each_text(batch["text"])) for batch in batches)
+        for block in _in_blocks(chain.from_iterable(rows), block_bytes):
+            # Each attempt has names of its own, so the files of a failed one are never read.
+            name = uuid.uuid4().hex
+            with store.open_output_stream(f"{path}/{name}") as sink:
+                cloudpickle.dump(_Windows(block, window), sink)
+            yield pa.record_batch({"name": [name]})
+
+    # An item without words hits nothing, but gives even an empty benchmark a scan to count words.
+    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).union(
+        spark.range(1, numPartitions=1).select(F.lit(None), F.lit(b""))
+    )
+    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    shares = items.repartition(math.ceil(size / (_BLOCK_FILL * block_bytes)))
+    return [f"{folder}/{row.name}" for row in shares.mapInArrow(build, "name string").collect()]
+
+
+def _search(texts: DataFrame, block: str) -> DataFrame:
+    """What each text holds of the block that is stored at this location."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = _opened(block)
+        with store.open_input_file(path) as source:
+            windows = cloudpickle.load(source)
+        for batch in batches:
+            keys = batch.select(["doc_id", "text_key"])
+            for some in in_slices(each_text(batch["text"]), _BATCH_TEXT_BYTES):
+                own, keys = keys[: len(some)], keys[len(some) :]
+                yield pa.record_batch(dict(zip(own.column_names, own.columns)) | windows.hits(some))
+
+    found = "n_words bigint, hit_words array<bigint>, item_ids array<string>"
+    return texts.mapInArrow(scan, f"doc_id bigint, text_key bigint, {found}")
+
+
 def _in_blocks(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
-    """At least one block. None has over `size` bytes of text, unless it is a single item."""
+    """No block has over `size` bytes of text, unless it is a single item."""
     block, total = [], 0
     for item_id, text in items:
         if block and total + len(text) >= size:
             yield block
             block, total = [], 0
-        block.append((item_id, bytes(text)))
+        block.append((item_id, text))
         total += len(text) + 1
-    yield block
+    if block:
+        yield block
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -99,18 +148,7 @@ class _Windows:
                 (WuManber(windows[order[first]]), np.append(first, len(order)), owners[order])
             )
 
-    def search(self, texts: DataFrame) -> DataFrame:
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = batch.select(["doc_id", "text_key"])
-                for some in in_slices(each_text(batch["text"]), _BATCH_TEXT_BYTES):
-                    own, keys = keys[: len(some)], keys[len(some) :]
-                    yield pa.record_batch(dict(zip(own.column_names, own.columns)) | self._in(some))
-
-        found = "n_words bigint, hit_words array<bigint>, item_ids array<string>"
-        return texts.mapInArrow(scan, f"doc_id bigint, text_key bigint, {found}")
-
-    def _in(self, texts: Sequence[bytes]) -> dict[str, pa.Array]:
+    def hits(self, texts: Sequence[bytes]) -> dict[str, pa.Array]:
         # An unknown word after each text keeps occurrences from crossing into the next.
         known = self._symbols.get
         each = [[*map(known, _words(text), repeat(_UNKNOWN_WORD)), _UNKNOWN_WORD] for text in texts]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -48,6 +49,21 @@ def test_awkward_rows(spark, documents, items, block_bytes):
     assert rows_of(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
 
 
+def test_only_tasks_build_the_search_tables(spark, monkeypatch):
+    caller, build = os.getpid(), WuManber.__init__
+
+    def build_in_a_task(tables, patterns):
+        if os.getpid() == caller:
+            raise AssertionError("tables are built outside a task")
+        build(tables, patterns)
+
+    benchmark = frame(spark, ITEMS).withColumnRenamed("doc_id", "item_id")
+    monkeypatch.setattr(WuManber, "__init__", build_in_a_task)
+    found = find_contamination(frame(spark, awkward()), benchmark, block_bytes=500)
+    expected = ordered(brute_force.contamination(awkward(), ITEMS))
+    assert rows_of(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 6, 10])
 def test_the_search_misses_no_overlapping_occurrence(length):
     text = np.random.default_rng(length).integers(0, 3, 3000)
