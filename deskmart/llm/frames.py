@@ -65,10 +65,14 @@ def tasks_for_bytes(spark: SparkSession, size: int, bytes_per_task: int) -> int:
     return max(math.ceil(size / bytes_per_task), to_fill_cores, 1)
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The measured size of all texts."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def tasks_for_texts(docs: DataFrame, bytes_per_task: int) -> int:
     """`tasks_for_bytes` for the measured size of all texts."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    return tasks_for_bytes(docs.sparkSession, size or 0, bytes_per_task)
+    return tasks_for_bytes(docs.sparkSession, text_bytes(docs), bytes_per_task)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:

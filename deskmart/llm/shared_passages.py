@@ -38,6 +38,9 @@ _ANCHOR_SHARE = 0.64
 # The fewest windows that are worth a passage of their own between two edges.
 _WIDE = 12
 
+# Anchors of so few bytes seldom change from window to window, so turns cut a passage seldom.
+_TURN_GRAM = 8
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SENT_AT_ONCE_BYTES = 8 << 20
 
@@ -78,6 +81,35 @@ def shared_passages(
     )
 
 
+def in_turn(passages: DataFrame, length: int, turn: int, turns: int) -> DataFrame:
+    """The pieces of `passages` whose windows belong to one of several `turns`, counted from 0.
+
+    A piece has its own `text` and `offset`. Every window lies in exactly one piece of one turn.
+    That turn follows from its bytes alone, so equal windows always meet.
+    """
+    gram = min(_TURN_GRAM, length)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, rows, spans = batch["text"].to_pylist(), np.arange(len(batch)), []
+            for some in in_slices(texts):
+                runs, rows = _runs(some, rows, length, gram), rows[len(some) :]
+                taken = runs["anchor"] % turns == turn
+                first = run_starts(runs["doc_id"], taken)
+                starts = runs["start"][first].astype(np.int64)
+                ends = starts + np.add.reduceat(runs["windows"], first, dtype=np.int64) + length - 1
+                spans.append(np.column_stack([runs["doc_id"][first], starts, ends])[taken[first]])
+            if spans:
+                spans = np.concatenate(spans)
+                others = batch.drop_columns("text").take(spans[:, 0])
+                columns = dict(zip(others.schema.names, others.columns))
+                columns["offset"] = others["offset"].to_numpy() + spans[:, 1]
+                columns["text"] = [texts[row][start:end] for row, start, end in spans.tolist()]
+                yield pa.RecordBatch.from_pydict(columns, batch.schema)
+
+    return passages.mapInArrow(pieces, passages.schema)
+
+
 def window_anchors(data: bytes, length: int, gram: int) -> np.ndarray:
     """For each window, the least hash of `gram` bytes in it. Both are found by doubling.
 

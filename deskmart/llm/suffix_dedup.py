@@ -2,17 +2,21 @@
 
 The task is that of Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022).
 Passages that occur many times enter the suffix array once, for the first document that has them.
+The suffixes are sorted in turns, so that the disk in use does not depend on how many they are.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.llm import spans
 from deskmart.llm.difference_cover import repeated_spans
-from deskmart.llm.frames import doc_id, ids_and_bytes, let, text_key, with_facts
-from deskmart.llm.shared_passages import shared_passages
+from deskmart.llm.frames import doc_id, ids_and_bytes, let, text_bytes, text_key, with_facts
+from deskmart.llm.shared_passages import in_turn, shared_passages
+from deskmart.operators.joins import union_all
 from deskmart.sources import scratch
 
 # Shared text is cut at one anchor in so many, which makes most of a copy equal passages.
@@ -24,6 +28,11 @@ _BLOCKS_PER_ANCHOR_BUCKET = 6
 # A longer passage goes on as several that overlap, so that none can overfill a block.
 _PASSAGE_WINDOWS = 4096
 
+# Sorting needs some fifteen bytes of disk for each byte. So a turn takes only this share of the
+# corpus, unless that is too few blocks to be worth a turn's shuffles.
+_TURN_SHARE = 1 / 24
+_FEWEST_BLOCKS_PER_TURN = 16
+
 
 def remove_repeated_substrings(
     docs: DataFrame, *, length: int = 50, block_bytes: int = 1 << 20
@@ -38,10 +47,12 @@ def remove_repeated_substrings(
         raise ValueError("the length of a repeat must be positive")
     texts = ids_and_bytes(docs).where("doc_id IS NOT NULL").withColumn("text_key", text_key())
     bucket_bytes = _BLOCKS_PER_ANCHOR_BUCKET * block_bytes
+    turn_bytes = max(_TURN_SHARE * text_bytes(texts), _FEWEST_BLOCKS_PER_TURN * block_bytes)
     with scratch.temporary(docs.sparkSession) as keep:
         occurrences, owners, contested = _narrowed(texts, length, bucket_bytes)
-        repeats = repeated_spans(contested, length, block_bytes=block_bytes).selectExpr(
-            "key.digest", "key.offset + start AS start", "key.offset + end AS end"
+        turns = max(math.ceil(text_bytes(contested) / turn_bytes), 1)
+        repeats = union_all(
+            _repeats(contested, length, block_bytes, turn, turns) for turn in range(turns)
         )
         removed = keep(_by_document(occurrences, owners, repeats))
     return spans.cut_out(with_facts(docs, removed, doc_id=doc_id(), text_key=text_key()))
@@ -55,18 +66,33 @@ def _narrowed(
     That is what a passage may share with a different one. Its own copies need no sorting.
     """
     with scratch.temporary(texts.sparkSession) as keep:
-        found = _shared_parts(texts, length, _ANCHORS_PER_PASSAGE, bucket_bytes)
-        found = scratch.written(found.selectExpr("*", "unhex(left(sha2(text, 256), 32)) AS digest"))
-        distinct = scratch.written(
-            found.groupBy("digest", "text")
-            .agg(F.min("doc_id").alias("owner"))
-            .withColumn("doc_id", F.monotonically_increasing_id())
-        )
+        with scratch.temporary(texts.sparkSession) as keep_for_now:
+            found = _shared_parts(texts, length, _ANCHORS_PER_PASSAGE, bucket_bytes)
+            digest = "unhex(left(sha2(text, 256), 32)) AS digest"
+            found = scratch.written(found.selectExpr("*", digest))
+            distinct = keep_for_now(
+                found.groupBy("digest", "text")
+                .agg(F.min("doc_id").alias("owner"))
+                .withColumn("doc_id", F.monotonically_increasing_id())
+            )
+            occurrences = keep(found.drop("text"))
         contested = _shared_parts(distinct, length, None, bucket_bytes)
-        return (
-            keep(found.drop("text")),
-            keep(distinct.selectExpr("digest", "owner AS doc_id")),
-            keep(contested.selectExpr("struct(digest, offset) AS key", "owner", "text AS data")),
+        contested = keep(contested.select("digest", "offset", "owner", "text"))
+        return occurrences, keep(distinct.selectExpr("digest", "owner AS doc_id")), contested
+
+
+def _repeats(
+    contested: DataFrame, length: int, block_bytes: int, turn: int, turns: int
+) -> DataFrame:
+    """The spans of passages that one turn finds repeated. Nothing else of it stays on disk."""
+    with scratch.temporary(contested.sparkSession) as keep:
+        if turns > 1:
+            contested = scratch.written(in_turn(contested, length, turn, turns))
+        passages = contested.selectExpr("struct(digest, offset) AS key", "owner", "text AS data")
+        return keep(
+            repeated_spans(passages, length, block_bytes=block_bytes).selectExpr(
+                "key.digest", "key.offset + start AS start", "key.offset + end AS end"
+            )
         )
 
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from deskmart.llm import suffix_dedup
 from deskmart.llm.difference_cover import count_smaller, repeated_spans
 from deskmart.llm.queries import repeated_substrings
 from deskmart.llm.shared_passages import window_anchors
@@ -31,6 +32,25 @@ def test_awkward_rows_and_a_line_that_most_documents_have(spark):
     assert rows_of(cut, "doc_id", "removed", "kept") == expected
 
 
+def test_much_shared_text_is_sorted_a_part_at_a_time(spark, monkeypatch):
+    # Made up for the test: excerpts of one text, which overlap without being equal.
+    chance = random.Random(0)
+    source = "".join(chance.choices("abcdefghij é", k=15_000))
+    starts = chance.sample(range(len(source) - 120), 420)
+    documents = [(n, source[at : at + chance.randint(60, 120)]) for n, at in enumerate(starts)]
+    suffixes = []
+
+    def counted(passages, length, **options):
+        suffixes.append(passages.selectExpr(f"sum(length(data) - {length} + 1)").first()[0])
+        return repeated_spans(passages, length, **options)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_spans", counted)
+    cut = remove_repeated_substrings(frame(spark, documents), block_bytes=2_000)
+    expected = ordered(brute_force.without_repeats(documents, 50))
+    assert rows_of(cut, "doc_id", "removed", "kept") == expected
+    assert max(suffixes) < 0.6 * sum(suffixes)
+
+
 @pytest.mark.parametrize("length", [3, 8, 18, 50, 61])
 def test_the_suffix_array_alone_finds_all_repeats_at_any_depth(spark, length):
     # Few letters and long runs make prefixes that differ late, and some that are very frequent.
