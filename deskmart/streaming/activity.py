@@ -11,8 +11,8 @@ from deskmart.functions import kpis, text, times
 from deskmart.operators.conform import with_lookup_ids
 from deskmart.operators.joins import lookup
 from deskmart.operators.sessions import with_sessions
+from deskmart.operators.sizing import held
 from deskmart.schemas import SUPPORT_AREA, TableSpec, in_blocks
-from deskmart.sources import scratch
 from deskmart.sources.registry import active_source
 from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.deliveries import DIGEST, unseen_payloads
@@ -76,7 +76,7 @@ class HourlyKpiStream(TopicJob):
         if not source.active:
             return
         counted = self.warehouse.table(COUNTED_PAYLOADS)
-        with scratch.cached(unseen_payloads(batch.records, counted)) as new:
+        with held(unseen_payloads(batch.records, counted)) as new:
             hours = (
                 with_lookup_ids(new, self.feed, source, self.warehouse, [SUPPORT_AREA])
                 .withColumns({"begun": self.feed.read_date("contact_date"), **self.feed.measures()})
@@ -135,7 +135,7 @@ class AgentSessionStream(TopicJob):
             near = _near(sessions.matching(contacts.select("agent_code")), contacts)
             parts = parts.unionByName(near.selectExpr("*", "true AS stored"))
 
-        with scratch.cached(parts):
+        with held(parts) as parts:
             placed = with_sessions(
                 parts,
                 ["agent_code"],

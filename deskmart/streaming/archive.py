@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmart.operators.ordered import Ordered, max_before
 from deskmart.operators.ranking import highest, latest
+from deskmart.operators.sizing import held
 from deskmart.schemas import STREAM_ARCHIVE, TableSpec, in_blocks
 from deskmart.sources import scratch
 from deskmart.sources.table import StoredTable
@@ -101,7 +102,7 @@ class RisingArchiveStream(TopicJob):
             .add(mark=max_before("archive_id"))
             .where("mark IS NULL OR archive_id > mark")
         )
-        with scratch.cached(rising.rows) as kept:
+        with held(rising.rows) as kept:
             self.warehouse.table(RISING_OFFSETS).commit(upserted=kept)
             archive.commit(inserted=kept, notes={_MARK_NOTE: batch.highest_serial})
 
@@ -128,7 +129,7 @@ def upsert_messages(warehouse: Warehouse, rows: DataFrame, highest_serial: int)
     """Archive one row per serial. Most lie above all archived ones, and are simply appended."""
     archive = warehouse.table(STREAM_ARCHIVE)
     mark = _mark(archive)
-    with scratch.cached(rows.select(*STREAM_ARCHIVE.columns)) as rows:
+    with held(rows.select(*STREAM_ARCHIVE.columns)) as rows:
         earlier = rows.where(f"archive_id <= {mark}").select("archive_id")
         archive.rewrite(
             archive.parts_of(earlier),

@@ -14,8 +14,8 @@ from deskmart.operators.figures import figures_of
 from deskmart.operators.joins import lookup
 from deskmart.operators.next_greater import next_greater
 from deskmart.operators.ranking import latest
+from deskmart.operators.sizing import held
 from deskmart.schemas import TICKET_LINES, TableSpec, in_blocks
-from deskmart.sources import scratch
 from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.jobs import AggregateJob, MessageBatch, TopicJob
 
@@ -111,7 +111,7 @@ class TicketStateStream(TopicJob):
             F.expr("min(sent_at) AS first_sent_at"),
             F.expr("min(sent_at) FILTER (WHERE ticket_status = 'RESOLVED') AS first_resolved_at"),
         )
-        with scratch.cached(serials.join(known, pair, "left")) as serials:
+        with held(serials.join(known, pair, "left")) as serials:
             states = self.warehouse.table(TICKET_STATES)
             news = serials.selectExpr(
                 "*",
@@ -156,7 +156,7 @@ class TransferFollowupStream(TopicJob):
         events = arrived.unionByName(nearby).selectExpr(
             "ticket_number AS key", "msg_offset AS id", "time", "serial AS value", "is_transfer"
         )
-        with scratch.cached(events):
+        with held(events) as events:
             transfers = events.where(f"is_transfer AND time <= {last}")
             answers = next_greater(transfers, _possible_answers(events, transfers))
             in_time = f"next_time - time <= {FOLLOWUP_DEADLINE}"

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deskmart.operators.sizing import SLICE_ROWS_SETTING
 from deskmart.plans.load_health import load_audit_reconcile
 from deskmart.schemas import STREAM_ARCHIVE, STREAM_MESSAGES
 from deskmart.session import session_with
@@ -154,6 +155,21 @@ def test_a_running_archive_takes_messages_as_they_come_and_counts_its_runs(spark
     ]
 
 
+def test_a_large_batch_is_not_read_from_the_cache(spark, tmp_path):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "4"})
+    stream = stream_files(session, str(tmp_path / "topic"), STREAM_MESSAGES)
+    with executed_plans(session) as plans:
+        for offsets in (range(40), range(40, 80)):
+            batch = [message(n, xml_payload(n % 60, n)) for n in offsets]
+            deliver(tmp_path / "topic", STREAM_MESSAGES, batch)
+            job = archive.ArchiveStream(Warehouse(session, tmp_path / "out"))
+            job.catch_up(stream)
+    assert sorted(job.delivered().collect()) == sorted(
+        (n % 60, n, xml_payload(n % 60, n), n, 1 + n // 60, 1 + n % 60 // 40) for n in range(20, 80)
+    )
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_a_job_that_needs_order_refuses_a_batch_from_the_past(spark, tmp_path):
     for offset in (7, 3):
         deliver(tmp_path / "topic", STREAM_MESSAGES, [message(offset, xml_payload(offset, 1))])
