@@ -17,7 +17,7 @@ from deskmart.feeds import Feed, XmlFeed
 from deskmart.loads.mart_load import MartLoad
 from deskmart.loads.stewardship import add_requested_names
 from deskmart.operators.conform import IS_COMPLETE, with_identity, with_lookup_ids
-from deskmart.operators.joins import lookup, union_all
+from deskmart.operators.joins import Sieve, lookup, union_all
 from deskmart.operators.ranking import highest
 from deskmart.schemas import DIMENSIONS, MART, STREAM_ARCHIVE, TICKET
 from deskmart.sources import scratch
@@ -79,8 +79,10 @@ def fill_missing_ids(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> Dat
     gaps = mart.read().where(" OR ".join(f"{name} IS NULL" for name in _IDS))
     gained = " + ".join(f"int({name} IS NULL AND new_{name} IS NOT NULL)" for name in _IDS)
     with scratch.temporary(warehouse.spark) as keep:
+        records = union_all(_resolved_records(warehouse, *each) for each in zip(feeds, sources))
         resolved = scratch.written(
-            union_all(_resolved_records(warehouse, *each) for each in zip(feeds, sources))
+            Sieve(gaps.select(*_CONTENT), like=records)
+            .candidates(records)
             .groupBy(*_CONTENT)
             .agg(*(F.max(name).alias(f"new_{name}") for name in _IDS))
             .join(gaps.select(*_CONTENT).distinct(), list(_CONTENT), "left_semi")

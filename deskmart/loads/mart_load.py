@@ -18,7 +18,9 @@ from deskmart.operators import history
 from deskmart.operators.conform import conform
 from deskmart.operators.figures import written_with_figures
 from deskmart.operators.ids import with_slots
+from deskmart.operators.joins import Sieve
 from deskmart.operators.ranking import highest
+from deskmart.operators.sizing import is_small
 from deskmart.schemas import ACTIVE_PART, CONFORMED_COLUMNS, MART, OPEN_END, TICKET
 from deskmart.sources import registry, scratch
 from deskmart.sources.table import Notes, StoredTable
@@ -128,6 +130,8 @@ class MartLoad:
         conformed = conform(batch.records, self.feed, self.source, self.warehouse)
         incoming, staged = with_slots(conformed.select(*CONFORMED_COLUMNS), parts=TICKET_PARTS)
         active = self.source.own(self.mart.read(staged["parts"])).where("active_flag = 1")
+        if not is_small(active):
+            active = Sieve(incoming.select(*TICKET), like=active).candidates(active)
         routed, figures = written_with_figures(
             history.route(incoming, active), parts=UPDATED_PARTS, **COUNTS
         )
@@ -165,4 +169,5 @@ def commit_versions(
         parts,
         lambda stored: history.expire(stored, endings).unionByName(inserted),
         {**notes, _LAST_ID_NOTE: last_id + slots},
+        touching=endings.select(*TICKET),
     )

@@ -135,6 +135,7 @@ def upsert_messages(warehouse: Warehouse, rows: DataFrame, highest_serial: int)
             archive.parts_of(earlier),
             lambda stored: stored.join(earlier, "archive_id", "left_anti").unionByName(rows),
             {_MARK_NOTE: max(mark, highest_serial)},
+            touching=earlier,
         )
 
 

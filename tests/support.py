@@ -95,6 +95,12 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.append(store.execution(number).get().physicalPlanDescription())
 
 
+def bytes_shuffled_so_far(spark: SparkSession) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def jobs_so_far(spark: SparkSession) -> int:
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
 

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 
 from deskmart.defaults import CSV_FEED
 from deskmart.loads.publication import leftovers
+from deskmart.operators import joins
 from deskmart.schemas import AGENTS, TICKET_LINES, TableSpec, in_blocks
 from deskmart.session import session_with
 from deskmart.sources import scratch, table, topic
@@ -77,6 +78,25 @@ def test_appended_folders_are_merged_and_a_change_rewrites_only_its_part(
     assert all("part=1" in file for file in stock.matching(amounts(spark, {4: 1})).inputFiles())
 
 
+def test_a_crowded_sieve_loses_no_row_and_copied_parts_are_merged(
+    large_scale_spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    monkeypatch.setattr(table, "FILES_PER_MERGE", 2)
+    spec = TableSpec("stock", STOCK.ddl, STOCK.key, parted_by=in_blocks("item", width=100))
+    stock = Warehouse(large_scale_spark, tmp_path).table(spec)
+    expected = dict.fromkeys([None, *range(200)], 0)
+    stock.replace(amounts(large_scale_spark, expected))
+    for step in range(1, 5):
+        changes = dict.fromkeys([None, *range(step, 200, 7)], step)
+        gone = amounts(large_scale_spark, {7 * step: expected.pop(7 * step)})
+        stock.commit(upserted=amounts(large_scale_spark, changes), deleted=gone)
+        expected |= changes
+        found = stock.read().collect()
+        assert (len(found), dict(found)) == (len(expected), expected)
+        assert len(stock.read().inputFiles()) <= 4
+
+
 def test_a_copied_warehouse_reads_its_own_files_and_only_their_maker_removes_any(spark, tmp_path):
     original, copy = Warehouse(spark, tmp_path / "original"), Warehouse(spark, tmp_path / "copy")
     original.publish(STOCK, amounts(spark, {1: 1, 5: 1}))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import shutil
 from unittest.mock import patch
@@ -10,13 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from deskmart.loads import backfill, publication, runs, stewardship
+from deskmart.operators.sizing import SLICE_ROWS_SETTING
 from deskmart.schemas import AGENTS, MART, STORED_TABLES
+from deskmart.session import session_with
 from deskmart.sources.files import Folder
 from deskmart.sources.plain import REPLACED, put_plain_table
 from deskmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import csv_line, ticket_file
-from tests.support import Crash, assert_same_rows, files_in, rows_of
+from tests.support import Crash, assert_same_rows, bytes_shuffled_so_far, files_in, rows_of
 
 NEW_HIRE = dict(dimension="agent", source_id=3, name="EVA", first_name="E", last_name="V")
 
@@ -43,6 +46,32 @@ def test_an_added_name_is_filled_into_all_versions_once(spark, tmp_path):
     assert sorted(kept.collect()) == [(1, "added", 36), (2, "duplicate", None)]
 
 
+def test_a_load_and_a_backfill_do_not_shuffle_the_versions_they_leave_alone(spark, tmp_path):
+    settings = {SLICE_ROWS_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = session_with(spark, settings)
+    versions = [
+        made_up.version(n, n, source_hash_key=hashlib.md5(b"%d" % n).hexdigest())
+        | dict(agent_id=1, support_area_id=1, customer_type_id=1)
+        for n in range(1, 20_001)
+    ]
+    desk = made_up.warehouse(
+        tmp_path,
+        interaction_mart=versions,
+        ticket_lines=ticket_file(1, csv_line(1, agent="EVA")),
+        dimension_requests=[{"request_id": 1, **NEW_HIRE}],
+    )
+    warehouse = Warehouse(session, desk)
+    warehouse.table(MART).compact()
+    untouched = rows_of(warehouse.versions().where("mart_id > 1"))
+
+    before = bytes_shuffled_so_far(spark)
+    (filled,) = backfill.late_dimension_backfill(session, desk, output=desk).collect()
+    assert 0 < bytes_shuffled_so_far(spark) - before < 8 * len(versions)
+    assert (filled.source_system_identifier, filled.agent_id) == ("ORV&TEL - 1", 36)
+    assert warehouse.versions().count() == len(versions) + 1
+    assert_same_rows(warehouse.interactions().where("agent_id = 1"), untouched)
+
+
 def test_names_that_are_stored_twice_are_reported_and_stop_nothing(spark, tmp_path, caplog):
     desk = made_up.warehouse(
         tmp_path,
