late_dimension_backfill: scan rewritten parts once per commit

Symptom: Every commit to a large table scanned the rewritten parts twice, for the rows it may change and for the rest, and a load scanned them a third time for hot keys.
Evidence: On 0.10 GB the query read 25,876,756 rows; its four mart commits and their hot-key searches read 7.5 million mart rows to rewrite 2.9 million.
Fix: One scan copies the untouched rows and sets the others aside, and the change reads only those. Closed versions bypass the expiry join. A commit that may touch over a quarter of the rows keeps the two scans instead of writing them twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1813 -> 1627 s, shuffle 3.97 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 5.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 250 -> 250 MB; at 6 GB of input CPU 6257 -> 5881 s, shuffle 25.93 -> 26.26 GB, spill 0.00 -> 0.00 GB, read 54.25 -> 31.64 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1618 -> 1669 s, shuffle 3.98 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 5.31 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 250 -> 250 MB.

@@ -169,5 +169,5 @@ def commit_versions(
         parts,
         lambda stored: history.expire(stored, endings).unionByName(inserted),
         {**notes, _LAST_ID_NOTE: last_id + slots},
-        touching=endings.select(*TICKET),
+        touching=endings.selectExpr(*TICKET, "1 AS active_flag"),
     )

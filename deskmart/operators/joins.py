@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.operators import sizing
+from deskmart.operators.figures import written_with_figures
 from deskmart.sources import scratch
 
 # Only so many keys are salted. Each of the others has a smaller share of the rows than one in as
@@ -74,19 +75,26 @@ class Sieve:
         self._word = F.expr(f"shiftright({key}, 32) & {_SIEVE_WORDS - 1} AS _word")
         self._passes = F.expr(f"(({bits}) & ~ifnull(_bits, 0L)) = 0")
         words = keys.groupBy(self._word).agg(F.expr(f"bit_or({bits}) AS _bits"))
-        self._words = F.broadcast(scratch.written(words))
+        words, figures = written_with_figures(words, bits="coalesce(sum(bit_count(_bits)), 0)")
+        self._words, self._bits_set = F.broadcast(words), figures["bits"]
+
+    def share_of(self, rows: DataFrame) -> float:
+        """Roughly what share of `rows` are candidates, true or false, with one row for each key."""
+        by_chance = (self._bits_set / (64 * _SIEVE_WORDS)) ** _BITS_PER_KEY
+        return by_chance + self._bits_set / _BITS_PER_KEY / sizing.estimated_rows(rows)
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """All rows, each with `_candidate` to tell its kind."""
+        with_bits = rows.select("*", self._word).join(self._words, "_word", "left")
+        return with_bits.select(*rows.columns, self._passes.alias("_candidate"))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, with null as a value, and a few more."""
-        return self._where(rows, self._passes)
+        return self.marked(rows).where("_candidate").drop("_candidate")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rest, which certainly have none."""
-        return self._where(rows, ~self._passes)
-
-    def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
-        with_bits = rows.select("*", self._word).join(self._words, "_word", "left")
-        return with_bits.where(condition).select(*rows.columns)
+        return self.marked(rows).where("NOT _candidate").drop("_candidate")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

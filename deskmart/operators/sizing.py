@@ -38,6 +38,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def estimated_rows(rows: DataFrame) -> int:
+    """Roughly how many `rows` there are, by their `estimated_bytes`; one at least."""
+    return estimated_bytes(rows) // _BYTES_PER_ROW + 1
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within spark.sql.autoBroadcastJoinThreshold."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -12,7 +12,7 @@ import re
 import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,11 @@ FOLDERS_PER_MERGE = 8
 # A part that is copied without a shuffle gains a file each time. With so many, it is shuffled.
 FILES_PER_MERGE = 8
 
+# Up to this share of a rewrite's rows wait in a part of their own until they are changed. Writing
+# more of them twice would cost more than the second scan that it saves.
+ASIDE_SHARE = 0.25
+_ASIDE = "_aside"
+
 # Copied rows come part by part, so tasks need not sort them before they write.
 _COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
@@ -163,17 +168,23 @@ class StoredTable:
         generations |= {each.part: -1 for each in replaced}
         whole = parts is None or any(each.part is None for each in replaced)
 
+        commit = self._folder.new_name(f"{self.spec.name}/data/{self.version + 1}-")
         stored, in_place = self._scan(replaced), []
         scattered = [self._scan(crowded)] if crowded else []
+        is_sieved = touching is not None and not is_small(stored)
         with ExitStack() as stack:
-            if touching is not None and not is_small(stored):
+            if is_sieved:
                 stack.enter_context(scratch.temporary(self.spark))
                 sieve, tidy = Sieve(touching, like=stored), _with_few_files(replaced, stored)
-                stored = sieve.candidates(stored)
-                in_place = [sieve.others(self._scan(tidy))] if tidy else []
-                scattered.append(sieve.others(self._scan(replaced - tidy)))
-            rows = change(stored).selectExpr(*self.spec.casts)
-            written = self._write(union_all([rows, *scattered]), in_place)
+                if self.spec.parted_by and sieve.share_of(stored) <= ASIDE_SHARE:
+                    stored = stack.enter_context(self._sifted(commit, sieve, replaced, tidy))
+                else:
+                    stored = sieve.candidates(stored)
+                    in_place = [sieve.others(self._scan(tidy))] if tidy else []
+                    scattered.append(sieve.others(self._scan(replaced - tidy)))
+            rows = union_all([change(stored).selectExpr(*self.spec.casts), *scattered])
+            self._write(commit, rows, in_place, self.spec.part, gather=is_sieved)
+        written = self._parts_in(commit) if self.spec.parted_by else {None: commit}
         folders = [each for each in others if each not in crowded] + [
             DataFolder(path, part, generations.get(part, -1 if whole else 0))
             for part, path in written.items()
@@ -222,23 +233,43 @@ class StoredTable:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.types.items()]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _write(self, rows: DataFrame, in_place: Sequence[DataFrame]) -> dict[str | None, str]:
-        """Write a new folder, and tell the path of each part in it.
+    @contextmanager
+    def _sifted(
+        self, commit: str, sieve: Sieve, folders: set[DataFolder], tidy: set[DataFolder]
+    ) -> Iterator[DataFrame]:
+        """The sieve's candidates in `folders`, set aside by the scan that copies the other rows."""
+        scattered = sieve.marked(self._scan(folders - tidy))
+        in_place = [sieve.marked(self._scan(tidy))] if tidy else []
+        self._write(commit, scattered, in_place, f"if(_candidate, '{_ASIDE}', {self.spec.part})")
+        aside = f"{commit}/part={_ASIDE}"
+        try:
+            yield self._scan([DataFolder(aside)] if self._folder.exists(aside) else [])
+        finally:
+            self._folder.remove_own(aside)
+
+    def _write(
+        self,
+        commit: str,
+        rows: DataFrame,
+        in_place: Sequence[DataFrame],
+        part: str,
+        gather: bool = False,
+    ) -> None:
+        """Add rows to the folder of a commit, each to the part that the SQL `part` names.
 
         The rows `in_place` are written too. They are read part by part, and so need no shuffle.
+        With `gather`, even few `rows` are shuffled, so that a part gains only one file from them.
         """
-        name = self._folder.new_name(f"{self.spec.name}/data/{self.version + 1}-")
         if not self.spec.parted_by:
-            union_all([rows, *in_place]).write.parquet(self._folder.path(name))
-            return {None: name}
-        part = F.expr(self.spec.part)
-        parted = rows.withColumn("part", part)
-        if not is_small(rows):
+            union_all([rows, *in_place]).write.parquet(self._folder.path(commit))
+            return
+        columns = [*self.spec.columns, f"{part} AS part"]
+        parted = rows.selectExpr(*columns)
+        if gather or not is_small(rows):
             parted = parted.hint("rebalance", "part")
-        parted = union_all([parted, *(each.withColumn("part", part) for each in in_place)])
+        parted = union_all([parted, *(each.selectExpr(*columns) for each in in_place)])
         with lent_settings(parted.sparkSession, _COPY_SETTINGS if in_place else {}):
-            parted.write.partitionBy("part").parquet(self._folder.path(name))
-        return self._parts_in(name)
+            parted.write.mode("append").partitionBy("part").parquet(self._folder.path(commit))
 
     def _parts_in(self, commit: str) -> dict[str | None, str]:
         names = (name for name in self._folder.names_in(commit) if name.startswith("part="))

@@ -101,6 +101,20 @@ def bytes_shuffled_so_far(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended: how many rows each of its stages has read from tables."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = jobs_so_far(spark)
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, jobs_so_far(spark)))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # Spark forgets first the stages that it has skipped, and those have read nothing.
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def jobs_so_far(spark: SparkSession) -> int:
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
 

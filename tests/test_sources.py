@@ -3,6 +3,7 @@ from __future__ import annotations
 import gzip
 import random
 import shutil
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -23,7 +24,7 @@ from deskmart.sources.local import local_rows
 from deskmart.sources.table import ConcurrentWriteError
 from deskmart.sources.warehouse import Warehouse
 from tests import made_up
-from tests.support import Crash, crash_before_commit, files_in, rows_of
+from tests.support import Crash, crash_before_commit, files_in, rows_of, rows_read
 
 STOCK = TableSpec(
     "stock", "item bigint, amount bigint", key=("item",), parted_by=in_blocks("item", width=4)
@@ -97,6 +98,41 @@ def test_a_crowded_sieve_loses_no_row_and_copied_parts_are_merged(
         assert len(stock.read().inputFiles()) <= 4
 
 
+@pytest.mark.parametrize(("changed", "scans"), [(3, 1), (2_000, 2)])
+def test_a_commit_scans_once_unless_it_would_write_many_rows_twice(
+    large_scale_spark, tmp_path, changed, scans
+):
+    spec, size = TableSpec("stock", STOCK.ddl, STOCK.key, parted_by=in_blocks("item")), 20_000
+    stock = Warehouse(large_scale_spark, tmp_path).table(spec)
+    stock.replace(large_scale_spark.range(size).selectExpr("id AS item", "0 AS amount"))
+    changes = dict.fromkeys(range(changed), 1)
+    with rows_read(large_scale_spark) as counts:
+        stock.commit(upserted=amounts(large_scale_spark, changes))
+    assert sum(counts) // size == scans
+    assert len(stock.read().inputFiles()) == 2
+    assert sorted(stock.read().collect()) == [(item, changes.get(item, 0)) for item in range(size)]
+
+
+@pytest.mark.parametrize("share", [0, float("inf")], ids=["two scans", "one scan"])
+def test_null_keys_and_repeated_rows_fare_alike_however_a_commit_scans(
+    large_scale_spark, tmp_path, monkeypatch, share
+):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    monkeypatch.setattr(table, "FILES_PER_MERGE", 2)
+    monkeypatch.setattr(table, "ASIDE_SHARE", share)
+    spec = TableSpec("stock", STOCK.ddl, STOCK.key, parted_by=in_blocks("item", width=100))
+    stock = Warehouse(large_scale_spark, tmp_path).table(spec)
+    start = amounts(large_scale_spark, dict.fromkeys([None, *range(150)]))
+    stock.replace(start.union(start))
+    expected = stock.read().collect()
+    for changes in ({199: 1}, dict.fromkeys(range(0, 150, 7), 2), {None: 3}):
+        stock.commit(upserted=amounts(large_scale_spark, changes))
+        expected = [*(row for row in expected if row[0] not in changes), *changes.items()]
+        assert Counter(stock.read().collect()) == Counter(expected)
+        assert len(stock.read().inputFiles()) <= 4
+    assert {path.name for path in tmp_path.rglob("part=*")} == {"part=0", "part=1"}
+
+
 def test_a_copied_warehouse_reads_its_own_files_and_only_their_maker_removes_any(spark, tmp_path):
     original, copy = Warehouse(spark, tmp_path / "original"), Warehouse(spark, tmp_path / "copy")
     original.publish(STOCK, amounts(spark, {1: 1, 5: 1}))
