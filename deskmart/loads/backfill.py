late_dimension_backfill: reuse its scans of the mart

Symptom: The backfill scanned the whole mart four times for the versions that lack an id, and twice for the highest mart_id.
Evidence: On 0.10 GB four steps each read all 1.8 million versions to use 53 thousand of them, and two steps read 1.2 million for the same maximum.
Fix: The versions that lack an id are written down once and read from there. The loads are handed the highest id that is already known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1813 -> 1627 s, shuffle 3.97 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 5.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 250 -> 250 MB; at 6 GB of input CPU 6257 -> 5881 s, shuffle 25.93 -> 26.26 GB, spill 0.00 -> 0.00 GB, read 54.25 -> 31.64 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1618 -> 1669 s, shuffle 3.98 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 5.31 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 250 -> 250 MB.

@@ -43,7 +43,7 @@ def late_dimension_backfill(
     warehouse = Warehouse(spark, location).writing_to(output)
     last_old_id = highest(warehouse.versions(), "mart_id")
     for feed in feeds:
-        MartLoad(warehouse, feed, load_time).run()
+        MartLoad(warehouse, feed, load_time, highest_id=last_old_id).run()
     add_requested_names(warehouse, max(load_time, STEWARD_TIME))
     return fill_missing_ids(warehouse, feeds).selectExpr(
         *TICKET,
@@ -79,6 +79,8 @@ def fill_missing_ids(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> Dat
     gaps = mart.read().where(" OR ".join(f"{name} IS NULL" for name in _IDS))
     gained = " + ".join(f"int({name} IS NULL AND new_{name} IS NOT NULL)" for name in _IDS)
     with scratch.temporary(warehouse.spark) as keep:
+        # The sieve, both joins and the search for hot keys all read these versions.
+        gaps = scratch.written(gaps)
         records = union_all(_resolved_records(warehouse, *each) for each in zip(feeds, sources))
         resolved = scratch.written(
             Sieve(gaps.select(*_CONTENT), like=records)

@@ -64,15 +64,24 @@ class MartLoad:
     source's next load, whatever its run id, first does the last steps that it finds undone.
     The mart is opened before the cursor is read, so a load that another has overtaken fails
     instead of putting older versions over newer ones.
+
+    A caller that has looked up the mart's `highest_id` can save its first load that scan.
     """
 
     def __init__(
-        self, warehouse: Warehouse, feed: Feed, load_time: datetime, run_id: str | None = None
+        self,
+        warehouse: Warehouse,
+        feed: Feed,
+        load_time: datetime,
+        run_id: str | None = None,
+        *,
+        highest_id: int | None = None,
     ):
         self.warehouse = warehouse
         self.feed = feed
         self.load_time = load_time
         self.run_id = run_id
+        self.highest_id = highest_id
         self.mart = warehouse.table(MART)
         self.source = registry.active_source(warehouse, feed.source_name)
         self._note = f"last load of source {self.source.id}"
@@ -147,19 +156,25 @@ class MartLoad:
                 "true AS is_first",
             )
             notes = {self._note: receipt.as_note()}
-            commit_versions(self.mart, dated, staged["slots"], parts, notes)
+            commit_versions(self.mart, dated, staged["slots"], parts, notes, self.highest_id)
         return receipt
 
 
 def commit_versions(
-    mart: StoredTable, routed: DataFrame, slots: int, parts: Collection[str], notes: Notes
+    mart: StoredTable,
+    routed: DataFrame,
+    slots: int,
+    parts: Collection[str],
+    notes: Notes,
+    highest_id: int | None = None,
 ) -> None:
     """Insert the `routed` rows that are changes, and close the active ones they replace, at once.
 
     Every row has a `slot` of its own below `slots`, which gives it its mart_id. A ticket's old
     versions end where the change that `is_first` starts. Only their `parts` are rewritten.
+    `highest_id` counts only as long as no commit has noted the last id that it gave out.
     """
-    last_id = mart.notes.get(_LAST_ID_NOTE) or highest(mart.read(), "mart_id")
+    last_id = mart.notes.get(_LAST_ID_NOTE) or highest_id or highest(mart.read(), "mart_id")
     changes = routed.where("router_group != 'DUPLICATE'")
     inserted = changes.selectExpr("*", f"{last_id}L + 1 + slot AS mart_id").select(*MART.columns)
     endings = routed.where("router_group = 'UPDATE' AND is_first").selectExpr(

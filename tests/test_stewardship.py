@@ -19,7 +19,14 @@ from deskmart.sources.plain import REPLACED, put_plain_table
 from deskmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import csv_line, ticket_file
-from tests.support import Crash, assert_same_rows, bytes_shuffled_so_far, files_in, rows_of
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    bytes_shuffled_so_far,
+    files_in,
+    rows_of,
+    rows_read,
+)
 
 NEW_HIRE = dict(dimension="agent", source_id=3, name="EVA", first_name="E", last_name="V")
 
@@ -72,6 +79,41 @@ def test_a_load_and_a_backfill_do_not_shuffle_the_versions_they_leave_alone(spar
     assert_same_rows(warehouse.interactions().where("agent_id = 1"), untouched)
 
 
+def test_a_backfill_repeats_no_scan_of_the_mart(large_scale_spark, tmp_path):
+    ids = dict(agent_id=1, support_area_id=1, customer_type_id=1)
+    versions = [made_up.version(n, n, **ids) for n in range(1, 5_001)]
+    # Without a single null in the file, Parquet's statistics would hide repeated scans.
+    versions[-1]["agent_id"] = None
+    desk = made_up.warehouse(
+        tmp_path,
+        interaction_mart=versions,
+        ticket_lines=ticket_file(1, csv_line(1, agent="EVA")),
+        dimension_requests=[{"request_id": 1, **NEW_HIRE}],
+    )
+    with rows_read(large_scale_spark) as counts:
+        (filled,) = backfill.late_dimension_backfill(large_scale_spark, desk).collect()
+    assert (filled.old_mart_id, filled.agent_id) == (None, 36)
+    # The highest id, the routing, the load's commit, the missing ids and their commit.
+    assert sum(counts) // len(versions) == 5
+
+
+def test_a_backfill_keeps_repeated_versions_and_fills_nothing_from_nulls(spark, tmp_path):
+    lines = ticket_file(1, csv_line(1, agent="EVA"), csv_line(2, agent=None))
+    loaded = runs.csv_ticket_load(spark, made_up.warehouse(tmp_path / "first", ticket_lines=lines))
+    named, nameless = rows_of(loaded.orderBy("source_system_identifier"))
+    keyless = named | dict(mart_id=99, source_system_identifier=None)
+    desk = made_up.warehouse(
+        tmp_path / "desk",
+        interaction_mart=[named, named, nameless, keyless],
+        ticket_lines=lines * 2,
+        dimension_requests=[{"request_id": 1, **NEW_HIRE}],
+    )
+    filled = backfill.late_dimension_backfill(spark, desk, output=desk)
+    assert filled.select("old_mart_id", "filled_ids").collect() == [(named["mart_id"], 1)] * 2
+    mended = named | dict(agent_id=36, is_valid_data=1)
+    assert_same_rows(Warehouse(spark, desk).versions(), [mended, mended, nameless, keyless])
+
+
 def test_names_that_are_stored_twice_are_reported_and_stop_nothing(spark, tmp_path, caplog):
     desk = made_up.warehouse(
         tmp_path,
