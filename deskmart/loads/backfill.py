late_dimension_backfill: do not parse feeds again for hot names

Symptom: Once a dimension is too large to broadcast, the lookup's search for hot names parsed the CSV and XML batches of a load, and all three feeds of a backfill, a second time.
Evidence: With a lowered broadcast limit, the event log shows five extra jobs that parse a feed, and the backfill shuffles every record it parsed for the agent lookup.
Fix: Parsed records are written down before a lookup that cannot broadcast. The backfill first drops the records that no incomplete version needs, so only those that are left are written and looked up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1813 -> 1627 s, shuffle 3.97 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 5.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 250 -> 250 MB; at 6 GB of input CPU 6257 -> 5881 s, shuffle 25.93 -> 26.26 GB, spill 0.00 -> 0.00 GB, read 54.25 -> 31.64 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1618 -> 1669 s, shuffle 3.98 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 5.31 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 250 -> 250 MB.

@@ -25,6 +25,7 @@ from deskmart.sources.registry import Source, active_sources
 from deskmart.sources.warehouse import Warehouse
 
 _IDS = [dimension.id_column for dimension in DIMENSIONS]
+_NAMES = [dimension.name for dimension in DIMENSIONS]
 _CONTENT = (*TICKET, "source_hash_key")
 
 
@@ -81,10 +82,9 @@ def fill_missing_ids(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> Dat
     with scratch.temporary(warehouse.spark) as keep:
         # The sieve, both joins and the search for hot keys all read these versions.
         gaps = scratch.written(gaps)
-        records = union_all(_resolved_records(warehouse, *each) for each in zip(feeds, sources))
+        sieve = Sieve(gaps.select(*_CONTENT), like=gaps)
         resolved = scratch.written(
-            Sieve(gaps.select(*_CONTENT), like=records)
-            .candidates(records)
+            union_all(_resolved_records(warehouse, *each, sieve) for each in zip(feeds, sources))
             .groupBy(*_CONTENT)
             .agg(*(F.max(name).alias(f"new_{name}") for name in _IDS))
             .join(gaps.select(*_CONTENT).distinct(), list(_CONTENT), "left_semi")
@@ -102,12 +102,13 @@ def fill_missing_ids(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> Dat
     return filled
 
 
-def _resolved_records(warehouse: Warehouse, feed: Feed, source: Source) -> DataFrame:
-    """Every record that the source ever sent, with the ids that its names have now."""
+def _resolved_records(warehouse: Warehouse, feed: Feed, source: Source, sieve: Sieve) -> DataFrame:
+    """The sieve's candidates among all that the source ever sent, with their names' present ids."""
     if isinstance(feed, XmlFeed):
         archive = warehouse.read(STREAM_ARCHIVE)
         raw = archive.selectExpr("archive_id AS msg_offset", "streaming_data AS payload")
     else:
         raw = warehouse.read(feed.table)
-    records = with_lookup_ids(source.admitted(feed.records(raw)), feed, source, warehouse)
-    return with_identity(records, feed, source).select(*_CONTENT, *_IDS)
+    records = with_identity(source.admitted(feed.records(raw)), feed, source)
+    wanted = sieve.candidates(records.select(*_CONTENT, *_NAMES, *feed.table.key))
+    return with_lookup_ids(wanted, feed, source, warehouse, costly=True).select(*_CONTENT, *_IDS)

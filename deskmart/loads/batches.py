@@ -26,6 +26,7 @@ class Batch:
     records: DataFrame
     cursor: int
     read_up_to: int | None = None
+    is_written: bool = False
 
 
 def next_batch(
@@ -78,7 +79,7 @@ def _document_batch(docs: DataFrame, feed: JsonFeed, source: Source) -> Batch |
         cursor="max(serial)",
         read_up_to="max(write_seq)",
     )
-    return None if reached["cursor"] is None else Batch(records, **reached)
+    return None if reached["cursor"] is None else Batch(records, **reached, is_written=True)
 
 
 def _archive_batch(archive: DataFrame, feed: XmlFeed, source: Source) -> Batch | None:

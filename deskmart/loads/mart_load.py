@@ -136,7 +136,9 @@ class MartLoad:
 
     def _merge(self, batch: Batch, entry: AuditEntry) -> Receipt:
         """Routing reads only ids, tickets and hashes, and only in the parts of the batch."""
-        conformed = conform(batch.records, self.feed, self.source, self.warehouse)
+        conformed = conform(
+            batch.records, self.feed, self.source, self.warehouse, costly=not batch.is_written
+        )
         incoming, staged = with_slots(conformed.select(*CONFORMED_COLUMNS), parts=TICKET_PARTS)
         active = self.source.own(self.mart.read(staged["parts"])).where("active_flag = 1")
         if not is_small(active):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskmart.feeds import Feed
 from deskmart.operators.joins import lookup, union_all
 from deskmart.operators.projection import with_costly_columns
-from deskmart.operators.sizing import fits_broadcast
+from deskmart.operators.sizing import fits_broadcast, settled
 from deskmart.schemas import BUSINESS_COLUMNS, DIMENSIONS, Dimension
 from deskmart.sources.registry import Source
 from deskmart.sources.warehouse import Warehouse
@@ -18,9 +18,11 @@ from deskmart.sources.warehouse import Warehouse
 IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in BUSINESS_COLUMNS)
 
 
-def conform(records: DataFrame, feed: Feed, source: Source, warehouse: Warehouse) -> DataFrame:
+def conform(
+    records: DataFrame, feed: Feed, source: Source, warehouse: Warehouse, *, costly: bool = False
+) -> DataFrame:
     """Add all conformed columns. Invalid records are flagged and kept."""
-    rows = with_lookup_ids(source.admitted(records), feed, source, warehouse)
+    rows = with_lookup_ids(source.admitted(records), feed, source, warehouse, costly=costly)
     rows = with_costly_columns(rows, **business_values(feed))
     return with_identity(rows, feed, source).selectExpr("*", f"int({IS_COMPLETE}) AS is_valid_data")
 
@@ -56,10 +58,13 @@ def with_lookup_ids(
     source: Source,
     warehouse: Warehouse,
     dimensions: Sequence[Dimension] = DIMENSIONS,
+    *,
+    costly: bool = False,
 ) -> DataFrame:
     """Add each dimension's id for the name that the record carries; null if it has none.
 
-    As long as all of the source's names fit one broadcast, the lookups share it.
+    As long as all of the source's names fit one broadcast, the lookups share it. One that cannot
+    broadcast reads the records once more for hot names, so `costly` ones are written down first.
     """
 
     def names_of(dimension: Dimension) -> DataFrame:
@@ -73,9 +78,12 @@ def with_lookup_ids(
     names = list(map(names_of, dimensions))
     together = union_all(names)
     shared = greatest_ids(together.coalesce(1)) if fits_broadcast(together) else None
-    for dimension, own in zip(dimensions, names):
+    tables = [shared or greatest_ids(own) for own in names]
+    if costly and not all(map(fits_broadcast, tables)):
+        records = settled(records)
+    for dimension, table in zip(dimensions, tables):
         named = records.selectExpr("*", f"'{dimension.name} ' || {dimension.name} AS _name")
-        found = lookup(named, shared or greatest_ids(own), ["_name"], spread_by=feed.table.key)
+        found = lookup(named, table, ["_name"], spread_by=feed.table.key)
         records = found.selectExpr("* EXCEPT (_name, _id)", f"_id AS {dimension.id_column}")
     return records
 

@@ -76,6 +76,14 @@ def test_no_parser_is_copied_into_a_filter(plan_of, query, parser):
     assert plan_of(query).count(parser) == 1
 
 
+def test_no_feed_is_parsed_again_to_find_hot_names(large_scale_spark, unruly_tables):
+    with executed_plans(large_scale_spark) as plans:
+        backfill.late_dimension_backfill(large_scale_spark, unruly_tables)
+    # Once for the load and once for the backfill.
+    for parser in ("regexp_extract_all(", "concat([, doc#", "parse_xml("):
+        assert sum(parser in plan for plan in plans) == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
