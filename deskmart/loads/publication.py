@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -18,7 +19,7 @@ from deskmart.session import side_by_side
 from deskmart.sources import scratch
 from deskmart.sources.files import Folder
 from deskmart.sources.local import local_rows
-from deskmart.sources.plain import REPLACED, put_plain_table
+from deskmart.sources.plain import REPLACED, put_plain_table, replaced_name
 from deskmart.sources.warehouse import Warehouse
 from deskmart.streaming.archive import ArchiveStream
 
@@ -42,21 +43,29 @@ def warehouse_publish(
     target = target or warehouse.folder.path("published")
     with scratch.temporary(spark) as keep:
         create_tables(warehouse, {spec.name: seeds.table(spec).read() for spec in STORED_TABLES})
-        before = scratch.written(_digests(publish_tables(warehouse, target)))
+        publish_tables(warehouse, target)
         MartLoad(warehouse, CSV_FEED, load_time, run_id).run()
         ArchiveStream(warehouse).catch_up()
-        after = _digests(publish_tables(warehouse, target))
-        warehouse.clean_up()
-        return keep(_differences(before, after))
+        with _republished(warehouse, target) as (before, after):
+            warehouse.clean_up()
+            return keep(_differences(_digests(before), _digests(after)))
 
 
-def publish_tables(warehouse: Warehouse, target: str) -> list[DataFrame]:
-    """Put each stored table, as it stands, into the plain Parquet folder `<target>/<name>`."""
+def publish_tables(
+    warehouse: Warehouse, target: str, keep_old_as: Mapping[str, str] | None = None
+) -> list[DataFrame]:
+    """Put each stored table, as it stands, into the plain Parquet folder `<target>/<name>`.
+
+    `keep_old_as` tells by table where in `target` the rows that were published before are to stay.
+    """
     folder = Folder(warehouse.spark, target)
     if folder.location == warehouse.location:
         raise ValueError("the warehouse keeps its versions under these names; publish elsewhere")
     tables = {spec.name: warehouse.read(spec) for spec in STORED_TABLES}
-    writes = [partial(put_plain_table, folder, name, rows) for name, rows in tables.items()]
+    writes = [
+        partial(put_plain_table, folder, name, rows, (keep_old_as or {}).get(name))
+        for name, rows in tables.items()
+    ]
     return side_by_side(warehouse.spark, writes)
 
 
@@ -71,6 +80,25 @@ def leftovers(warehouse: Warehouse, tables: Iterable[TableSpec] = STORED_TABLES)
     return list(map(warehouse.folder.path, names))
 
 
+@contextmanager
+def _republished(
+    warehouse: Warehouse, target: str
+) -> Iterator[tuple[list[DataFrame], list[DataFrame]]]:
+    """Publish again. Within the block, both the replaced tables and the new ones can be read."""
+    spark, folder = warehouse.spark, Folder(warehouse.spark, target)
+    old = {spec.name: replaced_name(spec.name) for spec in STORED_TABLES}
+    try:
+        after = publish_tables(warehouse, target, keep_old_as=old)
+        before = [
+            spark.read.schema(spec.ddl).parquet(folder.path(old[spec.name]))
+            for spec in STORED_TABLES
+        ]
+        yield before, after
+    finally:
+        for name in old.values():
+            folder.remove_own(name)
+
+
 def _digests(tables: list[DataFrame]) -> DataFrame:
     """Of each row of the STORED_TABLES: its table, its id, its active_flag and a digest of it."""
 

@@ -11,20 +11,28 @@ from deskmart.sources.files import Folder
 REPLACED = "_replaced"
 
 
-def put_plain_table(folder: Folder, name: str, rows: DataFrame) -> DataFrame:
+def put_plain_table(
+    folder: Folder, name: str, rows: DataFrame, keep_old_as: str | None = None
+) -> DataFrame:
     """Make the subfolder `name` hold exactly `rows`, and return what a reader finds there.
 
     The rows are written elsewhere and then change places with the old ones, so a reader never sees
     a mixture, and an attempt that stopped anywhere can simply be repeated. Old rows that this run
-    did not write itself are kept under REPLACED.
+    did not write itself are kept under REPLACED. With `keep_old_as`, any are kept, under that name.
     """
-    draft, old = folder.new_name("_draft-"), f"{REPLACED}/{name}-{uuid.uuid4().hex}"
+    draft, old = folder.new_name("_draft-"), keep_old_as or replaced_name(name)
     try:
         rows.write.parquet(folder.path(draft))
         if folder.exists(name):
             folder.move(name, old)
         folder.move(draft, name)
-        folder.remove_own(old)
+        if not keep_old_as:
+            folder.remove_own(old)
     finally:
         folder.remove_own(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path(name))
+
+
+def replaced_name(name: str) -> str:
+    """An unused name for the old rows of the subfolder `name`."""
+    return f"{REPLACED}/{name}-{uuid.uuid4().hex}"

@@ -23,6 +23,7 @@ from tests.support import (
     Crash,
     assert_same_rows,
     bytes_shuffled_so_far,
+    executed_plans,
     files_in,
     rows_of,
     rows_read,
@@ -140,6 +141,21 @@ def test_published_tables_read_anywhere_and_nothing_is_left_over(spark, unruly_t
         assert_same_rows(plain, desk.read(spec))
 
 
+def test_publications_are_compared_in_one_step_with_nulls_and_empty_tables(spark, tmp_path):
+    desk = made_up.warehouse(
+        tmp_path,
+        interaction_mart=[made_up.version(1, 1), made_up.version(2, 2, query_status="")],
+        ticket_lines=ticket_file(1, csv_line(1), csv_line(3, agent=None)) * 2,
+    )
+    with executed_plans(spark) as plans:
+        rows = publication.warehouse_publish(spark, desk).collect()
+    report = {name: counts for name, *counts in rows}
+    assert report["interaction_mart"] == [4, 3, 2, 1]
+    assert report["feed_sources"] == [3, 3, 0, 1]
+    assert report["stream_archive"] == [0, None, 0, 0]
+    assert sum("sha2(" in plan for plan in plans) == 1
+
+
 def test_a_publication_that_stopped_is_repeated_and_foreign_files_are_kept(spark, tmp_path):
     folder, move = Folder(spark, tmp_path), Folder.move
     (tmp_path / "table").mkdir()
