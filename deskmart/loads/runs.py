@@ -27,6 +27,9 @@ WEEKLY_LOAD_TIMES = (datetime(2024, 4, 8), datetime(2024, 4, 15), datetime(2024,
 _RUN_SUMMARY = """load_time timestamp_ntz, files bigint, cursor_after bigint, insert_count bigint,
     update_count bigint, duplicate_count bigint, active_rows bigint"""
 
+# The columns of the active versions from which a source's figures are made.
+_REPORTED = ("is_valid_data", "handle_time", "customer_rating", "first_contact_resolution")
+
 
 def csv_ticket_load(
     spark: SparkSession,
@@ -209,20 +212,16 @@ def all_feeds_load_report(
     after = warehouse.versions()
 
     # A load only adds active rows and closes old ones, so differences of counts tell its changes.
-    changes = (
-        after.selectExpr("source_id", "active_flag", "1 AS sign")
-        .unionByName(before.selectExpr("source_id", "active_flag", "-1 AS sign"))
+    earlier = before.selectExpr("source_id", "active_flag", "-1 AS sign")
+    of_active = [f"if(active_flag = 1, {name}, NULL) AS {name}" for name in _REPORTED]
+    figures = (
+        after.selectExpr("source_id", "active_flag", "1 AS sign", *of_active)
+        .unionByName(earlier, allowMissingColumns=True)
         .groupBy("source_id")
         .agg(
             F.expr("sum(sign) AS inserted_rows"),
             F.expr("sum(if(active_flag = 1, 0, sign)) AS closed_rows"),
-        )
-    )
-    figures = (
-        after.where("active_flag = 1")
-        .groupBy("source_id")
-        .agg(
-            F.expr("count(*) AS active_rows"),
+            F.expr("count_if(active_flag = 1 AND sign = 1) AS active_rows"),
             F.expr("count_if(is_valid_data = 1) AS valid_rows"),
             *kpis.means(*kpis.CORE),
         )
@@ -230,7 +229,6 @@ def all_feeds_load_report(
     return (
         warehouse.read(FEED_SOURCES)
         .select("source_id", "source_name")
-        .join(changes, "source_id", "left")
         .join(figures, "source_id", "left")
         .fillna(0, ["inserted_rows", "closed_rows", "active_rows", "valid_rows"])
     )

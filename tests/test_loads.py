@@ -26,6 +26,7 @@ from tests.support import (
     files_in,
     jobs_so_far,
     rows_of,
+    rows_read,
     sql_rows,
 )
 
@@ -146,6 +147,28 @@ def test_a_load_opens_only_the_active_versions_near_its_tickets(spark, tmp_path)
     assert desk.versions().count() == 6
 
 
+def test_the_report_scans_the_mart_once_before_and_once_after_the_loads(spark, tmp_path):
+    twice = version(2, 2, handle_time=10, customer_rating=2, first_contact_resolution=0)
+    mart = [
+        version(1, 1, handle_time=900),
+        twice,
+        twice,
+        version(3, 3, handle_time=900, active_flag=None),
+        version(4, 4, handle_time=900, source_id=None),
+        version(5, 5, handle_time=900, source_id=1, active_flag=0),
+    ]
+    lines = ticket_file(1, csv_line(1, duration=40, rating=None, first_contact=None))
+    desk = made_up.warehouse(tmp_path, interaction_mart=mart, ticket_lines=lines)
+    report = runs.all_feeds_load_report(spark, desk).drop("source_name")
+    with rows_read(spark) as counts:
+        assert sorted(report.collect()) == [
+            (1, 0, 0, 0, 0, None, None, None),
+            (2, 0, 0, 0, 0, None, None, None),
+            (3, 1, 1, 3, 2, 20.0, 2.0, 0.0),
+        ]
+    assert sum(counts) <= len(made_up.sources()) + len(mart) + (len(mart) + 1)
+
+
 def test_a_repeated_document_upsert_parses_nothing(spark, unruly_tables, tmp_path):
     documents.json_document_upsert(spark, unruly_tables, output=str(tmp_path))
     with executed_plans(spark) as plans:
